@@ -1,8 +1,10 @@
 """Serving the operations dashboard from the table `forecast_rows`."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routerisk.operators import dashboard
 from routerisk.operators.staging import cached, checkpoint
@@ -18,13 +20,28 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_dashboard(_forecast(spark, data_dir), Folder.for_job(spark, output_dir, "dashboard"))
 
 
+def refresh_dashboard_from_csv(
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str | None = None,
+    risks: Sequence[str] = dashboard.DEFAULT_RISKS,
+    routes: Sequence[str] | None = None,
+    channels: Sequence[str] | None = None,
+    windows: Sequence[str] | None = None,
+) -> DataFrame:
+    """Refresh the dashboard from a published forecast file, showing the selected rows."""
+    forecast = read_forecast_csv(spark, csv_path).withColumn("row_no", F.monotonically_increasing_id())
+    selection = dashboard.Selection(risks, routes, channels, windows)
+    return write_dashboard(forecast, Folder.for_job(spark, output_dir, "dashboard"), selection)
+
+
 def write_dashboard(forecast: DataFrame, folder: Folder, selection: dashboard.Selection | None = None) -> DataFrame:
     """Write totals, choices, both cross-tabulations, sorted rows and alerts from one read of the forecast.
 
     Only the rows, the alerts and the returned panel 'shown' follow the `selection`.
     """
-    item = "'selection'" if selection else "'default'"
     selection = selection or dashboard.Selection()
+    item = "'default'" if selection == dashboard.Selection() else "'selection'"
     with cached(forecast.select("row_no", *FORECAST)) as rows:
         counts = checkpoint(dashboard.count_combinations(rows))
         builders = {

@@ -15,6 +15,7 @@ from routerisk.plans.enrichment import write_enriched
 from routerisk.plans.features import write_features
 from routerisk.plans.intake import write_ingested, write_profile
 from routerisk.sources.csv_files import read_written_csv
+from routerisk.sources.exports import read_export_lines
 from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import ENRICHED, FEATURES, TABLES
 from routerisk.sources.tables import read_table
@@ -36,6 +37,14 @@ def run_all_stages(
     return StagedRun(lines, Folder.for_job(spark, output_dir, "run"), TrainingSettings(seed)).run()
 
 
+def run_csv_exports(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, seed: int = SEED, generate_ids: bool = False
+) -> DataFrame:
+    """Run all stages straight from a CSV file, or a folder of them, instead of a table of their lines."""
+    folder = Folder.for_job(spark, output_dir, "run")
+    return StagedRun(read_export_lines(spark, csv_path), folder, TrainingSettings(seed), generate_ids).run()
+
+
 class StagedRun:
     """Runs the stages in order, each from the stored output of the one before and into its own subfolder.
 
