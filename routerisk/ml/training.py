@@ -106,12 +106,14 @@ def train_and_compare(
     scores = folder.write_table("test_predictions", reduce(DataFrame.unionByName, predictions))
 
     def comparison() -> DataFrame:
-        return evaluation.model_comparison(scores).selectExpr(
+        names = local_table(folder.spark, [(name,) for name in models], {"model_name": "string"})
+        return names.join(evaluation.model_comparison(scores), "model_name", "left").selectExpr(
             "model_name",
             f"{experiment.split.n_train}L AS n_train",
-            "n AS n_test",
+            "coalesce(n, 0) AS n_test",
             f"{sum(experiment.balanced.class_sizes)}L AS n_balanced",
-            "* EXCEPT (model_name, n)",
+            "* EXCEPT (model_name, n, selected)",
+            "selected IS TRUE AS selected",
         )
 
     return run_together(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from routerisk.operators import dashboard
 from routerisk.operators.staging import cached, checkpoint
 from routerisk.session import run_together
-from routerisk.sources.csv_files import write_forecast_csv
+from routerisk.sources.csv_files import read_forecast_csv, write_forecast_csv
 from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import FORECAST
 from routerisk.sources.tables import read_table
@@ -71,7 +71,8 @@ def write_dashboard(forecast: DataFrame, folder: Folder, selection: dashboard.Se
 
 def forecast_file_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the forecast over as CSV under the dashboard's headers, and load it back typed and unchanged."""
-    return write_forecast_csv(_forecast(spark, data_dir), Folder.for_job(spark, output_dir, "handover"), "forecast")
+    folder = Folder.for_job(spark, output_dir, "handover")
+    return read_forecast_csv(spark, write_forecast_csv(_forecast(spark, data_dir), folder, "forecast"))
 
 
 def risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

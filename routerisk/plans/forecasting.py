@@ -8,7 +8,7 @@ from routerisk.ml import explain, next_window
 from routerisk.ml.classifiers import BoostedTrees
 from routerisk.ml.training import Experiment, TrainingSettings
 from routerisk.operators import evaluation, features, forecast
-from routerisk.sources.csv_files import write_forecast_csv
+from routerisk.sources.csv_files import read_forecast_csv, write_forecast_csv
 from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import FORECAST_KEY
 from routerisk.sources.tables import read_log, read_table
@@ -20,11 +20,12 @@ def publish_route_forecast(
     """Publish a model-based risk level, reason and action per route, channel, time of day and provider.
 
     Trains the boosted trees, scores every payment, writes the forecast as the dashboard's CSV and returns it
-    as the dashboard would load it.
+    as read back. A channel with an empty name keeps it, since it is part of a row's key.
     """
     _, patterns = _train_and_score(spark, data_dir, settings)
     folder = Folder.for_job(spark, output_dir, "forecast")
-    return write_forecast_csv(explain.predicted_forecast(patterns), folder, "forecast")
+    path = write_forecast_csv(explain.predicted_forecast(patterns), folder, "forecast")
+    return read_forecast_csv(spark, path, keep_empty_text=True)
 
 
 def explain_predicted_risk(spark: SparkSession, data_dir: str, settings: TrainingSettings | None = None) -> DataFrame:

@@ -26,6 +26,8 @@ _READING = {
     "nullValue": chr(0xFFFF) * 2,
 }
 
+_FORECAST_FILE = {FORECAST_HEADERS[column]: kind for column, kind in FORECAST.items()}
+
 
 def write_csv(table: DataFrame, folder: Folder, name: str, schema: Schema) -> DataFrame:
     """Overwrite a CSV table with the columns of `schema`, and return it as read back with that schema."""
@@ -54,21 +56,15 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return table.select(*(f"`{column}`" for column in schema))
 
 
-def write_forecast_csv(forecast: DataFrame, folder: Folder, name: str) -> DataFrame:
-    """Overwrite a forecast under the dashboard's headers, and return it as the dashboard loads it."""
+def write_forecast_csv(forecast: DataFrame, folder: Folder, name: str) -> str:
+    """Overwrite a forecast as CSV under the dashboard's headers, and return its path."""
     require_columns(forecast.columns, FORECAST, "The forecast")
-    write_csv(_blanks_as_null(forecast).toDF(*_FORECAST_FILE), folder, name, _FORECAST_FILE)
-    return read_forecast_csv(folder.spark, folder.path_of(name))
-
-
-def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Load a forecast file under the library's column names. Empty text and NaN become null."""
-    return _blanks_as_null(read_csv(spark, path, _FORECAST_FILE).toDF(*FORECAST))
-
-
-_FORECAST_FILE = {FORECAST_HEADERS[column]: kind for column, kind in FORECAST.items()}
+    write_csv(forecast.select(*FORECAST).toDF(*_FORECAST_FILE), folder, name, _FORECAST_FILE)
+    return folder.path_of(name)
 
 
-def _blanks_as_null(forecast: DataFrame) -> DataFrame:
-    cleaned = {"string": "nullif({0}, '') AS {0}", "double": "nanvl({0}, NULL) AS {0}"}
-    return forecast.selectExpr(*(cleaned.get(kind, "{0}").format(name) for name, kind in FORECAST.items()))
+def read_forecast_csv(spark: SparkSession, path: str, keep_empty_text: bool = False) -> DataFrame:
+    """Load a forecast file under the library's column names. NaN becomes null, and by default so does ''."""
+    cleaned = {"double": "nanvl({0}, NULL)", "string": "{0}" if keep_empty_text else "nullif({0}, '')"}
+    columns = (f"{cleaned.get(kind, '{0}').format(name)} AS {name}" for name, kind in FORECAST.items())
+    return read_csv(spark, path, _FORECAST_FILE).toDF(*FORECAST).selectExpr(*columns)
