@@ -27,8 +27,8 @@ PROVIDER_PERCENTAGES = {
 # How weak each default route's infrastructure is, from 0 (sturdy) to 1.
 ROUTE_FRAGILITY = {"Route_A": 0.1, "Route_B": 0.1, "Route_C": 0.3, "Route_D": 0.5, "Route_E": 0.8}
 
-# `step` counts whole hours from this moment, without a time zone.
-STEP_ORIGIN = "2025-03-01 00:00:00"
+# `step` counts whole hours from the start of this day, without a time zone.
+STEP_ORIGIN = "2025-03-01"
 
 # Payments before this step are history, on which statistics and models may be fitted.
 HISTORY_CUTOFF_STEP = 576

@@ -25,9 +25,8 @@ def period_no(value: str, length: int) -> Column:
 
 
 def step_of(moment: str, origin: str = config.STEP_ORIGIN) -> Column:
-    """The step in which a timestamp without time zone falls."""
-    elapsed = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ {quote(origin)}, {moment})"
-    return period_no(elapsed, 3600 * 10**6)
+    """The step in which a timestamp without time zone falls, whatever the session's time zone."""
+    return F.expr(f"datediff({moment}, DATE {quote(origin)}) * {HOURS_PER_DAY}L + hour({moment})")
 
 
 def day_no(step: str = "step") -> Column:

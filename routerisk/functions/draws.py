@@ -5,13 +5,13 @@ order or partitioning, so a task that is retried draws what it drew before. Draw
 purposes are independent.
 """
 
+import math
 from collections.abc import Mapping
-from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from routerisk.functions.expressions import quote
+from routerisk.functions.expressions import quote, quote_all
 
 
 def random_bits(purpose: str, seed: int, *key: str) -> Column:
@@ -30,19 +30,19 @@ def standard_normal(purpose: str, seed: int, *key: str) -> Column:
     return F.expr(f"sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle})")
 
 
-def weighted_choice(given: str, draw: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
+def weighted_choice(given: str, draw: Column, weights: Mapping[str, Mapping[str, int]]) -> Column:
     """Turn the uniform `draw` into one of the choices that `weights` lists for the value of `given`.
 
-    Weights are relative. The result is null where that value has no positive weight.
+    Weights are small whole numbers such as percentages: a choice holds that many of the tickets, and the
+    draw picks one. The result is null where the value has no tickets.
     """
     branches = []
     for value, choices in weights.items():
-        usable = {choice: weight for choice, weight in choices.items() if weight > 0}
-        if usable:
-            ends = list(accumulate(usable.values()))
-            cases = (f"WHEN {draw} < {end / ends[-1]}D THEN {quote(name)}" for name, end in zip(usable, ends))
-            branches.append(f"WHEN {quote(value)} THEN CASE {' '.join(cases)} END")
-    return F.expr(f"CASE {given} {' '.join(branches)} END" if branches else "string(NULL)")
+        unit = math.gcd(*choices.values()) or 1
+        tickets = [choice for choice, weight in choices.items() for _ in range(weight // unit)]
+        branches.append(f"WHEN {quote(value)} THEN array({quote_all(tickets)})")
+    tickets = F.expr(f"CASE {given} {' '.join(branches)} END")
+    return F.get(tickets, (draw * F.array_size(tickets)).cast("int"))
 
 
 def _bits(purpose: str, seed: int, key: tuple[str, ...]) -> str:

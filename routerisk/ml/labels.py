@@ -38,7 +38,7 @@ def band_baseline(payments: DataFrame, routes: DataFrame) -> DataFrame:
     """
     hours = checkpoint(stress.sum_route_hours(stress.as_traffic(payments), risk.level_counts()))
     cells, _ = stress.fit_cells(hours, routes)
-    bands = stress.with_bands(stress.score_route_hours(cells)).select("route_id", "hour_of_day", "band")
+    bands = stress.band_route_hours(cells).select("route_id", "hour_of_day", "band")
     matrix = {
         f"{band}_{count}": f"coalesce(sum({count}) FILTER (WHERE band = {quote(band)}), 0)"
         for band in RISK_LEVELS

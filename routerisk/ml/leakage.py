@@ -1,14 +1,13 @@
 """A check for labels that merely restate the features."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from routerisk.config import SEED
 from routerisk.functions import risk
 from routerisk.functions.expressions import named, quote
 from routerisk.ml.classifiers import Forest, WeightedExamples
 from routerisk.ml.split import stratified_split
-from routerisk.operators.staging import checkpoint
+from routerisk.operators.staging import stage
 from routerisk.session import run_together
 
 # One tree with fine bins: enough to trace a formula of the features closely, if there is one.
@@ -28,7 +27,7 @@ def leakage_check(examples: DataFrame, seed: int = SEED) -> DataFrame:
     The band is a formula of the features, so the first comes out nearly perfect. If the second does too,
     the labels were derived from the features and say nothing about real failures.
     """
-    examples = checkpoint(examples)
+    examples = stage(examples)
 
     def held_out_accuracy(source: str, labelled: DataFrame) -> DataFrame:
         split = stratified_split(labelled, seed=seed)

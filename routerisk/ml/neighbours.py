@@ -9,16 +9,15 @@ The first sort coordinate must be a whole number. The search is fast when that c
 clusters and the second spreads the points within one, as a cell's volume and the log amount do.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routerisk.functions.expressions import named
+from routerisk.ml.block_search import FOUND_COLUMNS, search_block
 from routerisk.operators.ordering import running_totals, with_position
 from routerisk.operators.staging import checkpoint
 
@@ -80,10 +79,10 @@ class NeighbourIndex:
 
     def _search_blocks(self, queries: DataFrame, k: int) -> DataFrame:
         looked_up = [self._points.schema[name] for name in ("id", "vector") if name not in queries.columns]
-        found = StructType.fromDDL("neighbours array<bigint>, distances array<double>, clearance double")
-        schema = StructType([*queries.schema, *looked_up, *found])
+        schema = StructType([*queries.schema, *looked_up, *StructType.fromDDL(FOUND_COLUMNS)])
         blocks = queries.groupBy("label", "block").cogroup(self._points.groupBy("label", "block"))
-        return blocks.applyInArrow(_block_search(k, *self._axes), schema)
+        axes = self._axes
+        return blocks.applyInArrow(lambda asked, block: search_block(asked, block, k, axes), schema)
 
     def _blocks_in_reach(self, queries: DataFrame) -> DataFrame:
         """The `first_block` and `last_block` that each query's radius touches.
@@ -113,64 +112,3 @@ def _by_label(values: Mapping[int, int]) -> str:
 
 def _ranked(searched: DataFrame, columns: list[str]) -> DataFrame:
     return searched.selectExpr(*columns, "posexplode(IF(size(neighbours) = 0, array(id), neighbours)) AS (rank, neighbour_id)")
-
-
-def _block_search(k: int, major: int, minor: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The task that searches one block. It is self-contained, so executors need only NumPy and Arrow.
-
-    Besides `neighbours` and `distances` it gives each query a `clearance`: a distance that every point
-    outside the block keeps from a query inside it.
-    """
-    queries_at_once = 256
-
-    def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-        return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
-
-    def lists(values: np.ndarray) -> pa.Array:
-        offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-        return pa.ListArray.from_arrays(offsets, values.ravel())
-
-    def nearest(origins: np.ndarray, points: np.ndarray, is_self: np.ndarray, count: int):
-        varying = (points != points[0]).any(axis=0)
-        shared = np.square(origins[:, ~varying] - points[0, ~varying]).sum(axis=1, keepdims=True)
-        squares = np.where(is_self, np.inf, shared)
-        for axis in np.flatnonzero(varying):
-            gaps = np.subtract.outer(origins[:, axis], points[:, axis].copy())
-            squares += np.square(gaps, out=gaps)
-        chosen = np.empty((len(origins), count), dtype=np.int64)
-        distances = np.empty((len(origins), count))
-        rows = np.arange(len(origins))
-        for rank in range(count):
-            chosen[:, rank] = squares.argmin(axis=1)
-            distances[:, rank] = np.sqrt(squares[rows, chosen[:, rank]])
-            squares[rows, chosen[:, rank]] = np.inf
-        return chosen, distances
-
-    def clearance(origins: np.ndarray, edge: np.ndarray) -> np.ndarray:
-        gaps = np.abs(origins - edge)
-        return np.where(gaps[:, major] > 0, gaps[:, major], np.minimum(gaps[:, minor], 1))
-
-    def search(queries: pa.Table, block: pa.Table) -> pa.Table:
-        block = block.sort_by("place")
-        ids, points = block["id"].to_numpy(), matrix(block["vector"])
-        is_own_block = "vector" not in queries.column_names
-        if is_own_block:
-            own = block.take(queries["place"].to_numpy() - block["place"][0].as_py())
-            queries = queries.append_column("id", own["id"]).append_column("vector", own["vector"])
-        origin_ids = queries["id"].to_numpy()
-        origins = matrix(queries["vector"]) if len(queries) else points[:0]
-        count = min(k, len(points) - is_own_block)
-        neighbours = np.empty((len(origins), count), dtype=np.int64)
-        distances = np.empty((len(origins), count))
-        for start in range(0, len(origins), queries_at_once):
-            part = slice(start, start + queries_at_once)
-            chosen, distances[part] = nearest(origins[part], points, origin_ids[part, None] == ids, count)
-            neighbours[part] = ids[chosen]
-        clearances = np.minimum(clearance(origins, points[0]), clearance(origins, points[-1]))
-        return (
-            queries.append_column("neighbours", lists(neighbours))
-            .append_column("distances", lists(distances))
-            .append_column("clearance", pa.array(clearances))
-        )
-
-    return search

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from routerisk.config import RISK_CLASSES, SEED
 from routerisk.functions import draws
-from routerisk.operators.staging import checkpoint_with
+from routerisk.operators.staging import stage_with
 
 TEST_SHARE = Fraction(1, 5)
 
@@ -52,7 +52,7 @@ def stratified_split(
     examples: DataFrame, key: str = "txn_id", test_share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> Split:
     """Split examples that have a class index `label` and a unique bigint `key`."""
-    drawn, counts = checkpoint_with(
+    drawn, counts = stage_with(
         examples.withColumn("_draw", draws.random_bits("split", seed, key)),
         **{level: f"count_if(label = {label})" for label, level in enumerate(RISK_CLASSES)},
     )

@@ -90,7 +90,7 @@ class NetworkStatistics:
             (self.providers, ["provider_id", "time_window"]),
             (self.channels, ["type"]),
         ):
-            rows = attach(rows, table, key, small=self.small)
+            rows = attach(rows, table, key, known_small=self.small)
         return rows.withColumns({"amount_channel_deviation": channel_deviation(), "stress_score": risk.stress_score()})
 
 
@@ -102,8 +102,9 @@ def channel_deviation(log_amount: str = "log_amount") -> Column:
 def with_channel_deviation(payments: DataFrame) -> DataFrame:
     """Add `log_amount` and `amount_channel_deviation` to the placed payments."""
     rows = stress.with_time_features(stress.placed(payments))
-    channels = channel_baselines(measure(rows.groupBy("type").agg(*log_amount_moments()))[0])
-    return attach(rows, channels, ["type"]).withColumn("amount_channel_deviation", channel_deviation())
+    channels, small = measure(rows.groupBy("type").agg(*log_amount_moments()))
+    rows = attach(rows, channel_baselines(channels), ["type"], known_small=small)
+    return rows.withColumn("amount_channel_deviation", channel_deviation())
 
 
 def provider_load(traffic: DataFrame) -> DataFrame:

@@ -35,17 +35,16 @@ def attach(
     on: Sequence[str],
     how: str = "left",
     where: str | None = None,
-    small: bool | None = None,
+    known_small: bool = False,
 ) -> DataFrame:
     """Equi-join many `rows`, whose keys may be heavily skewed, to a lookup `table`.
 
     A small table is broadcast and the rows stay where they are. A larger one is joined by a shuffle in
-    which the most frequent keys are salted. The table is measured here unless the caller passes `small`
-    from having measured it, or a finer table that it was rolled up from. `how` is 'left' or 'inner', and
+    which the most frequent keys are salted. The table is measured here unless it is `known_small`, because
+    the caller measured it or a finer table that it was rolled up from. `how` is 'left' or 'inner', and
     `where` is a further condition that a match must meet.
     """
-    if small is None:
-        table, small = measure(table)
+    table, small = (table, True) if known_small else measure(table)
     if not small:
         rows, table = _salt_hot_keys(rows, table, on)
         on = [*on, "_salt"]
@@ -55,18 +54,27 @@ def attach(
     return rows.join(table, F.expr(" AND ".join(conditions)), how).drop("_salt", *table_keys.values())
 
 
-def with_overall(table: DataFrame, scope: Sequence[str] = (), **aggregates: str | Column) -> DataFrame:
-    """Add aggregates of the whole table, or of each `scope` group, to every row.
+def with_overall(
+    table: DataFrame, scope: Sequence[str] = (), of: DataFrame | None = None, **aggregates: str | Column
+) -> DataFrame:
+    """Add to every row aggregates of the whole table, or `of` another one, per `scope` group if there is any.
 
     This does the work of a whole-partition window without sending the partition to one task. The table
     is read twice, so it should be checkpointed or come straight from an aggregation.
     """
+    source = table if of is None else of
     if scope:
-        return table.join(table.groupBy(*scope).agg(*named(**aggregates)), list(scope))
-    overall = table.agg(F.struct(*named(**aggregates))).scalar()
+        return table.join(source.groupBy(*scope).agg(*named(**aggregates)), list(scope))
+    overall = source.agg(F.struct(*named(**aggregates))).scalar()
     return table.withColumn("_overall", overall).select("*", "_overall.*").drop("_overall")
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of `keys` in all its columns. Few keys are broadcast to the rows."""
+    keys, small = measure(keys.distinct())
+    return rows.join(F.broadcast(keys) if small else keys, keys.columns, "left_semi")
+
+
 def _salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     # Inside a struct nulls compare equal, so a flood of rows without a key is spread like any hot key.
     key = F.struct(*on).alias("_key")

@@ -21,7 +21,7 @@ def risk_hotspots(payments: DataFrame, routes: DataFrame) -> DataFrame:
     """Cells ranked by their High payments, ties sharing a rank, next to their mean stress."""
     counts = ("n_high", "n_medium", "n_low")
     cells, _ = stress.fit_cells(stress.as_traffic(payments), routes, extra=risk.level_counts())
-    cells = stress.score_route_hours(cells).groupBy(*stress.CELL, *counts).agg(*named(window_avg_stress=stress.mean_stress()))
+    cells = stress.with_mean_stress(cells).select(*stress.CELL, *counts, "window_avg_stress")
     ordered = with_position(cells, [F.desc("n_high"), *stress.CELL])
     ranks = ordered.groupBy("n_high").agg(*named(hotspot_rank="int(min(position) + 1)"))
     return ordered.join(ranks, "n_high").selectExpr(
@@ -168,7 +168,7 @@ def top_amount_anomalies(payments: DataFrame, per_day: int = 10) -> DataFrame:
     )
     most_unusual_first = "PARTITION BY type, day_no ORDER BY abs(amount_channel_deviation) DESC, txn_id"
     return (
-        attach(rows, bars, key, "inner", small=small)
+        attach(rows, bars, key, "inner", known_small=small)
         .withColumn("amount_channel_deviation", channel_deviation())
         .where("abs(amount_channel_deviation) >= bar")
         .select(*key, "txn_id", "route_id", "amount", "amount_channel_deviation")
@@ -184,33 +184,29 @@ def recipient_exposure(payments: DataFrame) -> DataFrame:
     Every step is a partial aggregation, so a merchant that receives a large share of all payments reaches
     the last step as a handful of rows.
     """
-    received = payments.where("name_dest IS NOT NULL").withColumn("is_high", F.expr("failure_risk <=> 'High'"))
-    per_route = (
-        received.selectExpr(
-            "txn_id",
-            "name_dest",
-            "is_high",
-            "IF(is_high, route_id, NULL) AS route_id",
-            "IF(is_high AND amount > 0 AND amount < double('inf'), amount, 0) AS at_risk",
-        )
+    received = payments.where("name_dest IS NOT NULL")
+    high = received.where("failure_risk = 'High'")
+    totals = received.groupBy("name_dest").agg(*named(n_payments="count(DISTINCT txn_id)"))
+    senders = high.groupBy("name_dest").agg(*named(senders_at_risk="count(DISTINCT name_orig)"))
+    at_risk = (
+        high.select("txn_id", "name_dest", "route_id", numeric.finite_or_null("amount").alias("amount"))
         .distinct()
         .groupBy("name_dest", "route_id")
-        .agg(*named(n_payments="count(*)", n_high="count_if(is_high)", at_risk="sum(at_risk)"))
-    )
-    senders = received.where("is_high").groupBy("name_dest").agg(*named(n_senders="count(DISTINCT name_orig)"))
-    return (
-        per_route.unionByName(senders, allowMissingColumns=True)
+        .agg(*named(n="count(*)", amount="sum(greatest(amount, 0))"))
         .groupBy("name_dest")
         .agg(
             *named(
-                n_payments="sum(n_payments)",
-                n_high="sum(n_high)",
-                amount_at_risk="sum(at_risk)",
-                senders_at_risk="coalesce(sum(n_senders), 0)",
-                riskiest_route="min_by(route_id, struct(-n_high, route_id)) FILTER (WHERE route_id IS NOT NULL)",
+                n_high="sum(n)",
+                amount_at_risk="sum(amount)",
+                riskiest_route="min_by(route_id, struct(-n, route_id)) FILTER (WHERE route_id IS NOT NULL)",
             )
         )
     )
+    return (
+        totals.join(at_risk.join(senders, "name_dest"), "name_dest", "left")
+        .select("name_dest", "n_payments", "n_high", "amount_at_risk", "senders_at_risk", "riskiest_route")
+        .fillna(0)
+    )
 
 
 def approx_affected_senders(payments: DataFrame, sketch_bits: int = 14) -> DataFrame:

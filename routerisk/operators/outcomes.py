@@ -24,11 +24,8 @@ def with_drawn_risk(scored: DataFrame, name: str = "drawn_risk", seed: int = con
 
     The label is deliberately not the band itself, which a model could recompute from its features.
     """
-    return (
-        scored.withColumn("_draw", draws.uniform("label", seed, "txn_id"))
-        .withColumn(name, draws.weighted_choice("band", "_draw", config.LABEL_PERCENTAGES))
-        .drop("_draw")
-    )
+    draw = draws.uniform("label", seed, "txn_id")
+    return scored.withColumn(name, draws.weighted_choice("band", draw, config.LABEL_PERCENTAGES))
 
 
 def enrich(payments: DataFrame, seed: int = config.SEED) -> DataFrame:

@@ -12,7 +12,7 @@ from routerisk.operators.lookup import attach
 from routerisk.sources.schemas import TABLES
 from routerisk.sources.tables import local_table
 
-Weights = Mapping[str, Mapping[str, float]]
+Weights = Mapping[str, Mapping[str, int]]
 
 _USABLE_WEIGHT = "weight > 0 AND weight < double('inf')"
 
@@ -29,14 +29,16 @@ def assign_route(
     payments: DataFrame, weights: Weights = config.ROUTE_PERCENTAGES, seed: int = config.SEED
 ) -> DataFrame:
     """Draw each payment's `route_id` with the weights of its channel; null for a channel without any."""
-    return _draw_from_mapping(payments, "type", "route_id", weights, seed)
+    draw = draws.uniform("route_id", seed, "txn_id")
+    return payments.withColumn("route_id", draws.weighted_choice("type", draw, weights))
 
 
 def assign_provider(
     payments: DataFrame, weights: Weights = config.PROVIDER_PERCENTAGES, seed: int = config.SEED
 ) -> DataFrame:
     """Draw each payment's `provider_id` with the weights of its route; null for a route without any."""
-    return _draw_from_mapping(payments, "route_id", "provider_id", weights, seed)
+    draw = draws.uniform("provider_id", seed, "txn_id")
+    return payments.withColumn("provider_id", draws.weighted_choice("route_id", draw, weights))
 
 
 def usable_shares(shares: DataFrame) -> DataFrame:
@@ -70,11 +72,8 @@ def draw_from_shares(
 
 def unassigned(routed: DataFrame) -> DataFrame:
     """The channels that got no route and the routes that got no provider, with their payment counts."""
-    return (
-        routed.where("provider_id IS NULL")
-        .groupBy(*named(kind="IF(route_id IS NULL, 'type', 'route')", name="coalesce(route_id, type)"))
-        .agg(*named(n_payments="count(*)"))
-    )
+    stuck_at = named(kind="IF(route_id IS NULL, 'type', 'route')", name="coalesce(route_id, type)")
+    return routed.groupBy(*stuck_at).agg(*named(n_payments="count_if(provider_id IS NULL)")).where("n_payments > 0")
 
 
 def share_drift(payments: DataFrame, route_shares: DataFrame) -> DataFrame:
@@ -93,11 +92,3 @@ def share_drift(payments: DataFrame, route_shares: DataFrame) -> DataFrame:
             "coalesce(try_divide(weight, sum(weight) OVER (PARTITION BY type)), 0) AS planned_share",
         )
     )
-
-
-def _draw_from_mapping(payments: DataFrame, given: str, choice: str, weights: Weights, seed: int) -> DataFrame:
-    return (
-        payments.withColumn("_draw", draws.uniform(choice, seed, "txn_id"))
-        .withColumn(choice, draws.weighted_choice(given, "_draw", weights))
-        .drop("_draw")
-    )

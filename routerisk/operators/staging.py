@@ -26,12 +26,18 @@ def checkpoint_with(table: DataFrame, **aggregates: str | Column) -> tuple[DataF
 def stage(table: DataFrame) -> DataFrame:
     """Write the table to the shared folder as Parquet and read it back.
 
-    This costs more than a checkpoint, but later scans prune columns, and the planner sees the true size
-    instead of an estimate, which in a loop of joins would grow without bound.
+    Writing costs more than a checkpoint, but reading is several times faster and prunes columns. The planner
+    also sees the true size instead of an estimate, which in a loop of joins would grow without bound.
     """
     return Folder.for_job(table.sparkSession, None, "staged").write_table("rows", table)
 
 
+def stage_with(table: DataFrame, **aggregates: str | Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage the table, and take some aggregates of it in the same pass."""
+    figures = Observation()
+    return stage(table.observe(figures, *named(**aggregates))), figures.get
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache the table for the actions inside the block. Lost partitions are recomputed from lineage."""

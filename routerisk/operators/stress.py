@@ -6,7 +6,9 @@ through a few sums per cell, so payments are aggregated once and all else runs o
 Functions with a `scope` treat each group of those columns, such as a day, as a network of its own.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,51 +118,58 @@ def score_route_hours(cells: DataFrame) -> DataFrame:
     )
 
 
-def with_bands(route_hours: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the exact thresholds `q50` and `q85`, taken over payments, and each row's `band`.
+def with_thresholds(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add `q50` and `q85`, the exact quantiles of stress over all payments, where the upper bands begin.
 
     Only registered routes have a score, and each has at most nine different ones. So the weighted
     percentile's memory is set by the route register, however many payments there are.
     """
     return with_overall(
-        route_hours,
+        cells,
         scope,
+        of=score_route_hours(cells),
         q50=f"percentile(stress_score, {config.MEDIUM_QUANTILE}D, n_payments)",
         q85=f"percentile(stress_score, {config.HIGH_QUANTILE}D, n_payments)",
-    ).withColumn("band", risk.stress_band())
+    )
+
+
+def band_route_hours(cells: DataFrame) -> DataFrame:
+    """The rows of `score_route_hours` with both thresholds and their `band`."""
+    return score_route_hours(with_thresholds(cells)).withColumn("band", risk.stress_band())
 
 
 def stress_thresholds(cells: DataFrame) -> DataFrame:
     """One row with the number of scored payments, both thresholds and the payments per band."""
-    return with_bands(score_route_hours(cells)).agg(
+    return band_route_hours(cells).agg(
         *named(n_scored="coalesce(sum(IF(band IS NULL, 0, n_payments)), 0)", q50="max(q50)", q85="max(q85)"),
         *risk.level_counts("band", "n_payments"),
     )
 
 
+def with_mean_stress(cells: DataFrame) -> DataFrame:
+    """Add `window_avg_stress`. Stress is linear in the hour weight, so it is the score at the mean weight."""
+    weights = (
+        clock.hour_risk_weight(f"time_window + {offset}") * F.expr(f"hourly_volumes[{offset}] / volume_in_window")
+        for offset in range(config.WINDOW_HOURS)
+    )
+    at_mean_weight = cells.withColumn("hour_risk_weight", reduce(operator.add, weights))
+    return at_mean_weight.withColumn("window_avg_stress", risk.stress_score()).drop("hour_risk_weight")
+
+
 def with_window_stress(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add both thresholds, the cell's mean stress, whether that reaches `q85`, and the rolling share of such.
+    """Add the thresholds, the cell's mean stress, whether that reaches `q85`, and the rolling share of such.
 
     The rolling share covers the route's last observed windows and does not wrap around midnight.
     """
-    recent = (
-        f"PARTITION BY {', '.join([*scope, 'route_id'])} ORDER BY time_window "
-        f"ROWS {config.ROLLING_WINDOWS - 1} PRECEDING"
-    )
+    route = ", ".join([*scope, "route_id"])
+    recent = f"PARTITION BY {route} ORDER BY time_window ROWS {config.ROLLING_WINDOWS - 1} PRECEDING"
     return (
-        with_bands(score_route_hours(cells), scope)
-        .groupBy(*cells.columns, "q50", "q85")
-        .agg(mean_stress().alias("window_avg_stress"))
+        with_mean_stress(with_thresholds(cells, scope))
         .withColumn("window_stressed", F.expr(f"IF(window_avg_stress >= q85 - {config.TOLERANCE}D, 1, 0)"))
         .withColumn("rolling_failure_rate", F.expr(f"avg(window_stressed) OVER ({recent})"))
     )
 
 
-def mean_stress() -> Column:
-    """The mean score of the payments behind a cell's rows from `score_route_hours`."""
-    return F.expr("sum(stress_score * n_payments) / sum(n_payments)")
-
-
 def with_spike_ratio(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add the route's mean volume over its observed windows, and each cell's volume relative to it."""
     route = f"PARTITION BY {', '.join([*scope, 'route_id'])}"
@@ -173,7 +182,7 @@ def score_payments(payments: DataFrame, routes: DataFrame) -> DataFrame:
     """Give every placed payment its time features, cell load, fragility, stress score, thresholds and band."""
     cells, small = fit_cells(as_traffic(payments), routes)
     key = ["route_id", "hour_of_day"]
-    scores = with_bands(score_route_hours(cells)).select(
+    scores = band_route_hours(cells).select(
         *key, *CELL_LOAD, "route_fragility", "stress_score", "q50", "q85", "band"
     )
-    return attach(with_time_features(placed(payments)), scores, key, small=small)
+    return attach(with_time_features(placed(payments)), scores, key, known_small=small)

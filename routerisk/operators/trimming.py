@@ -40,9 +40,9 @@ def trimmed_baselines(payments: DataFrame, deviations: float = 3.0) -> DataFrame
     progress = {"unsettled": True, "core_is_cut": True}
     while progress["unsettled"]:
         if progress["core_is_cut"]:
-            pieces = checkpoint(_summarise(attach(values, channels, ["type"], "inner", small=small), deviations))
+            pieces = checkpoint(_summarise(attach(values, channels, ["type"], "inner", known_small=small), deviations))
         channels, progress = checkpoint_with(
-            _with_fences(_trim(attach(pieces, channels, ["type"], "inner", small=small)), deviations),
+            _with_fences(_trim(attach(pieces, channels, ["type"], "inner", known_small=small)), deviations),
             unsettled="any(has_outliers)",
             core_is_cut="any(core_from < keep_from OR core_to > keep_to)",
         )

@@ -22,50 +22,50 @@ def merge_payment_corrections(spark: SparkSession, data_dir: str, output_dir: st
     """Merge late labels, restated payments and deletions into the stored switch log."""
     job = CorrectedLog(Folder.for_job(spark, output_dir, "corrected-log"))
     job.initialise(read_table(spark, data_dir, "routed_payments"))
-    return _replay(job, data_dir, "payment_corrections")
+    return _replay(job, data_dir)
 
 
 def maintain_cell_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the route load statistics current as corrections arrive, without recomputing them."""
     job = CellLoadUpkeep(Folder.for_job(spark, output_dir, "cell-load"))
     job.initialise(read_table(spark, data_dir, "routed_payments"))
-    return _replay(job, data_dir, "payment_corrections")
+    return _replay(job, data_dir)
 
 
 def upsert_current_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table with the newest forecast for each route, channel, time of day and provider."""
-    return _replay(CurrentForecast(Folder.for_job(spark, output_dir, "current-forecast")), data_dir, "forecast_rows")
+    return _replay(CurrentForecast(Folder.for_job(spark, output_dir, "current-forecast")), data_dir)
 
 
 def stream_ingest_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land a payment feed in a table, once per payment despite resends, with unusable rows set aside."""
-    return _replay(PaymentLanding(Folder.for_job(spark, output_dir, "landing")), data_dir, "payments")
+    return _replay(PaymentLanding(Folder.for_job(spark, output_dir, "landing")), data_dir)
 
 
 def stream_route_stress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every route's stress score and band up to date as payments arrive."""
     job = LiveStress(Folder.for_job(spark, output_dir, "live-stress"), read_table(spark, data_dir, "routes"))
-    return _replay(job, data_dir, "routed_payments")
+    return _replay(job, data_dir)
 
 
 def stream_route_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track each route's traffic, timeouts, success rate and late arrivals per dated window."""
-    return _replay(RouteHealth(Folder.for_job(spark, output_dir, "route-health")), data_dir, "routed_payments")
+    return _replay(RouteHealth(Folder.for_job(spark, output_dir, "route-health")), data_dir)
 
 
 def stream_provider_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track each provider's load across routes over three hours, sliding forward hourly."""
-    return _replay(ProviderLoad(Folder.for_job(spark, output_dir, "provider-load")), data_dir, "routed_payments")
+    return _replay(ProviderLoad(Folder.for_job(spark, output_dir, "provider-load")), data_dir)
 
 
 def stream_alert_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn arriving High forecasts into alert messages, without sending the same alert twice."""
-    return _replay(AlertOutbox(Folder.for_job(spark, output_dir, "alerts")), data_dir, "forecast_rows")
+    return _replay(AlertOutbox(Folder.for_job(spark, output_dir, "alerts")), data_dir)
 
 
 def stream_model_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each model's daily accuracy and alarm rates current as audited scores arrive."""
-    return _replay(ModelQuality(Folder.for_job(spark, output_dir, "model-quality")), data_dir, "model_scores")
+    return _replay(ModelQuality(Folder.for_job(spark, output_dir, "model-quality")), data_dir)
 
 
 def stream_score_payments(
@@ -84,9 +84,9 @@ def stream_score_payments(
     if not Scorer.is_saved(saved):
         payments, routes = read_log(spark, data_dir)
         Scorer.fit(payments.where(f"step < {cutoff_step}"), routes, seed).save(saved)
-    arriving = replay_table(data_dir, "routed_payments", folder).where(f"step >= {cutoff_step}")
-    return LiveScoring(folder, Scorer.load(saved)).catch_up(arriving)
+    job = LiveScoring(folder, Scorer.load(saved))
+    return job.catch_up(replay_table(data_dir, job.source, job.columns, folder).where(f"step >= {cutoff_step}"))
 
 
-def _replay(job: IncrementalJob, data_dir: str, table: str) -> DataFrame:
-    return job.catch_up(replay_table(data_dir, table, job.folder))
+def _replay(job: IncrementalJob, data_dir: str) -> DataFrame:
+    return job.catch_up(replay_table(data_dir, job.source, job.columns, job.folder))

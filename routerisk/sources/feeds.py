@@ -1,15 +1,18 @@
 """Input tables as streams: a live landing folder, or a stored table replayed in batches."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import TABLES, ddl
-from routerisk.sources.tables import conform, table_path
+from routerisk.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
 
+_MIN_ROWS_PER_TASK = 20_000
+
 
 def read_feed(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the declared schema of the named table."""
@@ -19,19 +22,29 @@ def read_feed(spark: SparkSession, path: str, name: str, files_per_batch: int |
     return reader.parquet(path)
 
 
-def replay_table(data_dir: str, name: str, folder: Folder, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream all rows of a stored table in about `batches` batches.
+def replay_table(
+    data_dir: str, name: str, columns: Sequence[str], folder: Folder, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream some columns of all rows of a stored table, in about `batches` batches.
 
     Spark's file source takes whole files. A table with enough files is streamed from where it lies; any other
     is first cut into more files under `folder`, once, so that a restarted job sees the same batches.
     """
     spark, path = folder.spark, table_path(data_dir, name)
-    table = spark.read.parquet(path)
+    table = read_table(spark, data_dir, name, required=columns).select(*columns)
     n_files = len(table.inputFiles())
     if n_files < max(batches, 2):
         feed = folder / f"{name}_feed"
         if not feed.has("_SUCCESS"):
-            writer = conform(table, name).write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
-            writer.mode("overwrite").parquet(feed.path)
+            _cut_into_files(table, feed, batches)
         path, n_files = feed.path, sum(entry.endswith(".parquet") for entry in feed.names())
-    return read_feed(spark, path, name, math.ceil(n_files / batches))
+    return read_feed(spark, path, name, math.ceil(n_files / batches)).select(*columns)
+
+
+def _cut_into_files(table: DataFrame, feed: Folder, batches: int) -> None:
+    """Write at least one file per batch, and enough to keep all cores busy if the table is large."""
+    n_rows = table.count()
+    cores = feed.spark.sparkContext.defaultParallelism
+    files_per_batch = min(max(n_rows // (batches * _MIN_ROWS_PER_TASK), 1), cores)
+    rows_per_file = math.ceil(n_rows / (batches * files_per_batch))
+    table.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(feed.path)

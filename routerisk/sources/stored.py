@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routerisk.operators.lookup import matching
 from routerisk.operators.staging import checkpoint_with
 from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import Schema, ddl
-from routerisk.sources.tables import local_table
+from routerisk.sources.tables import cast_to, local_table
 
 
 class VersionedTable:
@@ -68,7 +69,7 @@ class VersionedTable:
 
     def _write(self, version: int, rows: DataFrame) -> dict[str, str]:
         name = f"data/{version}-{uuid.uuid4().hex}"
-        rows = rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in self._schema.items()))
+        rows = cast_to(rows, self._schema)
         if self._part is None:
             rows.write.parquet(self._folder.path_of(name))
             return {"all": name}
@@ -103,19 +104,27 @@ class PartitionedTable:
         reader = self._folder.spark.read.schema(ddl(self._schema)).option("basePath", self._folder.path)
         return reader.parquet(*(self._folder.path_of(self._name(period)) for period in sorted(chosen))).select(*self._schema)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the distinct rows whose `key` is not stored yet, with nulls equal to each other.
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The distinct rows whose `key` is not stored yet, with nulls equal to each other.
 
         Only the periods that the rows fall in are read, so rows with the same key must share a period.
-        Repeating a call, even one that stopped halfway, adds only what is still missing. The table itself is
-        thus the memory of what was seen, and no state store has to hold every key for ever.
+        Appending just these is safe to repeat, even after a stop halfway. The table itself is thus the memory
+        of what was seen, and no state store has to hold every key for ever.
         """
-        rows, found = checkpoint_with(rows.select(*self._schema).distinct(), periods=f"collect_set({self._period})")
-        if not found["periods"]:
-            return
-        stored = self.read(found["periods"]).selectExpr(*(f"{column} AS _stored_{column}" for column in key))
+        rows, found = checkpoint_with(rows.distinct(), periods=f"collect_set({self._period})")
+        periods = self.periods().intersection(found["periods"])
+        if not periods:
+            return rows
+        # Fingerprints narrow the stored rows down to likely repeats, so the rest is never shuffled in full.
+        fingerprint = F.xxhash64(*key).alias("_fingerprint")
+        repeats = matching(self.read(periods).select(*key, fingerprint), rows.select(fingerprint))
+        repeats = repeats.selectExpr(*(f"{column} AS _stored_{column}" for column in key))
         is_stored = F.expr(" AND ".join(f"{column} <=> _stored_{column}" for column in key))
-        self._writer(rows.join(stored, is_stored, "left_anti")).mode("append").parquet(self._folder.path)
+        return rows.join(repeats, is_stored, "left_anti")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to the folders of their periods."""
+        self._writer(rows.select(*self._schema)).mode("append").parquet(self._folder.path)
 
     def replace_periods(self, periods: Iterable[int], rows: DataFrame) -> None:
         """Make `rows` the whole content of the given periods, and leave every other period untouched."""

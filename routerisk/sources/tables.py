@@ -14,10 +14,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read an input table, failing early if it lacks one of the `required` columns."""
+    """Read an input table's declared columns with their declared types; fail early if a `required` one lacks."""
     table = spark.read.parquet(table_path(data_dir, name))
-    require_columns(table.columns, required, f"Table {name}")
-    return conform(table, name)
+    stored = dict(table.dtypes)
+    require_columns(stored, required, f"Table {name}")
+    declared = {column: kind for column, kind in TABLES[name].items() if column in stored}
+    return table if stored == declared else cast_to(table, declared)
 
 
 def read_log(spark: SparkSession, data_dir: str, required: Iterable[str] = ()) -> tuple[DataFrame, DataFrame]:
@@ -26,13 +28,9 @@ def read_log(spark: SparkSession, data_dir: str, required: Iterable[str] = ()) -
     return payments, read_table(spark, data_dir, "routes", TABLES["routes"])
 
 
-def conform(table: DataFrame, name: str) -> DataFrame:
-    """Keep the columns that are declared for the named table, with their declared types."""
-    stored = set(table.columns)
-    declared = {column: kind for column, kind in TABLES[name].items() if column in stored}
-    if dict(table.dtypes) == declared:
-        return table
-    return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items()))
+def cast_to(table: DataFrame, schema: Schema) -> DataFrame:
+    """The columns of `schema`, in its order and with its types."""
+    return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in schema.items()))
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: Schema) -> DataFrame:

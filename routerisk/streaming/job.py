@@ -1,6 +1,7 @@
 """What all incremental jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,10 @@ class IncrementalJob(ABC):
     After a stop Spark delivers the last batch again, so `process` must be idempotent.
     """
 
+    # The input table that the stream has the shape of, and the columns of it that the job reads.
+    source: str
+    columns: Sequence[str]
+
     output_mode = "append"
 
     def __init__(self, folder: Folder):
@@ -34,7 +39,7 @@ class IncrementalJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, with the arguments of `DataStreamWriter.trigger` if any."""
         writer = (
-            self.transform(stream)
+            self.transform(stream.select(*self.columns))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.folder.path_of("progress"))
             .foreachBatch(self.process)

@@ -9,7 +9,7 @@ from routerisk.operators import stress
 from routerisk.operators.features import FEATURE_SOURCES
 from routerisk.operators.ingest import rejection_reason
 from routerisk.sources.folders import Folder
-from routerisk.sources.schemas import PAYMENT
+from routerisk.sources.schemas import FORECAST_KEY, PAYMENT
 from routerisk.sources.stored import PartitionedTable
 from routerisk.streaming.job import IncrementalJob
 
@@ -20,6 +20,9 @@ class PaymentLanding(IncrementalJob):
     A payment is identified by all its columns, so a `txn_id` that is reused for another payment lands again.
     """
 
+    source = "payments"
+    columns = (*PAYMENT, "received_at")
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self._payments = PartitionedTable(folder / "payments", {**PAYMENT, "day_no": "bigint"}, "day_no")
@@ -29,7 +32,8 @@ class PaymentLanding(IncrementalJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine(batch.where("reason IS NOT NULL"), batch_id)
-        self._payments.append_new(batch.where("reason IS NULL"), list(PAYMENT))
+        accepted = batch.where("reason IS NULL").select(*PAYMENT, "day_no")
+        self._payments.append(self._payments.unseen(accepted, list(PAYMENT)))
 
     def result(self) -> DataFrame:
         return self._payments.read()
@@ -38,6 +42,9 @@ class PaymentLanding(IncrementalJob):
 class AlertOutbox(IncrementalJob):
     """Turns High forecasts into alert messages, once per message and hour of issue."""
 
+    source = "forecast_rows"
+    columns = ("issued_step", *FORECAST_KEY, "failure_risk", "reason", "recommended_action")
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         schema = {"issued_step": "bigint", "message": "string", "week_no": "bigint"}
@@ -50,7 +57,7 @@ class AlertOutbox(IncrementalJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._outbox.append_new(batch, ["issued_step", "message"])
+        self._outbox.append(self._outbox.unseen(batch, ["issued_step", "message"]))
 
     def result(self) -> DataFrame:
         return self._outbox.read().drop("week_no")
@@ -59,6 +66,9 @@ class AlertOutbox(IncrementalJob):
 class LiveScoring(IncrementalJob):
     """Predicts the risk of each arriving payment once, with a scorer that was fitted beforehand."""
 
+    source = "routed_payments"
+    columns = FEATURE_SOURCES
+
     def __init__(self, folder: Folder, scorer: Scorer):
         super().__init__(folder)
         self._scorer = scorer
@@ -73,11 +83,11 @@ class LiveScoring(IncrementalJob):
         self._predictions = PartitionedTable(folder / "predictions", schema, "day_no")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stress.placed(stream).select(*FEATURE_SOURCES, *named(day_no=clock.day_no()))
+        return stress.placed(stream).withColumn("day_no", clock.day_no())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            self._predictions.append_new(self._scorer.score(batch), ["txn_id"])
+            self._predictions.append(self._scorer.score(self._predictions.unseen(batch, ["txn_id"])))
 
     def result(self) -> DataFrame:
         return self._predictions.read().drop("day_no")

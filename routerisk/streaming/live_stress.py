@@ -23,6 +23,8 @@ class LiveStress(IncrementalJob):
     can move the network's extremes and thresholds, so each batch rescores all routes from those sums.
     """
 
+    source = "routed_payments"
+    columns = ("step", "amount", "route_id")
     output_mode = "complete"
 
     def __init__(self, folder: Folder, routes: DataFrame):
@@ -35,7 +37,7 @@ class LiveStress(IncrementalJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         cells, _ = stress.fit_cells(batch, self._routes)
-        self._scores.replace(batch_id, stress.with_bands(stress.score_route_hours(cells)))
+        self._scores.replace(batch_id, stress.band_route_hours(cells))
 
     def result(self) -> DataFrame:
         return self._scores.read()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routerisk.config import STEP_ORIGIN, WINDOW_HOURS
-from routerisk.functions import clock
+from routerisk.functions import clock, risk
 from routerisk.functions.expressions import named, present
 from routerisk.operators import evaluation, stress
 from routerisk.sources.folders import Folder
@@ -37,6 +37,9 @@ class _Tally(IncrementalJob):
 class RouteHealth(_Tally):
     """Each route's traffic, High payments, timeouts, success rate and late arrivals per dated window."""
 
+    source = "routed_payments"
+    columns = ("step", "route_id", "timed_out", "failure_risk", "received_at")
+
     def __init__(self, folder: Folder, origin: str = STEP_ORIGIN):
         counts = {
             "n_payments": "count(*)",
@@ -71,16 +74,18 @@ class ProviderLoad(_Tally):
     Counts are stored per route, because distinct counts from different batches cannot be added.
     """
 
+    source = "routed_payments"
+    columns = ("provider_id", "route_id", "step")
+
     def __init__(self, folder: Folder):
         key = {"provider_id": "string", "first_step": "bigint", "route_id": "string"}
         super().__init__(folder, key, {"n_payments": "sum(n)"}, clock.period_no("first_step", clock.HOURS_PER_WEEK))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        columns = ("provider_id", "route_id", "step")
-        return stream.where(present(*columns)).select(*columns)
+        return stream.where(present(*self.columns))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hours = batch.groupBy("provider_id", "route_id", "step").agg(*named(n="count(*)"))
+        hours = batch.groupBy(*self.columns).agg(*named(n="count(*)"))
         windows = hours.withColumn("first_step", F.expr(f"explode(sequence(step - {WINDOW_HOURS - 1}, step))"))
         super().process(windows, batch_id)
 
@@ -92,6 +97,9 @@ class ProviderLoad(_Tally):
 class ModelQuality(_Tally):
     """Each model's daily accuracy, false alarms and missed incidents, from a stream of audited scores."""
 
+    source = "model_scores"
+    columns = ("model_name", "step", "actual_risk", *risk.PROBABILITIES)
+
     def __init__(self, folder: Folder):
         key = {"model_name": "string", "day_no": "bigint"}
         super().__init__(folder, key, evaluation.ALARM_COUNTS, clock.period_no("day_no", clock.DAYS_PER_WEEK))

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from routerisk.functions.expressions import present
 from routerisk.operators import stress
-from routerisk.operators.lookup import measure
+from routerisk.operators.lookup import matching
+from routerisk.operators.staging import checkpoint
 from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import FORECAST, FORECAST_KEY, ROUTED_PAYMENT
 from routerisk.sources.stored import VersionedTable
 from routerisk.streaming.job import IncrementalJob
 
 _CHANGE = {"change_id": "bigint", "changed_at": "timestamp_ntz", "is_delete": "boolean"}
+_ISSUED_FORECAST = {**FORECAST, "issued_step": "bigint", "row_no": "bigint"}
 
 # The version of a table before its first batch.
 _START = -1
@@ -39,9 +41,12 @@ class CorrectedLog(IncrementalJob):
     older change that arrives late from bringing a payment back.
     """
 
-    def __init__(self, folder: Folder, columns: Sequence[str] = tuple(ROUTED_PAYMENT)):
+    source = "payment_corrections"
+
+    def __init__(self, folder: Folder, kept: Sequence[str] = tuple(ROUTED_PAYMENT)):
         super().__init__(folder)
-        self._payment = {column: ROUTED_PAYMENT[column] for column in columns}
+        self.columns = (*kept, *_CHANGE)
+        self._payment = {column: ROUTED_PAYMENT[column] for column in kept}
         self._start = VersionedTable(folder / "starting_log", self._payment)
         self._changes = VersionedTable(folder / "winning_changes", {**self._payment, **_CHANGE})
 
@@ -49,9 +54,6 @@ class CorrectedLog(IncrementalJob):
         """Store the starting log without its copies, unless an earlier run has done so."""
         self._start.replace(_START, log.select(*self._payment).distinct())
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self._payment, *_CHANGE)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._changes.merge(batch_id, batch, winning_changes)
 
@@ -87,25 +89,23 @@ class CellLoadUpkeep(CorrectedLog):
 
     def _difference(self, batch: DataFrame) -> DataFrame:
         """The touched payments as they were, with `sign` -1, and as the batch leaves them, with `sign` 1."""
-        touched, small = measure(batch.select("txn_id").distinct())
-        touched = F.broadcast(touched) if small else touched
-        changes = self._changes.read()
-        earlier = changes.join(touched, "txn_id", "left_semi")
-        original = self._start.read().join(touched, "txn_id", "left_semi").join(changes, "txn_id", "left_anti")
-        newest = winning_changes(earlier.unionByName(batch))
-        return (
-            original.selectExpr(*self._payment, "-1 AS sign")
-            .unionByName(earlier.where("NOT is_delete").selectExpr(*self._payment, "-1 AS sign"))
-            .unionByName(newest.where("NOT is_delete").selectExpr(*self._payment, "1 AS sign"))
-        )
+        # A starting row has no time of change, so any change outranks it.
+        stored = self._start.read().unionByName(self._changes.read(), allowMissingColumns=True)
+        before = checkpoint(winning_changes(matching(stored, batch.select("txn_id"))))
+        after = winning_changes(before.unionByName(batch))
+        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        return signed.where("is_delete IS NOT TRUE")
 
 
 class CurrentForecast(IncrementalJob):
     """The newest forecast per route, channel, time of day and provider. Incomplete keys are quarantined."""
 
+    source = "forecast_rows"
+    columns = tuple(_ISSUED_FORECAST)
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._current = VersionedTable(folder / "current", {**FORECAST, "issued_step": "bigint", "row_no": "bigint"})
+        self._current = VersionedTable(folder / "current", _ISSUED_FORECAST)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         has_key = present(*FORECAST_KEY)

@@ -30,21 +30,21 @@ FINAL_TABLES = {
 
 def run_until_second_batch_is_stored(monkeypatch, job, *arguments):
     """Stop the job when batch 1 has written something but Spark has not yet recorded it as done."""
-    commit, append_new, appends = Folder.commit, PartitionedTable.append_new, []
+    commit, append, appends = Folder.commit, PartitionedTable.append, []
 
     def commit_then_stop(folder, name, content):
         commit(folder, name, content)
         if name == "1.json":
             raise InterruptedError
 
-    def append_then_stop(table, rows, key):
-        appends.append(append_new(table, rows, key))
+    def append_then_stop(table, rows):
+        appends.append(append(table, rows))
         if len(appends) == 2:
             raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patched.setattr(Folder, "commit", commit_then_stop)
-        patched.setattr(PartitionedTable, "append_new", append_then_stop)
+        patched.setattr(PartitionedTable, "append", append_then_stop)
         job(*arguments)
 
 
