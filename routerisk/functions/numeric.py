@@ -55,11 +55,11 @@ def magnitude_bucket(value: str, resolution: int) -> Column:
 def stable_sum(value: str) -> Column:
     """A sum of doubles that gives the same bits in any row order and partitioning.
 
-    Each value is cut into a whole part and two fractions on fixed binary grids. Sums on a grid are exact
-    for billions of rows, so their order is irrelevant; beyond that they round like any other sum. What
-    lies below the finer grid, at most 3e-14 per value, is dropped.
+    Each value is cut into a whole part and two fractions on fixed binary grids. Sums on a grid are exact for
+    at least half a billion rows, so their order is irrelevant; beyond that they may round like any other sum.
+    What lies below the finer grid, less than 1e-15 per value, is dropped.
     """
-    grid = 2**22
+    grid = 2**25
     whole = f"rint({value})"
     coarse = f"rint(({value}) * {grid}D) / {grid}D"
     fine = f"rint(({value}) * {grid**2}D) / {grid**2}D"

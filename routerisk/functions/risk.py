@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from routerisk.config import CHANNELS, PEAK_WEIGHT, RISK_CLASSES, RISK_LEVELS, STRESS_WEIGHTS, TOLERANCE
+from routerisk.config import PEAK_WEIGHT, RISK_CLASSES, RISK_LEVELS, STRESS_WEIGHTS, TOLERANCE
 from routerisk.functions.expressions import named, quote, quote_all
 
 # The probability column of each risk class, in class-index order.
@@ -11,11 +11,6 @@ PROBABILITY_OF = {level: f"p_{level.lower()}" for level in RISK_CLASSES}
 PROBABILITIES = tuple(PROBABILITY_OF.values())
 
 
-def is_channel(channel: str = "type") -> Column:
-    """True for an exactly spelled, known channel."""
-    return F.expr(f"{channel} IN ({quote_all(CHANNELS)})")
-
-
 def is_risk_level(risk: str = "failure_risk") -> Column:
     """True for exactly 'High', 'Medium' or 'Low'."""
     return F.expr(f"{risk} IN ({quote_all(RISK_LEVELS)})")

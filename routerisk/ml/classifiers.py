@@ -31,10 +31,10 @@ from routerisk.operators.staging import checkpoint, checkpoint_with
 from routerisk.session import run_together
 from routerisk.sources.folders import Folder
 
-# The settings of the two compared models. The minimum leaf weight limits a tree of the forest to 1,000
-# leaves, so that the model, which travels to every task, stays the same size on any amount of data.
+# The settings of the two compared models. The minimum leaf weights keep trees from tracing label noise. They
+# also bound a tree's size, so that a model, which travels to every task, is small on any amount of data.
 FOREST = {"numTrees": 100, "maxDepth": 15, "featureSubsetStrategy": "sqrt", "minWeightFractionPerNode": 0.001}
-BOOSTING = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1}
+BOOSTING = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1, "minWeightFractionPerNode": 0.005}
 
 # A lighter forest, for checks and live scoring.
 QUICK_FOREST = {**FOREST, "numTrees": 10, "maxDepth": 10, "featureSubsetStrategy": "0.5"}
@@ -141,7 +141,8 @@ class Forest(RiskClassifier):
         if not self.model:
             return vectors.withColumns(dict.fromkeys(risk.PROBABILITIES, F.lit(1 / len(RISK_CLASSES))))
         scored = self.model.transform(vectors).withColumn("probability", vector_to_array("probability"))
-        return scored.selectExpr("*", *(f"probability[{label}] AS {name}" for label, name in enumerate(risk.PROBABILITIES)))
+        probabilities = (f"probability[{label}] AS {name}" for label, name in enumerate(risk.PROBABILITIES))
+        return scored.selectExpr("*", *probabilities)
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routerisk.config import MODEL_FEATURES
-from routerisk.functions import numeric
 from routerisk.functions.expressions import named, present, quote_all
 from routerisk.ml.classifiers import RiskClassifier, on_grid
 from routerisk.operators import forecast
@@ -51,14 +50,13 @@ def predicted_forecast(patterns: DataFrame) -> DataFrame:
 def high_risk_contributions(patterns: DataFrame, model: RiskClassifier) -> DataFrame:
     """For every High forecast and feature, how much the feature adds to the mean probability of High.
 
-    A typical payment, with the network's mean of every feature, is turned into the real one a feature at a
-    time, once in vector order and once in reverse. A feature's `contribution` is the mean of the two changes
-    in `p_high` that it causes. This estimates its Shapley value, exactly so if features interact only in
-    pairs, and a forecast's contributions always sum to its `p_high` minus that of the typical payment.
+    A typical calm payment is turned into the real one a feature at a time, once in vector order and once in
+    reverse. A feature's `contribution` is the mean of the two changes in `p_high` that it causes. This
+    estimates its Shapley value, exactly so if features interact only in pairs, and a forecast's contributions
+    always sum to its `p_high` minus that of the typical payment.
     """
     patterns = checkpoint(patterns)
-    means = (numeric.stable_sum(f"{name} * n_payments") / F.sum("n_payments") for name in MODEL_FEATURES)
-    typical = [f"{mean or 0}D" for mean in patterns.agg(*means).first()]
+    typical = [f"{value}D" for value in _typical_calm_payment(patterns)]
     high = predicted_forecast(patterns).where("failure_risk = 'High'").select(*forecast.GROUP, *FORECAST_KEY)
 
     # Blend `b` takes the real value of the features before `b`, or for `b > count`, of those from `b - count`.
@@ -111,3 +109,16 @@ def main_reasons(contributions: DataFrame, per_forecast: int = 3) -> DataFrame:
         .where(f"feature_rank <= {per_forecast} AND (feature_rank = 1 OR contribution > 0)")
         .withColumn("reason", F.expr(reason))
     )
+
+
+def _typical_calm_payment(patterns: DataFrame) -> list[float]:
+    """Each feature's median over the payments not predicted High, or over all if there are no such payments.
+
+    Means would not do: a peak flag of 0.3 is a value that the model never saw. Rounding bounds the number of
+    distinct values that the median has to hold.
+    """
+    medians = (f"percentile(round({name}, 3), 0.5, n_payments)" for name in MODEL_FEATURES)
+    typical = patterns.selectExpr(
+        *(f"coalesce({median} FILTER (WHERE predicted_risk <> 'High'), {median}, 0)" for median in medians)
+    )
+    return list(typical.first())

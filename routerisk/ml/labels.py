@@ -7,6 +7,7 @@ from routerisk.functions import numeric, risk
 from routerisk.functions.expressions import as_rows, named, quote
 from routerisk.operators import stress
 from routerisk.operators.staging import checkpoint
+from routerisk.sources.tables import local_table
 
 _COUNT_OF = {level: f"n_{level.lower()}" for level in RISK_LEVELS}
 
@@ -39,16 +40,21 @@ def band_baseline(payments: DataFrame, routes: DataFrame) -> DataFrame:
     hours = checkpoint(stress.sum_route_hours(stress.as_traffic(payments), risk.level_counts()))
     cells, _ = stress.fit_cells(hours, routes)
     bands = stress.band_route_hours(cells).select("route_id", "hour_of_day", "band")
-    matrix = {
-        f"{band}_{count}": f"coalesce(sum({count}) FILTER (WHERE band = {quote(band)}), 0)"
-        for band in RISK_LEVELS
-        for count in _COUNT_OF.values()
-    }
-
-    def row(name: str, members: tuple[str, ...]) -> dict[str, str]:
-        counts = {count: " + ".join(f"{band}_{count}" for band in members) for count in _COUNT_OF.values()}
-        hits = " + ".join(f"{band}_{_COUNT_OF[band]}" for band in members)
-        return {"band": quote(name), **counts, "accuracy": f"try_divide({hits}, {' + '.join(counts.values())})"}
-
-    rows = [*(row(band, (band,)) for band in RISK_LEVELS), row("all", RISK_LEVELS)]
-    return hours.join(bands, ["route_id", "hour_of_day"]).agg(*named(**matrix)).select(as_rows(rows))
+    counts = _COUNT_OF.values()
+    # Each route hour counts towards its own band and towards 'all'.
+    tallies = hours.join(bands.where("band IS NOT NULL"), ["route_id", "hour_of_day"]).selectExpr(
+        "explode(array(band, 'all')) AS band",
+        *counts,
+        "CASE band WHEN 'High' THEN n_high WHEN 'Medium' THEN n_medium ELSE n_low END AS n_right",
+    )
+    every_band = local_table(payments.sparkSession, [(band,) for band in (*RISK_LEVELS, "all")], {"band": "string"})
+    return (
+        tallies.unionByName(every_band, allowMissingColumns=True)
+        .groupBy("band")
+        .agg(
+            *named(
+                **{count: f"coalesce(sum({count}), 0)" for count in counts},
+                accuracy="try_divide(sum(n_right), sum(n_high + n_medium + n_low))",
+            )
+        )
+    )

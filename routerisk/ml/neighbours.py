@@ -102,8 +102,12 @@ class NeighbourIndex:
             "0 AS starts",
         )
         located = running_totals(block_starts.unionByName(ends), ["label"], ["major", "minor", "id"], "starts")
-        block = "greatest(starts_running - 1, 0)"
-        return located.where("id IS NOT NULL").groupBy("id").agg(*named(first_block=f"min({block})", last_block=f"max({block})"))
+        return (
+            located.where("id IS NOT NULL")
+            .selectExpr("id", "greatest(starts_running - 1, 0) AS block")
+            .groupBy("id")
+            .agg(*named(first_block="min(block)", last_block="max(block)"))
+        )
 
 
 def _by_label(values: Mapping[int, int]) -> str:
@@ -111,4 +115,5 @@ def _by_label(values: Mapping[int, int]) -> str:
 
 
 def _ranked(searched: DataFrame, columns: list[str]) -> DataFrame:
-    return searched.selectExpr(*columns, "posexplode(IF(size(neighbours) = 0, array(id), neighbours)) AS (rank, neighbour_id)")
+    neighbours = "IF(size(neighbours) = 0, array(id), neighbours)"
+    return searched.selectExpr(*columns, f"posexplode({neighbours}) AS (rank, neighbour_id)")

@@ -61,7 +61,7 @@ def oversample(
         index.search(reduce(DataFrame.unionByName, orders), k)
         .selectExpr("label", "id", "vector", "neighbour_id", "copies[rank] + 1 AS first", "copies[rank + 1] AS last")
         .where("first <= last")
-        .join(points.selectExpr("id AS neighbour_id", "vector AS neighbour").hint("shuffle_hash"), "neighbour_id")
+        .join(points.selectExpr("id AS neighbour_id", "vector AS neighbour"), "neighbour_id")
     )
     if any(shortfall > _COPIES_PER_PIECE * sizes[label] for label, shortfall in shortfalls.items()):
         segments = (
@@ -92,7 +92,8 @@ def _draw_orders(spark: SparkSession, label: int, size: int, shortfall: int, k:
     ranks = max(min(k, size - 1), 1)
     return (
         spark.range(shortfall)
-        .select(*named(base=draws.uniform(f"base {label}", seed, "id"), pick=draws.uniform(f"rank {label}", seed, "id")))
+        .withColumn("base", draws.uniform(f"base {label}", seed, "id"))
+        .withColumn("pick", draws.uniform(f"rank {label}", seed, "id"))
         .selectExpr(f"{label} AS label", f"floor(base * {size}) AS place", f"floor(pick * {ranks}) AS rank")
         .groupBy("label", "place")
         .agg(*named(copies=f"array({', '.join(f'count_if(rank < {rank})' for rank in range(k + 1))})"))

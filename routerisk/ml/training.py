@@ -1,4 +1,4 @@
-"""The training procedure: split, balance, fit, and judge on examples that the fit never saw."""
+"""The training procedure: split, balance, fit, and evaluate on examples that the fit never saw."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field

@@ -51,8 +51,10 @@ def count_combinations(forecast: DataFrame) -> DataFrame:
 
 def risk_kpis(forecast: DataFrame, weight: str = "1") -> DataFrame:
     """One row with the count and whole-number percentage of each risk level, and the total."""
-    levels = [level.lower() for level in RISK_LEVELS]
-    percentages = {f"pct_{level}": numeric.rounded_quotient(f"100 * n_{level}", "n_total").cast("int") for level in levels}
+    percentages = {
+        f"pct_{level}": numeric.rounded_quotient(f"100 * n_{level}", "n_total").cast("int")
+        for level in map(str.lower, RISK_LEVELS)
+    }
     return forecast.agg(*level_tallies(weight)).withColumns(percentages)
 
 
@@ -82,17 +84,10 @@ def match_filters(forecast: DataFrame, saved_filters: DataFrame) -> DataFrame:
     ask for its level and for its route or any route. The other two lists are checked on those matches.
     """
     # An empty route key stands for any route; the prefix keeps a route with an empty name apart from it.
-    index = (
-        saved_filters.selectExpr(
-            "*", f"explode(array_distinct(coalesce(risk_list, array({quote_all(DEFAULT_RISKS)})))) AS failure_risk"
-        )
-        .selectExpr(
-            "filter_id",
-            "failure_risk",
-            "channel_list",
-            "window_list",
-            "explode(coalesce(transform(array_distinct(route_list), name -> '=' || name), array(''))) AS route_key",
-        )
+    risks = f"array_distinct(coalesce(risk_list, array({quote_all(DEFAULT_RISKS)})))"
+    route_keys = "coalesce(transform(array_distinct(route_list), name -> '=' || name), array(''))"
+    index = saved_filters.withColumn("failure_risk", F.expr(f"explode({risks})")).selectExpr(
+        "filter_id", "failure_risk", f"explode({route_keys}) AS route_key", "channel_list", "window_list"
     )
     probes = forecast.selectExpr("*", "explode(array('=' || route, '')) AS route_key")
     passes = """(channel_list IS NULL OR array_contains(channel_list, channel))
@@ -116,9 +111,15 @@ def by_severity(forecast: DataFrame) -> DataFrame:
 
 def alert_feed(forecast: DataFrame, length: int = ALERT_FEED_LENGTH) -> DataFrame:
     """The first High rows in file order, as numbered messages."""
-    first = forecast.where("failure_risk = 'High'").orderBy("row_no").limit(length)
-    alerts = first.agg(F.sort_array(F.collect_list(F.struct("row_no", risk.alert_message().alias("message")))).alias("feed"))
-    return alerts.selectExpr("posexplode(feed) AS (place, alert)").selectExpr("place + 1 AS alert_no", "alert.*")
+    return (
+        forecast.where("failure_risk = 'High'")
+        .orderBy("row_no")
+        .limit(length)
+        .select("row_no", risk.alert_message().alias("message"))
+        .agg(*named(feed="sort_array(collect_list(struct(row_no, message)))"))
+        .selectExpr("posexplode(feed) AS (place, alert)")
+        .selectExpr("place + 1 AS alert_no", "alert.*")
+    )
 
 
 def alert_feeds(forecast: DataFrame, saved_filters: DataFrame, length: int = ALERT_FEED_LENGTH) -> DataFrame:

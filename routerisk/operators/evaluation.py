@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from routerisk.config import RISK_CLASSES, RISK_LEVELS
 from routerisk.functions import clock, numeric, risk
-from routerisk.functions.expressions import as_rows, named, present, quote
+from routerisk.functions.expressions import as_rows, named, present, quote, quote_all
 from routerisk.operators.lookup import with_overall
 from routerisk.operators.ordering import running_totals
 from routerisk.operators.staging import checkpoint
@@ -21,7 +21,7 @@ EQUIVALENT_AUC = 0.005
 
 CALIBRATION_BINS = 10
 
-# Additive counts over judged rows. An alarm is a prediction of High, and an incident a label of High.
+# Additive counts over audited rows. An alarm is a prediction of High, and an incident a label of High.
 ALARM_COUNTS = {
     "n": "count(*)",
     "n_correct": "count_if(predicted_risk = actual_risk)",
@@ -37,18 +37,20 @@ def predictions(scores: DataFrame) -> DataFrame:
     return scores.where(numeric.is_finite(*risk.PROBABILITIES)).withColumn("predicted_risk", risk.predicted_risk())
 
 
-def judged(scores: DataFrame) -> DataFrame:
-    """The predictions that have a proper label to be judged by."""
+def audited(scores: DataFrame) -> DataFrame:
+    """The predictions that have a proper label to be compared with."""
     return predictions(scores).where(risk.is_risk_level("actual_risk"))
 
 
 def confusion_matrix(scores: DataFrame) -> DataFrame:
     """Nine rows per model: how often each actual level met each predicted level, zeros included."""
     cells = (
-        {"actual_risk": quote(actual), "predicted_risk": quote(predicted), "n": _cell(actual, predicted)}
-        for actual, predicted in product(RISK_LEVELS, repeat=2)
+        f"""struct({actual} AS actual_risk, {predicted} AS predicted_risk,
+                   count_if(actual_risk = {actual} AND predicted_risk = {predicted}) AS n)"""
+        for actual, predicted in product(map(quote, RISK_LEVELS), repeat=2)
     )
-    return _confusion_counts(scores).select("model_name", as_rows(cells))
+    matrices = audited(scores).groupBy("model_name").agg(*named(cells=f"array({', '.join(cells)})"))
+    return matrices.selectExpr("model_name", "inline(cells)")
 
 
 def classification_report(scores: DataFrame) -> DataFrame:
@@ -56,34 +58,26 @@ def classification_report(scores: DataFrame) -> DataFrame:
 
     A ratio that is undefined counts as 0.
     """
-    measures = ("precision", "recall", "f1")
-
-    def of_class(level: str) -> str:
-        hits = _cell(level, level)
-        support = " + ".join(_cell(level, other) for other in RISK_CLASSES)
-        predicted = " + ".join(_cell(other, level) for other in RISK_CLASSES)
-        return f"""struct(coalesce(try_divide({hits}, {predicted}), 0) AS precision,
-                          coalesce(try_divide({hits}, {support}), 0) AS recall,
-                          coalesce(try_divide(2 * {hits}, {predicted} + {support}), 0) AS f1,
-                          {support} AS support) AS {level}"""
-
-    def average(item: str, weight: str, divisor: str) -> dict[str, str]:
-        means = {
-            measure: f"({' + '.join(f'{level}.{measure} * {weight.format(level)}' for level in RISK_CLASSES)}) / {divisor}"
-            for measure in measures
-        }
-        return {"item": quote(item), **means, "support": "n"}
-
-    rows = [
-        *({"item": quote(level), **{name: f"{level}.{name}" for name in (*measures, "support")}} for level in RISK_CLASSES),
-        average("macro avg", "1", str(len(RISK_CLASSES))),
-        average("weighted avg", "{}.support", "n"),
-    ]
-    correct = " + ".join(_cell(level, level) for level in RISK_CLASSES)
+    classes = (
+        confusion_matrix(scores)
+        .selectExpr("*", f"explode(array({quote_all(RISK_CLASSES)})) AS level")
+        .groupBy("model_name", "level")
+        .agg(
+            *named(
+                hits="sum(n) FILTER (WHERE actual_risk = level AND predicted_risk = level)",
+                support="sum(n) FILTER (WHERE actual_risk = level)",
+                predicted="sum(n) FILTER (WHERE predicted_risk = level)",
+                accuracy="sum(n) FILTER (WHERE actual_risk = predicted_risk) / sum(n)",
+            )
+        )
+    )
+    ratios = {"precision": "hits, predicted", "recall": "hits, support", "f1": "2 * hits, predicted + support"}
+    means = {name: f"sum(weight * coalesce(try_divide({ratio}), 0)) / sum(weight)" for name, ratio in ratios.items()}
+    # Every item is a weighted mean over classes: of one class, of all equally, or of all by support.
     return (
-        _confusion_counts(scores)
-        .selectExpr("model_name", "n", f"({correct}) / n AS accuracy", *map(of_class, RISK_CLASSES))
-        .select("model_name", as_rows(rows), "accuracy")
+        classes.selectExpr("*", "stack(3, level, 1L, 'macro avg', 1L, 'weighted avg', support) AS (item, weight)")
+        .groupBy("model_name", "item")
+        .agg(*named(**means, support="sum(support)", accuracy="max(accuracy)"))
     )
 
 
@@ -96,7 +90,7 @@ def with_alarm_rates(counts: DataFrame) -> DataFrame:
 
 def high_risk_rates(scores: DataFrame, by: Sequence[str] = ("model_name",)) -> DataFrame:
     """Alarm counts, both alarm rates and `accuracy` for each group that has no null in `by`."""
-    counts = judged(scores).where(present(*by)).groupBy(*by).agg(*named(**ALARM_COUNTS))
+    counts = audited(scores).where(present(*by)).groupBy(*by).agg(*named(**ALARM_COUNTS))
     return with_alarm_rates(counts).withColumn("accuracy", F.expr("n_correct / n"))
 
 
@@ -105,11 +99,10 @@ def roc_auc(scores: DataFrame) -> DataFrame:
 
     Rows are first counted per distinct probability; only those counts are sorted, and in parallel.
     """
-    group = ["model_name", "label"]
-    ranked = running_totals(_score_counts(judged(scores), ["model_name"], "{}"), group, ["score"], "negatives")
-    return _class_aucs(ranked, ["model_name"]).select(
-        "model_name", risk.decode_label().alias("risk_class"), "support", "auc", "weighted_auc"
-    )
+    by = ["model_name"]
+    counts = _score_counts(_per_class(audited(scores), by), by)
+    aucs = _class_aucs(running_totals(counts, [*by, "label"], ["score"], "negatives"), by)
+    return aucs.select(*by, risk.decode_label().alias("risk_class"), "support", "auc", "weighted_auc")
 
 
 def approx_daily_roc_auc(scores: DataFrame, resolution: int = 1024) -> DataFrame:
@@ -118,8 +111,9 @@ def approx_daily_roc_auc(scores: DataFrame, resolution: int = 1024) -> DataFrame
     Binning leaves about `resolution` counts per model, day and class, so a plain window can order them.
     """
     by = ["model_name", "day_no"]
-    daily = judged(scores).where("step IS NOT NULL").withColumn("day_no", clock.day_no())
-    ranked = _score_counts(daily, by, f"rint({{}} * {resolution})").withColumn(
+    daily = audited(scores).where("step IS NOT NULL").withColumn("day_no", clock.day_no())
+    binned = _per_class(daily, by).withColumn("score", F.expr(f"rint(score * {resolution})"))
+    ranked = _score_counts(binned, by).withColumn(
         "negatives_running", F.expr("sum(negatives) OVER (PARTITION BY model_name, day_no, label ORDER BY score)")
     )
     return _class_aucs(ranked, by).groupBy(*by).agg(*named(n="sum(support)", roc_auc="max(weighted_auc)"))
@@ -149,7 +143,7 @@ def model_comparison(scores: DataFrame) -> DataFrame:
 def threshold_sweep(scores: DataFrame) -> DataFrame:
     """Alarm counts and rates per model if High were raised from each distinct `p_high` upwards."""
     thresholds = (
-        judged(scores)
+        audited(scores)
         .groupBy("model_name", *named(threshold="p_high"))
         .agg(*named(incidents="count_if(actual_risk = 'High')", calm="count_if(actual_risk <> 'High')"))
         .withColumn("thresholds", F.lit(1))
@@ -171,7 +165,7 @@ def threshold_sweep(scores: DataFrame) -> DataFrame:
 def calibration(scores: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
     """Per model, class and probability bin: the mean probability next to how often the class occurred."""
     return (
-        _per_class(judged(scores), ["model_name"], "{}")
+        _per_class(audited(scores), ["model_name"])
         .groupBy("model_name", "label", *named(bin=f"int(least(greatest(score * {bins}, 0), {bins - 1}))"))
         .agg(*named(n="count(*)", mean_probability="avg(score)", actual_share="avg(int(positive))"))
         .select("model_name", risk.decode_label().alias("risk_class"), "bin", "n", "mean_probability", "actual_share")
@@ -185,6 +179,7 @@ def disagreement(scores: DataFrame) -> DataFrame:
     combination, so their number does not grow with the payments.
     """
     verdict = "struct(model_name, predicted_risk, predicted_risk <=> actual_risk AS is_right)"
+    pair = named(model_a="a.model_name", model_b="b.model_name", risk_a="a.predicted_risk", risk_b="b.predicted_risk")
     return (
         predictions(scores)
         .groupBy("txn_id")
@@ -193,7 +188,7 @@ def disagreement(scores: DataFrame) -> DataFrame:
         .agg(*named(payments="count(*)"))
         .selectExpr("*", "posexplode(verdicts) AS (place, a)")
         .selectExpr("payments", "a", "explode(slice(verdicts, place + 2, size(verdicts))) AS b")
-        .groupBy(*named(model_a="a.model_name", model_b="b.model_name", risk_a="a.predicted_risk", risk_b="b.predicted_risk"))
+        .groupBy(*pair)
         .agg(
             *named(
                 n="sum(payments)",
@@ -204,33 +199,18 @@ def disagreement(scores: DataFrame) -> DataFrame:
     )
 
 
-def _cell(actual: str, predicted: str) -> str:
-    return f"{actual}_as_{predicted}".lower()
-
-
-def _confusion_counts(scores: DataFrame) -> DataFrame:
-    cells = {
-        _cell(actual, predicted): f"count_if(actual_risk = {quote(actual)} AND predicted_risk = {quote(predicted)})"
-        for actual, predicted in product(RISK_LEVELS, repeat=2)
-    }
-    return judged(scores).groupBy("model_name").agg(*named(n="count(*)", **cells))
-
-
-def _per_class(rows: DataFrame, by: Sequence[str], score_template: str) -> DataFrame:
+def _per_class(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each row once per class: its `score` for the class and whether it is a `positive` for it."""
     classes = (
-        {"label": str(label), "score": score_template.format(column), "positive": f"actual_risk = {quote(level)}"}
-        for label, (level, column) in enumerate(risk.PROBABILITY_OF.items())
+        {"label": str(label), "score": probability, "positive": f"actual_risk = {quote(level)}"}
+        for label, (level, probability) in enumerate(risk.PROBABILITY_OF.items())
     )
     return rows.select(*by, as_rows(classes))
 
 
-def _score_counts(rows: DataFrame, by: Sequence[str], score_template: str) -> DataFrame:
-    return (
-        _per_class(rows, by, score_template)
-        .groupBy(*by, "label", "score")
-        .agg(*named(positives="count_if(positive)", negatives="count_if(NOT positive)"))
-    )
+def _score_counts(per_class: DataFrame, by: Sequence[str]) -> DataFrame:
+    counts = named(positives="count_if(positive)", negatives="count_if(NOT positive)")
+    return per_class.groupBy(*by, "label", "score").agg(*counts)
 
 
 def _class_aucs(ranked: DataFrame, by: Sequence[str]) -> DataFrame:

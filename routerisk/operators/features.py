@@ -47,22 +47,23 @@ class NetworkStatistics:
     @classmethod
     def fit(cls, payments: DataFrame, routes: DataFrame) -> Self:
         """Learn all statistics from one pass over the placed payments."""
-        grouped = (
-            stress.with_time_features(stress.placed(payments))
-            .groupBy("route_id", "hour_of_day", "provider_id", "type")
-            .agg(*named(n_payments="count(*)"), *log_amount_moments())
+        return cls.of_traffic(*summarise_traffic(payments), routes)
+
+    @classmethod
+    def of_traffic(cls, traffic: DataFrame, traffic_is_small: bool, routes: DataFrame) -> Self:
+        """Derive all statistics from the result of `summarise_traffic`."""
+        (cells, _), register_is_small = run_together(
+            traffic.sparkSession, lambda: stress.fit_cells(traffic, routes), lambda: fits_broadcast(routes)
         )
-        (traffic, small), small_register = run_together(
-            payments.sparkSession, lambda: measure(grouped), lambda: fits_broadcast(routes)
+        cells = stress.with_spike_ratio(stress.with_window_stress(cells)).select(
+            *stress.CELL, *stress.CELL_LOAD, "volume_spike_ratio", "rolling_failure_rate", "q50", "q85"
         )
-        cells, _ = stress.fit_cells(traffic, routes)
-        cells = stress.with_spike_ratio(stress.with_window_stress(cells))
         return cls(
             routes=stress.route_fragilities(routes),
-            cells=cells.select(*stress.CELL, *stress.CELL_LOAD, "volume_spike_ratio", "rolling_failure_rate", "q50", "q85"),
+            cells=cells,
             providers=provider_load(traffic),
             channels=channel_baselines(traffic).drop("n_amounts"),
-            small=small and small_register,
+            small=traffic_is_small and register_is_small,
         )
 
     @classmethod
@@ -82,16 +83,26 @@ class NetworkStatistics:
         run_together(folder.spark, *writes)
 
     def apply(self, payments: DataFrame) -> DataFrame:
-        """Add all features and the stress score to the placed payments. What is unknown stays null."""
-        rows = stress.with_time_features(stress.placed(payments))
-        for table, key in (
-            (self.routes, ["route_id"]),
-            (self.cells, stress.CELL),
-            (self.providers, ["provider_id", "time_window"]),
-            (self.channels, ["type"]),
-        ):
-            rows = attach(rows, table, key, known_small=self.small)
-        return rows.withColumns({"amount_channel_deviation": channel_deviation(), "stress_score": risk.stress_score()})
+        """Add all features, the stress score and its thresholds to the placed payments. Unknowns stay null."""
+        rows = self.with_context(stress.with_time_features(stress.placed(payments)))
+        return attach(rows, self.channels, ["type"], known_small=self.small).withColumns(
+            {"amount_channel_deviation": channel_deviation(), "stress_score": risk.stress_score()}
+        )
+
+    def with_context(self, rows: DataFrame) -> DataFrame:
+        """Add the features that follow from `route_id`, `provider_id` and `time_window` alone."""
+        rows = attach(rows, self.routes, ["route_id"], known_small=self.small)
+        rows = attach(rows, self.cells, stress.CELL, known_small=self.small)
+        return attach(rows, self.providers, ["provider_id", "time_window"], known_small=self.small)
+
+
+def summarise_traffic(payments: DataFrame, *more_keys: str) -> tuple[DataFrame, bool]:
+    """Counts and amount moments per route, hour of day, provider and channel, and whether they are few."""
+    return measure(
+        stress.with_time_features(stress.placed(payments))
+        .groupBy("route_id", "hour_of_day", "provider_id", "type", *more_keys)
+        .agg(*named(n_payments="count(*)"), *log_amount_moments())
+    )
 
 
 def channel_deviation(log_amount: str = "log_amount") -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from routerisk.functions import clock, risk
 from routerisk.functions.expressions import named, present, quote
 from routerisk.operators import stress
+from routerisk.operators.features import NetworkStatistics, summarise_traffic
 from routerisk.operators.ordering import with_previous
 from routerisk.sources.schemas import FORECAST_KEY
 
@@ -81,16 +82,25 @@ def with_advice(forecast: DataFrame, rules: Sequence[Advice] = ADVICE_RULES) ->
     )
 
 
-def advised_forecast(features: DataFrame, level: str, weight: str = "1") -> DataFrame:
-    """Roll feature rows up to the forecast, with mean signals and advice.
+def advised_forecast(features: DataFrame, level: str, weight: str) -> DataFrame:
+    """Roll feature rows up to the forecast, with their signals and advice.
 
     `level` is the column with each row's risk, and `weight` the number of payments that a row stands for.
     """
+    # The context signals are the same for all payments of a group.
     signals = named(**{signal: f"max({signal})" for signal in CONTEXT_SIGNALS})
     groups = features.where(present("type", "provider_id")).groupBy(*GROUP).agg(*group_tallies(level, weight), *signals)
     return with_advice(as_forecast(groups))
 
 
+def labelled_forecast(payments: DataFrame, routes: DataFrame) -> DataFrame:
+    """The advised forecast that the payments' own labels give, from a single pass over the payments."""
+    traffic, small = summarise_traffic(payments, "failure_risk", "timed_out")
+    labelled = traffic.where(risk.is_risk_level()).withColumn("time_window", clock.time_window("hour_of_day"))
+    rows = NetworkStatistics.of_traffic(traffic, small, routes).with_context(labelled)
+    return advised_forecast(rows, "failure_risk", "n_payments")
+
+
 def route_forecast(predictions: DataFrame) -> DataFrame:
     """Each model's most frequent prediction per route, channel, time of day and provider."""
     groups = _predicted_groups(predictions).where(present("type", "provider_id"))
@@ -164,6 +174,7 @@ def outcomes_under_forecast(payments: DataFrame, forecast: DataFrame) -> DataFra
 def _predicted_groups(predictions: DataFrame) -> DataFrame:
     """Tallies per model and group, null channels and providers included, with the cell's spike ratio."""
     route = "PARTITION BY model_name, route_id"
+    cell_volume = f"sum(transaction_count) OVER ({route}, time_window)"
     windows_seen = f"size(collect_set(time_window) OVER ({route}))"
     usual_volume = f"sum(transaction_count) OVER ({route}) / {windows_seen}"
     return (
@@ -171,6 +182,5 @@ def _predicted_groups(predictions: DataFrame) -> DataFrame:
         .withColumn("time_window", clock.time_window())
         .groupBy("model_name", *GROUP)
         .agg(*group_tallies("predicted_risk"))
-        .withColumn("route_avg_volume", F.expr(usual_volume))
-        .withColumn("volume_spike_ratio", F.expr(f"sum(transaction_count) OVER ({route}, time_window) / route_avg_volume"))
+        .selectExpr("*", f"{cell_volume} / ({usual_volume}) AS volume_spike_ratio")
     )

@@ -1,7 +1,7 @@
 """Parsing and validating raw payment exports, and checking the quality of the switch log.
 
 Spark's CSV reader takes one header for all files and forgives stray quotes. Exports differ in column order
-and must be judged strictly, so their lines are split with regular expressions instead.
+and must be checked strictly, so their lines are split with regular expressions instead.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -7,7 +7,7 @@ rows per route and day, however much traffic a route carries.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routerisk.config import WINDOW_HOURS
+from routerisk.config import TOLERANCE, WINDOW_HOURS
 from routerisk.functions import clock, numeric, risk
 from routerisk.functions.expressions import named, present
 from routerisk.operators import stress
@@ -16,6 +16,9 @@ from routerisk.operators.lookup import attach, measure
 from routerisk.operators.moments import channel_baselines, log_amount_moments
 from routerisk.operators.ordering import with_position
 
+_N_HIGH = "count_if(failure_risk = 'High')"
+_N_TIMEOUTS = "count_if(timed_out)"
+
 
 def risk_hotspots(payments: DataFrame, routes: DataFrame) -> DataFrame:
     """Cells ranked by their High payments, ties sharing a rank, next to their mean stress."""
@@ -75,9 +78,10 @@ def dated_volume_spikes(payments: DataFrame, factor: int = 2, lookback_days: int
     )
     return (
         _per_dated_window(payments, volume="count(*)")
-        .selectExpr("*", f"int(count(*) OVER ({earlier_days})) AS n_earlier", f"sum(volume) OVER ({earlier_days}) AS earlier")
-        .where(f"volume * n_earlier > {factor} * earlier")
-        .selectExpr("* EXCEPT (earlier)", "earlier / n_earlier AS usual_volume", "volume / (earlier / n_earlier) AS spike_ratio")
+        .withColumn("n_earlier", F.expr(f"int(count(*) OVER ({earlier_days}))"))
+        .withColumn("usual_volume", F.expr(f"avg(volume) OVER ({earlier_days})"))
+        .where(f"volume > {factor} * usual_volume")
+        .withColumn("spike_ratio", F.expr("volume / usual_volume"))
     )
 
 
@@ -106,18 +110,19 @@ def sustained_risk_episodes(payments: DataFrame, min_windows: int = 3) -> DataFr
 
 def rising_timeouts(payments: DataFrame) -> DataFrame:
     """Dated windows with more timeouts and a lower success rate than the route's window just before."""
-    previous = {
-        "previous_start": "window_start",
-        "previous_timeouts": "n_timeouts",
-        "previous_success_rate": "success_rate",
-    }
+    windows = _per_dated_window(
+        payments.where("timed_out IS NOT NULL"),
+        n_timeouts=_N_TIMEOUTS,
+        success_rate="count_if(NOT timed_out) / count(*)",
+    )
+    in_order = "PARTITION BY route_id ORDER BY window_start"
     return (
-        _per_dated_window(
-            payments.where("timed_out IS NOT NULL"),
-            n_timeouts=_N_TIMEOUTS,
-            success_rate="count_if(NOT timed_out) / count(*)",
+        windows.selectExpr(
+            "*",
+            f"lag(window_start) OVER ({in_order}) AS previous_start",
+            f"lag(n_timeouts) OVER ({in_order}) AS previous_timeouts",
+            f"lag(success_rate) OVER ({in_order}) AS previous_success_rate",
         )
-        .select("*", *named(**{name: f"lag({of}) OVER (PARTITION BY route_id ORDER BY window_start)" for name, of in previous.items()}))
         .where(f"previous_start = window_start - {WINDOW_HOURS}")
         .where("n_timeouts > previous_timeouts AND success_rate < previous_success_rate")
         .select("route_id", "window_start", "n_timeouts", "previous_timeouts", "success_rate", "previous_success_rate")
@@ -166,11 +171,12 @@ def top_amount_anomalies(payments: DataFrame, per_day: int = 10) -> DataFrame:
         .groupBy(*key, "mean_log_amount", "sd_log_amount")
         .agg(*named(bar=f"max(IF(place = {per_day}, extreme, 0))"))
     )
-    most_unusual_first = "PARTITION BY type, day_no ORDER BY abs(amount_channel_deviation) DESC, txn_id"
+    # Amounts equally far above and below the mean tie, so the last bits must not decide between them.
+    most_unusual_first = "PARTITION BY type, day_no ORDER BY round(abs(amount_channel_deviation), 12) DESC, txn_id"
     return (
         attach(rows, bars, key, "inner", known_small=small)
         .withColumn("amount_channel_deviation", channel_deviation())
-        .where("abs(amount_channel_deviation) >= bar")
+        .where(f"abs(amount_channel_deviation) >= bar - {TOLERANCE}D")
         .select(*key, "txn_id", "route_id", "amount", "amount_channel_deviation")
         .distinct()
         .selectExpr(*key, f"row_number() OVER ({most_unusual_first}) AS anomaly_rank", "* EXCEPT (type, day_no)")
@@ -182,7 +188,7 @@ def recipient_exposure(payments: DataFrame) -> DataFrame:
     """Per receiving account: its payments, and the money, senders and main route of the High ones.
 
     Every step is a partial aggregation, so a merchant that receives a large share of all payments reaches
-    the last step as a handful of rows.
+    the joins as a single row.
     """
     received = payments.where("name_dest IS NOT NULL")
     high = received.where("failure_risk = 'High'")
@@ -232,10 +238,6 @@ def approx_affected_senders(payments: DataFrame, sketch_bits: int = 14) -> DataF
     )
 
 
-_N_HIGH = "count_if(failure_risk = 'High')"
-_N_TIMEOUTS = "count_if(timed_out)"
-
-
 def _per_dated_window(payments: DataFrame, *keys: str, **aggregates: str | Column) -> DataFrame:
     windows = stress.placed(payments).groupBy("route_id", *keys, *named(window_start=clock.window_start()))
     return windows.agg(*named(**aggregates))

@@ -68,11 +68,7 @@ def _observe_lanes(
     payments: DataFrame, routes: DataFrame, route_shares: DataFrame, provider_shares: DataFrame, policy: ShiftPolicy
 ) -> DataFrame:
     """The lanes of all scored cells that carry traffic or may receive some, with their cell's fixed facts."""
-    traffic = checkpoint(
-        stress.as_traffic(payments)
-        .groupBy("route_id", "hour_of_day", "provider_id", "type")
-        .agg(*named(n_payments="count(*)", n_amounts="count(log_amount)", log_amount_sum=numeric.stable_sum("log_amount")))
-    )
+    traffic, _ = features.summarise_traffic(payments)
     cells = with_overall(
         stress.fit_cells(traffic, routes)[0],
         min_volume="min(volume_in_window)",
@@ -106,7 +102,10 @@ def _observe_lanes(
         .selectExpr(*_LANE, "true AS receives")
     )
     carried = traffic.withColumns(
-        {"time_window": clock.time_window("hour_of_day"), "hour_weight_sum": clock.hour_risk_weight() * F.col("n_payments")}
+        {
+            "time_window": clock.time_window("hour_of_day"),
+            "hour_weight_sum": clock.hour_risk_weight() * F.col("n_payments"),
+        }
     )
     return (
         carried.unionByName(receiving, allowMissingColumns=True)
@@ -127,12 +126,12 @@ def _after_moves(observed: DataFrame, moves: DataFrame) -> DataFrame:
         {"route_id": route, **{measure: f"{sign}{measure}" for measure in _MEASURES}}
         for route, sign in (("from_route", "-"), ("to_route", "+"))
     )
-    totals = {name: f"sum({name})" if name in _MEASURES else f"max({name})" for name in observed.columns if name not in _LANE}
+    fixed_facts = {name: f"max({name})" for name in observed.columns if name not in (*_LANE, *_MEASURES)}
     return (
         observed.unionByName(moves.select("time_window", "type", as_rows(sides)), allowMissingColumns=True)
         .repartition(*stress.CELL)
         .groupBy(*_LANE)
-        .agg(*named(**totals))
+        .agg(*named(**{measure: f"sum({measure})" for measure in _MEASURES}, **fixed_facts))
     )
 
 
@@ -210,10 +209,11 @@ def _propose_moves(lanes: DataFrame, policy: ShiftPolicy) -> DataFrame:
 
 
 def _describe(moves: DataFrame, lanes: DataFrame) -> DataFrame:
-    cells = lanes.select(*stress.CELL, "stress_before", "stress_score", "stress_limit").distinct()
+    cells = lanes.select(*stress.CELL, "stress_limit", "stress_before", "stress_score").distinct()
 
     def side(name: str) -> DataFrame:
-        return cells.toDF(f"{name}_route", "time_window", f"{name}_stress_before", f"{name}_stress_after", "stress_limit")
+        stresses = (f"{name}_stress_before", f"{name}_stress_after")
+        return cells.toDF(f"{name}_route", "time_window", "stress_limit", *stresses)
 
     return (
         moves.groupBy("time_window", "type", "from_route", "to_route")

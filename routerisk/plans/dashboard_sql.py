@@ -24,7 +24,8 @@ FROM (SELECT {{0}}, {LEVEL_COUNTS} FROM forecast_rows WHERE {{0}} IS NOT NULL GR
 DASHBOARD_PANELS = f"""
 SELECT 'kpi' AS panel, 'all' AS item, {_TALLIES} FROM forecast_rows
 UNION ALL SELECT 'route', route, {_TALLIES} FROM forecast_rows WHERE route IS NOT NULL GROUP BY 2
-UNION ALL SELECT 'window', time_window_label, {_TALLIES} FROM forecast_rows WHERE time_window_label IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'window', time_window_label, {_TALLIES}
+          FROM forecast_rows WHERE time_window_label IS NOT NULL GROUP BY 2
 UNION ALL SELECT 'shown', 'default', {_TALLIES} FROM forecast_rows WHERE failure_risk IN ('High', 'Medium')
 """
 

@@ -1,4 +1,4 @@
-"""Judging classifiers by their audit log, the table `model_scores`."""
+"""Evaluating classifiers by their audit log, the table `model_scores`."""
 
 from pyspark.sql import DataFrame, SparkSession
 

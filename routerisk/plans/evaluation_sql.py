@@ -7,9 +7,9 @@ WITH predictions AS (
     SELECT *, CASE greatest(p_high, p_low, p_medium) WHEN p_high THEN 'High' WHEN p_low THEN 'Low'
                    ELSE 'Medium' END AS predicted_risk
     FROM model_scores WHERE isfinite(p_high) AND isfinite(p_low) AND isfinite(p_medium)
-), judged AS (SELECT * FROM predictions WHERE actual_risk IN {LEVELS}),
+), audited AS (SELECT * FROM predictions WHERE actual_risk IN {LEVELS}),
 per_class AS (
-    SELECT *, unnest(['High', 'Low', 'Medium']) AS risk_class, unnest([p_high, p_low, p_medium]) AS p FROM judged
+    SELECT *, unnest(['High', 'Low', 'Medium']) AS risk_class, unnest([p_high, p_low, p_medium]) AS p FROM audited
 )"""
 
 _ALARM_RATES = "fp / nullif(fp + tn, 0) AS false_alarm_rate, fn / nullif(fn + tp, 0) AS missed_incident_rate"
@@ -28,7 +28,7 @@ grid AS (
     FROM (SELECT DISTINCT model_name, risk_class AS actual_risk FROM per_class)
 )
 SELECT model_name, actual_risk, predicted_risk, count(txn_id) AS n
-FROM grid LEFT JOIN judged USING (model_name, actual_risk, predicted_risk) GROUP BY ALL
+FROM grid LEFT JOIN audited USING (model_name, actual_risk, predicted_risk) GROUP BY ALL
 """
 
 CLASSIFICATION_REPORT = f"""{PREDICTION_STEPS},
@@ -70,7 +70,7 @@ MODEL_COMPARISON = f"""{PREDICTION_STEPS},
 models AS (
     SELECT *, max(roc_auc) OVER () - roc_auc <= 0.005 + 1e-12 AS contender
     FROM (SELECT model_name, count(*) AS n, avg((predicted_risk = actual_risk)::INT) AS accuracy, {ALARM_FIGURES}
-          FROM judged GROUP BY model_name)
+          FROM audited GROUP BY model_name)
     JOIN (SELECT model_name, max(weighted_auc) AS roc_auc FROM ({WEIGHTED_ROC_AUC}) GROUP BY 1) USING (model_name)
 )
 SELECT model_name, n, roc_auc, accuracy, false_alarm_rate, missed_incident_rate,
@@ -79,11 +79,11 @@ SELECT model_name, n, roc_auc, accuracy, false_alarm_rate, missed_incident_rate,
 FROM models
 """
 
-HIGH_RISK_RATES = f"{PREDICTION_STEPS} SELECT model_name, {ALARM_FIGURES} FROM judged GROUP BY model_name"
+HIGH_RISK_RATES = f"{PREDICTION_STEPS} SELECT model_name, {ALARM_FIGURES} FROM audited GROUP BY model_name"
 
 HIGH_RISK_RATES_BY_ROUTE = f"""{PREDICTION_STEPS}
 SELECT model_name, route_id, type, {ALARM_FIGURES}
-FROM judged WHERE route_id IS NOT NULL AND type IS NOT NULL GROUP BY model_name, route_id, type
+FROM audited WHERE route_id IS NOT NULL AND type IS NOT NULL GROUP BY model_name, route_id, type
 """
 
 ALERT_THRESHOLD_SWEEP = f"""{PREDICTION_STEPS}
@@ -93,7 +93,7 @@ SELECT *, {_ALARM_RATES} FROM (
            count(*) FILTER (actual_risk <> 'High') OVER raised AS fp,
            count(*) FILTER (actual_risk = 'High') OVER (PARTITION BY model_name) - tp AS fn,
            count(*) FILTER (actual_risk <> 'High') OVER (PARTITION BY model_name) - fp AS tn
-    FROM judged WINDOW raised AS (PARTITION BY model_name ORDER BY p_high DESC)
+    FROM audited WINDOW raised AS (PARTITION BY model_name ORDER BY p_high DESC)
 )
 """
 

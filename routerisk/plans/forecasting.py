@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routerisk.config import HISTORY_CUTOFF_STEP, SEED
-from routerisk.functions import risk
 from routerisk.ml import explain, next_window
 from routerisk.ml.classifiers import BoostedTrees
 from routerisk.ml.training import Experiment, TrainingSettings
@@ -36,8 +35,7 @@ def explain_predicted_risk(spark: SparkSession, data_dir: str, settings: Trainin
 
 def reason_and_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prevailing label of each route, channel, time of day and provider, with signals, reason and action."""
-    labelled = features.feature_table(*read_log(spark, data_dir)).where(risk.is_risk_level())
-    return forecast.advised_forecast(labelled, "failure_risk").select(
+    return forecast.labelled_forecast(*read_log(spark, data_dir)).select(
         *FORECAST_KEY, "failure_risk", *forecast.CONTEXT_SIGNALS, "timeout_rate", "reason", "recommended_action"
     )
 

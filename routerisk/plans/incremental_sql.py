@@ -56,5 +56,5 @@ FROM forecast_rows WHERE failure_risk = 'High' AND issued_step IS NOT NULL
 
 DAILY_MODEL_QUALITY = f"""{PREDICTION_STEPS}
 SELECT model_name, {_DAY} AS day_no, avg((predicted_risk = actual_risk)::INT) AS accuracy, {ALARM_FIGURES}
-FROM judged WHERE step IS NOT NULL GROUP BY 1, 2
+FROM audited WHERE step IS NOT NULL GROUP BY 1, 2
 """

@@ -19,8 +19,8 @@ def ingest_payment_files(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     lines = read_table(spark, data_dir, "payment_lines", required=TABLES["payment_lines"])
     tables = write_ingested(lines, Folder.for_job(spark, output_dir, "ingest"))
-    judged = tables["payments"].selectExpr("*", "'ok' AS status").unionByName(tables["quarantine"], True)
-    return judged.select("line_id", "file_id", "status", *PAYMENT)
+    checked = tables["payments"].selectExpr("*", "'ok' AS status").unionByName(tables["quarantine"], True)
+    return checked.select("line_id", "file_id", "status", *PAYMENT)
 
 
 def write_ingested(lines: DataFrame, folder: Folder, generate_ids: bool = False) -> dict[str, DataFrame]:

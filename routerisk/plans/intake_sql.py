@@ -22,7 +22,7 @@ WITH split AS (
            r.fields[list_position(h.fields, 'nameOrig')] AS name_orig,
            r.fields[list_position(h.fields, 'nameDest')] AS name_dest
     FROM split r JOIN split h ON r.file_id = h.file_id AND h.is_header AND NOT r.is_header
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN well_formed IS NOT TRUE THEN 'bad_shape'
         WHEN (regexp_full_match(txn_id, '[+-]?[0-9]+') AND try_cast(txn_id AS BIGINT) IS NOT NULL
@@ -34,9 +34,9 @@ WITH split AS (
 )
 SELECT line_id, file_id, status, try_cast(txn_id AS BIGINT) AS txn_id, try_cast(step AS BIGINT) AS step, type,
        try_cast(amount AS DOUBLE) AS amount, name_orig, name_dest
-FROM judged WHERE status = 'ok'
+FROM checked WHERE status = 'ok'
 UNION ALL
-SELECT line_id, file_id, status, NULL, NULL, NULL, NULL, NULL, NULL FROM judged WHERE status <> 'ok'
+SELECT line_id, file_id, status, NULL, NULL, NULL, NULL, NULL, NULL FROM checked WHERE status <> 'ok'
 """
 
 TYPE_COUNTS = """

@@ -41,8 +41,10 @@ def backfill_daily_stress(
     pending = sorted(({day for (day,) in logged_days} - table.finished_periods()).union(redo_days))
     for start in range(0, len(pending), days_per_pass):
         days = pending[start : start + days_per_pass]
+        # The range on the stored column lets the scan skip the files of other days.
         in_span = F.col("step").between(days[0] * clock.HOURS_PER_DAY, (days[-1] + 1) * clock.HOURS_PER_DAY - 1)
-        table.replace_periods(days, monitoring.daily_stress(payments.where(in_span & clock.day_no().isin(days)), routes))
+        of_these_days = payments.where(in_span & clock.day_no().isin(days))
+        table.replace_periods(days, monitoring.daily_stress(of_these_days, routes))
     return table.read()
 
 

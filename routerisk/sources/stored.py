@@ -38,7 +38,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The newest complete version; no rows if there is none."""
-        return self._read(self._current_parts().values())
+        return self._read(self._parts_of(self.latest_version()).values())
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Store `rows` as the whole table."""
@@ -49,7 +49,8 @@ class VersionedTable:
         """Store the result of `combine` on the stored rows and the `changes` together."""
         if self.has(version):
             return
-        parts = self._current_parts()
+        # Batch numbers usually follow each other, which saves listing all earlier versions.
+        parts = self._parts_of(version - 1 if self.has(version - 1) else self.latest_version())
         touched = set(parts)
         if self._part is not None:
             changes, found = checkpoint_with(changes, parts=F.collect_set(self._part))
@@ -58,8 +59,7 @@ class VersionedTable:
         merged = combine(stored.unionByName(changes.select(*self._schema)))
         self._versions.commit(f"{version}.json", parts | self._write(version, merged))
 
-    def _current_parts(self) -> dict[str, str]:
-        version = self.latest_version()
+    def _parts_of(self, version: int | None) -> dict[str, str]:
         return {} if version is None else self._versions.read_json(f"{version}.json")
 
     def _read(self, names: Iterable[str]) -> DataFrame:
@@ -99,10 +99,11 @@ class PartitionedTable:
         """The whole table, or the given periods without listing the files of the others."""
         stored = self.periods()
         chosen = stored if periods is None else stored.intersection(periods)
-        if not chosen:
+        paths = [self._folder.path_of(self._name(period)) for period in sorted(chosen)]
+        if not paths:
             return local_table(self._folder.spark, [], self._schema)
         reader = self._folder.spark.read.schema(ddl(self._schema)).option("basePath", self._folder.path)
-        return reader.parquet(*(self._folder.path_of(self._name(period)) for period in sorted(chosen))).select(*self._schema)
+        return reader.parquet(*paths).select(*self._schema)
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The distinct rows whose `key` is not stored yet, with nulls equal to each other.

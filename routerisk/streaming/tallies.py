@@ -105,9 +105,9 @@ class ModelQuality(_Tally):
         super().__init__(folder, key, evaluation.ALARM_COUNTS, clock.period_no("day_no", clock.DAYS_PER_WEEK))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        judged = evaluation.judged(stream.where("step IS NOT NULL"))
-        return judged.select("model_name", "actual_risk", "predicted_risk", *named(day_no=clock.day_no()))
+        audited = evaluation.audited(stream.where("step IS NOT NULL"))
+        return audited.select("model_name", "actual_risk", "predicted_risk", *named(day_no=clock.day_no()))
 
     def result(self) -> DataFrame:
-        days = self._table.read().selectExpr("model_name", "day_no", "n_correct / n AS accuracy", "tp", "fp", "fn", "tn")
-        return evaluation.with_alarm_rates(days)
+        days = self._table.read().withColumn("accuracy", F.expr("n_correct / n"))
+        return evaluation.with_alarm_rates(days.select("model_name", "day_no", "accuracy", "tp", "fp", "fn", "tn"))

@@ -32,6 +32,11 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     return latest(changes, ["txn_id"], ["changed_at", "change_id"])
 
 
+def newest_forecasts(forecast: DataFrame) -> DataFrame:
+    """Per forecast key, the row that was issued last; ties go to the later row of the file."""
+    return latest(forecast, FORECAST_KEY, ["issued_step", "row_no"])
+
+
 class CorrectedLog(IncrementalJob):
     """The switch log, one row per payment, with a stream of corrections merged into it.
 
@@ -110,7 +115,7 @@ class CurrentForecast(IncrementalJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         has_key = present(*FORECAST_KEY)
         self.quarantine(batch.where(~has_key), batch_id)
-        self._current.merge(batch_id, batch.where(has_key), lambda rows: latest(rows, FORECAST_KEY, ["issued_step", "row_no"]))
+        self._current.merge(batch_id, batch.where(has_key), newest_forecasts)
 
     def result(self) -> DataFrame:
         return self._current.read()

@@ -3,7 +3,7 @@ import pytest
 from routerisk.operators.dashboard import Selection, risk_kpis
 from routerisk.plans import dashboard, dashboard_sql
 from routerisk.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, frame, read_rows, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, read_rows
 
 
 def test_percentages_round_exact_halves_to_even(spark):

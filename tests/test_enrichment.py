@@ -50,7 +50,8 @@ def test_routing_by_share_tables_follows_the_usable_weights(spark, request, tmp_
     plan = {name: read_rows(request.getfixturevalue(data), name) for name in ("route_shares", "provider_shares")}
     channels = [*config.CHANNELS, None]
     payments = [payment(n, type=channels[n % len(channels)]) for n in range(30_000)]
-    rows = enrichment.split_traffic_by_shares(spark, write_tables(tmp_path, payments=payments, **plan), folder.path).collect()
+    data_dir = write_tables(tmp_path, payments=payments, **plan)
+    rows = enrichment.split_traffic_by_shares(spark, data_dir, folder.path).collect()
     weights = {name: defaultdict(dict) for name in plan}
     for name, shares in plan.items():
         for given, choice, weight in (share.values() for share in shares):
@@ -86,7 +87,8 @@ def test_labels_are_drawn_from_the_band_and_reported(spark, month_dir, folder):
     assert_labelled_by_band([row[2:] for row in once_each(rows)])
     report = folder.read_json("labels.json")
     assert report["n_high"] == sum(row.drawn_risk == "High" for row in rows)
-    assert [report["q50"], report["q85"]] == pytest.approx(run_sql(month_dir, features_sql.STRESS_THRESHOLDS)[1][0][1:3])
+    [(_, q50, q85, *_)] = run_sql(month_dir, features_sql.STRESS_THRESHOLDS)[1]
+    assert (report["q50"], report["q85"]) == pytest.approx((q50, q85))
 
 
 def test_enriched_payments_are_scored_on_their_drawn_routes(spark, month_dir, tmp_path, folder):

@@ -26,13 +26,15 @@ SCORES = [
 
 def scores_of(spark, **models):
     columns = ("model_name", "actual_risk", "p_high", "p_low", "p_medium")
-    return frame(spark, "model_scores", [dict(zip(columns, (name, *row))) for name, rows in models.items() for row in rows])
+    scores = [dict(zip(columns, (name, *row))) for name, rows in models.items() for row in rows]
+    return frame(spark, "model_scores", scores)
 
 
 def test_measures_worked_out_by_hand(spark):
     scores = scores_of(spark, m=SCORES)
     assert_same_rows(evaluation.model_comparison(scores), [("m", 10, 13 / 14, 0.7, 1 / 7, 1 / 3, True)])
-    assert_same_rows(evaluation.roc_auc(scores).select("risk_class", "auc"), [("High", 13 / 14), ("Low", 1.0), ("Medium", 5 / 6)])
+    aucs = evaluation.roc_auc(scores).select("risk_class", "auc")
+    assert_same_rows(aucs, [("High", 13 / 14), ("Low", 1.0), ("Medium", 5 / 6)])
     assert_same_rows(
         evaluation.classification_report(scores).where("support < 10").drop("model_name", "accuracy"),
         [("High", 2 / 3, 2 / 3, 2 / 3, 3), ("Low", 1.0, 0.75, 6 / 7, 4), ("Medium", 0.5, 2 / 3, 4 / 7, 3)],
@@ -58,7 +60,8 @@ def weighted_auc_over_all_pairs(rows, margin):
 @pytest.mark.parametrize("data", ["month_dir", "unruly_dir", "empty_dir"])
 def test_daily_auc_errs_only_on_nearly_equal_probabilities(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    sql = f"{PREDICTION_STEPS} SELECT model_name, step, actual_risk, p_high, p_low, p_medium FROM judged WHERE step NOTNULL"
+    sql = f"""{PREDICTION_STEPS}
+        SELECT model_name, step, actual_risk, p_high, p_low, p_medium FROM audited WHERE step IS NOT NULL"""
     days = defaultdict(list)
     for model, step, *score in run_sql(data_dir, sql)[1]:
         days[model, step // 24].append(score)

@@ -73,9 +73,9 @@ def test_the_feature_table_reports_its_shape_and_checks(spark, unruly_dir, folde
 
 
 def test_outcomes_and_row_order_change_no_model_feature(spark, tiny_dir, tmp_path):
-    swapped = {"High": "Low", "Low": "High"}
+    swapped = {"High": "Low", "Low": "Medium", "Medium": "High"}
     changed = [
-        {**row, "timed_out": not row["timed_out"], "failure_risk": swapped.get(row["failure_risk"], row["failure_risk"])}
+        {**row, "timed_out": not row["timed_out"], "failure_risk": swapped.get(row["failure_risk"])}
         for row in reversed(read_rows(tiny_dir, "routed_payments"))
     ]
     other_dir = write_tables(tmp_path, routed_payments=changed, routes=read_rows(tiny_dir, "routes"))

@@ -50,7 +50,8 @@ def test_a_forecast_file_without_a_header_fails_with_its_name(spark, tmp_path):
 def test_tables_are_cast_to_their_declared_types_and_checked(spark, tmp_path):
     stored = pa.table({"step": pa.array([5], pa.int32()), "type": ["DEBIT"], "amount": [7], "extra": [1]})
     pq.write_table(stored, tmp_path / "payments.parquet")
-    assert read_table(spark, str(tmp_path), "payments").dtypes == [("step", "bigint"), ("type", "string"), ("amount", "double")]
+    table = read_table(spark, str(tmp_path), "payments")
+    assert table.dtypes == [("step", "bigint"), ("type", "string"), ("amount", "double")]
     assert intake.profile_payments(spark, str(tmp_path)).count() == 162
     with pytest.raises(ValueError, match="txn_id, name_orig, name_dest"):
         enrichment.enrich_payments(spark, str(tmp_path))

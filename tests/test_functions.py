@@ -52,16 +52,15 @@ def test_rounded_quotient_sends_exact_halves_to_even(spark):
 def test_stable_sum_gives_the_same_bits_in_any_order(spark):
     chance = random.Random(1)
     values = [chance.uniform(-5, 25) for _ in range(5000)]
-    sums = {
-        column_of(spark, chance.sample(values, len(values)), "double").repartition(n).agg(numeric.stable_sum("x")).first()[0]
-        for n in (1, 3, 7)
-    }
+    layouts = (column_of(spark, chance.sample(values, len(values)), "double").repartition(n) for n in (1, 3, 7))
+    sums = {layout.agg(numeric.stable_sum("x")).first()[0] for layout in layouts}
     assert list(sums) == [pytest.approx(math.fsum(values), rel=1e-14)]
 
 
 def test_magnitude_buckets_keep_the_order(spark):
     values = [-1.7e308, -5.0, -1e-9, -0.0, 0.0, 5e-324, 0.3, 1.0, 1e6, 1.7e308]
-    buckets = [bucket for (bucket,) in column_of(spark, values, "double").select(numeric.magnitude_bucket("x", 256)).collect()]
+    rows = column_of(spark, values, "double").select(numeric.magnitude_bucket("x", 256)).collect()
+    buckets = [bucket for (bucket,) in rows]
     assert buckets == sorted(buckets)
     assert buckets[-1] - buckets[0] < 1420 * 256
 

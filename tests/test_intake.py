@@ -52,7 +52,9 @@ def test_box_stats_by_hand(spark):
 
 def test_estimated_quantiles_stay_within_their_rank_error(spark):
     payments = spark.range(60_000, numPartitions=8).selectExpr(
-        "IF(id < 50, string(id % 20), 'hot') AS route_id", "'DEBIT' AS type", "exp(pmod(xxhash64(id), 9000) / 500) AS amount"
+        "IF(id < 50, string(id % 20), 'hot') AS route_id",
+        "'DEBIT' AS type",
+        "exp(pmod(xxhash64(id), 9000) / 500) AS amount",
     )
     values = defaultdict(list)
     for route, _, amount in payments.collect():
@@ -82,7 +84,8 @@ def trimmed_in_memory(rows):
 @pytest.mark.parametrize("data", ["month_dir", "unruly_dir", "empty_dir"])
 def test_trimming_agrees_with_doing_it_in_memory(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    assert_same_rows(intake.trimmed_channel_baseline(spark, data_dir), trimmed_in_memory(read_rows(data_dir, "payments")))
+    expected = trimmed_in_memory(read_rows(data_dir, "payments"))
+    assert_same_rows(intake.trimmed_channel_baseline(spark, data_dir), expected)
 
 
 def test_trimming_goes_on_when_fences_cut_into_the_first_core(spark):

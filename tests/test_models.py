@@ -13,7 +13,7 @@ from routerisk.ml.classifiers import BOOSTING, FOREST, BoostedTrees, Forest, Wei
 from routerisk.ml.training import TrainingSettings
 from routerisk.plans import evaluation_sql, features_sql, forecasting, training, training_sql
 from routerisk.sources.schemas import FORECAST
-from tests.support import assert_same_rows, payment, read_rows, run_sql, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, payment, read_rows, run_sql, write_tables
 
 # For tests of the plumbing around the models. The default settings are tested in the model comparison.
 FEW_TREES = TrainingSettings(forest={**FOREST, "numTrees": 3}, boosting={**BOOSTING, "maxIter": 4})
@@ -39,25 +39,27 @@ def assert_proper_predictions(rows):
         assert row.predicted_risk == RISK_CLASSES[np.argmax(chances)]
 
 
-def test_both_default_models_match_the_stress_band_on_held_out_payments(spark, month_dir, band_accuracy, folder, tmp_path):
+def test_both_default_models_match_the_stress_band_on_held_out_rows(spark, month_dir, band_accuracy, folder, tmp_path):
     comparison = training.train_and_compare_models(spark, month_dir, folder.path)
     n_examples = len(run_sql(month_dir, features_sql.MODEL_INPUT)[1])
+    n_test = math.ceil(n_examples / 5)
     largest = max(entry["n"] for entry in folder.read_json("class_balance.json")["before"].values())
     for row in comparison.collect():
-        assert (row.n_test, row.n_train + row.n_test, row.n_balanced) == (math.ceil(n_examples / 5), n_examples, 3 * largest)
+        assert (row.n_train, row.n_test, row.n_balanced) == (n_examples - n_test, n_test, 3 * largest)
         assert band_accuracy - 0.03 <= row.accuracy <= 0.85
         assert row.roc_auc >= 0.87
 
     predictions = folder.read_table("test_predictions").collect()
     assert_proper_predictions(predictions)
-    test_ids = [row.txn_id for row in training.stratified_split(spark, month_dir).where("split_name = 'test'").collect()]
-    assert Counter(row.txn_id for row in predictions) == dict.fromkeys(test_ids, 2)
+    test_set = training.stratified_split(spark, month_dir).where("split_name = 'test'").collect()
+    assert Counter(row.txn_id for row in predictions) == {row.txn_id: 2 for row in test_set}
     audit_dir = write_tables(tmp_path / "audit", model_scores=[row.asDict() for row in predictions])
     assert_same_rows(comparison.drop("n_train", "n_balanced"), run_sql(audit_dir, evaluation_sql.MODEL_COMPARISON)[1])
-    assert_same_rows(folder.read_table("confusion_matrix"), run_sql(audit_dir, evaluation_sql.CONFUSION_MATRIX)[1])
-    assert_same_rows(folder.read_table("classification_report"), run_sql(audit_dir, evaluation_sql.CLASSIFICATION_REPORT)[1])
+    assert_matches_sql(folder.read_table("confusion_matrix"), audit_dir, evaluation_sql.CONFUSION_MATRIX)
+    assert_matches_sql(folder.read_table("classification_report"), audit_dir, evaluation_sql.CLASSIFICATION_REPORT)
 
-    for _, ranked in folder.read_table("feature_importance").orderBy("importance_rank").toPandas().groupby("model_name"):
+    importances = folder.read_table("feature_importance").orderBy("importance_rank").toPandas()
+    for _, ranked in importances.groupby("model_name"):
         assert sorted(ranked.feature) == sorted(MODEL_FEATURES)
         assert ranked.importance.sum() == pytest.approx(1) and ranked.importance.is_monotonic_decreasing
 
@@ -85,7 +87,12 @@ def test_models_fitted_on_one_class_predict_it(fragile_is_high, label):
 def test_explanations_find_the_cause_and_add_up(fragile_is_high):
     model = BoostedTrees.fit(WeightedExamples.of(fragile_is_high), {"maxIter": 2, "maxDepth": 3})
     table = fragile_is_high.selectExpr(
-        "*", "string(route_fragility) AS route_id", "'DEBIT' AS type", "0 AS time_window", "'P' AS provider_id", "true AS timed_out"
+        "*",
+        "string(route_fragility) AS route_id",
+        "'DEBIT' AS type",
+        "0 AS time_window",
+        "'P' AS provider_id",
+        "true AS timed_out",
     )
     contributions = explain.high_risk_contributions(explain.score_patterns(table, model), model).cache()
     for _, rows in contributions.toPandas().groupby("route"):
@@ -107,12 +114,13 @@ def test_the_published_forecast_reflects_the_labels_and_is_explained(spark, mont
 
     rows = {row[:4]: row for row in forecast.collect()}
     votes = {row[:4]: Counter(label for label in row[-1] if label in RISK_LEVELS) for row in groups}
-    agrees = [labels[rows[key].failure_risk] == max(labels.values()) for key, labels in votes.items() if labels.total() >= 30]
-    assert np.mean(agrees) >= 0.75
+    large = {key: labels for key, labels in votes.items() if labels.total() >= 30}
+    assert np.mean([labels[rows[key].failure_risk] == max(labels.values()) for key, labels in large.items()]) >= 0.75
     assert all((row.failure_risk == "Low") == (row.reason == "Normal conditions") for row in rows.values())
 
     ranks = defaultdict(list)
     for row in forecasting.explain_predicted_risk(spark, month_dir, FEW_TREES).orderBy("feature_rank").collect():
+        assert row.typical_p_high < 0.2 and row.contribution > 0
         ranks[row[:4]].append(row.feature_rank)
     assert set(ranks) == {key for key, row in rows.items() if row.failure_risk == "High"}
     assert all(found in ([1], [1, 2], [1, 2, 3]) for found in ranks.values())
@@ -142,7 +150,8 @@ def test_the_next_window_forecast_beats_the_average_without_looking_ahead(spark,
     forecast = forecasting.forecast_next_window(spark, month_dir)
     rows = forecast.toPandas()
     error, naive_error = (
-        np.average(abs(rows.actual_high_share - guess), weights=rows.n_labelled) for guess in (rows.predicted_high_share, usual)
+        np.average(abs(rows.actual_high_share - guess), weights=rows.n_labelled)
+        for guess in (rows.predicted_high_share, usual)
     )
     assert rows.predicted_high_share.between(0, 1).all()
     assert error <= 0.7 * naive_error

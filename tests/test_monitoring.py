@@ -28,7 +28,8 @@ def test_backfill_resumes_after_a_stop_and_redoes_single_days(spark, unruly_dir,
     first_pass = files_by_day(folder)
     assert sorted(first_pass) == [-2, -1, 0]
 
-    assert_matches_sql(monitoring.backfill_daily_stress(spark, unruly_dir, folder.path), unruly_dir, monitoring_sql.DAILY_STRESS)
+    resumed = monitoring.backfill_daily_stress(spark, unruly_dir, folder.path)
+    assert_matches_sql(resumed, unruly_dir, monitoring_sql.DAILY_STRESS)
     finished = files_by_day(folder)
     assert first_pass.items() <= finished.items()
 
@@ -53,7 +54,7 @@ def test_sender_estimates_are_close_and_count_a_sender_once_a_week(spark):
     assert {row[:2]: row.n_timeouts for row in rows} == {key: len(names) for key, names in senders.items()}
     for row in rows:
         for estimate, days in ((row.senders_day, 1), (row.senders_week, 7)):
-            exact = len({name for back in range(days) for name in senders.get((row.provider_id, row.day_no - back), [])})
+            exact = len({name for back in range(days) for name in senders[row.provider_id, row.day_no - back]})
             assert estimate == pytest.approx(exact, rel=0.03)
 
 
@@ -76,9 +77,11 @@ def test_recommended_shifts_relieve_routes_without_stressing_others(spark, reque
         cell = cells[route, window]
         volume = (cell["n"] - min(volumes)) / (max(volumes) - min(volumes))
         amount = (cell["logs"] / cell["amounts"] - min(amounts)) / (max(amounts) - min(amounts))
-        return pytest.approx(0.35 * volume + 0.25 * amount + 0.2 * cell["weights"] / cell["n"] / 1.5 + 0.2 * fragility[route])
+        hour = cell["weights"] / cell["n"] / 1.5
+        return pytest.approx(0.35 * volume + 0.25 * amount + 0.2 * hour + 0.2 * fragility[route])
 
-    planned = {(row["type"], row["route_id"]) for row in read_rows(data_dir, "route_shares") if 0 < (row["weight"] or 0) < math.inf}
+    shares = read_rows(data_dir, "route_shares")
+    planned = {(row["type"], row["route_id"]) for row in shares if 0 < (row["weight"] or 0) < math.inf}
     assert moves
     for move in moves:
         assert (move.channel, move.to_route) in planned

@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, read_rows, write_tables
 
 def labelled(spark, sizes):
     ends = np.cumsum(sizes)
-    return spark.range(int(ends[-1])).selectExpr("id * 3 AS txn_id", f"int(id >= {ends[0]}) + int(id >= {ends[1]}) AS label")
+    label = f"int(id >= {ends[0]}) + int(id >= {ends[1]}) AS label"
+    return spark.range(int(ends[-1])).selectExpr("id * 3 AS txn_id", label)
 
 
 def test_leftover_places_go_to_the_largest_remainders():
@@ -51,7 +52,11 @@ def test_neighbours_are_exact_across_blocks(spark, as_if_large, block_size):
         1: np.vstack([np.tile([5.0, 1, 0, 0], (150, 1)), [[5, 1.5, 0, 0], [500, 0, 0, 0], [4, 90, 0, 0]]]),
         2: np.array([[1.0, 0, 0, 0], [2, 0, 0, 0], [7, 0, 0, 0]]),
     }
-    rows = [(label, 1000 * label + n, vector) for label, vectors in classes.items() for n, vector in enumerate(vectors.tolist())]
+    rows = [
+        (label, 1000 * label + n, vector)
+        for label, vectors in classes.items()
+        for n, vector in enumerate(vectors.tolist())
+    ]
     points = local_table(spark, rows, {"label": "int", "id": "bigint", "vector": "array<double>"})
     index = NeighbourIndex(points, {label: len(vectors) for label, vectors in classes.items()}, (0, 1), block_size)
     found = defaultdict(dict)
@@ -68,7 +73,8 @@ def test_neighbours_are_exact_across_blocks(spark, as_if_large, block_size):
 def test_synthetic_rows_lie_between_a_base_and_one_of_its_five_nearest(spark, request, folder, data):
     data_dir = request.getfixturevalue(data)
     table = training.smote_oversample(spark, data_dir, folder.path)
-    assert_same_rows(table.where("copy_no = 0").select("txn_id", *MODEL_FEATURES, "label"), features.model_input(spark, data_dir))
+    originals = table.where("copy_no = 0").select("txn_id", *MODEL_FEATURES, "label")
+    assert_same_rows(originals, features.model_input(spark, data_dir))
 
     rows, columns = table.toPandas(), list(MODEL_FEATURES)
     train, synthetic = rows[rows.origin == "train"].set_index("txn_id"), rows[rows.origin == "synthetic"]

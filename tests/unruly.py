@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 
 from routerisk.config import CHANNELS, RISK_LEVELS
 from routerisk.functions.clock import WINDOW_LABELS
+from routerisk.functions.risk import PROBABILITIES
 
 # The last two sort differently by code point and by UTF-16 unit.
 _ODD_TEXT = [None, "", " ", "a,\"b\"\\", "two\r\nlines", "it's", "～", "\U0001f4b8"]
@@ -86,7 +87,7 @@ def unruly_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def score(row: dict, model: str) -> dict:
         grid = [0.0, 0.1, 0.3, 0.3, 0.7, 1.0, chance.random()]
-        probabilities = {name: pick(grid, [None, math.nan, math.inf, -0.2, 1.5]) for name in ("p_high", "p_low", "p_medium")}
+        probabilities = {name: pick(grid, [None, math.nan, math.inf, -0.2, 1.5]) for name in PROBABILITIES}
         actual = "Low" if model == "one class" else row["failure_risk"]
         return {**row, **probabilities, "model_name": model, "actual_risk": actual}
 
@@ -94,7 +95,8 @@ def unruly_tables(seed: int = 7) -> dict[str, list[dict]]:
         is_delete = chance.random() < 0.3
         txn_id = chance.choice([chance.randrange(-20, 100), chance.randrange(880, 920), 5])
         row = {"txn_id": txn_id} if is_delete else routed(txn_id)
-        return {**row, "change_id": change_id, "is_delete": is_delete, "changed_at": _START + timedelta(chance.randrange(4))}
+        changed_at = _START + timedelta(days=chance.randrange(4))
+        return {**row, "change_id": change_id, "is_delete": is_delete, "changed_at": changed_at}
 
     def forecast(row_no: int) -> dict:
         key = (pick(_ROUTES), pick(CHANNELS[:2]), pick(WINDOW_LABELS[:3], [None, "9-11"]), pick(["P1", "P2"]))
@@ -110,6 +112,9 @@ def unruly_tables(seed: int = 7) -> dict[str, list[dict]]:
             "recommended_action": pick(["Wait"]),
         }
 
+    def route_weight(channel: str) -> float | None:
+        return 0.0 if channel == "DEBIT" else pick([1.0, 2.5], _ODD_NUMBERS)
+
     def chosen(values: list) -> list | None:
         return None if chance.random() < 0.5 else chance.choices([*values, None, ""], k=chance.randrange(6))
 
@@ -132,7 +137,7 @@ def unruly_tables(seed: int = 7) -> dict[str, list[dict]]:
         "forecast_rows": [forecast(row_no) for row_no in chance.sample(range(-(10**12), 10**12), 600)],
         "routes": [{"route_id": route, "fragility": value} for route, value in fragilities.items()],
         "route_shares": [
-            {"type": channel, "route_id": route, "weight": 0.0 if channel == "DEBIT" else pick([1.0, 2.5], _ODD_NUMBERS)}
+            {"type": channel, "route_id": route, "weight": route_weight(channel)}
             for channel in (*CHANNELS[1:], "planned only")
             for route in fragilities
         ],
