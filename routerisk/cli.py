@@ -27,6 +27,7 @@ _MODULES = (stages, intake, enrichment, features, training, evaluation, forecast
 # The options that a job gets if its function has a parameter of that name.
 _OPTIONS = {
     "output_dir": {"help": "where the job keeps its tables and reports"},
+    "training_dir": {"help": "the output folder of a training run, whose model to use instead of training one"},
     "seed": {"type": int, "help": "the seed of all random draws"},
     "cutoff_step": {"type": int, "help": "the first step that is not history"},
     "redo_days": {"type": int, "nargs": "+", "help": "finished days to score again"},

@@ -90,6 +90,10 @@ class RiskClassifier(ABC):
         scored = self._with_probabilities(_with_vector(examples)).select(*examples.columns, *risk.PROBABILITIES)
         return scored.withColumn("predicted_risk", risk.predicted_risk())
 
+    @abstractmethod
+    def save(self, folder: Folder) -> None:
+        """Write the model in MLlib's format, for the `load` method of its class."""
+
     @abstractmethod
     def importances(self) -> dict[str, float]:
         """Each feature's share of the improvement won by the model's splits; all 0 without splits."""
@@ -129,7 +133,6 @@ class Forest(RiskClassifier):
         return cls(RandomForestClassificationModel.load(folder.path_of("trees")) if fitted else None)
 
     def save(self, folder: Folder) -> None:
-        """Write the forest in MLlib's format."""
         if self.model:
             self.model.write().overwrite().save(folder.path_of("trees"))
         folder.report("forest", fitted=self.model is not None, features=MODEL_FEATURES)
@@ -191,6 +194,22 @@ class BoostedTrees(RiskClassifier):
         boosters = run_together(examples.rows.sparkSession, *fits)
         return cls(tuple(boosters), tuple(question.size(examples) for question in _QUESTIONS), settings["maxIter"])
 
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        """Read boosted trees that `save` wrote."""
+        saved = folder.read_json("boosted_trees.json")
+        boosters = (
+            GBTClassificationModel.load(folder.path_of(question.name)) if size else None
+            for question, size in zip(_QUESTIONS, saved["sizes"])
+        )
+        return cls(tuple(boosters), tuple(saved["sizes"]), saved["rounds"])
+
+    def save(self, folder: Folder) -> None:
+        for question, booster in zip(_QUESTIONS, self.boosters):
+            if booster:
+                booster.write().overwrite().save(folder.path_of(question.name))
+        folder.report("boosted_trees", sizes=self.sizes, rounds=self.rounds, features=MODEL_FEATURES)
+
     def importances(self) -> dict[str, float]:
         fitted = zip(self.boosters, self.sizes)
         return _as_shares([size * booster.featureImportances.toArray() for booster, size in fitted if booster])

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,7 +95,7 @@ def ranked_importances(spark: SparkSession, models: Mapping[str, RiskClassifier]
 def train_and_compare(
     examples: DataFrame, folder: Folder, key: str = "txn_id", settings: TrainingSettings | None = None
 ) -> DataFrame:
-    """Fit both classifiers, write their evaluation tables, and return the comparison that selects one."""
+    """Fit and save both classifiers, write their evaluation tables, and return the comparison that selects one."""
     experiment = Experiment.prepare(examples, key, settings)
     report_balance(folder, experiment.split)
     models = experiment.fit_both()
@@ -122,4 +122,5 @@ def train_and_compare(
         lambda: folder.write_table("classification_report", evaluation.classification_report(scores)),
         lambda: folder.write_table("confusion_matrix", evaluation.confusion_matrix(scores)),
         lambda: folder.write_table("feature_importance", ranked_importances(folder.spark, models)),
+        *(partial(model.save, folder / "models" / name) for name, model in models.items()),
     )[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from routerisk.functions.expressions import named
 from routerisk.operators.staging import checkpoint, checkpoint_with
 
-# The session setting that limits broadcasts, in bytes of uncompressed values, and its default.
+# The session setting that limits broadcasts, in bytes of memory, and its default.
 BROADCAST_LIMIT_SETTING = "spark.routerisk.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -17,6 +17,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _HOT_KEYS = 1000
 _SALTS = 256
 
+# What a row takes in a broadcast hash table besides its values.
+_ROW_OVERHEAD_BYTES = 48
+
 
 def measure(table: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint a table and tell whether it is small enough to broadcast."""
@@ -95,7 +98,8 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tupl
 def _size_in_bytes(table: DataFrame) -> str:
     variable = (name for name, kind in table.dtypes if kind.startswith(("string", "array", "map", "struct")))
     lengths = (f"coalesce(octet_length(string(`{name}`)), 0)" for name in variable)
-    return f"coalesce(sum({' + '.join([f'{8 * len(table.columns)}L', *lengths])}), 0)"
+    fixed = f"{_ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L"
+    return f"coalesce(sum({' + '.join([fixed, *lengths])}), 0)"
 
 
 def _broadcast_limit(table: DataFrame) -> int:

@@ -14,22 +14,29 @@ from routerisk.sources.tables import read_log, read_table
 
 
 def publish_route_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TrainingSettings | None = None,
+    training_dir: str | None = None,
 ) -> DataFrame:
     """Publish a model-based risk level, reason and action per route, channel, time of day and provider.
 
-    Trains the boosted trees, scores every payment, writes the forecast as the dashboard's CSV and returns it
-    as read back. A channel with an empty name keeps it, since it is part of a row's key.
+    Trains the boosted trees, or takes them from the `training_dir` that `train_and_compare_models` wrote for
+    this log. Then scores every payment, writes the forecast as the dashboard's CSV and returns it as read back.
+    A channel with an empty name keeps it, since it is part of a row's key.
     """
-    _, patterns = _train_and_score(spark, data_dir, settings)
+    _, patterns = _score_log(spark, data_dir, settings, training_dir)
     folder = Folder.for_job(spark, output_dir, "forecast")
     path = write_forecast_csv(explain.predicted_forecast(patterns), folder, "forecast")
     return read_forecast_csv(spark, path, keep_empty_text=True)
 
 
-def explain_predicted_risk(spark: SparkSession, data_dir: str, settings: TrainingSettings | None = None) -> DataFrame:
+def explain_predicted_risk(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings | None = None, training_dir: str | None = None
+) -> DataFrame:
     """For each High row of the published forecast, the features that drove the model there, strongest first."""
-    model, patterns = _train_and_score(spark, data_dir, settings)
+    model, patterns = _score_log(spark, data_dir, settings, training_dir)
     return explain.main_reasons(explain.high_risk_contributions(patterns, model))
 
 
@@ -68,10 +75,13 @@ def forecast_vs_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.outcomes_under_forecast(payments, issued)
 
 
-def _train_and_score(
-    spark: SparkSession, data_dir: str, settings: TrainingSettings | None
+def _score_log(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings | None, training_dir: str | None
 ) -> tuple[BoostedTrees, DataFrame]:
     payments, routes = read_log(spark, data_dir)
     statistics = features.NetworkStatistics.fit(payments, routes)
-    model = Experiment.prepare(features.model_input(payments, statistics), settings=settings).fit_boosted_trees()
+    if training_dir:
+        model = BoostedTrees.load(Folder(spark, training_dir) / "models" / "boosted_trees")
+    else:
+        model = Experiment.prepare(features.model_input(payments, statistics), settings=settings).fit_boosted_trees()
     return model, explain.score_patterns(statistics.apply(payments), model)

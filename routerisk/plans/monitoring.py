@@ -1,6 +1,7 @@
 """Watching the network: hot spots, incidents, exposure, and how traffic could be spread better."""
 
 from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,19 +33,23 @@ def backfill_daily_stress(
 ) -> DataFrame:
     """Score every day of history on its own, into a table with one folder per day.
 
-    Days that an earlier run finished are skipped unless they are in `redo_days`. The others are done
-    `days_per_pass` at a time, which is also the most that a stop can lose.
+    A day is finished when its stored volumes add up to its payments in the log. Finished days are skipped
+    unless they are in `redo_days`; new, half-written and since grown or shrunk days are scored, `days_per_pass`
+    at a time, which is also the most that a stop can lose.
     """
     payments, routes = read_log(spark, data_dir)
     table = PartitionedTable(Folder.for_job(spark, output_dir, "backfill") / "daily_stress", _DAILY_STRESS, "day_no")
-    logged_days = stress.placed(payments).select(clock.day_no()).distinct().collect()
-    pending = sorted(({day for (day,) in logged_days} - table.finished_periods()).union(redo_days))
-    for start in range(0, len(pending), days_per_pass):
-        days = pending[start : start + days_per_pass]
+    logged = dict(stress.placed(payments).groupBy(clock.day_no()).count().collect())
+    stored = dict(table.read().groupBy("day_no").sum("volume_in_window").collect())
+    redo_days = set(redo_days)
+    for day in redo_days.intersection(stored).difference(logged):
+        table.clear(day)
+
+    pending = sorted(day for day, n_payments in logged.items() if stored.get(day) != n_payments or day in redo_days)
+    for days in batched(pending, days_per_pass):
         # The range on the stored column lets the scan skip the files of other days.
         in_span = F.col("step").between(days[0] * clock.HOURS_PER_DAY, (days[-1] + 1) * clock.HOURS_PER_DAY - 1)
-        of_these_days = payments.where(in_span & clock.day_no().isin(days))
-        table.replace_periods(days, monitoring.daily_stress(of_these_days, routes))
+        table.replace(monitoring.daily_stress(payments.where(in_span & clock.day_no().isin(*days)), routes))
     return table.read()
 
 

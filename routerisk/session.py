@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs have more stages than the default cache of generated code holds, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM round trips per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from routerisk.operators.lookup import matching
@@ -91,10 +91,6 @@ class PartitionedTable:
         prefix = f"{self._period}="
         return {int(name.removeprefix(prefix)) for name in self._folder.names() if name.startswith(prefix)}
 
-    def finished_periods(self) -> set[int]:
-        """The periods that `replace_periods` has written completely."""
-        return {period for period in self.periods() if self._folder.has(f"{self._name(period)}/_SUCCESS")}
-
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:
         """The whole table, or the given periods without listing the files of the others."""
         stored = self.periods()
@@ -125,22 +121,21 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the folders of their periods."""
-        self._writer(rows.select(*self._schema)).mode("append").parquet(self._folder.path)
+        # Under the default attempt id, Hadoop would also commit the task files that a killed run left behind.
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+        writer.mode("append").parquet(self._folder.path)
 
-    def replace_periods(self, periods: Iterable[int], rows: DataFrame) -> None:
-        """Make `rows` the whole content of the given periods, and leave every other period untouched."""
-        rows, found = checkpoint_with(rows.select(*self._schema), periods=f"collect_set({self._period})")
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the periods that they fall in, and leave all others untouched."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder.path)
-        written = set(found["periods"])
-        for period in periods:
-            if period in written:
-                self._folder.write_text(f"{self._name(period)}/_SUCCESS", "")
-            elif self._folder.has(self._name(period)):
-                self._folder.write_table(self._name(period), rows.drop(self._period).where("false"))
-
-    def _writer(self, rows: DataFrame):
+
+    def clear(self, period: int) -> None:
+        """Replace a period's content with no rows."""
+        self._folder.write_table(self._name(period), self.read([]).drop(self._period))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives each period few files, yet splits a period that is too large for one task.
-        return rows.hint("rebalance", self._period).write.partitionBy(self._period)
+        return rows.select(*self._schema).hint("rebalance", self._period).write.partitionBy(self._period)
 
     def _name(self, period: int) -> str:
         return f"{self._period}={period}"

@@ -48,7 +48,11 @@ class IncrementalJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the table."""
-        self.start(stream, availableNow=True).awaitTermination()
+        query = self.start(stream, availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.result()
 
     def quarantine(self, rejected: DataFrame, batch_id: int) -> None:

@@ -12,7 +12,13 @@ from tests.unruly import unruly_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": 8, "spark.driver.memory": "6g", "spark.log.level": "ERROR"}
+    settings = {
+        "spark.sql.shuffle.partitions": 8,
+        "spark.driver.memory": "6g",
+        "spark.log.level": "ERROR",
+        # Lets streaming batches share generated code, which is most of their cost on tiny data.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
     return build_session("local[*]", settings)
 
 

@@ -90,16 +90,11 @@ STATED_IN_SQL = {
     training.stress_band_baseline: training_sql.STRESS_BAND_BASELINE,
 }
 
-pytestmark = pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
 
-
-def test_on_a_month_of_payments(spark, month_dir, job):
-    assert_matches_sql(job(spark, month_dir), month_dir, STATED_IN_SQL[job])
-
-
-def test_on_unruly_tables_without_broadcasts(spark, unruly_dir, as_if_large, job):
-    assert_matches_sql(job(spark, unruly_dir), unruly_dir, STATED_IN_SQL[job])
-
-
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, STATED_IN_SQL[job])
+@pytest.mark.parametrize("data", ["month_dir", "empty_dir", "unruly_dir"])
+@pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
+def test_job_matches_sql(spark, request, job, data):
+    data_dir = request.getfixturevalue(data)
+    if data == "unruly_dir":
+        request.getfixturevalue("as_if_large")
+    assert_matches_sql(job(spark, data_dir), data_dir, STATED_IN_SQL[job])

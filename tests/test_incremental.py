@@ -1,5 +1,7 @@
 """Incremental jobs give the same tables after a stop, a repeated batch, or late arrivals."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -104,6 +106,19 @@ def test_a_merge_rewrites_only_its_parts_and_shows_nothing_until_it_is_complete(
     assert len(files.intersection(table.read().inputFiles())) == 1
 
 
+def test_an_append_ignores_what_a_killed_attempt_left_behind(spark, folder):
+    schema = {"txn_id": "bigint", "day_no": "bigint"}
+    rows = local_table(spark, [(1, 0), (2, 0)], schema)
+    # Where a finished task's file lies when the application dies before the job as a whole is committed.
+    leftover = Path(folder.path, "_temporary/0/task_202503010000_0001_m_000000/day_no=0")
+    leftover.mkdir(parents=True)
+    pq.write_table(rows.drop("day_no").toArrow(), leftover / "part-00000-killed.parquet")
+
+    table = PartitionedTable(folder, schema, "day_no")
+    table.append(table.unseen(rows, ["txn_id"]))
+    assert_same_rows(table.read(), rows)
+
+
 def test_live_scores_equal_the_saved_models_batch_predictions(spark, month_dir, folder, monkeypatch):
     log = read_rows(month_dir, "routed_payments")
     streamed = incremental.stream_score_payments(spark, month_dir, folder.path)

@@ -12,6 +12,7 @@ from routerisk.ml import explain
 from routerisk.ml.classifiers import BOOSTING, FOREST, BoostedTrees, Forest, WeightedExamples
 from routerisk.ml.training import TrainingSettings
 from routerisk.plans import evaluation_sql, features_sql, forecasting, training, training_sql
+from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import FORECAST
 from tests.support import assert_matches_sql, assert_same_rows, payment, read_rows, run_sql, write_tables
 
@@ -24,6 +25,13 @@ def band_accuracy(month_dir) -> float:
     return {row[0]: row[-1] for row in run_sql(month_dir, training_sql.STRESS_BAND_BASELINE)[1]}["all"]
 
 
+@pytest.fixture(scope="module")
+def trained(spark, month_dir, tmp_path_factory):
+    """The result and the output folder of one training run with the default settings."""
+    folder = Folder(spark, str(tmp_path_factory.mktemp("training")))
+    return training.train_and_compare_models(spark, month_dir, folder.path), folder
+
+
 @pytest.fixture(scope="module")
 def fragile_is_high(spark):
     """Examples that are High exactly when the route is fragile; the other features are noise."""
@@ -39,8 +47,8 @@ def assert_proper_predictions(rows):
         assert row.predicted_risk == RISK_CLASSES[np.argmax(chances)]
 
 
-def test_both_default_models_match_the_stress_band_on_held_out_rows(spark, month_dir, band_accuracy, folder, tmp_path):
-    comparison = training.train_and_compare_models(spark, month_dir, folder.path)
+def test_both_default_models_match_the_stress_band_on_held_out_rows(spark, month_dir, band_accuracy, trained, tmp_path):
+    comparison, folder = trained
     n_examples = len(run_sql(month_dir, features_sql.MODEL_INPUT)[1])
     n_test = math.ceil(n_examples / 5)
     largest = max(entry["n"] for entry in folder.read_json("class_balance.json")["before"].values())
@@ -102,8 +110,9 @@ def test_explanations_find_the_cause_and_add_up(fragile_is_high):
     assert all(row.reason.startswith("Higher route fragility") for row in causes)
 
 
-def test_the_published_forecast_reflects_the_labels_and_is_explained(spark, month_dir):
-    forecast = forecasting.publish_route_forecast(spark, month_dir, settings=FEW_TREES)
+def test_the_published_forecast_reflects_the_labels_and_is_explained(spark, month_dir, trained):
+    _, folder = trained
+    forecast = forecasting.publish_route_forecast(spark, month_dir, training_dir=folder.path)
     assert forecast.dtypes == list(FORECAST.items())
     sql = f"""{features_sql.feature_steps()}
         SELECT route_id, type, time_window_label, provider_id, count(*), max(volume_spike_ratio),
@@ -119,7 +128,8 @@ def test_the_published_forecast_reflects_the_labels_and_is_explained(spark, mont
     assert all((row.failure_risk == "Low") == (row.reason == "Normal conditions") for row in rows.values())
 
     ranks = defaultdict(list)
-    for row in forecasting.explain_predicted_risk(spark, month_dir, FEW_TREES).orderBy("feature_rank").collect():
+    explanations = forecasting.explain_predicted_risk(spark, month_dir, training_dir=folder.path)
+    for row in explanations.orderBy("feature_rank").collect():
         assert row.typical_p_high < 0.2 and row.contribution > 0
         ranks[row[:4]].append(row.feature_rank)
     assert set(ranks) == {key for key, row in rows.items() if row.failure_risk == "High"}

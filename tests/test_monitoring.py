@@ -16,14 +16,14 @@ def files_by_day(folder) -> dict[int, set[str]]:
 
 
 def test_backfill_resumes_after_a_stop_and_redoes_single_days(spark, unruly_dir, tmp_path, folder, monkeypatch):
-    write = PartitionedTable.replace_periods
+    write = PartitionedTable.replace
 
-    def stop_after_first_pass(table, days, rows):
-        write(table, days, rows)
+    def stop_after_first_pass(table, rows):
+        write(table, rows)
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(PartitionedTable, "replace_periods", stop_after_first_pass)
+        patched.setattr(PartitionedTable, "replace", stop_after_first_pass)
         monitoring.backfill_daily_stress(spark, unruly_dir, folder.path, days_per_pass=3)
     first_pass = files_by_day(folder)
     assert sorted(first_pass) == [-2, -1, 0]
@@ -33,11 +33,12 @@ def test_backfill_resumes_after_a_stop_and_redoes_single_days(spark, unruly_dir,
     finished = files_by_day(folder)
     assert first_pass.items() <= finished.items()
 
+    # Day 1 loses half its hours, which the job notices by itself. Day 2 loses all, and day 0 none.
     log = [row for row in read_rows(unruly_dir, "routed_payments") if row["step"] not in range(36, 72)]
     restated = write_tables(tmp_path / "restated", routed_payments=log, routes=read_rows(unruly_dir, "routes"))
-    redone = monitoring.backfill_daily_stress(spark, restated, folder.path, redo_days=[1, 2])
+    redone = monitoring.backfill_daily_stress(spark, restated, folder.path, redo_days=[0, 2])
     assert_matches_sql(redone, restated, monitoring_sql.DAILY_STRESS)
-    assert {day for day, files in files_by_day(folder).items() if files != finished[day]} == {1, 2}
+    assert {day for day, files in files_by_day(folder).items() if files != finished[day]} == {0, 1, 2}
 
 
 def test_sender_estimates_are_close_and_count_a_sender_once_a_week(spark):
