@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from routerisk import config
 from routerisk.functions import draws
-from routerisk.operators import routing, stress
+from routerisk.operators import stress
+from routerisk.operators.routing import DEFAULT_NETWORK, Network, Weights
 
 
 def with_timeout_rates(scored: DataFrame, seed: int = config.SEED) -> DataFrame:
@@ -19,17 +20,18 @@ def with_timeout_rates(scored: DataFrame, seed: int = config.SEED) -> DataFrame:
     )
 
 
-def with_drawn_risk(scored: DataFrame, name: str = "drawn_risk", seed: int = config.SEED) -> DataFrame:
+def with_drawn_risk(
+    scored: DataFrame, name: str = "drawn_risk", seed: int = config.SEED, weights: Weights = config.LABEL_PERCENTAGES
+) -> DataFrame:
     """Add a label drawn from the payment's `band`.
 
     The label is deliberately not the band itself, which a model could recompute from its features.
     """
     draw = draws.uniform("label", seed, "txn_id")
-    return scored.withColumn(name, draws.weighted_choice("band", draw, config.LABEL_PERCENTAGES))
+    return scored.withColumn(name, draws.weighted_choice("band", draw, weights))
 
 
-def enrich(payments: DataFrame, seed: int = config.SEED) -> DataFrame:
-    """Place payments on the default network, score their stress, and draw their rates and labels."""
-    routed = routing.assign_provider(routing.assign_route(payments, seed=seed), seed=seed)
-    scored = stress.score_payments(routed, routing.default_routes(payments.sparkSession))
+def enrich(payments: DataFrame, seed: int = config.SEED, network: Network = DEFAULT_NETWORK) -> DataFrame:
+    """Place payments on the network, score their stress, and draw their rates and labels."""
+    scored = stress.score_payments(network.assign(payments, seed), network.routes(payments.sparkSession))
     return with_drawn_risk(with_timeout_rates(scored, seed), "failure_risk", seed)

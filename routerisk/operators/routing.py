@@ -1,6 +1,7 @@
 """Spreading payments over routes and providers, and comparing real traffic with the routing plan."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from routerisk import config
 from routerisk.functions import draws
 from routerisk.functions.expressions import named, present
-from routerisk.operators.lookup import attach
+from routerisk.operators.lookup import attach, with_overall
 from routerisk.sources.schemas import TABLES
 from routerisk.sources.tables import local_table
 
@@ -20,25 +21,27 @@ _USABLE_WEIGHT = "weight > 0 AND weight < double('inf')"
 _SLOTS = 64
 
 
-def default_routes(spark: SparkSession) -> DataFrame:
-    """The route register of the default network."""
-    return local_table(spark, list(config.ROUTE_FRAGILITY.items()), TABLES["routes"])
+@dataclass(frozen=True)
+class Network:
+    """A small network stated in code: weights per channel and per route, and each route's fragility."""
 
+    route_weights: Weights
+    provider_weights: Weights
+    fragility: Mapping[str, float]
 
-def assign_route(
-    payments: DataFrame, weights: Weights = config.ROUTE_PERCENTAGES, seed: int = config.SEED
-) -> DataFrame:
-    """Draw each payment's `route_id` with the weights of its channel; null for a channel without any."""
-    draw = draws.uniform("route_id", seed, "txn_id")
-    return payments.withColumn("route_id", draws.weighted_choice("type", draw, weights))
+    def routes(self, spark: SparkSession) -> DataFrame:
+        """The network's route register."""
+        return local_table(spark, list(self.fragility.items()), TABLES["routes"])
 
+    def assign(self, payments: DataFrame, seed: int = config.SEED) -> DataFrame:
+        """Draw each payment's `route_id` by its channel and then its `provider_id`; null without weights."""
+        route_draw, provider_draw = (draws.uniform(purpose, seed, "txn_id") for purpose in ("route_id", "provider_id"))
+        route = draws.weighted_choice("type", route_draw, self.route_weights)
+        provider = draws.weighted_choice("route_id", provider_draw, self.provider_weights)
+        return payments.withColumn("route_id", route).withColumn("provider_id", provider)
 
-def assign_provider(
-    payments: DataFrame, weights: Weights = config.PROVIDER_PERCENTAGES, seed: int = config.SEED
-) -> DataFrame:
-    """Draw each payment's `provider_id` with the weights of its route; null for a route without any."""
-    draw = draws.uniform("provider_id", seed, "txn_id")
-    return payments.withColumn("provider_id", draws.weighted_choice("route_id", draw, weights))
+
+DEFAULT_NETWORK = Network(config.ROUTE_PERCENTAGES, config.PROVIDER_PERCENTAGES, config.ROUTE_FRAGILITY)
 
 
 def usable_shares(shares: DataFrame) -> DataFrame:
@@ -76,19 +79,29 @@ def unassigned(routed: DataFrame) -> DataFrame:
     return routed.groupBy(*stuck_at).agg(*named(n_payments="count_if(provider_id IS NULL)")).where("n_payments > 0")
 
 
+def dead_ends(route_shares: DataFrame, provider_shares: DataFrame) -> DataFrame:
+    """The channels and routes that the routing plan names but gives no usable weight to go on with."""
+    has_weight = f"({_USABLE_WEIGHT}) IS TRUE AS has_weight"
+    return (
+        route_shares.selectExpr("'type' AS kind", "type AS name", has_weight)
+        .union(route_shares.selectExpr("'route'", "route_id", "false"))
+        .union(provider_shares.selectExpr("'route'", "route_id", has_weight))
+        .groupBy("kind", "name")
+        .agg(*named(has_weight="any(has_weight)"))
+        .where("NOT has_weight")
+        .drop("has_weight")
+    )
+
+
 def share_drift(payments: DataFrame, route_shares: DataFrame) -> DataFrame:
     """Per channel and route, seen or planned: the share of traffic that it took and was meant to take."""
     actual = payments.where(present("type", "route_id")).selectExpr("type", "route_id", "1L AS n", "0D AS weight")
     planned = route_shares.selectExpr("type", "route_id", "0L AS n", f"IF({_USABLE_WEIGHT}, weight, 0) AS weight")
-    return (
-        actual.unionByName(planned)
-        .groupBy("type", "route_id")
-        .agg(*named(n_payments="sum(n)", weight="sum(weight)"))
-        .selectExpr(
-            "type",
-            "route_id",
-            "n_payments",
-            "coalesce(try_divide(n_payments, sum(n_payments) OVER (PARTITION BY type)), 0) AS actual_share",
-            "coalesce(try_divide(weight, sum(weight) OVER (PARTITION BY type)), 0) AS planned_share",
-        )
+    pairs = actual.unionByName(planned).groupBy("type", "route_id").agg(*named(n="sum(n)", weight="sum(weight)"))
+    return with_overall(pairs, ["type"], channel_n="sum(n)", channel_weight="sum(weight)").selectExpr(
+        "type",
+        "route_id",
+        "n AS n_payments",
+        "coalesce(try_divide(n, channel_n), 0) AS actual_share",
+        "coalesce(try_divide(weight, channel_weight), 0) AS planned_share",
     )

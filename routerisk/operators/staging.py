@@ -1,5 +1,6 @@
 """Keeping intermediate results so that they are computed once and survive the loss of executors."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -8,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Observation
 
 from routerisk.functions.expressions import named
 from routerisk.session import shared_folder
-from routerisk.sources.folders import Folder
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -29,7 +29,9 @@ def stage(table: DataFrame) -> DataFrame:
     Writing costs more than a checkpoint, but reading is several times faster and prunes columns. The planner
     also sees the true size instead of an estimate, which in a loop of joins would grow without bound.
     """
-    return Folder.for_job(table.sparkSession, None, "staged").write_table("rows", table)
+    path = f"{shared_folder(table.sparkSession)}/staged-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def stage_with(table: DataFrame, **aggregates: str | Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -6,6 +6,7 @@ from routerisk.config import RISK_LEVELS, SEED
 from routerisk.functions.expressions import named, quote
 from routerisk.operators import outcomes, routing, stress
 from routerisk.operators.ingest import rejection_reason
+from routerisk.session import run_together
 from routerisk.sources.csv_files import write_csv
 from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import ENRICHED, PAYMENT
@@ -36,7 +37,7 @@ def assign_routes_and_providers(
 ) -> DataFrame:
     """Spread payments reproducibly over the default routes and providers, and report unknown channels."""
     payments = read_table(spark, data_dir, "payments").select("txn_id", "type")
-    routed = routing.assign_provider(routing.assign_route(payments, seed=seed), seed=seed)
+    routed = routing.DEFAULT_NETWORK.assign(payments, seed)
     Folder.for_job(spark, output_dir, "assign").write_table("unassigned", routing.unassigned(routed))
     return routed
 
@@ -49,7 +50,12 @@ def split_traffic_by_shares(
     route_shares, provider_shares = (read_table(spark, data_dir, name) for name in ("route_shares", "provider_shares"))
     routed = routing.draw_from_shares(payments, route_shares, "type", "route_id", seed)
     routed = routing.draw_from_shares(routed, provider_shares, "route_id", "provider_id", seed)
-    Folder.for_job(spark, output_dir, "split").write_table("unassigned", routing.unassigned(routed))
+    folder = Folder.for_job(spark, output_dir, "split")
+    run_together(
+        spark,
+        lambda: folder.write_table("unassigned", routing.unassigned(routed)),
+        lambda: folder.write_table("dead_ends", routing.dead_ends(route_shares, provider_shares)),
+    )
     return routed
 
 

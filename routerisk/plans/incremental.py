@@ -20,16 +20,14 @@ from routerisk.streaming.upserts import CellLoadUpkeep, CorrectedLog, CurrentFor
 
 def merge_payment_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late labels, restated payments and deletions into the stored switch log."""
-    job = CorrectedLog(Folder.for_job(spark, output_dir, "corrected-log"))
-    job.initialise(read_table(spark, data_dir, "routed_payments"))
-    return _replay(job, data_dir)
+    log = read_table(spark, data_dir, "routed_payments")
+    return _replay(CorrectedLog(Folder.for_job(spark, output_dir, "corrected-log"), log), data_dir)
 
 
 def maintain_cell_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the route load statistics current as corrections arrive, without recomputing them."""
-    job = CellLoadUpkeep(Folder.for_job(spark, output_dir, "cell-load"))
-    job.initialise(read_table(spark, data_dir, "routed_payments"))
-    return _replay(job, data_dir)
+    log = read_table(spark, data_dir, "routed_payments")
+    return _replay(CellLoadUpkeep(Folder.for_job(spark, output_dir, "cell-load"), log), data_dir)
 
 
 def upsert_current_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """The whole way from raw CSV exports to a chosen model, as one run that can be resumed."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import ENRICHED, FEATURES, TABLES
 from routerisk.sources.tables import read_table
 
-log = logging.getLogger("routerisk")
+log = logging.getLogger(__name__)
 
 # The row and column counts of a stage's tables, by table name.
 Shapes = dict[str, dict[str, int]]
@@ -33,8 +35,8 @@ def run_all_stages(
 
     Returns the model comparison with the row counts along the way.
     """
-    lines = read_table(spark, data_dir, "payment_lines", required=TABLES["payment_lines"])
-    return StagedRun(lines, Folder.for_job(spark, output_dir, "run"), TrainingSettings(seed)).run()
+    read_lines = partial(read_table, spark, data_dir, "payment_lines", required=TABLES["payment_lines"])
+    return StagedRun(read_lines, Folder.for_job(spark, output_dir, "run"), TrainingSettings(seed)).run()
 
 
 def run_csv_exports(
@@ -42,7 +44,7 @@ def run_csv_exports(
 ) -> DataFrame:
     """Run all stages straight from a CSV file, or a folder of them, instead of a table of their lines."""
     folder = Folder.for_job(spark, output_dir, "run")
-    return StagedRun(read_export_lines(spark, csv_path), folder, TrainingSettings(seed), generate_ids).run()
+    return StagedRun(partial(read_export_lines, spark, csv_path), folder, TrainingSettings(seed), generate_ids).run()
 
 
 class StagedRun:
@@ -55,8 +57,14 @@ class StagedRun:
 
     STAGES = ("ingest", "profile", "enrich", "features", "train")
 
-    def __init__(self, lines: DataFrame, folder: Folder, settings: TrainingSettings, generate_ids: bool = False):
-        self._lines = lines
+    def __init__(
+        self,
+        read_lines: Callable[[], DataFrame],
+        folder: Folder,
+        settings: TrainingSettings,
+        generate_ids: bool = False,
+    ):
+        self._read_lines = read_lines
         self._folder = folder
         self._settings = settings
         self._generate_ids = generate_ids
@@ -85,7 +93,7 @@ class StagedRun:
 
     def ingest(self, folder: Folder) -> Shapes:
         """Parse and validate the export lines."""
-        return _shapes_of(write_ingested(self._lines, folder, self._generate_ids))
+        return _shapes_of(write_ingested(self._read_lines(), folder, self._generate_ids))
 
     def profile(self, folder: Folder) -> Shapes:
         """Profile the accepted payments."""
@@ -100,7 +108,8 @@ class StagedRun:
         """Add the context features to the enriched table, keeping its routes, rates and labels."""
         enriched = read_written_csv(self._folder / "enrich", "enriched", ENRICHED)
         payments = enriched.select(*features.FEATURE_SOURCES, "timeout_rate", "success_rate", "failure_risk")
-        write_features(payments, routing.default_routes(folder.spark), folder, self._rows("enrich", "enriched"))
+        routes = routing.DEFAULT_NETWORK.routes(folder.spark)
+        write_features(payments, routes, folder, self._rows("enrich", "enriched"))
         return _reported_shape(folder, "features")
 
     def train(self, folder: Folder) -> Shapes:

@@ -1,10 +1,14 @@
 """CSV files that give back exactly the values that were written."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import FORECAST, FORECAST_HEADERS, Schema, ddl, require_columns
 
+log = logging.getLogger(__name__)
+
 # Files whose values may hold line breaks cannot be split, so their size sets the size of a read task.
 _ROWS_PER_FILE = 1_000_000
 
@@ -31,9 +35,9 @@ _FORECAST_FILE = {FORECAST_HEADERS[column]: kind for column, kind in FORECAST.it
 
 def write_csv(table: DataFrame, folder: Folder, name: str, schema: Schema) -> DataFrame:
     """Overwrite a CSV table with the columns of `schema`, and return it as read back with that schema."""
-    table.select(*(f"`{column}`" for column in schema)).write.mode("overwrite").options(**_WRITING).csv(
-        folder.path_of(name)
-    )
+    writer = table.select(*(f"`{column}`" for column in schema)).write.options(**_WRITING)
+    writer.mode("overwrite").csv(folder.path_of(name))
+    log.info("Wrote %s", folder.path_of(name))
     return read_written_csv(folder, name, schema)
 
 

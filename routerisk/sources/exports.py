@@ -4,24 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routerisk.functions.expressions import named
 from routerisk.operators.lookup import attach
+from routerisk.operators.ordering import running_totals
+from routerisk.operators.staging import stage
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the text files under `path`: `line_id`, `file_id`, `file_path` and `line_text`.
 
-    `file_id` is a hash of the file's path. `line_id` is unique within a file and rises with the line's
-    place in it. Large files are read in parallel blocks; a block has fewer lines than bytes, so counting
-    lines from the block's byte offset keeps the order without numbering the whole file in one task.
+    `file_id` is a hash of the file's path, and `line_id` the line's number in its file, from 1. Large files are
+    read in parallel blocks, and a line's number is its place in its block plus the lines of earlier blocks. How
+    files are cut into blocks can change from one scan to the next, so the lines are staged after the first.
     """
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS read_no",
-        "value AS line_text",
+    lines = stage(
+        spark.read.text(path).selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_block_start AS block_start",
+            "monotonically_increasing_id() AS read_no",
+            "value AS line_text",
+        )
     )
-    blocks = lines.groupBy("file_path", "block_start").agg(*named(first_read_no="min(read_no)"))
+    blocks = lines.groupBy("file_path", "block_start").agg(*named(last_read_no="max(read_no)", lines="count(*)"))
+    blocks = running_totals(blocks, ["file_path"], ["block_start"], "lines")
     return attach(lines, blocks, ["file_path", "block_start"]).selectExpr(
-        "block_start + read_no - first_read_no AS line_id",
+        "lines_running - (last_read_no - read_no) AS line_id",
         "xxhash64(file_path) AS file_id",
         "file_path",
         "line_text",

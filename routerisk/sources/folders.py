@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routerisk.session import shared_folder
 
-log = logging.getLogger("routerisk")
+log = logging.getLogger(__name__)
 
 
 class Folder:
@@ -50,6 +50,7 @@ class Folder:
     def write_table(self, name: str, table: DataFrame) -> DataFrame:
         """Overwrite a Parquet table and return it as read back."""
         table.write.mode("overwrite").parquet(self.path_of(name))
+        log.info("Wrote %s", self.path_of(name))
         return self.spark.read.schema(table.schema).parquet(self.path_of(name))
 
     def read_table(self, name: str) -> DataFrame:

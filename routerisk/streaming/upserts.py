@@ -1,5 +1,6 @@
 """Jobs that apply changes to stored tables, where the newest change wins whenever it arrives."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -41,23 +42,29 @@ class CorrectedLog(IncrementalJob):
     """The switch log, one row per payment, with a stream of corrections merged into it.
 
     Corrections are scattered over the whole log, so rewriting the files they touch would rewrite everything
-    for every batch. The table is therefore stored in two parts and merged on read: the starting log, written
+    for every batch. The table is therefore stored in two pieces and merged on read: the starting log, written
     once, and the winning change of each corrected payment. Deletions stay among the changes, which keeps an
     older change that arrives late from bringing a payment back.
+
+    For a large log the changes are kept in ranges of `txn_id` that each span about `payments_per_range`
+    payments, and a batch rewrites only the ranges that it has corrections for.
     """
 
     source = "payment_corrections"
+    payment_columns: Sequence[str] = tuple(ROUTED_PAYMENT)
 
-    def __init__(self, folder: Folder, kept: Sequence[str] = tuple(ROUTED_PAYMENT)):
+    def __init__(self, folder: Folder, log: DataFrame, payments_per_range: int = 100_000_000):
+        """Store the starting `log` without its copies, unless an earlier run has done so."""
         super().__init__(folder)
-        self.columns = (*kept, *_CHANGE)
-        self._payment = {column: ROUTED_PAYMENT[column] for column in kept}
-        self._start = VersionedTable(folder / "starting_log", self._payment)
-        self._changes = VersionedTable(folder / "winning_changes", {**self._payment, **_CHANGE})
-
-    def initialise(self, log: DataFrame) -> None:
-        """Store the starting log without its copies, unless an earlier run has done so."""
-        self._start.replace(_START, log.select(*self._payment).distinct())
+        self.columns = (*self.payment_columns, *_CHANGE)
+        payment = {column: ROUTED_PAYMENT[column] for column in self.payment_columns}
+        self._start = VersionedTable(folder / "starting_log", payment)
+        self._start.replace(_START, log.select(*payment).distinct())
+        if not folder.has("layout.json"):
+            folder.commit("layout.json", {"id_range": _id_range(self._start.read(), payments_per_range)})
+        id_range = folder.read_json("layout.json")["id_range"]
+        part = F.expr(id_range) if id_range else None
+        self._changes = VersionedTable(folder / "winning_changes", payment | _CHANGE, part)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._changes.merge(batch_id, batch, winning_changes)
@@ -65,21 +72,20 @@ class CorrectedLog(IncrementalJob):
     def result(self) -> DataFrame:
         changes = self._changes.read()
         untouched = self._start.read().join(changes, "txn_id", "left_anti")
-        corrected = changes.where("NOT is_delete").selectExpr(*self._payment, "change_id AS last_change_id")
+        corrected = changes.where("NOT is_delete").selectExpr(*self.payment_columns, "change_id AS last_change_id")
         return untouched.unionByName(corrected, allowMissingColumns=True)
 
 
 class CellLoadUpkeep(CorrectedLog):
     """Cell load that follows corrections by taking replaced rows out of its sums and putting new ones in."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder, ("txn_id", "step", "amount", "route_id"))
+    payment_columns = ("txn_id", "step", "amount", "route_id")
+
+    def __init__(self, folder: Folder, log: DataFrame):
+        """Store what each payment of the `log` adds to a cell, and the sums, unless an earlier run has done so."""
+        super().__init__(folder, log)
         sums = {"n_payments": "bigint", "n_amounts": "bigint", "log_amount_sum": "double"}
         self._sums = VersionedTable(folder / "route_hours", {"route_id": "string", "hour_of_day": "int", **sums})
-
-    def initialise(self, log: DataFrame) -> None:
-        """Store what each payment adds to a cell and the starting sums, unless an earlier run has done so."""
-        super().initialise(log)
         self._sums.replace(_START, stress.sum_route_hours(stress.as_traffic(self._start.read())))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -119,3 +125,16 @@ class CurrentForecast(IncrementalJob):
 
     def result(self) -> DataFrame:
         return self._current.read()
+
+
+def _id_range(log: DataFrame, payments_per_range: int) -> str | None:
+    """A SQL expression that numbers equally wide ranges of the log's ids, or None if one range will do.
+
+    Ids far outside those of the log share the outermost ranges, so stray ids cannot multiply the folders.
+    """
+    ranges = math.ceil(log.count() / payments_per_range)
+    if ranges < 2:
+        return None
+    lowest, highest = log.agg(F.min("txn_id"), F.max("txn_id")).first()
+    width = max((highest - lowest) // ranges, 1)
+    return f"least(greatest(txn_id DIV {width}, {lowest // width}), {highest // width + ranges})"

@@ -62,6 +62,14 @@ def test_routing_by_share_tables_follows_the_usable_weights(spark, request, tmp_
     assert reported == sum(row.provider_id is None for row in rows)
 
 
+def test_dead_ends_of_the_plan_are_reported_even_if_no_payment_meets_them(spark, tmp_path, folder):
+    route_shares = [{"type": "DEBIT", "route_id": "A", "weight": 1.0}, {"type": "CASH_IN", "route_id": "B"}]
+    provider_shares = [{"route_id": route, "provider_id": "P", "weight": float(route == "A")} for route in "AC"]
+    data_dir = write_tables(tmp_path, route_shares=route_shares, provider_shares=provider_shares)
+    enrichment.split_traffic_by_shares(spark, data_dir, folder.path)
+    assert_same_rows(folder.read_table("dead_ends"), [("type", "CASH_IN"), ("route", "B"), ("route", "C")])
+
+
 def test_routing_by_share_tables_needs_no_broadcast(spark, request, unruly_dir):
     expected = enrichment.split_traffic_by_shares(spark, unruly_dir).collect()
     request.getfixturevalue("as_if_large")

@@ -1,6 +1,6 @@
 from routerisk import config
 from routerisk.operators.features import feature_checks, feature_table
-from routerisk.operators.routing import default_routes
+from routerisk.operators.routing import DEFAULT_NETWORK
 from routerisk.plans import features
 from tests.support import assert_same_rows, frame, payment, read_rows, write_tables
 
@@ -52,13 +52,13 @@ def test_features_worked_out_by_hand(spark):
         payment(n, step=step, type=kind, amount=amount, route_id=f"Route_{route}", provider_id=f"Provider_{provider}")
         for n, step, kind, amount, route, provider in PAYMENTS
     ]
-    table = feature_table(frame(spark, "routed_payments", rows), default_routes(spark))
+    table = feature_table(frame(spark, "routed_payments", rows), DEFAULT_NETWORK.routes(spark))
     assert_same_rows(table.select(*COLUMNS), EXPECTED, tolerance=1e-6)
 
 
 def test_a_network_of_one_cell_has_no_stress_and_no_correlations(spark):
     rows = [payment(n, route_id="Route_A") for n in range(3)]
-    table = feature_table(frame(spark, "routed_payments", rows), default_routes(spark))
+    table = feature_table(frame(spark, "routed_payments", rows), DEFAULT_NETWORK.routes(spark))
     assert set(table.select("vol_norm", "stress_score", "volume_spike_ratio").collect()) == {(None, None, 1.0)}
     assert {row.correlation for row in feature_checks(table).collect()} == {None}
 

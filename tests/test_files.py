@@ -1,5 +1,6 @@
 import math
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -65,7 +66,8 @@ def test_export_files_keep_their_own_header_when_read_in_blocks(spark, tmp_path)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
         lines = read_export_lines(spark, str(tmp_path))
         rows = parse_payment_lines(lines, generate_ids=True).orderBy("file_path", "line_id").collect()
-    assert [(row.step, row.name_dest) for row in rows] == [*((step, "M1") for step in steps), (-4, "M2")]
+    expected = [*((step + 2, step, "M1") for step in steps), (3, -4, "M2")]
+    assert [(row.line_id, row.step, row.name_dest) for row in rows] == expected
     assert len({row.txn_id for row in rows}) == len(rows)
 
 
@@ -80,3 +82,9 @@ def test_jobs_without_an_output_folder_get_a_new_one_in_the_shared_folder(spark)
     first, second = (Folder.for_job(spark, None, "job").path for _ in range(2))
     assert first != second
     assert Path(first).parent == Path(shared_folder(spark))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -13,9 +13,10 @@ from routerisk.plans import features, incremental, incremental_sql, training_sql
 from routerisk.sources.feeds import read_feed
 from routerisk.sources.folders import Folder
 from routerisk.sources.stored import PartitionedTable, VersionedTable
-from routerisk.sources.tables import local_table
+from routerisk.sources.tables import local_table, read_table
 from routerisk.streaming.tallies import RouteHealth
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, read_rows, run_sql
+from routerisk.streaming.upserts import CorrectedLog
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, read_rows, run_sql
 
 FINAL_TABLES = {
     incremental.merge_payment_corrections: incremental_sql.CORRECTED_PAYMENTS,
@@ -57,6 +58,16 @@ def test_a_stopped_job_resumes_without_loss_or_double_counting(spark, unruly_dir
     assert (folder / "progress/commits").names() == ["0", "1", "2"]
 
 
+def test_corrections_kept_in_id_ranges_give_the_same_log_in_any_order_and_twice(spark, month_dir, folder):
+    job = CorrectedLog(folder, read_table(spark, month_dir, "routed_payments"), payments_per_range=5000)
+    newest_first = sorted(read_rows(month_dir, "payment_corrections"), key=lambda row: row["changed_at"], reverse=True)
+    for batch_id, rows in enumerate((newest_first[:500], newest_first[500:], newest_first[-3:])):
+        files = set(job.result().inputFiles())
+        job.process(frame(spark, "payment_corrections", rows), batch_id)
+    assert_matches_sql(job.result(), month_dir, incremental_sql.CORRECTED_PAYMENTS)
+    assert any("winning_changes" in file for file in files.intersection(job.result().inputFiles()))
+
+
 def test_rejected_rows_are_quarantined(spark, unruly_dir, folder):
     incremental.stream_ingest_payments(spark, unruly_dir, folder.path_of("landing"))
     sql = """SELECT txn_id, CASE WHEN step IS NULL THEN 'no_step'

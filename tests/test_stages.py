@@ -1,4 +1,5 @@
 import math
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,8 +17,8 @@ SMALL_MODELS = TrainingSettings(forest={"numTrees": 5, "maxDepth": 6}, boosting=
 
 
 def test_a_stopped_run_resumes_and_leaves_the_same_tables(spark, month_dir, folder, monkeypatch):
-    lines = read_table(spark, month_dir, "payment_lines")
-    unbroken = StagedRun(lines, folder / "unbroken", SMALL_MODELS).run().collect()
+    read_lines = partial(read_table, spark, month_dir, "payment_lines")
+    unbroken = StagedRun(read_lines, folder / "unbroken", SMALL_MODELS).run().collect()
     sql = f"SELECT count(*), count(*) FILTER (status = 'ok') FROM ({intake_sql.PARSED_PAYMENT_LINES})"
     [(n_lines, n_ok)] = run_sql(month_dir, sql)[1]
     n_test = math.ceil(n_ok / 5)
@@ -30,7 +31,7 @@ def test_a_stopped_run_resumes_and_leaves_the_same_tables(spark, month_dir, fold
         output.write_text("features/part-0.csv", "txn_id,st")
         raise InterruptedError
 
-    run = StagedRun(lines, folder / "stopped", SMALL_MODELS)
+    run = StagedRun(read_lines, folder / "stopped", SMALL_MODELS)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(stages, "write_features", stop_halfway)
         run.run()
