@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from routerisk.functions.expressions import named, present
-from routerisk.operators.staging import stage
+from routerisk.operators.staging import checkpoint, stage_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,8 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for attempt in count():
-        edges = stage(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.isEmpty():
+        edges = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        edges, counted = stage_with(edges, n_edges="count(*)")
+        if not counted["n_edges"]:
             break
         merge = (
             edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
@@ -47,14 +48,14 @@ def shared_provider_groups(payments: DataFrame) -> DataFrame:
     A route ties all its providers to the first of them, so the search runs on providers with one edge per
     route and provider, never one per pair of routes.
     """
-    links = stage(
+    links = checkpoint(
         payments.where(present("route_id", "provider_id"))
         .groupBy("route_id", "provider_id")
         .agg(*named(n_payments="count(*)"))
         .selectExpr("*", "min(provider_id) OVER (PARTITION BY route_id) AS first_provider")
     )
     components = connected_components(links.selectExpr("provider_id AS a", "first_provider AS b"))
-    members = stage(
+    members = checkpoint(
         links.join(components.toDF("provider_id", "component"), "provider_id", "left").selectExpr(
             "* EXCEPT (component)", "coalesce(component, provider_id) AS component"
         )

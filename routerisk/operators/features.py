@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routerisk.config import MODEL_FEATURES
-from routerisk.functions import clock, risk
+from routerisk.functions import clock, numeric, risk
 from routerisk.functions.expressions import as_rows, named, quote
 from routerisk.operators import stress
-from routerisk.operators.lookup import attach, fits_broadcast, measure
+from routerisk.operators.lookup import attach, fits_broadcast, measure, with_overall
 from routerisk.operators.moments import channel_baselines, log_amount_moments
 from routerisk.session import run_together
 from routerisk.sources.folders import Folder
@@ -62,7 +62,7 @@ class NetworkStatistics:
             routes=stress.route_fragilities(routes),
             cells=cells,
             providers=provider_load(traffic),
-            channels=channel_baselines(traffic).drop("n_amounts"),
+            channels=channel_baselines(traffic),
             small=traffic_is_small and register_is_small,
         )
 
@@ -113,9 +113,8 @@ def channel_deviation(log_amount: str = "log_amount") -> Column:
 def with_channel_deviation(payments: DataFrame) -> DataFrame:
     """Add `log_amount` and `amount_channel_deviation` to the placed payments."""
     rows = stress.with_time_features(stress.placed(payments))
-    channels, small = measure(rows.groupBy("type").agg(*log_amount_moments()))
-    rows = attach(rows, channel_baselines(channels), ["type"], known_small=small)
-    return rows.withColumn("amount_channel_deviation", channel_deviation())
+    channels = channel_baselines(rows.groupBy("type").agg(*log_amount_moments()))
+    return attach(rows, channels, ["type"]).withColumn("amount_channel_deviation", channel_deviation())
 
 
 def provider_load(traffic: DataFrame) -> DataFrame:
@@ -125,7 +124,9 @@ def provider_load(traffic: DataFrame) -> DataFrame:
         .groupBy("provider_id", *named(time_window=clock.time_window("hour_of_day")))
         .agg(*named(provider_load="sum(n_payments)"))
     )
-    return stress.min_max_normalize(loads, provider_load_norm="provider_load")
+    bounded = with_overall(loads, lowest="min(provider_load)", highest="max(provider_load)")
+    scaled = numeric.min_max_scale("provider_load", "lowest", "highest")
+    return bounded.select(*loads.columns, scaled.alias("provider_load_norm"))
 
 
 def with_observed_rates(payments: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Mergeable summaries of `log_amount`, so that one pass over payments serves several roll-ups."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from routerisk.functions.expressions import named
 from routerisk.functions.numeric import stable_sum
@@ -17,29 +18,23 @@ def log_amount_moments() -> list[Column]:
     )
 
 
-def channel_baselines(pieces: DataFrame) -> DataFrame:
-    """Merge pieces into each channel's `n_amounts`, `mean_log_amount` and sample `sd_log_amount`.
+def merged_moments() -> list[Column]:
+    """Aggregates over pieces: `mean_log_amount`, and the sample `sd_log_amount` if there are two distinct values.
 
-    The deviation is null where a channel has fewer than two distinct values. Pieces are merged around the
-    channel's mean (Chan, Golub and LeVeque, 1979), which stays accurate when values lie close together.
+    The scatter is that within the pieces plus that between their means (Chan, Golub and LeVeque, 1979). The
+    latter is written with covariances, which unlike sums of squares stay accurate when values lie close together.
     """
-    pieces = pieces.where("type IS NOT NULL AND n_amounts > 0")
-    means = (
-        pieces.groupBy("type")
-        .agg(*named(size="sum(n_amounts)", total=stable_sum("log_amount_sum")))
-        .selectExpr("type", "total / size AS mean_log_amount")
-    )
-    scatter = "sum(log_amount_scatter + n_amounts * pow(log_amount_sum / n_amounts - mean_log_amount, 2))"
-    deviation = f"sqrt(try_divide({scatter}, sum(n_amounts) - 1))"
+    mean, piece_mean = "sum(log_amount_sum) / sum(n_amounts)", "log_amount_sum / n_amounts"
+    between = f"count(*) * (covar_pop(log_amount_sum, {piece_mean}) - {mean} * covar_pop(n_amounts, {piece_mean}))"
+    deviation = f"sqrt(try_divide(sum(log_amount_scatter) + greatest({between}, 0), sum(n_amounts) - 1))"
     # The last digits of a variance depend on row order. Without them, reruns give identical features.
     reproducible = f"try_cast(format_string('%.12e', {deviation}) AS double)"
-    return (
-        pieces.join(means, "type")
-        .groupBy("type", "mean_log_amount")
-        .agg(
-            *named(
-                n_amounts="sum(n_amounts)",
-                sd_log_amount=f"IF(min(log_amount_min) < max(log_amount_max), {reproducible}, NULL)",
-            )
-        )
+    return named(
+        mean_log_amount=stable_sum("log_amount_sum") / F.sum("n_amounts"),
+        sd_log_amount=f"IF(min(log_amount_min) < max(log_amount_max), {reproducible}, NULL)",
     )
+
+
+def channel_baselines(pieces: DataFrame) -> DataFrame:
+    """Each channel's `mean_log_amount` and `sd_log_amount`, from pieces that have the `log_amount_moments`."""
+    return pieces.where("type IS NOT NULL AND n_amounts > 0").groupBy("type").agg(*merged_moments())

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routerisk.functions.expressions import named
-from routerisk.operators.staging import checkpoint
+from routerisk.operators.staging import checkpoint_with
 
 SortKeys = Sequence[str | Column]
 
@@ -28,9 +28,10 @@ def with_position(table: DataFrame, order: SortKeys, name: str = "position") ->
 
     Rows that tie in `order` stay in one slice, so the order should end in a column that tells rows apart.
     """
-    ordered = checkpoint(table.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
     slice_no = f"int(shiftright(_row, {_ROW_BITS}))"
-    sizes = dict(ordered.groupBy(F.expr(slice_no)).count().collect())
+    numbered = table.orderBy(*order).withColumn("_row", F.monotonically_increasing_id())
+    ordered, slices = checkpoint_with(numbered, last=f"max({slice_no})")
+    sizes = dict(ordered.groupBy(F.expr(slice_no)).count().collect()) if slices["last"] else {}
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = f"array({', '.join(f'{first}L' for first in starts)})[{slice_no}]"
     return ordered.withColumn(name, F.expr(f"{start} + (_row & {2**_ROW_BITS - 1})")).drop("_row")
@@ -42,32 +43,33 @@ def running_totals(table: DataFrame, group: Sequence[str], order: SortKeys, *cou
     The first sums the group's rows up to this one in `order`, rows tied with it included. The second sums
     the whole group. Group columns must not be null.
     """
-    sliced = _slice(table, [*group, *order])
-    whole_group = Window.partitionBy(*group)
-    up_to_slice = whole_group.orderBy("_slice")
+    sliced, is_split = _slice(table, [*group, *order])
+    in_slice = Window.partitionBy("_slice", *group)
+    local = sliced.select(
+        "*",
+        *(F.sum(count).over(in_slice.orderBy(*order)).alias(f"{count}_running") for count in counts),
+        *(F.sum(count).over(in_slice).alias(f"{count}_total") for count in counts),
+    )
+    if not is_split:
+        return local.drop("_slice")
+
+    all_slices = f"PARTITION BY {', '.join(group)}"
     carried = (
         sliced.groupBy("_slice", *group)
         .agg(*named(**{count: f"sum({count})" for count in counts}))
-        .select(
+        .selectExpr(
             "_slice",
             *group,
-            F.count("*").over(whole_group).alias("_slices"),
-            *((F.sum(count).over(up_to_slice) - F.col(count)).alias(f"_{count}_before") for count in counts),
-            *(F.sum(count).over(whole_group).alias(f"_{count}_all") for count in counts),
+            f"count(*) OVER ({all_slices}) AS _slices",
+            *(f"sum({count}) OVER ({all_slices} ORDER BY _slice) - {count} AS _{count}_before" for count in counts),
+            *(f"sum({count}) OVER ({all_slices}) AS _{count}_all" for count in counts),
         )
         .where("_slices > 1")
     )
-    whole_slice = Window.partitionBy("_slice", *group)
-    up_to_row = whole_slice.orderBy(*order)
-    local = sliced.select(
-        "*",
-        *(F.sum(count).over(up_to_row).alias(f"_{count}_running") for count in counts),
-        *(F.sum(count).over(whole_slice).alias(f"_{count}_local") for count in counts),
-    )
     return local.join(F.broadcast(carried), ["_slice", *group], "left").selectExpr(
         *table.columns,
-        *(f"_{count}_running + coalesce(_{count}_before, 0) AS {count}_running" for count in counts),
-        *(f"coalesce(_{count}_all, _{count}_local) AS {count}_total" for count in counts),
+        *(f"{count}_running + coalesce(_{count}_before, 0) AS {count}_running" for count in counts),
+        *(f"coalesce(_{count}_all, {count}_total) AS {count}_total" for count in counts),
     )
 
 
@@ -78,18 +80,24 @@ def with_previous(
 
     `order` is ascending and must tell a group's rows apart. Group columns and `value` must not be null.
     """
-    sliced = _slice(table, [*group, *order])
+    sliced, is_split = _slice(table, [*group, *order])
+    local = sliced.withColumn(name, F.lag(value).over(Window.partitionBy("_slice", *group).orderBy(*order)))
+    if not is_split:
+        return local.drop("_slice")
+
     carried = (
         sliced.groupBy("_slice", *group)
         .agg(F.max_by(value, F.struct(*order)).alias("_last"))
         .withColumn("_carried", F.lag("_last").over(Window.partitionBy(*group).orderBy("_slice")))
         .where("_carried IS NOT NULL")
     )
-    local = sliced.withColumn("_local", F.lag(value).over(Window.partitionBy("_slice", *group).orderBy(*order)))
     return local.join(F.broadcast(carried), ["_slice", *group], "left").selectExpr(
-        *table.columns, f"coalesce(_local, _carried) AS {name}"
+        *table.columns, f"coalesce({name}, _carried) AS {name}"
     )
 
 
-def _slice(table: DataFrame, keys: SortKeys) -> DataFrame:
-    return checkpoint(table.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id()))
+def _slice(table: DataFrame, keys: SortKeys) -> tuple[DataFrame, bool]:
+    """The rows with their `_slice`, and whether they were enough for Spark to make more than one."""
+    sliced = table.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
+    sliced, slices = checkpoint_with(sliced, last="max(_slice)")
+    return sliced, bool(slices["last"])

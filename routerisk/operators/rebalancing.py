@@ -19,7 +19,6 @@ from routerisk.config import PEAK_WEIGHT, STRESS_WEIGHTS, TOLERANCE
 from routerisk.functions import clock, numeric, risk
 from routerisk.functions.expressions import as_rows, named
 from routerisk.operators import features, routing, stress
-from routerisk.operators.lookup import with_overall
 from routerisk.operators.staging import checkpoint, checkpoint_with
 
 _LANE = (*stress.CELL, "type")
@@ -69,23 +68,14 @@ def _observe_lanes(
 ) -> DataFrame:
     """The lanes of all scored cells that carry traffic or may receive some, with their cell's fixed facts."""
     traffic, _ = features.summarise_traffic(payments)
-    cells = with_overall(
-        stress.fit_cells(traffic, routes)[0],
-        min_volume="min(volume_in_window)",
-        max_volume="max(volume_in_window)",
-        min_amount="min(avg_log_amount_in_window)",
-        max_amount="max(avg_log_amount_in_window)",
-    )
+    cells, _ = stress.fit_cells(traffic, routes)
     cells = checkpoint(
         stress.with_window_stress(cells)
         .where("window_avg_stress IS NOT NULL")
         .selectExpr(
             *stress.CELL,
             "route_fragility",
-            "min_volume",
-            "max_volume",
-            "min_amount",
-            "max_amount",
+            *stress.LOAD_BOUNDS,
             "q85 AS stress_limit",
             "window_avg_stress AS stress_before",
             "window_stressed = 1 AS gives",
@@ -146,12 +136,7 @@ def _rescore(lanes: DataFrame, policy: ShiftPolicy) -> DataFrame:
             f"try_divide({cell('log_amount_sum')}, {cell('n_amounts')}) AS mean_amount",
             f"try_divide({cell('hour_weight_sum')}, {cell('n_payments')}) AS hour_risk_weight",
         )
-        .withColumns(
-            {
-                "vol_norm": numeric.min_max_scale("volume", "min_volume", "max_volume"),
-                "amt_norm": numeric.min_max_scale("mean_amount", "min_amount", "max_amount"),
-            }
-        )
+        .withColumns(stress.scaled_load("volume", "mean_amount"))
         .withColumn("stress_score", risk.stress_score())
         .withColumn("excess", F.expr(f"round(stress_score - stress_limit + {policy.margin}D, 12)"))
     )

@@ -10,7 +10,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from routerisk import config
@@ -20,6 +20,12 @@ from routerisk.operators.lookup import attach, measure, with_overall
 
 CELL = ("route_id", "time_window")
 CELL_LOAD = ("volume_in_window", "avg_log_amount_in_window", "vol_norm", "amt_norm")
+LOAD_BOUNDS = {
+    "min_volume": "min(volume_in_window)",
+    "max_volume": "max(volume_in_window)",
+    "min_amount": "min(avg_log_amount_in_window)",
+    "max_amount": "max(avg_log_amount_in_window)",
+}
 
 
 def placed(payments: DataFrame) -> DataFrame:
@@ -82,16 +88,17 @@ def sum_cells(traffic: DataFrame, scope: Sequence[str] = (), extra: Sequence[Col
     )
 
 
-def min_max_normalize(table: DataFrame, scope: Sequence[str] = (), **sources: str) -> DataFrame:
-    """Add, under each given name, its source column scaled to 0..1 over the whole table."""
-    bounds = {f"_{side}_{name}": f"{side}({source})" for name, source in sources.items() for side in ("min", "max")}
-    scaled = {name: numeric.min_max_scale(source, f"_min_{name}", f"_max_{name}") for name, source in sources.items()}
-    return with_overall(table, scope, **bounds).withColumns(scaled).drop(*bounds)
+def with_load(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add the network's extremes of volume and payment size, and `vol_norm` and `amt_norm` between them."""
+    return with_overall(cells, scope, **LOAD_BOUNDS).withColumns(scaled_load())
 
 
-def with_load(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add `vol_norm` and `amt_norm`: each cell's volume and payment size against the whole network."""
-    return min_max_normalize(cells, scope, vol_norm="volume_in_window", amt_norm="avg_log_amount_in_window")
+def scaled_load(volume: str = "volume_in_window", amount: str = "avg_log_amount_in_window") -> dict[str, Column]:
+    """The columns `vol_norm` and `amt_norm`, for rows that have the `LOAD_BOUNDS`."""
+    return {
+        "vol_norm": numeric.min_max_scale(volume, "min_volume", "max_volume"),
+        "amt_norm": numeric.min_max_scale(amount, "min_amount", "max_amount"),
+    }
 
 
 def route_fragilities(routes: DataFrame) -> DataFrame:
@@ -103,8 +110,15 @@ def fit_cells(
     traffic: DataFrame, routes: DataFrame, scope: Sequence[str] = (), extra: Sequence[Column] = ()
 ) -> tuple[DataFrame, bool]:
     """Cells with their load and fragility, computed once, and whether they are few enough to broadcast."""
-    cells, small = measure(sum_cells(traffic, scope, extra).join(route_fragilities(routes), "route_id", "left"))
-    return with_load(cells, scope), small
+    cells = sum_cells(traffic, scope, extra).join(route_fragilities(routes), "route_id", "left")
+    if scope:
+        cells, small = measure(cells)
+        return with_load(cells, scope), small
+    # The whole network's extremes can be taken while the cells are stored, which saves a pass over them.
+    bounds = Observation()
+    cells, small = measure(cells.observe(bounds, *named(**LOAD_BOUNDS)))
+    extremes = {name: F.lit(value).cast("double") for name, value in bounds.get.items()}
+    return cells.withColumns(extremes).withColumns(scaled_load()), small
 
 
 def score_route_hours(cells: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from routerisk.functions import numeric
 from routerisk.functions.expressions import named
 from routerisk.operators.lookup import attach, measure
+from routerisk.operators.moments import log_amount_moments, merged_moments
 from routerisk.operators.staging import checkpoint, checkpoint_with
 
 # Values within this share of the way from the mean to a fence are summarised as a channel's core.
@@ -20,82 +21,49 @@ def trimmed_baselines(payments: DataFrame, deviations: float = 3.0) -> DataFrame
     fence ever cut into a core, the payments are summarised again around the narrower fences.
     """
     values = payments.where("type IS NOT NULL").where(numeric.has_log_amount())
-    values = values.select("type", numeric.log_amount().alias("value"))
-    channels, small = measure(
-        _with_fences(
-            values.groupBy("type").agg(
-                *named(
-                    n_total="count(*)",
-                    n_kept="count(*)",
-                    n_rounds="0",
-                    mean="avg(value)",
-                    sd="IF(min(value) < max(value), stddev_samp(value), NULL)",
-                    smallest="min(value)",
-                    largest="max(value)",
-                )
-            ),
-            deviations,
-        )
-    )
+    values = values.select("type", numeric.log_amount().alias("log_amount"))
+    untrimmed = values.groupBy("type").agg(*log_amount_moments())
+    channels, small = measure(_describe(untrimmed, deviations, n_total="sum(n_amounts)", n_rounds="0"))
+
     progress = {"unsettled": True, "core_is_cut": True}
     while progress["unsettled"]:
         if progress["core_is_cut"]:
             pieces = checkpoint(_summarise(attach(values, channels, ["type"], "inner", known_small=small), deviations))
+        inside = "log_amount_min >= keep_from AND log_amount_max <= keep_to"
+        trimmed = _describe(
+            attach(pieces, channels, ["type"], "inner", inside, known_small=small),
+            deviations,
+            n_total="max(n_total)",
+            n_rounds="max(n_rounds + int(has_outliers))",
+            core_from="min(log_amount_min) FILTER (WHERE tail_value IS NULL)",
+            core_to="max(log_amount_max) FILTER (WHERE tail_value IS NULL)",
+        )
         channels, progress = checkpoint_with(
-            _with_fences(_trim(attach(pieces, channels, ["type"], "inner", known_small=small)), deviations),
-            unsettled="any(has_outliers)",
-            core_is_cut="any(core_from < keep_from OR core_to > keep_to)",
+            trimmed, unsettled="any(has_outliers)", core_is_cut="any(core_from < keep_from OR core_to > keep_to)"
         )
-    return channels.selectExpr(
-        "type", "n_total", "n_kept", "n_rounds", "mean AS mean_log_amount", "sd AS sd_log_amount"
-    )
+    return channels.select("type", "n_total", "n_kept", "n_rounds", "mean_log_amount", "sd_log_amount")
 
 
-def _with_fences(channels: DataFrame, deviations: float) -> DataFrame:
-    """Add the range of values to keep next. It never widens, so a removed value stays removed."""
-    return channels.selectExpr(
-        "*",
-        f"greatest(smallest, mean - {deviations}D * sd) AS keep_from",
-        f"least(largest, mean + {deviations}D * sd) AS keep_to",
-    ).withColumn("has_outliers", F.expr("smallest < keep_from OR largest > keep_to"))
-
-
-def _summarise(values: DataFrame, deviations: float) -> DataFrame:
-    """One piece for each channel's core and one for each distinct value in its tails."""
-    tail_value = f"IF(abs(value - mean) <= {_CORE_SHARE * deviations}D * sd, NULL, value)"
+def _describe(pieces: DataFrame, deviations: float, **more: str) -> DataFrame:
+    """Each channel's remaining values, and the range to keep next. It never widens, so removal is for good."""
+    extent = named(n_kept="sum(n_amounts)", smallest="min(log_amount_min)", largest="max(log_amount_max)")
     return (
-        values.where("value >= keep_from AND value <= keep_to")
-        .groupBy("type", *named(tail_value=tail_value))
-        .agg(
-            *named(
-                size="count(*)",
-                centre="avg(value)",
-                scatter="var_pop(value) * count(*)",
-                piece_from="min(value)",
-                piece_to="max(value)",
-            )
+        pieces.groupBy("type")
+        .agg(*merged_moments(), *extent, *named(**more))
+        .selectExpr(
+            "*",
+            f"greatest(smallest, mean_log_amount - {deviations}D * sd_log_amount) AS keep_from",
+            f"least(largest, mean_log_amount + {deviations}D * sd_log_amount) AS keep_to",
         )
+        .withColumn("has_outliers", F.expr("smallest < keep_from OR largest > keep_to"))
     )
 
 
-def _trim(pieces: DataFrame) -> DataFrame:
-    """Drop the pieces outside the fences and describe the rest, working relative to the previous mean."""
-    shift = "sum(size * (centre - mean)) / sum(size)"
-    scatter = f"sum(scatter + size * pow(centre - mean, 2)) - sum(size) * pow({shift}, 2)"
+def _summarise(values: DataFrame, deviations: float) -> DataFrame:
+    """One piece for each channel's core and one for each distinct value in its tails."""
+    in_core = f"abs(log_amount - mean_log_amount) <= {_CORE_SHARE * deviations}D * sd_log_amount"
     return (
-        pieces.where("piece_from >= keep_from AND piece_to <= keep_to")
-        .groupBy("type")
-        .agg(
-            *named(
-                n_total="max(n_total)",
-                n_kept="sum(size)",
-                n_rounds="max(n_rounds + int(has_outliers))",
-                mean=f"max(mean) + {shift}",
-                sd=f"IF(min(piece_from) < max(piece_to), sqrt(greatest({scatter}, 0) / (sum(size) - 1)), NULL)",
-                smallest="min(piece_from)",
-                largest="max(piece_to)",
-                core_from="min(piece_from) FILTER (WHERE tail_value IS NULL)",
-                core_to="max(piece_to) FILTER (WHERE tail_value IS NULL)",
-            )
-        )
+        values.where("log_amount >= keep_from AND log_amount <= keep_to")
+        .groupBy("type", *named(tail_value=f"IF({in_core}, NULL, log_amount)"))
+        .agg(*log_amount_moments())
     )
