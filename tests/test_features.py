@@ -1,3 +1,5 @@
+import numpy as np
+
 from routerisk import config
 from routerisk.operators.features import feature_checks, feature_table
 from routerisk.operators.routing import DEFAULT_NETWORK
@@ -56,6 +58,15 @@ def test_features_worked_out_by_hand(spark):
     assert_same_rows(table.select(*COLUMNS), EXPECTED, tolerance=1e-6)
 
 
+def test_deviations_stay_accurate_when_amounts_differ_by_cents(spark):
+    amounts = [1e5 + cents / 100 for cents in (0, 1, 1, 2, 7, 9)]
+    rows = [payment(n, step=n % 4, amount=amount) for n, amount in enumerate(amounts)]
+    table = feature_table(frame(spark, "routed_payments", rows), DEFAULT_NETWORK.routes(spark))
+    logs = np.log1p(amounts)
+    expected = enumerate(((logs - logs.mean()) / logs.std(ddof=1)).tolist())
+    assert_same_rows(table.select("txn_id", "amount_channel_deviation"), expected, tolerance=1e-6)
+
+
 def test_a_network_of_one_cell_has_no_stress_and_no_correlations(spark):
     rows = [payment(n, route_id="Route_A") for n in range(3)]
     table = feature_table(frame(spark, "routed_payments", rows), DEFAULT_NETWORK.routes(spark))

@@ -1,5 +1,6 @@
 import math
 import random
+from datetime import datetime
 from fractions import Fraction
 
 import pytest
@@ -8,6 +9,7 @@ from routerisk.functions import clock, draws, numeric
 from routerisk.functions.expressions import quote
 from routerisk.operators.stress import with_time_features
 from routerisk.sources.tables import local_table
+from tests.support import session_settings
 
 
 def column_of(spark, values, kind):
@@ -36,6 +38,13 @@ def test_days_round_down_exactly_for_any_step(spark):
     assert [day for (day,) in days] == [step // 24 for step in steps]
 
 
+def test_steps_ignore_the_sessions_daylight_saving_time(spark):
+    moments = [datetime(2025, 2, 28, 23, 59, 59), datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 3)]
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        steps = column_of(spark, moments, "timestamp_ntz").select(clock.step_of("x")).collect()
+    assert steps == [(-1,), (194,), (195,)]
+
+
 def test_log_amount_is_null_outside_its_domain(spark):
     amounts = [0.0, -0.5, -1.0, -3.0, math.nan, math.inf, -math.inf, None]
     logs = [log for (log,) in column_of(spark, amounts, "double").select(numeric.log_amount("x")).collect()]

@@ -81,6 +81,14 @@ def test_rejected_rows_are_quarantined(spark, unruly_dir, folder):
     assert_matches_sql(folder.read_table("forecast/quarantine").select("row_no"), unruly_dir, sql)
 
 
+def test_a_table_of_many_files_is_streamed_in_batches_without_a_copy(spark, unruly_dir, tmp_path, folder):
+    read_table(spark, unruly_dir, "model_scores").repartition(7).write.parquet(str(tmp_path / "model_scores.parquet"))
+    quality = incremental.stream_model_quality(spark, str(tmp_path), folder.path)
+    assert_matches_sql(quality, unruly_dir, incremental_sql.DAILY_MODEL_QUALITY)
+    assert folder.names() == ["counts", "progress"]
+    assert (folder / "progress/commits").names() == ["0", "1", "2"]
+
+
 def test_a_live_feed_takes_in_files_that_land_later(spark, unruly_dir, tmp_path, folder):
     log = sorted(read_rows(unruly_dir, "routed_payments"), key=lambda row: -(row["step"] or 0))
     landing = tmp_path / "landing"
