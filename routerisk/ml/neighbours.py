@@ -1,15 +1,19 @@
 """Exact nearest neighbours within each class, without comparing all pairs.
 
-Each class is sorted along two coordinates and cut into blocks of bounded size. A first pass searches a
-query's own block, which gives a radius that its true neighbours cannot exceed. A second pass searches
-every other block that this radius reaches along the sort order. All remaining points differ by more than
-the radius in a sort coordinate alone, so the result is exact.
+Each class is sorted along two coordinates and cut into blocks of bounded size. A first pass searches a query's
+own block, which gives a radius that its true neighbours cannot exceed. Further passes search the other blocks that
+this radius reaches along the sort order. All remaining points differ by more than the radius in a sort coordinate
+alone, so the result is exact.
+
+A point of a rare kind finds few of its kind in its own block, and so gets a radius that reaches far too many
+blocks. Blocks are therefore searched in widening rings, and the radius shrinks with every ring.
 
 The first sort coordinate must be a whole number. The search is fast when that coordinate separates
 clusters and the second spreads the points within one, as a cell's volume and the log amount do.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -19,10 +23,13 @@ from pyspark.sql.types import StructType
 from routerisk.functions.expressions import named
 from routerisk.ml.block_search import FOUND_COLUMNS, search_block
 from routerisk.operators.ordering import running_totals, with_position
-from routerisk.operators.staging import checkpoint
+from routerisk.operators.staging import checkpoint, stage_with
 
 BLOCK_SIZE = 1024
 
+# Each ring is at least this many times as wide as the one before, so that few passes reach any block.
+_RING_GROWTH = 8
+
 
 class NeighbourIndex:
     """Points (`label`, unique bigint `id`, `vector`) arranged for neighbour searches within each label.
@@ -36,12 +43,14 @@ class NeighbourIndex:
     ):
         self._axes = axes
         self._block_size = block_size
+        # A pass shuffles all points anyway, so visits of this order add little to its cost.
+        self._visits_per_pass = max(sum(sizes.values()) // 4, 64 * block_size)
         self._major, self._minor = (f"vector[{axis}]" for axis in axes)
         # A class's last block also takes the remainder, so that no block is too small to give a radius.
         self._last_blocks = {label: max(size // block_size - 1, 0) for label, size in sizes.items()}
         labels = sorted(sizes)
         starts = dict(zip(labels, accumulate((sizes[label] for label in labels), initial=0)))
-        ordered = with_position(points, ["label", F.expr(self._major), F.expr(self._minor), "id"])
+        ordered = with_position(points, ["label", F.expr(self._major), F.expr(self._minor), "vector", "id"])
         self._points = self._with_block(
             ordered.selectExpr("label", f"position - {_by_label(starts)} AS place", "id", "vector")
         )
@@ -53,26 +62,52 @@ class NeighbourIndex:
         0 for the nearest. A point that is alone in its class is its own neighbour.
         """
         described = [*queries.columns, "id", "vector"]
-        local = self._search_blocks(self._with_block(queries), k)
+        found = self._search_blocks(self._with_block(queries), k)
         if not any(self._last_blocks.values()):
-            return _ranked(local, described)
-
-        local = checkpoint(local.withColumn("radius", F.expr("coalesce(array_max(distances), 0)")))
-        doubtful = local.where("radius > clearance")
+            return _ranked(found, described)
+
+        found = checkpoint(found.withColumn("is_final", F.expr("(array_max(distances) > clearance) IS NOT TRUE")))
+        finished, searched = [], 0
+        while True:
+            finished.append(_ranked(found.where("is_final"), described))
+            pending = found.where("NOT is_final").select(*described, "block", "neighbours", "distances")
+            pending, needs = stage_with(
+                self._with_reach(pending),
+                queries="count(*)",
+                reach="max(reach)",
+                visits="sum(last_block - first_block)",
+            )
+            ring = self._next_ring(searched, **needs)
+            found = self._search_ring(pending, searched, ring, k)
+            if ring >= (needs["reach"] or 0):
+                return reduce(DataFrame.unionByName, finished, _ranked(found, described))
+            found, searched = checkpoint(found.withColumn("is_final", F.expr(f"reach <= {ring}"))), ring
+
+    def _next_ring(self, searched: int, queries: int, reach: int | None, visits: int | None) -> int:
+        """How many blocks to either side the next pass goes: as far as needed if that is affordable."""
+        if not queries or visits <= self._visits_per_pass:
+            return reach or 0
+        return max(self._visits_per_pass // (2 * queries), _RING_GROWTH * searched, 1)
+
+    def _search_ring(self, pending: DataFrame, searched: int, ring: int, k: int) -> DataFrame:
+        """Improve each query's neighbours from the blocks in its reach that are over `searched`, up to `ring` away."""
+        kept = [column for column in pending.columns if column not in ("neighbours", "distances")]
+        blocks = f"sequence(greatest(first_block, block - {ring}), least(last_block, block + {ring}))"
         visits = (
-            doubtful.join(self._blocks_in_reach(doubtful), "id")
-            .selectExpr(*described, "block AS own_block", "explode(sequence(first_block, last_block)) AS block")
-            .where("block <> own_block")
+            pending.selectExpr(*kept, "block AS own_block")
+            .withColumn("block", F.expr(f"explode({blocks})"))
+            .where(f"abs(block - own_block) > {searched}")
         )
-        found = [*described, "inline(arrays_zip(distances, neighbours)) AS (distance, neighbour_id)"]
-        corrected = (
-            doubtful.selectExpr(*found)
-            .unionByName(self._search_blocks(visits, k).selectExpr(*found))
-            .withColumn("nearness", F.expr("row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id)"))
+        answers = self._search_blocks(visits, k).withColumn("block", F.col("own_block")).select(*pending.columns)
+        return (
+            pending.unionByName(answers)
+            .selectExpr(*kept, "inline(arrays_zip(distances, neighbours)) AS (distance, neighbour)")
+            .withColumn("nearness", F.expr("row_number() OVER (PARTITION BY id ORDER BY distance, neighbour)"))
             .where(f"nearness <= {k}")
-            .selectExpr(*described, "nearness - 1 AS rank", "neighbour_id")
+            .groupBy(*kept)
+            .agg(*named(best="sort_array(collect_list(struct(distance, neighbour)))"))
+            .selectExpr(*kept, "best.neighbour AS neighbours", "best.distance AS distances")
         )
-        return _ranked(local.where("radius <= clearance"), described).unionByName(corrected)
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("block", F.expr(f"least(place DIV {self._block_size}, {_by_label(self._last_blocks)})"))
@@ -84,8 +119,8 @@ class NeighbourIndex:
         axes = self._axes
         return blocks.applyInArrow(lambda asked, block: search_block(asked, block, k, axes), schema)
 
-    def _blocks_in_reach(self, queries: DataFrame) -> DataFrame:
-        """The `first_block` and `last_block` that each query's radius touches.
+    def _with_reach(self, queries: DataFrame) -> DataFrame:
+        """Add the `first_block` and `last_block` that a query's radius touches, and its `reach` in blocks.
 
         Both ends of the query's reach are sorted in among the blocks' first points, where the number of
         blocks begun so far tells which block an end lies in.
@@ -94,7 +129,7 @@ class NeighbourIndex:
         block_starts = self._points.where(f"place = block * {self._block_size}").selectExpr(
             "label", "bigint(NULL) AS id", f"{major} AS major", f"{minor} AS minor", "1 AS starts"
         )
-        ends = queries.selectExpr(
+        ends = queries.withColumn("radius", F.array_max("distances")).selectExpr(
             "label",
             "id",
             f"""stack(2, double(ceil({major} - radius)), {minor} - radius,
@@ -102,12 +137,13 @@ class NeighbourIndex:
             "0 AS starts",
         )
         located = running_totals(block_starts.unionByName(ends), ["label"], ["major", "minor", "id"], "starts")
-        return (
+        spans = (
             located.where("id IS NOT NULL")
             .selectExpr("id", "greatest(starts_running - 1, 0) AS block")
             .groupBy("id")
             .agg(*named(first_block="min(block)", last_block="max(block)"))
         )
+        return queries.join(spans, "id").selectExpr("*", "greatest(block - first_block, last_block - block) AS reach")
 
 
 def _by_label(values: Mapping[int, int]) -> str:

@@ -69,6 +69,21 @@ def test_neighbours_are_exact_across_blocks(spark, as_if_large, block_size):
         assert [distances[other - 1000 * label] for other in neighbours] == pytest.approx(np.sort(distances)[1:6])
 
 
+def test_points_of_a_rare_kind_do_not_visit_every_block(spark, monkeypatch):
+    search_blocks, searches = NeighbourIndex._search_blocks, []
+
+    def counted(index, queries, k):
+        searches.append(queries.count())
+        return search_blocks(index, queries, k)
+
+    monkeypatch.setattr(NeighbourIndex, "_search_blocks", counted)
+    points = spark.range(6400).selectExpr("0 AS label", "id", "array(1D, id / 6400, IF(id % 32 = 0, 9, 0)) AS vector")
+    rare = points.where("id % 32 = 0").selectExpr("label", "id AS place")
+    found = NeighbourIndex(points, {0: 6400}, (0, 1), block_size=32).search(rare, k=2).collect()
+    assert {row.neighbour_id - row.id for row in found if 0 < row.id < 6368} == {-32, 32}
+    assert sum(searches) < 200 * 15
+
+
 @pytest.mark.parametrize("data", ["month_dir", "unruly_dir"])
 def test_synthetic_rows_lie_between_a_base_and_one_of_its_five_nearest(spark, request, folder, data):
     data_dir = request.getfixturevalue(data)
