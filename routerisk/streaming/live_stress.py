@@ -1,8 +1,10 @@
 """Route stress that follows the payments as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from routerisk.operators import stress
+from routerisk.session import session_settings
 from routerisk.sources.folders import Folder
 from routerisk.sources.stored import VersionedTable
 from routerisk.streaming.job import IncrementalJob
@@ -27,11 +29,18 @@ class LiveStress(IncrementalJob):
     columns = ("step", "amount", "route_id")
     output_mode = "complete"
 
-    def __init__(self, folder: Folder, routes: DataFrame):
+    def __init__(self, folder: Folder, routes: DataFrame, state_partitions: int = 4):
         super().__init__(folder)
+        self._state_partitions = state_partitions
         self._routes = routes
         self._scores = VersionedTable(folder / "stress", _SCORES)
 
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        # A query keeps one state store per shuffle partition that the session had when it first started. That
+        # number suits the payments, but thousands of stores for these few sums would dominate every batch.
+        with session_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": self._state_partitions}):
+            return super().start(stream, **trigger)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return stress.sum_route_hours(stress.as_traffic(stream))
 

@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from routerisk.operators.lookup import BROADCAST_LIMIT_SETTING
-from routerisk.session import build_session
+from routerisk.session import build_session, session_settings
 from routerisk.sources.folders import Folder
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 from tests.unruly import unruly_tables
 
 

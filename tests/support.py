@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -96,18 +95,6 @@ def assert_drawn_fairly(counts: Mapping, probabilities: Mapping) -> None:
         assert abs(counts.get(outcome, 0) - total * probability) <= 5 * math.sqrt(total * probability) + 5, outcome
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{round(value, 9) + 0.0:.6g}" for value in row if isinstance(value, float)]

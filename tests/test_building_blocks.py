@@ -11,8 +11,9 @@ from routerisk.operators.components import connected_components
 from routerisk.operators.lookup import BROADCAST_LIMIT_SETTING, attach, measure
 from routerisk.operators.ordering import running_totals, with_position, with_previous
 from routerisk.operators.quantiles import exact_quantiles
+from routerisk.session import session_settings
 from routerisk.sources.tables import local_table
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(scope="module")

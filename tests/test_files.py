@@ -8,13 +8,13 @@ import pytest
 
 from routerisk.operators.ingest import parse_payment_lines
 from routerisk.plans import enrichment, intake
-from routerisk.session import shared_folder
+from routerisk.session import session_settings, shared_folder
 from routerisk.sources.csv_files import read_csv, read_forecast_csv, write_csv
 from routerisk.sources.exports import read_export_lines
 from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import FORECAST_HEADERS
 from routerisk.sources.tables import local_table, read_table
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows
 
 
 def test_csv_gives_back_every_value(spark, folder):

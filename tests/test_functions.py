@@ -8,8 +8,8 @@ import pytest
 from routerisk.functions import clock, draws, numeric
 from routerisk.functions.expressions import quote
 from routerisk.operators.stress import with_time_features
+from routerisk.session import session_settings
 from routerisk.sources.tables import local_table
-from tests.support import session_settings
 
 
 def column_of(spark, values, kind):

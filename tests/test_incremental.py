@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from routerisk.config import RISK_LEVELS
 from routerisk.ml.scoring import Scorer
 from routerisk.plans import features, incremental, incremental_sql, training_sql
+from routerisk.session import session_settings
 from routerisk.sources.feeds import read_feed
 from routerisk.sources.folders import Folder
 from routerisk.sources.stored import PartitionedTable, VersionedTable
@@ -89,6 +90,13 @@ def test_a_table_of_many_files_is_streamed_in_batches_without_a_copy(spark, unru
     assert (folder / "progress/commits").names() == ["0", "1", "2"]
 
 
+def test_live_stress_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, tiny_dir, folder):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        incremental.stream_route_stress(spark, tiny_dir, folder.path)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert sum(name.isdigit() for name in (folder / "progress/state/0").names()) == 4
+
+
 def test_a_live_feed_takes_in_files_that_land_later(spark, unruly_dir, tmp_path, folder):
     log = sorted(read_rows(unruly_dir, "routed_payments"), key=lambda row: -(row["step"] or 0))
     landing = tmp_path / "landing"
