@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 
 from routerisk.functions.expressions import named
 from routerisk.session import shared_folder
+from routerisk.sources.folders import Folder
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -23,21 +24,24 @@ def checkpoint_with(table: DataFrame, **aggregates: str | Column) -> tuple[DataF
     return checkpoint(table.observe(figures, *named(**aggregates))), figures.get
 
 
-def stage(table: DataFrame) -> DataFrame:
+def stage(table: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Write the table to the shared folder as Parquet and read it back.
 
     Writing costs more than a checkpoint, but reading is several times faster and prunes columns. The planner
     also sees the true size instead of an estimate, which in a loop of joins would grow without bound.
+    The table lasts as long as the temporary `folder`, or without one until the application ends.
     """
-    path = f"{shared_folder(table.sparkSession)}/staged-{uuid.uuid4().hex}"
+    path = (folder or Folder.scratch(table.sparkSession)).path_of(f"staged-{uuid.uuid4().hex}")
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def stage_with(table: DataFrame, **aggregates: str | Column) -> tuple[DataFrame, dict[str, Any]]:
+def stage_with(
+    table: DataFrame, folder: Folder | None = None, **aggregates: str | Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Stage the table, and take some aggregates of it in the same pass."""
     figures = Observation()
-    return stage(table.observe(figures, *named(**aggregates))), figures.get
+    return stage(table.observe(figures, *named(**aggregates)), folder), figures.get
 
 
 @contextmanager

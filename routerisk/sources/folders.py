@@ -3,6 +3,8 @@
 import json
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,27 @@ class Folder:
         """The folder at `path`, or without one a new folder in the cluster's shared folder."""
         return cls(spark, path or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}")
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Self:
+        """A new folder in the cluster's shared folder, which goes when the application ends."""
+        folder = cls.for_job(spark, None, "scratch")
+        file_system, path = folder._locate("")
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        return folder
+
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator[Self]:
+        """A new folder in the cluster's shared folder, which goes at the end of the block."""
+        folder = cls.scratch(spark)
+        try:
+            yield folder
+        finally:
+            file_system, path = folder._locate("")
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, self.path_of(name))
 
@@ -81,10 +104,14 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file."""
         file_system, path = self._locate(name)
         stream = file_system.create(path)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
