@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from routerisk.functions.expressions import named, quote_all
 from routerisk.llm import packing
 from routerisk.llm.credentials import RULE_KINDS, SecretScanner
+from routerisk.llm.cross_entropy import cross_entropy_difference
+from routerisk.llm.decontamination import benchmark_matches
 from routerisk.llm.learning import held_out
+from routerisk.llm.licences import LicenceClassifier
+from routerisk.llm.near_duplicates import near_duplicates
+from routerisk.llm.page_templates import extract_main_text
 from routerisk.llm.quality import QualityModel
+from routerisk.llm.top_k import quantised, top_k
 from routerisk.llm.toxicity import ToxicityModel
+from routerisk.operators.lookup import matching
 from routerisk.sources.tables import table_path
 
 TOXIC_FROM = 0.5
@@ -32,6 +39,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
+    """The ten highest inner products among all quantised embeddings, for each id that `query_every` divides."""
+    vectors = quantised(read(spark, data_dir, "embeddings"))
+    return top_k(vectors, vectors.where(F.col("vec_id") % query_every == 0))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, learnt without the labels of the held-out fifth."""
     documents = read(spark, data_dir, "documents")
@@ -58,6 +71,16 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     return pieces.withColumn("token_ids", F.crc32("token_ids")).withColumnRenamed("token_ids", "ids_crc32")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text, with its length."""
+    return extract_main_text(read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicates(read(spark, data_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being of good quality, learnt without the labels of the held-out fifth."""
     documents = read(spark, data_dir, "documents")
@@ -65,6 +88,38 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decisions(documents, model.score(spark), GOOD_QUALITY_FROM)
 
 
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its confirmed licence families, the number of notices left to review, and all notices."""
+    documents = read(spark, data_dir, "documents")
+    found = documents.select("doc_id", LicenceClassifier.fit(documents).notices(spark).alias("notices"))
+    return found.selectExpr(
+        "doc_id",
+        "array_join(sort_array(array_distinct(filter(notices, one -> one.confirmed).family)), ',') AS families",
+        "size(filter(notices, one -> NOT one.confirmed)) AS n_unconfirmed",
+        "to_json(notices) AS notices",
+    )
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cross-entropy difference; the lower, the more it reads like those labelled good and civil."""
+    documents = read(spark, data_dir, "documents")
+    exemplary = training_labels(spark, data_dir).where("quality = 1 AND toxic = 0").select("doc_id")
+    return cross_entropy_difference(documents, matching(documents, exemplary))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, which ones, and the fewest word edits to any of them."""
+    matches = benchmark_matches(read(spark, data_dir, "benchmark")).alias("matches")
+    found = read(spark, data_dir, "documents").select("doc_id", matches)
+    return found.selectExpr(
+        "doc_id",
+        "size(matches) > 0 AS contaminated",
+        "size(matches) AS n_items",
+        "array_join(CAST(matches.item_id AS array<string>), ',') AS items",
+        "array_min(matches.edits) AS fewest_edits",
+    )
+
+
 def _decisions(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = documents.select("doc_id", *named(held_out=held_out(), score=score))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
