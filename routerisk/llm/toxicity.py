@@ -39,14 +39,15 @@ _OPENING, _CLOSING = "<<<", ">>"
 # Bounds on what training brings to one machine.
 _LONGEST_WORD = 64
 _MAX_SUSPECTS = 50_000
-_SUSPECTS_PER_DOCUMENT = 64
+_SUSPECTS_PER_DOCUMENT = 100
 _MAX_EXCERPTS = 4000
 _MAX_ORDINARY_WORDS = 100_000
+_LOOKALIKES_PER_EXCERPT = 4
 _DICTIONARY_BYTES = 110_000
 
-# A toxic label is taken to be explained by this many excerpts. One is kept if it explains this share of its texts.
+# A toxic label is taken to be explained by this many words. An excerpt is kept if it explains this share of its texts.
 _CAUSES_PER_DOCUMENT = 4
-_MIN_BLAME = 0.18
+_MIN_BLAME = 0.22
 
 
 @dataclass(frozen=True)
@@ -60,11 +61,12 @@ class Dictionaries:
     @classmethod
     def train(cls, toxic_excerpts: Sequence[str], ordinary_words: pd.DataFrame) -> Self:
         """Train on toxic excerpts, and on those `ordinary_words` (`word`, `n_ordinary`) that they compress best."""
-        toxic = _train_dictionary(toxic_excerpts)
         words = [_marked(word) for word in ordinary_words["word"]]
+        toxic_excerpts = sorted(set(toxic_excerpts).difference(words))
+        toxic = _train_dictionary(toxic_excerpts)
         saved = _compressed_lengths(_train_dictionary([]), words) - _compressed_lengths(toxic, words)
         confusion = saved * np.sqrt(ordinary_words["n_ordinary"].to_numpy())
-        closest = np.argsort(-confusion, kind="stable")[: 2 * len(toxic_excerpts)]
+        closest = np.argsort(-confusion, kind="stable")[: _LOOKALIKES_PER_EXCERPT * len(toxic_excerpts)]
         known_length = np.median(_compressed_lengths(toxic, toxic_excerpts or [""]))
         return cls(toxic, _train_dictionary([words[place] for place in closest]), int(known_length))
 
@@ -132,10 +134,10 @@ class ToxicityModel:
 
 
 def _toxic_excerpts(toxic_words: DataFrame, vocabulary: DataFrame) -> list[str]:
-    """The excerpts that best explain the toxic labels, the likeliest first.
+    """The excerpts that best explain the toxic labels, and the whole words that they were seen in.
 
-    Each toxic document shares its blame out among its suspect excerpts in proportion to the blame they have
-    elsewhere. That clears the harmless words that are suspect only because one toxic text has many copies.
+    Each toxic document shares its blame out among its suspect words in proportion to the blame that their excerpts
+    have elsewhere. That clears the harmless words that are suspect only because a toxic text has many copies.
     """
     beginnings = (f"IF(length(word) > {n}, '{_OPENING}' || left(word, {n}), NULL)" for n in _PREFIX_LENGTHS)
     excerpt = f"explode(array_compact(array('{_OPENING}' || word || '{_CLOSING}', {', '.join(beginnings)}))) AS excerpt"
@@ -149,20 +151,22 @@ def _toxic_excerpts(toxic_words: DataFrame, vocabulary: DataFrame) -> list[str]:
         .limit(_MAX_SUSPECTS)
     )
     mentions = (
-        toxic_words.selectExpr("doc_id", excerpt)
+        toxic_words.selectExpr("doc_id", "word", excerpt)
         .join(F.broadcast(suspects), "excerpt")
-        .selectExpr("*", "row_number() OVER (PARTITION BY doc_id ORDER BY share DESC, excerpt) AS place")
+        .selectExpr("*", "row_number() OVER (PARTITION BY doc_id ORDER BY share DESC, excerpt, word) AS place")
         .where(f"place <= {_SUSPECTS_PER_DOCUMENT}")
         .toArrow()
         .to_pandas()
         .sort_values(["doc_id", "place"])
     )
-    blame = mentions["share"] ** 3
+    blame, is_first = mentions["share"] ** 3, ~mentions.duplicated(["doc_id", "word"])
     for _ in range(3):
-        taken = (_CAUSES_PER_DOCUMENT * blame / blame.groupby(mentions["doc_id"]).transform("sum")).clip(upper=1)
+        of_word = blame.groupby([mentions["doc_id"], mentions["word"]]).transform("max") ** 2
+        of_document = (of_word * is_first).groupby(mentions["doc_id"]).transform("sum")
+        taken = (_CAUSES_PER_DOCUMENT * of_word / of_document).clip(upper=1)
         blame = taken.groupby(mentions["excerpt"]).transform("sum") / mentions["smoothed_count"]
-    ranked = blame.groupby(mentions["excerpt"]).first().sort_values(ascending=False, kind="stable")
-    return ranked.index[ranked >= _MIN_BLAME][:_MAX_EXCERPTS].tolist()
+    guilty = mentions.assign(blame=blame)[blame >= _MIN_BLAME].sort_values("blame", ascending=False, kind="stable")
+    return list(dict.fromkeys([*guilty["excerpt"], *map(_marked, guilty["word"])]))[:_MAX_EXCERPTS]
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
