@@ -9,17 +9,16 @@ from pyspark import cloudpickle
 # These functions travel with their tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FOUND_COLUMNS = "neighbours array<bigint>, distances array<double>, clearance double"
+FOUND_COLUMNS = "neighbours array<bigint>, distances array<double>"
 
 # Few enough for their distances to a block to stay in the processor's cache.
 _QUERIES_AT_ONCE = 32
 
 
-def search_block(queries: pa.Table, block: pa.Table, k: int, axes: tuple[int, int]) -> pa.Table:
+def search_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
     """Add to each query the ids of its nearest `neighbours` in the block, and their `distances`.
 
     Queries from other blocks bring their `id` and `vector`; those from this one name only their `place`.
-    For the latter, `clearance` is a distance that every point outside the block keeps from the query.
     """
     block = block.sort_by("place")
     ids, points = block["id"].to_numpy(), _matrix(block["vector"])
@@ -31,12 +30,7 @@ def search_block(queries: pa.Table, block: pa.Table, k: int, axes: tuple[int, in
     origins = _matrix(queries["vector"]) if len(queries) else points[:0]
     count = min(k, len(points) - 1 if from_this_block else len(points))
     neighbours, distances = _nearest(origins, queries["id"].to_numpy(), points, ids, count)
-    clearance = np.minimum(_clearance(origins, points[0], *axes), _clearance(origins, points[-1], *axes))
-    return (
-        queries.append_column("neighbours", _lists(neighbours))
-        .append_column("distances", _lists(distances))
-        .append_column("clearance", pa.array(clearance))
-    )
+    return queries.append_column("neighbours", _lists(neighbours)).append_column("distances", _lists(distances))
 
 
 def _nearest(
@@ -64,12 +58,6 @@ def _nearest(
     return neighbours, distances
 
 
-def _clearance(origins: np.ndarray, edge: np.ndarray, major: int, minor: int) -> np.ndarray:
-    """The least distance to a point sorted beyond `edge`, given that major coordinates are whole numbers."""
-    gaps = np.abs(origins - edge)
-    return np.where(gaps[:, major] > 0, gaps[:, major], np.minimum(gaps[:, minor], 1))
-
-
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 

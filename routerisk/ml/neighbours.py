@@ -1,19 +1,20 @@
 """Exact nearest neighbours within each class, without comparing all pairs.
 
-Each class is sorted along two coordinates and cut into blocks of bounded size. A first pass searches a query's
-own block, which gives a radius that its true neighbours cannot exceed. Further passes search the other blocks that
-this radius reaches along the sort order. All remaining points differ by more than the radius in a sort coordinate
-alone, so the result is exact.
+Each class is sorted by a few coordinates, all but the last rounded to a grid, and cut into blocks of bounded size.
+A first pass searches a query's own block, which gives a radius that its true neighbours cannot exceed. Further passes
+search the other blocks that this radius reaches along the sort order, if it also touches their bounding box. All
+remaining points differ by more than the radius in the sort coordinates alone, so the result is exact.
 
 A point of a rare kind finds few of its kind in its own block, and so gets a radius that reaches far too many
-blocks. Blocks are therefore searched in widening rings, and the radius shrinks with every ring.
+blocks. Blocks are therefore searched in widening rings, and the radius shrinks with every ring. A ring shuffles only
+the blocks that it visits.
 
-The first sort coordinate must be a whole number. The search is fast when that coordinate separates
-clusters and the second spreads the points within one, as a cell's volume and the log amount do.
+The search is fast when the rounded coordinates separate clusters and the last spreads the points within one, as a
+cell's features and the log amount do.
 """
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from routerisk.functions.expressions import named
 from routerisk.ml.block_search import FOUND_COLUMNS, search_block
+from routerisk.operators.lookup import attach, matching, measure
 from routerisk.operators.ordering import running_totals, with_position
 from routerisk.operators.staging import checkpoint, stage_with
 
@@ -30,27 +32,34 @@ BLOCK_SIZE = 1024
 # Each ring is at least this many times as wide as the one before, so that few passes reach any block.
 _RING_GROWTH = 8
 
+_RADIUS = "array_max(distances)"
+
 
 class NeighbourIndex:
     """Points (`label`, unique bigint `id`, `vector`) arranged for neighbour searches within each label.
 
-    `sizes` gives the number of points per label, and `axes` the vector indexes of the two sort coordinates.
-    A point's `place` is its rank within its label, from 0.
+    `sizes` gives the number of points per label. `axes` are the vector indexes of the first sort coordinate, which
+    is rounded to whole numbers, and of the last; `grid` has those between them, each with its step. A point's
+    `place` is its rank within its label, from 0.
     """
 
     def __init__(
-        self, points: DataFrame, sizes: Mapping[int, int], axes: tuple[int, int], block_size: int = BLOCK_SIZE
+        self,
+        points: DataFrame,
+        sizes: Mapping[int, int],
+        axes: tuple[int, int],
+        block_size: int = BLOCK_SIZE,
+        grid: Mapping[int, float] | None = None,
     ):
-        self._axes = axes
+        self._grid, self._last_axis = {axes[0]: 1.0, **(grid or {})}, axes[1]
         self._block_size = block_size
-        # A pass shuffles all points anyway, so visits of this order add little to its cost.
+        # Visits of this order cost about as much as the fixed part of a further pass.
         self._visits_per_pass = max(sum(sizes.values()) // 4, 64 * block_size)
-        self._major, self._minor = (f"vector[{axis}]" for axis in axes)
         # A class's last block also takes the remainder, so that no block is too small to give a radius.
         self._last_blocks = {label: max(size // block_size - 1, 0) for label, size in sizes.items()}
         labels = sorted(sizes)
         starts = dict(zip(labels, accumulate((sizes[label] for label in labels), initial=0)))
-        ordered = with_position(points, ["label", F.expr(self._major), F.expr(self._minor), "vector", "id"])
+        ordered = with_position(points, ["label", F.expr(self._sort_key()), "vector", "id"])
         self._points = self._with_block(
             ordered.selectExpr("label", f"position - {_by_label(starts)} AS place", "id", "vector")
         )
@@ -62,11 +71,15 @@ class NeighbourIndex:
         0 for the nearest. A point that is alone in its class is its own neighbour.
         """
         described = [*queries.columns, "id", "vector"]
-        found = self._search_blocks(self._with_block(queries), k)
+        found = self._search_blocks(self._with_block(queries), self._points, k)
         if not any(self._last_blocks.values()):
             return _ranked(found, described)
 
-        found = checkpoint(found.withColumn("is_final", F.expr("(array_max(distances) > clearance) IS NOT TRUE")))
+        boxes, few_boxes = measure(self._boxes())
+        with_box = partial(attach, table=boxes, on=["label", "block"], known_small=few_boxes)
+        inside = f"{self._sort_key(f'- {_RADIUS}')} > first_key AND {self._sort_key(f'+ {_RADIUS}')} < last_key"
+        is_final = f"coalesce({inside} OR {_RADIUS} = 0, true) AS is_final"
+        found = checkpoint(with_box(found).selectExpr(*found.columns, is_final))
         finished, searched = [], 0
         while True:
             finished.append(_ranked(found.where("is_final"), described))
@@ -78,7 +91,7 @@ class NeighbourIndex:
                 visits="sum(last_block - first_block)",
             )
             ring = self._next_ring(searched, **needs)
-            found = self._search_ring(pending, searched, ring, k)
+            found = self._search_ring(pending, with_box, searched, ring, k)
             if ring >= (needs["reach"] or 0):
                 return reduce(DataFrame.unionByName, finished, _ranked(found, described))
             found, searched = checkpoint(found.withColumn("is_final", F.expr(f"reach <= {ring}"))), ring
@@ -89,18 +102,24 @@ class NeighbourIndex:
             return reach or 0
         return max(self._visits_per_pass // (2 * queries), _RING_GROWTH * searched, 1)
 
-    def _search_ring(self, pending: DataFrame, searched: int, ring: int, k: int) -> DataFrame:
+    def _search_ring(
+        self, pending: DataFrame, with_box: Callable[[DataFrame], DataFrame], searched: int, ring: int, k: int
+    ) -> DataFrame:
         """Improve each query's neighbours from the blocks in its reach that are over `searched`, up to `ring` away."""
         kept = [column for column in pending.columns if column not in ("neighbours", "distances")]
         blocks = f"sequence(greatest(first_block, block - {ring}), least(last_block, block + {ring}))"
-        visits = (
-            pending.selectExpr(*kept, "block AS own_block")
+        gaps = (f"greatest(low_{axis} - vector[{axis}], vector[{axis}] - high_{axis}, 0)" for axis in self._axes())
+        visits = checkpoint(
+            pending.selectExpr(*kept, "block AS own_block", f"{_RADIUS} AS radius")
             .withColumn("block", F.expr(f"explode({blocks})"))
             .where(f"abs(block - own_block) > {searched}")
+            .transform(with_box)
+            .where(f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) <= radius")
+            .select(*kept, "own_block")
         )
-        answers = self._search_blocks(visits, k).withColumn("block", F.col("own_block")).select(*pending.columns)
+        answers = self._search_blocks(visits, matching(self._points, visits.select("label", "block")), k)
         return (
-            pending.unionByName(answers)
+            pending.union(answers.withColumn("block", F.col("own_block")).select(*pending.columns))
             .selectExpr(*kept, "inline(arrays_zip(distances, neighbours)) AS (distance, neighbour)")
             .withColumn("nearness", F.expr("row_number() OVER (PARTITION BY id ORDER BY distance, neighbour)"))
             .where(f"nearness <= {k}")
@@ -112,12 +131,26 @@ class NeighbourIndex:
     def _with_block(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("block", F.expr(f"least(place DIV {self._block_size}, {_by_label(self._last_blocks)})"))
 
-    def _search_blocks(self, queries: DataFrame, k: int) -> DataFrame:
-        looked_up = [self._points.schema[name] for name in ("id", "vector") if name not in queries.columns]
+    def _axes(self) -> list[int]:
+        return [*self._grid, self._last_axis]
+
+    def _sort_key(self, shift: str = "") -> str:
+        """The place in the sort order of a `vector`, or of the corner that a `shift` along all axes leads to."""
+        rounded = (f"rint((vector[{axis}] {shift}) / {step}D)" for axis, step in self._grid.items())
+        return f"array({', '.join(rounded)}, vector[{self._last_axis}] {shift})"
+
+    def _boxes(self) -> DataFrame:
+        """Each block's first and last sort key, and its extent along every sort coordinate."""
+        extents = {"first_key": f"min({self._sort_key()})", "last_key": f"max({self._sort_key()})"}
+        for axis in self._axes():
+            extents |= {f"low_{axis}": f"min(vector[{axis}])", f"high_{axis}": f"max(vector[{axis}])"}
+        return self._points.groupBy("label", "block").agg(*named(**extents))
+
+    def _search_blocks(self, queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
+        looked_up = [points.schema[name] for name in ("id", "vector") if name not in queries.columns]
         schema = StructType([*queries.schema, *looked_up, *StructType.fromDDL(FOUND_COLUMNS)])
-        blocks = queries.groupBy("label", "block").cogroup(self._points.groupBy("label", "block"))
-        axes = self._axes
-        return blocks.applyInArrow(lambda asked, block: search_block(asked, block, k, axes), schema)
+        blocks = queries.groupBy("label", "block").cogroup(points.groupBy("label", "block"))
+        return blocks.applyInArrow(lambda asked, block: search_block(asked, block, k), schema)
 
     def _with_reach(self, queries: DataFrame) -> DataFrame:
         """Add the `first_block` and `last_block` that a query's radius touches, and its `reach` in blocks.
@@ -125,18 +158,12 @@ class NeighbourIndex:
         Both ends of the query's reach are sorted in among the blocks' first points, where the number of
         blocks begun so far tells which block an end lies in.
         """
-        major, minor = self._major, self._minor
         block_starts = self._points.where(f"place = block * {self._block_size}").selectExpr(
-            "label", "bigint(NULL) AS id", f"{major} AS major", f"{minor} AS minor", "1 AS starts"
-        )
-        ends = queries.withColumn("radius", F.array_max("distances")).selectExpr(
-            "label",
-            "id",
-            f"""stack(2, double(ceil({major} - radius)), {minor} - radius,
-                         double(floor({major} + radius)), {minor} + radius) AS (major, minor)""",
-            "0 AS starts",
+            "label", "bigint(NULL) AS id", f"{self._sort_key()} AS key", "1 AS starts"
         )
-        located = running_totals(block_starts.unionByName(ends), ["label"], ["major", "minor", "id"], "starts")
+        corners = ", ".join(self._sort_key(f"{side} {_RADIUS}") for side in "-+")
+        ends = queries.selectExpr("label", "id", f"stack(2, {corners}) AS key", "0 AS starts")
+        located = running_totals(block_starts.unionByName(ends), ["label"], ["key", "id"], "starts")
         spans = (
             located.where("id IS NOT NULL")
             .selectExpr("id", "greatest(starts_running - 1, 0) AS block")

@@ -16,6 +16,10 @@ NEIGHBOURS = 5
 # Features are not scaled, so a cell's volume dominates distances and the amount decides within a cell.
 _SORT_AXES = (MODEL_FEATURES.index("volume_in_window"), MODEL_FEATURES.index("log_amount"))
 
+# Cells of equal volume are told apart by these. The odd step keeps round values off the grid's boundaries.
+_SORT_STEPS = {"hour_of_day": 1, "route_fragility": 0.093, "amt_norm": 0.093}
+_SORT_GRID = {MODEL_FEATURES.index(name): step for name, step in _SORT_STEPS.items()}
+
 # When a class is so rare that each row needs more copies than this, the copies are spread over tasks.
 _COPIES_PER_PIECE = 1000
 
@@ -52,7 +56,7 @@ def oversample(
     points = train.where(F.col("label").isin(list(shortfalls))).selectExpr(
         "label", f"{key} AS id", f"array({', '.join(MODEL_FEATURES)}) AS vector"
     )
-    index = NeighbourIndex(points, {label: sizes[label] for label in shortfalls}, _SORT_AXES, block_size)
+    index = NeighbourIndex(points, {label: sizes[label] for label in shortfalls}, _SORT_AXES, block_size, _SORT_GRID)
     orders = (
         _draw_orders(train.sparkSession, label, sizes[label], shortfall, k, seed)
         for label, shortfall in shortfalls.items()

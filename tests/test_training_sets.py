@@ -69,19 +69,38 @@ def test_neighbours_are_exact_across_blocks(spark, as_if_large, block_size):
         assert [distances[other - 1000 * label] for other in neighbours] == pytest.approx(np.sort(distances)[1:6])
 
 
-def test_points_of_a_rare_kind_do_not_visit_every_block(spark, monkeypatch):
-    search_blocks, searches = NeighbourIndex._search_blocks, []
+@pytest.fixture
+def passes(monkeypatch):
+    """The numbers of queries and of points that each pass of a neighbour search shuffles."""
+    search_blocks, sizes = NeighbourIndex._search_blocks, []
 
-    def counted(index, queries, k):
-        searches.append(queries.count())
-        return search_blocks(index, queries, k)
+    def counted(index, queries, points, k):
+        sizes.append((queries.count(), points.count()))
+        return search_blocks(index, queries, points, k)
 
     monkeypatch.setattr(NeighbourIndex, "_search_blocks", counted)
+    return sizes
+
+
+def test_cells_of_equal_volume_stay_apart_and_rings_take_only_the_blocks_they_visit(spark, passes):
+    vector = "array(64D, pmod(xxhash64(id), 1000) / 4000, id % 10 / 10, (id DIV 10) % 10 / 10) AS vector"
+    points = spark.range(6400).selectExpr("0 AS label", "id", vector)
+    index = NeighbourIndex(points, {0: 6400}, (0, 1), block_size=32, grid={2: 0.093, 3: 0.093})
+    found = index.search(spark.range(320).selectExpr("0 AS label", "id AS place"), k=3).where("rank = 2").collect()
+    vectors = np.array([row.vector for row in points.collect()])
+    for row in found:
+        distances = np.linalg.norm(vectors - row.vector, axis=1)
+        assert distances[row.neighbour_id] == pytest.approx(np.sort(distances)[3])
+    assert len(found) == 320 and sum(visits for visits, _ in passes[1:]) < 320 / 4
+    assert all(n_points <= 320 + 32 for _, n_points in passes[1:])
+
+
+def test_points_of_a_rare_kind_do_not_visit_every_block(spark, passes):
     points = spark.range(6400).selectExpr("0 AS label", "id", "array(1D, id / 6400, IF(id % 32 = 0, 9, 0)) AS vector")
     rare = points.where("id % 32 = 0").selectExpr("label", "id AS place")
     found = NeighbourIndex(points, {0: 6400}, (0, 1), block_size=32).search(rare, k=2).collect()
     assert {row.neighbour_id - row.id for row in found if 0 < row.id < 6368} == {-32, 32}
-    assert sum(searches) < 200 * 15
+    assert sum(visits for visits, _ in passes) < 200 * 15
 
 
 @pytest.mark.parametrize("data", ["month_dir", "unruly_dir"])
