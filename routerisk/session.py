@@ -1,13 +1,16 @@
 """A Spark session for the command line, and the shared folder that all jobs stage data in."""
 
+import atexit
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,17 +34,24 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and staged tables, which must outlive any executor.
 
     It is the cluster's `spark.checkpoint.dir`. Only a local session may leave that unset, and then
-    gets a temporary folder.
+    gets a temporary folder that goes when the process ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not configured and context.master.split("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="routerisk-"))
+        context.setCheckpointDir(configured or _local_folder().name)
     return configured or context.getCheckpointDir()
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    folder = tempfile.TemporaryDirectory(prefix="routerisk-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply settings to the session inside the block, and restore what it had afterwards."""
@@ -58,6 +68,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def in_own_session(table: DataFrame, settings: Mapping[str, Any]) -> DataFrame:
+    """The table in a copy of its session that has other `settings`. Queries of the original never see those."""
+    original, view = table.sparkSession, f"handover_{uuid.uuid4().hex}"
+    own = original.newSession()
+    inherited = {name: value for name, value in original.conf.getAll.items() if original.conf.isModifiable(name)}
+    for name, value in {**inherited, **settings}.items():
+        own.conf.set(name, value)
+    table.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        own.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routerisk.sources.folders import Folder
+from routerisk.sources.folders import Folder, describe_files
 from routerisk.sources.schemas import TABLES, ddl
 from routerisk.sources.tables import read_table, table_path
 
@@ -13,10 +13,13 @@ REPLAY_BATCHES = 3
 
 _MIN_ROWS_PER_TASK = 20_000
 
+# By default Spark ignores a file that is a week older than the newest, as one that was copied in late can be.
+_ANY_AGE = "36500d"
+
 
 def read_feed(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the declared schema of the named table."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -25,20 +28,26 @@ def read_feed(spark: SparkSession, path: str, name: str, files_per_batch: int |
 def replay_table(
     data_dir: str, name: str, columns: Sequence[str], folder: Folder, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Stream some columns of all rows of a stored table, in about `batches` batches.
+    """Stream some columns of all rows of a stored table, in up to `batches` batches, for the job kept in `folder`.
 
-    Spark's file source takes whole files. A table with enough files is streamed from where it lies; any other
-    is first cut into more files under `folder`, once, so that a restarted job sees the same batches.
+    A table that is a folder is streamed from where it lies, however many files it has, so each run takes in the
+    files that are new. A table that is one plain file cannot grow, and is cut into batches once. A job stays with
+    its source: another table, or a plain file that was rewritten, is refused.
     """
     spark, path = folder.spark, table_path(data_dir, name)
     table = read_table(spark, data_dir, name, required=columns).select(*columns)
-    n_files = len(table.inputFiles())
-    if n_files < max(batches, 2):
-        feed = folder / f"{name}_feed"
-        if not feed.has("_SUCCESS"):
-            _cut_into_files(table, feed, batches)
-        path, n_files = feed.path, sum(entry.endswith(".parquet") for entry in feed.names())
-    return read_feed(spark, path, name, math.ceil(n_files / batches)).select(*columns)
+    is_plain_file = Folder(spark, path).is_file()
+    source, record = describe_files(spark, path) if is_plain_file else {"path": path}, f"{name}_source.json"
+    if not folder.has(record):
+        if is_plain_file:
+            _cut_into_files(table, folder / f"{name}_feed", batches)
+        folder.commit(record, source)
+    elif folder.read_json(record) != source:
+        raise ValueError(f"{folder.path} follows another input than {path} is now. Give it a new output folder.")
+
+    feed = folder.path_of(f"{name}_feed") if is_plain_file else path
+    n_files = len(spark.read.schema(table.schema).parquet(feed).inputFiles())
+    return read_feed(spark, feed, name, math.ceil(n_files / batches)).select(*columns)
 
 
 def _cut_into_files(table: DataFrame, feed: Folder, batches: int) -> None:

@@ -31,28 +31,24 @@ class Folder:
         return cls(spark, path or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
+    def scratch(cls, spark: SparkSession) -> "OwnFolder":
         """A new folder in the cluster's shared folder, which goes when the application ends."""
-        folder = cls.for_job(spark, None, "scratch")
-        file_system, path = folder._locate("")
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+        folder = OwnFolder(cls(spark, shared_folder(spark)), "scratch")
+        folder.remove_at_exit()
         return folder
 
     @classmethod
     @contextmanager
-    def temporary(cls, spark: SparkSession) -> Iterator[Self]:
+    def temporary(cls, spark: SparkSession) -> Iterator["Folder"]:
         """A new folder in the cluster's shared folder, which goes at the end of the block."""
         folder = cls.scratch(spark)
         try:
             yield folder
         finally:
-            file_system, path = folder._locate("")
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+            folder.remove()
 
-    def __truediv__(self, name: str) -> Self:
-        return type(self)(self.spark, self.path_of(name))
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, self.path_of(name))
 
     def path_of(self, name: str) -> str:
         """The full path of an entry."""
@@ -63,6 +59,11 @@ class Folder:
         file_system, path = self._locate(name)
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether the path is a plain file instead of a folder."""
+        file_system, path = self._locate("")
+        return file_system.getFileStatus(path).isFile()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if the folder does not exist yet."""
         file_system, path = self._locate("")
@@ -118,3 +119,31 @@ class Folder:
     def _locate(self, name: str):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path_of(name))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Folder):
+    """A subfolder with a name that nobody else uses: the only kind of folder that the library ever removes."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, parent.path_of(self.name))
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        file_system, path = self._locate("")
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        file_system, path = self._locate("")
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+
+
+def describe_files(spark: SparkSession, path: str) -> dict[str, Any]:
+    """A record that changes when a file under `path` is added, removed or rewritten. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    checksum = "bit_xor(xxhash64(path, length, modificationTime)) AS checksum"
+    figures = files.selectExpr("count(*) AS n_files", "sum(length) AS n_bytes", checksum).first()
+    return {"path": str(path).rstrip("/"), **figures.asDict()}

@@ -1,6 +1,7 @@
 """Parquet tables that are updated batch by batch and stay correct when a job stops halfway."""
 
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -8,24 +9,47 @@ from pyspark.sql import functions as F
 
 from routerisk.operators.lookup import matching
 from routerisk.operators.staging import checkpoint_with
-from routerisk.sources.folders import Folder
+from routerisk.sources.folders import Folder, OwnFolder
 from routerisk.sources.schemas import Schema, ddl
 from routerisk.sources.tables import cast_to, local_table
 
+# A reader can go on using a version until this many newer ones exist.
+KEPT_VERSIONS = 4
 
-class VersionedTable:
-    """A table for upserts, where readers see each version whole or not at all.
+# This many deltas of one size are compacted into one of the next size.
+COMPACTION_FACTOR = 8
+
+_MAX_KEY_RANGES = 64
+
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def key_ranges(rows: DataFrame, key: str) -> Column:
+    """A few ranges that hold every bigint `key` of the rows, as a condition that Parquet scans can skip data by."""
+    probabilities = [step / _MAX_KEY_RANGES for step in range(_MAX_KEY_RANGES + 1)]
+    cuts = rows.agg(F.percentile_approx(key, probabilities, 1000)).scalar()
+    ranged = rows.select(key, cuts.alias("cuts")).groupBy(F.expr(f"size(filter(cuts, cut -> cut < {key}))"))
+    spans = [
+        f"{key} IS NULL" if low is None else f"{key} >= {low}L AND {key} <= {high}L OR {key} IS NULL AND {has_null}"
+        for _, low, high, has_null in ranged.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).collect()
+    ]
+    return F.expr(" OR ".join(spans) or "false")
+
+
+class _Versions:
+    """Numbered versions of a table, which readers see whole or not at all.
 
     A version writes new files, and then a small JSON file that lists the folders making up the table. Nothing
     is changed in place, so a stop leaves the previous version intact, and a version that is already there is
-    not applied twice. With a bigint expression `part`, a merge rewrites only the parts that it touches.
+    not applied twice. Files that this object wrote are removed once none of the last `KEPT_VERSIONS` lists them.
     """
 
-    def __init__(self, folder: Folder, schema: Schema, part: Column | None = None):
+    def __init__(self, folder: Folder, schema: Schema):
         self._folder = folder
         self._versions = folder / "versions"
         self._schema = schema
-        self._part = part
+        self._written: list[OwnFolder] = []
+        self._recently_listed: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
 
     def latest_version(self) -> int | None:
         """The number of the newest complete version, or None if there is none."""
@@ -36,55 +60,121 @@ class VersionedTable:
         """Whether the version is complete."""
         return self._versions.has(f"{version}.json")
 
-    def read(self) -> DataFrame:
-        """The newest complete version; no rows if there is none."""
-        return self._read(self._parts_of(self.latest_version()).values())
+    def _listing(self, version: int | None) -> dict[str, str]:
+        return {} if version is None else self._versions.read_json(f"{version}.json")
+
+    def _listing_before(self, version: int) -> dict[str, str]:
+        # Batch numbers usually follow each other, which saves listing all earlier versions.
+        return self._listing(version - 1 if self.has(version - 1) else self.latest_version())
+
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        paths = [self._folder.path_of(name) for name in names]
+        spark = self._folder.spark
+        return spark.read.schema(ddl(self._schema)).parquet(*paths) if paths else local_table(spark, [], self._schema)
+
+    def _new_folder(self, version: int) -> OwnFolder:
+        self._written.append(OwnFolder(self._folder, f"data/{version}"))
+        return self._written[-1]
+
+    def _commit(self, version: int, listing: dict[str, str]) -> None:
+        self._versions.commit(f"{version}.json", listing)
+        self._recently_listed.append({name.partition("/part=")[0] for name in listing.values()})
+        in_use = set().union(*self._recently_listed)
+        for superseded in [folder for folder in self._written if folder.name not in in_use]:
+            superseded.remove()
+            self._written.remove(superseded)
+
+
+class VersionedTable(_Versions):
+    """A table for upserts. With a bigint expression `part`, a merge rewrites only the parts that it touches.
+
+    The files of a part are sorted by the columns `order`.
+    """
+
+    def __init__(self, folder: Folder, schema: Schema, part: Column | None = None, order: Sequence[str] = ()):
+        super().__init__(folder, schema)
+        self._part = part
+        self._order = order
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The newest complete version, or some `parts` of it; no rows if there is none."""
+        listing = self._listing(self.latest_version())
+        chosen = listing if parts is None else listing.keys() & {f"part={part}" for part in parts}
+        return self._read(listing[name] for name in chosen)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Store `rows` as the whole table."""
         if not self.has(version):
-            self._versions.commit(f"{version}.json", self._write(version, rows))
+            self._commit(version, self._write(version, rows))
 
-    def merge(self, version: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, version: int, changes: DataFrame, combine: Combine) -> None:
         """Store the result of `combine` on the stored rows and the `changes` together."""
         if self.has(version):
             return
-        # Batch numbers usually follow each other, which saves listing all earlier versions.
-        parts = self._parts_of(version - 1 if self.has(version - 1) else self.latest_version())
+        parts = self._listing_before(version)
         touched = set(parts)
         if self._part is not None:
             changes, found = checkpoint_with(changes, parts=F.collect_set(self._part))
             touched &= {f"part={part}" for part in found["parts"]}
         stored = self._read([parts.pop(name) for name in touched])
         merged = combine(stored.unionByName(changes.select(*self._schema)))
-        self._versions.commit(f"{version}.json", parts | self._write(version, merged))
-
-    def _parts_of(self, version: int | None) -> dict[str, str]:
-        return {} if version is None else self._versions.read_json(f"{version}.json")
-
-    def _read(self, names: Iterable[str]) -> DataFrame:
-        paths = [self._folder.path_of(name) for name in names]
-        spark = self._folder.spark
-        return spark.read.schema(ddl(self._schema)).parquet(*paths) if paths else local_table(spark, [], self._schema)
+        self._commit(version, parts | self._write(version, merged))
 
     def _write(self, version: int, rows: DataFrame) -> dict[str, str]:
-        name = f"data/{version}-{uuid.uuid4().hex}"
-        rows = cast_to(rows, self._schema)
+        target, rows = self._new_folder(version), cast_to(rows, self._schema)
         if self._part is None:
-            rows.write.parquet(self._folder.path_of(name))
-            return {"all": name}
-        rows = rows.withColumn("part", self._part).hint("rebalance", "part")
-        rows.write.partitionBy("part").parquet(self._folder.path_of(name))
-        return {part: f"{name}/{part}" for part in (self._folder / name).names() if part.startswith("part=")}
+            rows.write.parquet(target.path)
+            return {"all": target.name}
+        rows = rows.withColumn("part", self._part).hint("rebalance", "part").sortWithinPartitions("part", *self._order)
+        rows.write.partitionBy("part").parquet(target.path)
+        return {part: f"{target.name}/{part}" for part in target.names() if part.startswith("part=")}
+
+
+class ChangeTable(_Versions):
+    """A table for changes that are scattered over all keys, where a version writes only its own rows.
+
+    `combine` reduces rows to one per bigint `key`, with the same result in any grouping. Deltas are combined when
+    they are read, and compacted in tiers, so a change is rewritten only a logarithmic number of times.
+    """
+
+    def __init__(self, folder: Folder, schema: Schema, key: str, combine: Combine):
+        super().__init__(folder, schema)
+        self._key = key
+        self._combine = combine
+
+    def deltas(self) -> DataFrame:
+        """The rows of the newest complete version, before they are combined."""
+        return self._read(self._listing(self.latest_version()).values())
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._combine(self.deltas())
+
+    def add(self, version: int, changes: DataFrame) -> None:
+        """Store the `changes` as a new delta, together with all tiers that it fills up."""
+        if self.has(version):
+            return
+        listing, tier, absorbed = self._listing_before(version), 0, []
+        while len(peers := [name for name in listing if name.startswith(f"tier={tier}/")]) + 1 >= COMPACTION_FACTOR:
+            absorbed += [listing.pop(name) for name in peers]
+            tier += 1
+        rows = self._combine(self._read(absorbed).union(cast_to(changes, self._schema)))
+        target = self._new_folder(version)
+        rows.sortWithinPartitions(self._key).write.parquet(target.path)
+        self._commit(version, listing | {f"tier={tier}/{version}": target.name})
 
 
 class PartitionedTable:
-    """An ordinary Parquet table with one folder per value of a bigint calendar column, such as the day."""
+    """An ordinary Parquet table with one folder per value of a bigint calendar column, such as the day.
+
+    Files are sorted by the bigint column `clustered_by`, if one is given.
+    """
 
-    def __init__(self, folder: Folder, schema: Schema, period: str):
+    def __init__(self, folder: Folder, schema: Schema, period: str, clustered_by: str | None = None):
         self._folder = folder
         self._schema = schema
         self._period = period
+        self._clustered_by = clustered_by or period
 
     def periods(self) -> set[int]:
         """The periods that have a folder."""
@@ -104,17 +194,18 @@ class PartitionedTable:
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The distinct rows whose `key` is not stored yet, with nulls equal to each other.
 
-        Only the periods that the rows fall in are read, so rows with the same key must share a period.
-        Appending just these is safe to repeat, even after a stop halfway. The table itself is thus the memory
-        of what was seen, and no state store has to hold every key for ever.
+        Only the periods and the ranges of `clustered_by` that the rows fall in are read, so rows with the same key
+        must agree in both. Appending just these is safe to repeat, even after a stop halfway. The table itself is
+        thus the memory of what was seen, and no state store has to hold every key for ever.
         """
         rows, found = checkpoint_with(rows.distinct(), periods=f"collect_set({self._period})")
         periods = self.periods().intersection(found["periods"])
         if not periods:
             return rows
+        nearby = self.read(periods).where(key_ranges(rows, self._clustered_by))
         # Fingerprints narrow the stored rows down to likely repeats, so the rest is never shuffled in full.
         fingerprint = F.xxhash64(*key).alias("_fingerprint")
-        repeats = matching(self.read(periods).select(*key, fingerprint), rows.select(fingerprint))
+        repeats = matching(nearby.select(*key, fingerprint), rows.select(fingerprint))
         repeats = repeats.selectExpr(*(f"{column} AS _stored_{column}" for column in key))
         is_stored = F.expr(" AND ".join(f"{column} <=> _stored_{column}" for column in key))
         return rows.join(repeats, is_stored, "left_anti")
@@ -135,7 +226,8 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives each period few files, yet splits a period that is too large for one task.
-        return rows.select(*self._schema).hint("rebalance", self._period).write.partitionBy(self._period)
+        rebalanced = rows.select(*self._schema).hint("rebalance", self._period)
+        return rebalanced.sortWithinPartitions(self._period, self._clustered_by).write.partitionBy(self._period)
 
     def _name(self, period: int) -> str:
         return f"{self._period}={period}"

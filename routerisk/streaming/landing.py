@@ -25,7 +25,7 @@ class PaymentLanding(IncrementalJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._payments = PartitionedTable(folder / "payments", {**PAYMENT, "day_no": "bigint"}, "day_no")
+        self._payments = PartitionedTable(folder / "payments", {**PAYMENT, "day_no": "bigint"}, "day_no", "txn_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.withColumns({"reason": rejection_reason(check_amount=True), "day_no": clock.day_no()})
@@ -48,7 +48,7 @@ class AlertOutbox(IncrementalJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         schema = {"issued_step": "bigint", "message": "string", "week_no": "bigint"}
-        self._outbox = PartitionedTable(folder / "outbox", schema, "week_no")
+        self._outbox = PartitionedTable(folder / "outbox", schema, "week_no", "issued_step")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where("failure_risk = 'High' AND issued_step IS NOT NULL").select(
@@ -80,7 +80,7 @@ class LiveScoring(IncrementalJob):
             **dict.fromkeys(risk.PROBABILITIES, "double"),
             "day_no": "bigint",
         }
-        self._predictions = PartitionedTable(folder / "predictions", schema, "day_no")
+        self._predictions = PartitionedTable(folder / "predictions", schema, "day_no", "txn_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stress.placed(stream).withColumn("day_no", clock.day_no())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from routerisk.operators import stress
-from routerisk.session import session_settings
+from routerisk.session import in_own_session
 from routerisk.sources.folders import Folder
 from routerisk.sources.stored import VersionedTable
 from routerisk.streaming.job import IncrementalJob
@@ -38,8 +38,8 @@ class LiveStress(IncrementalJob):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         # A query keeps one state store per shuffle partition that the session had when it first started. That
         # number suits the payments, but thousands of stores for these few sums would dominate every batch.
-        with session_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": self._state_partitions}):
-            return super().start(stream, **trigger)
+        few_partitions = {"spark.sql.shuffle.partitions": self._state_partitions}
+        return super().start(in_own_session(stream, few_partitions), **trigger)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stress.sum_route_hours(stress.as_traffic(stream))

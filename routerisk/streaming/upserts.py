@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routerisk.functions.expressions import present
@@ -12,7 +12,7 @@ from routerisk.operators.lookup import matching
 from routerisk.operators.staging import checkpoint
 from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import FORECAST, FORECAST_KEY, ROUTED_PAYMENT
-from routerisk.sources.stored import VersionedTable
+from routerisk.sources.stored import ChangeTable, VersionedTable, key_ranges
 from routerisk.streaming.job import IncrementalJob
 
 _CHANGE = {"change_id": "bigint", "changed_at": "timestamp_ntz", "is_delete": "boolean"}
@@ -46,44 +46,47 @@ class CorrectedLog(IncrementalJob):
     once, and the winning change of each corrected payment. Deletions stay among the changes, which keeps an
     older change that arrives late from bringing a payment back.
 
-    For a large log the changes are kept in ranges of `txn_id` that each span about `payments_per_range`
-    payments, and a batch rewrites only the ranges that it has corrections for.
+    Each batch adds one delta to the changes, and earlier ones are only compacted now and then.
     """
 
     source = "payment_corrections"
     payment_columns: Sequence[str] = tuple(ROUTED_PAYMENT)
 
-    def __init__(self, folder: Folder, log: DataFrame, payments_per_range: int = 100_000_000):
-        """Store the starting `log` without its copies, unless an earlier run has done so."""
+    def __init__(self, folder: Folder, log: DataFrame, id_range: Column | None = None):
+        """Store the starting `log` without its copies, in parts by `id_range`, unless an earlier run has done so."""
         super().__init__(folder)
         self.columns = (*self.payment_columns, *_CHANGE)
         payment = {column: ROUTED_PAYMENT[column] for column in self.payment_columns}
-        self._start = VersionedTable(folder / "starting_log", payment)
+        self._start = VersionedTable(folder / "starting_log", payment, id_range, order=["txn_id"])
         self._start.replace(_START, log.select(*payment).distinct())
-        if not folder.has("layout.json"):
-            folder.commit("layout.json", {"id_range": _id_range(self._start.read(), payments_per_range)})
-        id_range = folder.read_json("layout.json")["id_range"]
-        part = F.expr(id_range) if id_range else None
-        self._changes = VersionedTable(folder / "winning_changes", payment | _CHANGE, part)
+        self._changes = ChangeTable(folder / "winning_changes", payment | _CHANGE, "txn_id", winning_changes)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._changes.merge(batch_id, batch, winning_changes)
+        self._changes.add(batch_id, batch)
 
     def result(self) -> DataFrame:
-        changes = self._changes.read()
-        untouched = self._start.read().join(changes, "txn_id", "left_anti")
-        corrected = changes.where("NOT is_delete").selectExpr(*self.payment_columns, "change_id AS last_change_id")
-        return untouched.unionByName(corrected, allowMissingColumns=True)
+        untouched = self._start.read().join(self._changes.deltas(), "txn_id", "left_anti")
+        corrected = self._changes.read().where("NOT is_delete")
+        return untouched.unionByName(
+            corrected.selectExpr(*self.payment_columns, "change_id AS last_change_id"), allowMissingColumns=True
+        )
 
 
 class CellLoadUpkeep(CorrectedLog):
-    """Cell load that follows corrections by taking replaced rows out of its sums and putting new ones in."""
+    """Cell load that follows corrections by taking replaced rows out of its sums and putting new ones in.
+
+    The log is stored sorted, in ranges of `txn_id` that each span about `payments_per_range` payments. A batch
+    opens only the ranges that it has corrections for, and within them skips the pages far from its ids.
+    """
 
     payment_columns = ("txn_id", "step", "amount", "route_id")
 
-    def __init__(self, folder: Folder, log: DataFrame):
+    def __init__(self, folder: Folder, log: DataFrame, payments_per_range: int = 10_000_000):
         """Store what each payment of the `log` adds to a cell, and the sums, unless an earlier run has done so."""
-        super().__init__(folder, log)
+        if not folder.has("layout.json"):
+            folder.commit("layout.json", {"id_range": _id_range(log, payments_per_range)})
+        self._id_range = F.expr(folder.read_json("layout.json")["id_range"])
+        super().__init__(folder, log, self._id_range)
         sums = {"n_payments": "bigint", "n_amounts": "bigint", "log_amount_sum": "double"}
         self._sums = VersionedTable(folder / "route_hours", {"route_id": "string", "hour_of_day": "int", **sums})
         self._sums.replace(_START, stress.sum_route_hours(stress.as_traffic(self._start.read())))
@@ -98,11 +101,16 @@ class CellLoadUpkeep(CorrectedLog):
     def result(self) -> DataFrame:
         return stress.with_load(stress.sum_cells(self._sums.read())).select(*stress.CELL, *stress.CELL_LOAD)
 
+    def stored_near(self, batch: DataFrame) -> DataFrame:
+        """The starting rows and earlier changes that must be read to find the payments of a batch."""
+        ranges = batch.agg(F.collect_set(self._id_range)).first()[0]
+        stored = self._start.read(ranges).unionByName(self._changes.deltas(), allowMissingColumns=True)
+        return stored.where(key_ranges(batch, "txn_id"))
+
     def _difference(self, batch: DataFrame) -> DataFrame:
         """The touched payments as they were, with `sign` -1, and as the batch leaves them, with `sign` 1."""
         # A starting row has no time of change, so any change outranks it.
-        stored = self._start.read().unionByName(self._changes.read(), allowMissingColumns=True)
-        before = checkpoint(winning_changes(matching(stored, batch.select("txn_id"))))
+        before = checkpoint(winning_changes(matching(self.stored_near(batch), batch.select("txn_id"))))
         after = winning_changes(before.unionByName(batch))
         signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
         return signed.where("is_delete IS NOT TRUE")
@@ -127,14 +135,14 @@ class CurrentForecast(IncrementalJob):
         return self._current.read()
 
 
-def _id_range(log: DataFrame, payments_per_range: int) -> str | None:
-    """A SQL expression that numbers equally wide ranges of the log's ids, or None if one range will do.
+def _id_range(log: DataFrame, payments_per_range: int) -> str:
+    """A SQL expression that numbers equally wide ranges of the log's ids.
 
     Ids far outside those of the log share the outermost ranges, so stray ids cannot multiply the folders.
     """
     ranges = math.ceil(log.count() / payments_per_range)
     if ranges < 2:
-        return None
+        return "0L"
     lowest, highest = log.agg(F.min("txn_id"), F.max("txn_id")).first()
     width = max((highest - lowest) // ranges, 1)
     return f"least(greatest(txn_id DIV {width}, {lowest // width}), {highest // width + ranges})"

@@ -1,5 +1,7 @@
 """Incremental jobs give the same tables after a stop, a repeated batch, or late arrivals."""
 
+import itertools
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,12 +15,22 @@ from routerisk.plans import features, incremental, incremental_sql, training_sql
 from routerisk.session import session_settings
 from routerisk.sources.feeds import read_feed
 from routerisk.sources.folders import Folder
-from routerisk.sources.stored import PartitionedTable, VersionedTable
+from routerisk.sources.stored import COMPACTION_FACTOR, KEPT_VERSIONS, PartitionedTable, VersionedTable, key_ranges
 from routerisk.sources.tables import local_table, read_table
 from routerisk.streaming.tallies import RouteHealth
-from routerisk.streaming.upserts import CorrectedLog
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, read_rows, run_sql
-
+from routerisk.streaming.upserts import CellLoadUpkeep, CorrectedLog
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    payment,
+    read_rows,
+    run_sql,
+    write_tables,
+)
+
+STREAMED_TABLES = ("payments", "routed_payments", "payment_corrections", "model_scores", "forecast_rows")
 FINAL_TABLES = {
     incremental.merge_payment_corrections: incremental_sql.CORRECTED_PAYMENTS,
     incremental.maintain_cell_load: incremental_sql.CORRECTED_CELL_LOAD,
@@ -59,14 +71,87 @@ def test_a_stopped_job_resumes_without_loss_or_double_counting(spark, unruly_dir
     assert (folder / "progress/commits").names() == ["0", "1", "2"]
 
 
-def test_corrections_kept_in_id_ranges_give_the_same_log_in_any_order_and_twice(spark, month_dir, folder):
-    job = CorrectedLog(folder, read_table(spark, month_dir, "routed_payments"), payments_per_range=5000)
+def grown_tables(source_dir, growing: Path):
+    """Let the streamed tables grow to 1, 2 and 5 files, and yield the rows of all tables at each size."""
+    streamed = {name: read_rows(source_dir, name) for name in STREAMED_TABLES}
+    fixed = {"routes": read_rows(source_dir, "routes")}
+    for name in streamed:
+        (growing / f"{name}.parquet").mkdir(parents=True)
+    pq.write_table(arrow_table("routes", fixed["routes"]), growing / "routes.parquet")
+    for first, last in ((0, 1), (1, 2), (2, 5)):
+        for (name, rows), file in itertools.product(streamed.items(), range(first, last)):
+            pq.write_table(arrow_table(name, rows[file::5]), growing / f"{name}.parquet" / f"{file}.parquet")
+        so_far = {name: [row for file in range(last) for row in rows[file::5]] for name, rows in streamed.items()}
+        yield so_far | fixed
+
+
+@pytest.mark.parametrize("job", FINAL_TABLES, ids=lambda job: job.__name__)
+def test_a_rerun_takes_in_the_files_that_a_table_has_gained(spark, unruly_dir, tmp_path, folder, job):
+    starting_log = None
+    for tables in grown_tables(unruly_dir, tmp_path / "growing"):
+        starting_log = starting_log or tables["routed_payments"]
+        if job in (incremental.merge_payment_corrections, incremental.maintain_cell_load):
+            tables["routed_payments"] = starting_log
+        result = job(spark, str(tmp_path / "growing"), folder.path)
+        assert_matches_sql(result, write_tables(tmp_path / "whole", **tables), FINAL_TABLES[job])
+
+
+def test_live_scoring_takes_in_the_files_that_the_log_has_gained(spark, tiny_dir, tmp_path, folder):
+    for tables in grown_tables(tiny_dir, tmp_path / "growing"):
+        streamed = incremental.stream_score_payments(spark, str(tmp_path / "growing"), folder.path)
+        later = frame(spark, "routed_payments", tables["routed_payments"]).where("step >= 576").distinct()
+        assert_same_rows(streamed, Scorer.load(folder / "scorer").score(later).select(*streamed.columns))
+
+
+def test_a_rewritten_plain_file_is_refused(spark, tmp_path, folder):
+    incremental.stream_route_health(spark, write_tables(tmp_path, routed_payments=[payment(1)]), folder.path)
+    with pytest.raises(ValueError, match="another input"):
+        incremental.stream_route_health(spark, write_tables(tmp_path, routed_payments=[payment(2)] * 9), folder.path)
+
+
+def test_corrections_give_the_same_log_in_any_order_and_are_rewritten_only_to_compact(spark, month_dir, folder):
+    job = CorrectedLog(folder, read_table(spark, month_dir, "routed_payments"))
     newest_first = sorted(read_rows(month_dir, "payment_corrections"), key=lambda row: row["changed_at"], reverse=True)
-    for batch_id, rows in enumerate((newest_first[:500], newest_first[500:], newest_first[-3:])):
+    batches = [*itertools.batched(newest_first, len(newest_first) // COMPACTION_FACTOR + 1), newest_first[-3:]]
+    rewriting = []
+    for batch_id, rows in enumerate(batches):
         files = set(job.result().inputFiles())
         job.process(frame(spark, "payment_corrections", rows), batch_id)
+        rewriting += [] if files <= set(job.result().inputFiles()) else [batch_id]
+    assert rewriting == [COMPACTION_FACTOR - 1]
     assert_matches_sql(job.result(), month_dir, incremental_sql.CORRECTED_PAYMENTS)
-    assert any("winning_changes" in file for file in files.intersection(job.result().inputFiles()))
+
+
+def test_a_small_batch_reads_only_its_ranges_of_the_stored_log(spark, tmp_path, folder):
+    log = [payment(txn_id, step=txn_id % 24) for txn_id in range(1000)]
+    job = CellLoadUpkeep(folder, frame(spark, "routed_payments", log), payments_per_range=100)
+    change = {"changed_at": datetime(2025, 4, 1), "is_delete": False, "route_id": "B"}
+    changes = [payment(txn_id, change_id=txn_id, **change) for txn_id in (5, 7, 950, 10**15)]
+    batch = frame(spark, "payment_corrections", changes)
+    nearby = job.stored_near(batch)
+    assert len(nearby.inputFiles()) == 2 and nearby.count() == 3
+    job.process(batch, 0)
+    data_dir = write_tables(tmp_path, routed_payments=log, payment_corrections=changes)
+    assert_matches_sql(job.result(), data_dir, incremental_sql.CORRECTED_CELL_LOAD)
+
+
+def test_key_ranges_cover_all_keys_skip_gaps_and_reach_the_scan(spark, folder):
+    keys = spark.range(3000).selectExpr("CASE WHEN id < 2000 THEN id WHEN id < 2999 THEN id + 90000 END AS key")
+    stored = folder.write_table("keys", spark.range(100_000).toDF("key"))
+    assert keys.where(key_ranges(keys, "key")).count() == 3000
+    probe = stored.where(key_ranges(keys.where("key < 2000"), "key"))
+    assert probe.count() == 2000
+    assert "PushedFilters: [Or(" in probe._jdf.queryExecution().executedPlan().toString()
+
+
+def test_superseded_versions_go_but_not_those_of_another_run(spark, folder):
+    schema = {"n": "bigint"}
+    VersionedTable(folder, schema).replace(0, local_table(spark, [(0,)], schema))
+    table = VersionedTable(folder, schema)
+    for version in range(1, KEPT_VERSIONS + 3):
+        table.replace(version, local_table(spark, [(version,)], schema))
+    assert [int(name.split("-")[0]) for name in (folder / "data").names()] == [0, *range(3, KEPT_VERSIONS + 3)]
+    assert_same_rows(table.read(), [(KEPT_VERSIONS + 2,)])
 
 
 def test_rejected_rows_are_quarantined(spark, unruly_dir, folder):
@@ -86,7 +171,7 @@ def test_a_table_of_many_files_is_streamed_in_batches_without_a_copy(spark, unru
     read_table(spark, unruly_dir, "model_scores").repartition(7).write.parquet(str(tmp_path / "model_scores.parquet"))
     quality = incremental.stream_model_quality(spark, str(tmp_path), folder.path)
     assert_matches_sql(quality, unruly_dir, incremental_sql.DAILY_MODEL_QUALITY)
-    assert folder.names() == ["counts", "progress"]
+    assert folder.names() == ["counts", "model_scores_source.json", "progress"]
     assert (folder / "progress/commits").names() == ["0", "1", "2"]
 
 
