@@ -21,6 +21,7 @@ _DAILY_STRESS = {
     "window_avg_stress": "double",
     "window_stressed": "int",
     "rolling_failure_rate": "double",
+    "input_checksum": "bigint",
 }
 
 
@@ -33,24 +34,27 @@ def backfill_daily_stress(
 ) -> DataFrame:
     """Score every day of history on its own, into a table with one folder per day.
 
-    A day is finished when its stored volumes add up to its payments in the log. Finished days are skipped
-    unless they are in `redo_days`; new, half-written and since grown or shrunk days are scored, `days_per_pass`
-    at a time, which is also the most that a stop can lose.
+    A day is finished when its stored volumes add up to its payments in the log, and it was scored from the same
+    payments and route register, as a checksum shows. Finished days are skipped unless they are in `redo_days`. New,
+    half-written and since changed days are scored, `days_per_pass` at a time, which is the most that a stop can lose.
     """
     payments, routes = read_log(spark, data_dir)
     table = PartitionedTable(Folder.for_job(spark, output_dir, "backfill") / "daily_stress", _DAILY_STRESS, "day_no")
-    logged = dict(stress.placed(payments).groupBy(clock.day_no()).count().collect())
-    stored = dict(table.read().groupBy("day_no").sum("volume_in_window").collect())
+    logged = _day_checksums(payments, routes)
+    scored = table.read().groupBy("day_no").agg(F.sum("volume_in_window"), F.max("input_checksum"))
+    stored = {day: figures for day, *figures in scored.collect()}
     redo_days = set(redo_days)
     for day in redo_days.intersection(stored).difference(logged):
         table.clear(day)
 
-    pending = sorted(day for day, n_payments in logged.items() if stored.get(day) != n_payments or day in redo_days)
+    pending = sorted(day for day, figures in logged.items() if stored.get(day) != figures or day in redo_days)
     for days in batched(pending, days_per_pass):
         # The range on the stored column lets the scan skip the files of other days.
         in_span = F.col("step").between(days[0] * clock.HOURS_PER_DAY, (days[-1] + 1) * clock.HOURS_PER_DAY - 1)
-        table.replace(monitoring.daily_stress(payments.where(in_span & clock.day_no().isin(*days)), routes))
-    return table.read()
+        rows = monitoring.daily_stress(payments.where(in_span & clock.day_no().isin(*days)), routes)
+        checksums = F.expr(f"map({', '.join(f'{day}L, {logged[day][1]}L' for day in days)})[day_no]")
+        table.replace(rows.withColumn("input_checksum", checksums))
+    return table.read().drop("input_checksum")
 
 
 def risk_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +122,12 @@ def recommend_traffic_shift(
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "routed_payments")
+
+
+def _day_checksums(payments: DataFrame, routes: DataFrame) -> dict[int, list[int]]:
+    """Per day, its number of payments and a checksum, in any row order, of all that its stress depends on."""
+    total = "sum(CAST(xxhash64({}) AS decimal(20)))".format
+    register = routes.agg(F.expr(total("route_id, fragility"))).first()[0]
+    checksum = F.expr(f"xxhash64({total('route_id, step, amount')}, '{register}')")
+    days = stress.placed(payments).groupBy(clock.day_no()).agg(F.count("*"), checksum)
+    return {day: figures for day, *figures in days.collect()}

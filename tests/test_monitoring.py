@@ -41,6 +41,17 @@ def test_backfill_resumes_after_a_stop_and_redoes_single_days(spark, unruly_dir,
     assert {day for day, files in files_by_day(folder).items() if files != finished[day]} == {0, 1, 2}
 
 
+def test_backfill_rescores_a_restated_day_with_as_many_payments(spark, tiny_dir, tmp_path, folder):
+    monitoring.backfill_daily_stress(spark, tiny_dir, folder.path)
+    finished = files_by_day(folder)
+    log = read_rows(tiny_dir, "routed_payments")
+    log = [{**row, "amount": float(row["step"])} if row["step"] in range(72, 96) else row for row in log]
+    restated = write_tables(tmp_path, routed_payments=log[::-1], routes=read_rows(tiny_dir, "routes"))
+    redone = monitoring.backfill_daily_stress(spark, restated, folder.path)
+    assert_matches_sql(redone, restated, monitoring_sql.DAILY_STRESS)
+    assert {day for day, files in files_by_day(folder).items() if files != finished[day]} == {3}
+
+
 def test_sender_estimates_are_close_and_count_a_sender_once_a_week(spark):
     payments = spark.range(150_000).selectExpr(
         "IF(id < 3, 'rare', 'busy') AS provider_id",
