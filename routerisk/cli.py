@@ -2,11 +2,13 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routerisk.config import StressSettings
 from routerisk.ml.training import TrainingSettings
 from routerisk.plans import (
     dashboard,
@@ -27,7 +29,16 @@ _MODULES = (stages, intake, enrichment, features, training, evaluation, forecast
 # The options that a job gets if its function has a parameter of that name.
 _OPTIONS = {
     "output_dir": {"help": "where the job keeps its tables and reports"},
-    "training_dir": {"help": "the output folder of a training run, whose model to use instead of training one"},
+    "training_dir": {"help": "the output folder of a training run, whose models to use instead of training"},
+    "max_training_rows": {"type": int, "help": "about the most labelled rows that a classifier is fitted on"},
+    "stress_settings": {
+        "type": lambda text: StressSettings(**json.loads(text)),
+        "help": 'the stress settings that differ from the default, such as {"first_peak_hour": 16}',
+    },
+    "compared": {
+        "type": lambda text: {name: StressSettings(**changed) for name, changed in json.loads(text).items()},
+        "help": 'named stress settings, such as {"default": {}, "strict": {"high_quantile": 0.7}}',
+    },
     "seed": {"type": int, "help": "the seed of all random draws"},
     "cutoff_step": {"type": int, "help": "the first step that is not history"},
     "redo_days": {"type": int, "nargs": "+", "help": "finished days to score again"},
@@ -38,6 +49,9 @@ _OPTIONS = {
     "windows": {"nargs": "*", "help": "the time windows to show, such as 18-20"},
 }
 
+# The options that a job with a parameter `settings` gets, and the fields of `TrainingSettings` that they fill.
+_TRAINING_OPTIONS = {"seed": "seed", "stress_settings": "stress", "max_training_rows": "max_training_rows"}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of `routerisk.plans` that starts from a session and a path, by name."""
@@ -57,8 +71,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = vars(_parser().parse_args(argv))
     job = jobs()[arguments.pop("job")]
     path, master, result_dir = (arguments.pop(name, None) for name in ("input", "master", "result_dir"))
-    if "seed" in arguments and "settings" in inspect.signature(job).parameters:
-        arguments["settings"] = TrainingSettings(arguments.pop("seed"))
+    if "settings" in inspect.signature(job).parameters:
+        given = {field: arguments.pop(option) for option, field in _TRAINING_OPTIONS.items() if option in arguments}
+        arguments["settings"] = TrainingSettings(**given)
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("routerisk").setLevel(logging.INFO)
@@ -77,11 +92,12 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description, argument_default=argparse.SUPPRESS
         )
-        _, source, *parameters = inspect.signature(job).parameters
+        parameters = inspect.signature(job).parameters
+        _, source, *required = (name for name, given in parameters.items() if given.default is given.empty)
         command.add_argument("input", metavar=source.upper())
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--result-dir", help="a new folder to save the result in, as Parquet")
         for option, details in _OPTIONS.items():
-            if option in parameters or (option == "seed" and "settings" in parameters):
-                command.add_argument(f"--{option.replace('_', '-')}", **details)
+            if option in parameters or (option in _TRAINING_OPTIONS and "settings" in parameters):
+                command.add_argument(f"--{option.replace('_', '-')}", required=option in required, **details)
     return parser

@@ -1,5 +1,7 @@
 """The business constants of the risk model."""
 
+from dataclasses import dataclass
+
 SEED = 42
 
 # Payment channels, as spelled in the `type` column.
@@ -37,20 +39,41 @@ HISTORY_CUTOFF_STEP = 576
 WINDOW_HOURS = 3
 ROLLING_WINDOWS = 3
 
-# The first and last hour of the evening peak and of business hours, and the risk weight of each
-# part of the day.
-PEAK_HOURS = (18, 21)
+# The first and last of the business hours, and the risk weight of each part of the day.
 BUSINESS_HOURS = (9, 17)
 PEAK_WEIGHT = 1.5
 BUSINESS_WEIGHT = 1.2
 QUIET_WEIGHT = 0.7
 
-# What each signal contributes to the stress score.
-STRESS_WEIGHTS = {"volume": 0.35, "amount": 0.25, "hour": 0.20, "fragility": 0.20}
 
-# The quantiles of stress at which the Medium and the High band begin.
-MEDIUM_QUANTILE = 0.50
-HIGH_QUANTILE = 0.85
+@dataclass(frozen=True)
+class StressSettings:
+    """What each signal adds to stress, the first and last peak hour, and the quantiles where the upper bands begin."""
+
+    volume_weight: float = 0.35
+    amount_weight: float = 0.25
+    hour_weight: float = 0.20
+    fragility_weight: float = 0.20
+    first_peak_hour: int = 18
+    last_peak_hour: int = 21
+    medium_quantile: float = 0.50
+    high_quantile: float = 0.85
+
+    def __post_init__(self):
+        if not 0 <= self.first_peak_hour <= self.last_peak_hour <= 23:
+            raise ValueError("The peak must be a range of hours within 0..23.")
+        if not 0 <= self.medium_quantile <= self.high_quantile <= 1:
+            raise ValueError("The quantiles must rise from Medium to High within 0..1.")
+
+
+DEFAULT_STRESS = StressSettings()
+
+# The settings that are compared unless others are given.
+COMPARED_STRESS = {
+    "default": DEFAULT_STRESS,
+    "fragility_first": StressSettings(0.25, 0.15, 0.20, 0.40),
+    "early_peak": StressSettings(0.30, 0.20, 0.35, 0.15, 16, 19, 0.60, 0.90),
+}
 
 # Differences below this are floating-point noise. Many payments tie exactly at a threshold, and a
 # last-bit error must not move them to another band.

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from routerisk import config
-from routerisk.config import WINDOW_HOURS
+from routerisk.config import DEFAULT_STRESS, WINDOW_HOURS, StressSettings
 from routerisk.functions.expressions import quote, quote_all
 
 HOURS_PER_DAY = 24
@@ -55,19 +55,19 @@ def window_start(step: str = "step") -> Column:
     return F.expr(f"{step} - pmod({step}, {WINDOW_HOURS})")
 
 
-def is_peak_hour(hour: str = "hour_of_day") -> Column:
-    """1 during the evening peak, otherwise 0."""
-    return F.expr(f"int({_during(hour, config.PEAK_HOURS)})")
+def is_peak_hour(hour: str = "hour_of_day", setting: StressSettings = DEFAULT_STRESS) -> Column:
+    """1 during the peak, otherwise 0."""
+    return F.expr(f"int({_during(hour, setting.first_peak_hour, setting.last_peak_hour)})")
 
 
-def hour_risk_weight(hour: str = "hour_of_day") -> Column:
+def hour_risk_weight(hour: str = "hour_of_day", setting: StressSettings = DEFAULT_STRESS) -> Column:
     """How risky the part of the day is: highest at the peak, lowest at night."""
     return F.expr(
-        f"""CASE WHEN {_during(hour, config.PEAK_HOURS)} THEN {config.PEAK_WEIGHT}D
-                 WHEN {_during(hour, config.BUSINESS_HOURS)} THEN {config.BUSINESS_WEIGHT}D
+        f"""CASE WHEN {_during(hour, setting.first_peak_hour, setting.last_peak_hour)} THEN {config.PEAK_WEIGHT}D
+                 WHEN {_during(hour, *config.BUSINESS_HOURS)} THEN {config.BUSINESS_WEIGHT}D
                  WHEN {hour} IS NOT NULL THEN {config.QUIET_WEIGHT}D END"""
     )
 
 
-def _during(hour: str, hours: tuple[int, int]) -> str:
-    return f"{hour} >= {hours[0]} AND {hour} <= {hours[1]}"
+def _during(hour: str, first: int, last: int) -> str:
+    return f"{hour} >= {first} AND {hour} <= {last}"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from routerisk.config import PEAK_WEIGHT, RISK_CLASSES, RISK_LEVELS, STRESS_WEIGHTS, TOLERANCE
+from routerisk.config import DEFAULT_STRESS, PEAK_WEIGHT, RISK_CLASSES, RISK_LEVELS, TOLERANCE, StressSettings
 from routerisk.functions.expressions import named, quote, quote_all
 
 # The probability column of each risk class, in class-index order.
@@ -36,15 +36,15 @@ def level_of_severity(rank: str = "severity") -> Column:
     return F.expr(f"get(array({quote_all(RISK_LEVELS)}), {rank})")
 
 
-def stress_score() -> Column:
+def stress_score(setting: StressSettings = DEFAULT_STRESS) -> Column:
     """Pressure on a route, from `vol_norm`, `amt_norm`, `hour_risk_weight` and `route_fragility`."""
-    terms = {
-        "volume": "vol_norm",
-        "amount": "amt_norm",
-        "hour": f"(hour_risk_weight / {PEAK_WEIGHT}D)",
-        "fragility": "route_fragility",
+    weights = {
+        "vol_norm": setting.volume_weight,
+        "amt_norm": setting.amount_weight,
+        f"(hour_risk_weight / {PEAK_WEIGHT}D)": setting.hour_weight,
+        "route_fragility": setting.fragility_weight,
     }
-    return F.expr(" + ".join(f"{STRESS_WEIGHTS[signal]}D * {term}" for signal, term in terms.items()))
+    return F.expr(" + ".join(f"{weight}D * {signal}" for signal, weight in weights.items()))
 
 
 def stress_band(score: str = "stress_score", medium: str = "q50", high: str = "q85") -> Column:

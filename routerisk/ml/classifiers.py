@@ -1,11 +1,4 @@
-"""Three-class risk classifiers on MLlib.
-
-Tree learners pass over their input once per tree level, hundreds of times in all, and see each feature only
-through a few dozen bins. Eleven of the features depend on route, hour and provider alone. The two that vary
-per payment are rounded to a grid about as fine as those bins, and equal examples are merged into one row
-with a weight. What MLlib iterates over then stops growing with the number of payments, and yet every
-example counts.
-"""
+"""Three-class risk classifiers on MLlib, fitted on single examples with their features as they are."""
 
 import math
 from abc import ABC, abstractmethod
@@ -21,65 +14,63 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routerisk.config import MODEL_FEATURES, RISK_CLASSES, SEED
-from routerisk.functions import risk
+from routerisk.functions import draws, risk
 from routerisk.functions.expressions import named
 from routerisk.operators.staging import checkpoint, checkpoint_with
 from routerisk.session import run_together
 from routerisk.sources.folders import Folder
 
-# The settings of the two compared models. The minimum leaf weights keep trees from tracing label noise. They
-# also bound a tree's size, so that a model, which travels to every task, is small on any amount of data.
-FOREST = {"numTrees": 100, "maxDepth": 15, "featureSubsetStrategy": "sqrt", "minWeightFractionPerNode": 0.001}
-BOOSTING = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1, "minWeightFractionPerNode": 0.005}
+# The settings of the two compared models.
+FOREST = {"numTrees": 100, "maxDepth": 15, "maxBins": 64, "featureSubsetStrategy": "sqrt"}
+BOOSTING = {"maxIter": 100, "maxDepth": 6, "maxBins": 64, "stepSize": 0.1}
 
 # A lighter forest, for checks and live scoring.
 QUICK_FOREST = {**FOREST, "numTrees": 10, "maxDepth": 10, "featureSubsetStrategy": "0.5"}
 
-# The grid that each per-payment feature is rounded to.
-GRID_STEPS = {"log_amount": 0.25, "amount_channel_deviation": 0.25}
+# Tree learners pass over their input hundreds of times, so by default they are fitted on about this many
+# labelled rows at most. Statistics, splits and evaluations always cover all rows.
+MAX_TRAINING_ROWS = 20_000_000
 
-# Training tasks get at least the first number of rows, and more tasks than cores only beyond the second.
+# Up to `_FEW_TASKS`, training tasks get the first number of rows, and beyond that at most the second.
 _ROWS_PER_TASK = (5_000, 200_000)
+_FEW_TASKS = 8
 
-_ON_GRID = {name: f"rint({name} / {step}D) * {step}D" for name, step in GRID_STEPS.items()}
 _HIGH, _LOW, _MEDIUM = (RISK_CLASSES.index(level) for level in ("High", "Low", "Medium"))
 
 
-def on_grid(examples: DataFrame) -> DataFrame:
-    """Round the per-payment features as the models see them. Doing so twice changes nothing."""
-    return examples.withColumns({name: F.expr(rounded) for name, rounded in _ON_GRID.items()})
+def sampled(examples: DataFrame, share: float | Column, key: str = "txn_id", seed: int = SEED) -> DataFrame:
+    """A `share` of the examples, drawn by a hash of their `key`; all of them for a share of 1 or more."""
+    return examples.where(draws.uniform("training sample", seed, key) < share)
 
 
 def lay_out(rows: DataFrame, n_rows: int, identity: Sequence[str]) -> DataFrame:
-    """Partition and order training rows by their content. MLlib's sampling then repeats on every run."""
+    """Partition and order training rows by their content alone, so that MLlib samples alike on any cluster."""
     fewest, most = _ROWS_PER_TASK
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(n_rows / fewest), cores), math.ceil(n_rows / most), 1)
+    tasks = max(min(math.ceil(n_rows / fewest), _FEW_TASKS), math.ceil(n_rows / most), 1)
     return checkpoint(rows.repartition(tasks, *identity).sortWithinPartitions(*identity))
 
 
 @dataclass(frozen=True)
-class WeightedExamples:
-    """Distinct examples as `features`, `label` and `weight`, with the total weight of each class."""
+class TrainingRows:
+    """Examples as `features` and `label`, with the size of each class."""
 
     rows: DataFrame
     class_sizes: tuple[int, ...]
 
     @classmethod
-    def of(cls, examples: DataFrame) -> Self:
-        """Merge the examples that are equal on the grid."""
-        identity = [*MODEL_FEATURES, "label"]
-        merged, counts = checkpoint_with(
-            on_grid(examples).groupBy(*identity).agg(*named(weight="count(*)")),
-            n_rows="count(*)",
-            **{level: f"sum(IF(label = {label}, weight, 0))" for label, level in enumerate(RISK_CLASSES)},
-        )
-        rows = _with_vector(lay_out(merged, counts["n_rows"], identity)).select("features", "label", "weight")
-        return cls(rows, tuple(counts[level] or 0 for level in RISK_CLASSES))
+    def of(cls, examples: DataFrame, max_rows: int | None = None, seed: int = SEED) -> Self:
+        """All the examples, or about `max_rows` of them, drawn by `txn_id` with the classes' shares unchanged."""
+        counts = {level: f"count_if(label = {label})" for label, level in enumerate(RISK_CLASSES)}
+        examples, sizes = checkpoint_with(examples, **counts)
+        n_rows = sum(sizes.values())
+        if max_rows is not None and n_rows > max_rows:
+            return cls.of(sampled(examples, max_rows / n_rows, seed=seed))
+        rows = _with_vector(lay_out(examples, n_rows, examples.columns)).select("features", "label")
+        return cls(rows, tuple(sizes[level] for level in RISK_CLASSES))
 
 
 class RiskClassifier(ABC):
@@ -110,7 +101,7 @@ class Forest(RiskClassifier):
 
     @classmethod
     def fit(
-        cls, examples: WeightedExamples, settings: Mapping[str, Any] = FOREST, balanced: bool = True, seed: int = SEED
+        cls, examples: TrainingRows, settings: Mapping[str, Any] = FOREST, balanced: bool = True, seed: int = SEED
     ) -> Self:
         """Fit the forest; if `balanced`, with class weights that give every class the same total weight."""
         sizes = examples.class_sizes
@@ -121,7 +112,7 @@ class Forest(RiskClassifier):
         rows = examples.rows.select(
             "features",
             F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "vals": RISK_CLASSES}}),
-            *named(weight=f"weight * array({', '.join(f'{weight}D' for weight in class_weights)})[label]"),
+            *named(weight=f"array({', '.join(f'{weight}D' for weight in class_weights)})[label]"),
         )
         learner = RandomForestClassifier(weightCol="weight", cacheNodeIds=True, seed=seed, **settings)
         return cls(learner.fit(rows).setPredictionCol("").setRawPredictionCol(""))
@@ -156,12 +147,12 @@ class _Question:
     yes: int
     among: tuple[int, ...]
 
-    def size(self, examples: WeightedExamples) -> int:
+    def size(self, examples: TrainingRows) -> int:
         return sum(examples.class_sizes[label] for label in self.among)
 
-    def rows(self, examples: WeightedExamples) -> DataFrame:
+    def rows(self, examples: TrainingRows) -> DataFrame:
         asked = examples.rows.where(f"label IN ({', '.join(map(str, self.among))})")
-        return asked.selectExpr("features", f"double(label = {self.yes}) AS label", "weight")
+        return asked.selectExpr("features", f"double(label = {self.yes}) AS label")
 
 
 _QUESTIONS = (_Question("high", _HIGH, (_HIGH, _LOW, _MEDIUM)), _Question("medium", _MEDIUM, (_LOW, _MEDIUM)))
@@ -181,13 +172,13 @@ class BoostedTrees(RiskClassifier):
     rounds: int
 
     @classmethod
-    def fit(cls, examples: WeightedExamples, settings: Mapping[str, Any] = BOOSTING, seed: int = SEED) -> Self:
+    def fit(cls, examples: TrainingRows, settings: Mapping[str, Any] = BOOSTING, seed: int = SEED) -> Self:
         """Fit both boosters side by side."""
 
         def fit_booster(question: _Question) -> GBTClassificationModel | None:
             if not question.size(examples):
                 return None
-            booster = GBTClassifier(weightCol="weight", seed=seed, **settings).fit(question.rows(examples))
+            booster = GBTClassifier(seed=seed, **settings).fit(question.rows(examples))
             return booster.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"_{question.name}")
 
         fits = (lambda question=question: fit_booster(question) for question in _QUESTIONS)
@@ -211,11 +202,13 @@ class BoostedTrees(RiskClassifier):
         folder.report("boosted_trees", sizes=self.sizes, rounds=self.rounds, features=MODEL_FEATURES)
 
     def importances(self) -> dict[str, float]:
-        fitted = zip(self.boosters, self.sizes)
-        return _as_shares([size * booster.featureImportances.toArray() for booster, size in fitted if booster])
+        return _as_shares([_split_gains(booster) for booster in self.boosters if booster])
 
-    def log_losses(self, examples: WeightedExamples) -> list[float | None]:
-        """The mean log loss on the examples after each round of boosting; None without examples."""
+    def log_losses(self, examples: TrainingRows) -> list[float | None]:
+        """The mean log loss on the examples after each round of boosting; None without examples.
+
+        Losses come from the boosters' margins, so they stay finite without a floor on the probabilities.
+        """
         total = sum(examples.class_sizes)
         if not total:
             return [None] * self.rounds
@@ -242,8 +235,19 @@ class BoostedTrees(RiskClassifier):
 
 
 def _with_vector(examples: DataFrame) -> DataFrame:
-    values = (_ON_GRID.get(name, name) for name in MODEL_FEATURES)
-    return examples.withColumn("features", array_to_vector(F.expr(f"array({', '.join(values)})")))
+    return examples.withColumn("features", array_to_vector(F.array(*MODEL_FEATURES)))
+
+
+def _split_gains(booster: GBTClassificationModel) -> np.ndarray:
+    """Per feature, the sum over its splits of their gain times the examples that they divide.
+
+    MLlib offers only each booster's normalised shares, which cannot be added up; its saved nodes have the gains.
+    """
+    with Folder.temporary(SparkSession.active()) as folder:
+        booster.save(folder.path_of("booster"))
+        splits = folder.read_table("booster/data").select("nodeData.*").where("leftChild >= 0")
+        gains = splits.selectExpr("split.featureIndex AS feature", "gain * rawCount AS gain").toArrow().sort_by("gain")
+    return np.bincount(gains["feature"].to_numpy(), gains["gain"].to_numpy(), len(MODEL_FEATURES))
 
 
 def _as_shares(gains: list[np.ndarray]) -> dict[str, float]:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from routerisk.config import MODEL_FEATURES
 from routerisk.functions.expressions import named, present, quote_all
-from routerisk.ml.classifiers import RiskClassifier, on_grid
+from routerisk.ml.classifiers import RiskClassifier
 from routerisk.operators import forecast
 from routerisk.operators.features import model_features
-from routerisk.operators.staging import checkpoint
+from routerisk.operators.lookup import attach
+from routerisk.operators.staging import stage
 from routerisk.sources.schemas import FORECAST_KEY
 
 # How a reason names each feature.
@@ -29,25 +30,22 @@ FEATURE_WORDING = {
 }
 
 
-def score_patterns(features: DataFrame, model: RiskClassifier) -> DataFrame:
-    """Predict the risk of every payment in a feature table that has a channel and a provider.
+def score_features(features: DataFrame, model: RiskClassifier, *kept: str) -> DataFrame:
+    """Predict the risk of every payment in a feature table, keeping what a forecast needs and the `kept` columns.
 
-    Payments of a forecast group that look the same to the model are scored once, as a row with their number
-    in `n_payments`. The struct `signals` keeps the context signals as they were before nulls became 0.
+    The struct `signals` keeps the context signals as they were before nulls became 0.
     """
-    rows = features.where(present("type", "provider_id")).withColumn("signals", F.struct(*forecast.CONTEXT_SIGNALS))
-    kept = (*forecast.GROUP, "timed_out", "signals")
-    patterns = on_grid(model_features(rows, *kept)).groupBy(*kept, *MODEL_FEATURES).agg(*named(n_payments="count(*)"))
-    return model.predict(patterns)
+    rows = features.withColumn("signals", F.struct(*forecast.CONTEXT_SIGNALS))
+    return model.predict(model_features(rows, *kept, *forecast.GROUP, "timeout_rate", "signals"))
 
 
-def predicted_forecast(patterns: DataFrame) -> DataFrame:
-    """Roll the result of `score_patterns` up to the forecast, with reasons and actions."""
-    rows = patterns.select(*forecast.GROUP, "timed_out", "signals.*", "predicted_risk", "n_payments")
-    return forecast.advised_forecast(rows, "predicted_risk", "n_payments")
+def predicted_forecast(scored: DataFrame, weight: str = "1") -> DataFrame:
+    """Roll the result of `score_features` up to the forecast, with reasons and actions; a row counts `weight` times."""
+    rows = scored.selectExpr(*forecast.GROUP, "timeout_rate", "signals.*", "predicted_risk", f"{weight} AS n_payments")
+    return forecast.advised_forecast(rows, "predicted_risk", "n_payments", "timeout_rate")
 
 
-def high_risk_contributions(patterns: DataFrame, model: RiskClassifier) -> DataFrame:
+def high_risk_contributions(scored: DataFrame, model: RiskClassifier) -> DataFrame:
     """For every High forecast and feature, how much the feature adds to the mean probability of High.
 
     A typical calm payment is turned into the real one a feature at a time, once in vector order and once in
@@ -55,9 +53,9 @@ def high_risk_contributions(patterns: DataFrame, model: RiskClassifier) -> DataF
     estimates its Shapley value, exactly so if features interact only in pairs, and a forecast's contributions
     always sum to its `p_high` minus that of the typical payment.
     """
-    patterns = checkpoint(patterns)
-    typical = [f"{value}D" for value in _typical_calm_payment(patterns)]
-    high = predicted_forecast(patterns).where("failure_risk = 'High'").select(*forecast.GROUP, *FORECAST_KEY)
+    scored = stage(scored.where(present("type", "provider_id")))
+    typical = [f"{value}D" for value in _typical_calm_payment(scored)]
+    high = predicted_forecast(scored).where("failure_risk = 'High'").select(*forecast.GROUP, *FORECAST_KEY)
 
     # Blend `b` takes the real value of the features before `b`, or for `b > count`, of those from `b - count`.
     count = len(MODEL_FEATURES)
@@ -66,21 +64,15 @@ def high_risk_contributions(patterns: DataFrame, model: RiskClassifier) -> DataF
         for index, name in enumerate(MODEL_FEATURES)
     }
     blends = (
-        patterns.join(high, list(forecast.GROUP))
-        .select(*FORECAST_KEY, "n_payments", *MODEL_FEATURES, F.array(*MODEL_FEATURES).alias("real"))
+        attach(scored, high, forecast.GROUP, "inner")
+        .select(*FORECAST_KEY, *MODEL_FEATURES, F.array(*MODEL_FEATURES).alias("real"))
         .withColumn("blend", F.expr(f"explode(sequence(0, {2 * count - 1}))"))
         .withColumns(blended)
     )
     walks = (
         model.predict(blends)
         .groupBy(*FORECAST_KEY, "blend")
-        .agg(
-            *named(
-                transaction_count="sum(n_payments)",
-                p_high="sum(p_high * n_payments) / sum(n_payments)",
-                value="sum(get(real, blend) * n_payments) / sum(n_payments)",
-            )
-        )
+        .agg(*named(transaction_count="count(*)", p_high="avg(p_high)", value="avg(get(real, blend))"))
         .groupBy(*FORECAST_KEY, "transaction_count")
         .agg(*named(walk="sort_array(collect_list(struct(blend, p_high, value)))"))
     )
@@ -111,14 +103,14 @@ def main_reasons(contributions: DataFrame, per_forecast: int = 3) -> DataFrame:
     )
 
 
-def _typical_calm_payment(patterns: DataFrame) -> list[float]:
+def _typical_calm_payment(scored: DataFrame) -> list[float]:
     """Each feature's median over the payments not predicted High, or over all if there are no such payments.
 
     Means would not do: a peak flag of 0.3 is a value that the model never saw. Rounding bounds the number of
     distinct values that the median has to hold.
     """
-    medians = (f"percentile(round({name}, 3), 0.5, n_payments)" for name in MODEL_FEATURES)
-    typical = patterns.selectExpr(
+    medians = (f"percentile(round({name}, 3), 0.5)" for name in MODEL_FEATURES)
+    typical = scored.selectExpr(
         *(f"coalesce({median} FILTER (WHERE predicted_risk <> 'High'), {median}, 0)" for median in medians)
     )
     return list(typical.first())

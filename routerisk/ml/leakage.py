@@ -5,23 +5,16 @@ from pyspark.sql import DataFrame
 from routerisk.config import SEED
 from routerisk.functions import risk
 from routerisk.functions.expressions import named, quote
-from routerisk.ml.classifiers import Forest, WeightedExamples
+from routerisk.ml.classifiers import MAX_TRAINING_ROWS, Forest, TrainingRows
 from routerisk.ml.split import stratified_split
 from routerisk.operators.staging import stage
 from routerisk.session import run_together
 
 # One tree with fine bins: enough to trace a formula of the features closely, if there is one.
-_PROBE = {
-    "numTrees": 1,
-    "bootstrap": False,
-    "featureSubsetStrategy": "all",
-    "maxDepth": 10,
-    "maxBins": 128,
-    "minWeightFractionPerNode": 0.001,
-}
+_PROBE = {"numTrees": 1, "bootstrap": False, "featureSubsetStrategy": "all", "maxDepth": 10, "maxBins": 128}
 
 
-def leakage_check(examples: DataFrame, seed: int = SEED) -> DataFrame:
+def leakage_check(examples: DataFrame, seed: int = SEED, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """Held-out accuracy of one tree on the examples' stress `band`, and of the same on their real `label`.
 
     The band is a formula of the features, so the first comes out nearly perfect. If the second does too,
@@ -31,7 +24,7 @@ def leakage_check(examples: DataFrame, seed: int = SEED) -> DataFrame:
 
     def held_out_accuracy(source: str, labelled: DataFrame) -> DataFrame:
         split = stratified_split(labelled, seed=seed)
-        tree = Forest.fit(WeightedExamples.of(split.train), _PROBE, balanced=False, seed=seed)
+        tree = Forest.fit(TrainingRows.of(split.train, max_training_rows, seed), _PROBE, balanced=False, seed=seed)
         scored = tree.predict(split.test).withColumn("actual_risk", risk.decode_label())
         return scored.agg(
             *named(

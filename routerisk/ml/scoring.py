@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from routerisk.config import SEED
 from routerisk.functions import risk
-from routerisk.ml.classifiers import QUICK_FOREST, Forest, WeightedExamples
+from routerisk.ml.classifiers import MAX_TRAINING_ROWS, QUICK_FOREST, Forest, TrainingRows
 from routerisk.operators.features import NetworkStatistics, model_features, model_input
 from routerisk.session import run_together
 from routerisk.sources.folders import Folder
@@ -21,10 +21,12 @@ class Scorer:
     forest: Forest
 
     @classmethod
-    def fit(cls, history: DataFrame, routes: DataFrame, seed: int = SEED) -> Self:
+    def fit(
+        cls, history: DataFrame, routes: DataFrame, seed: int = SEED, max_training_rows: int = MAX_TRAINING_ROWS
+    ) -> Self:
         """Fit on `history`. Classes keep their real shares, so the probabilities can be read as such."""
         statistics = NetworkStatistics.fit(history, routes)
-        examples = WeightedExamples.of(model_input(history, statistics))
+        examples = TrainingRows.of(model_input(history, statistics), max_training_rows, seed)
         return cls(statistics, Forest.fit(examples, QUICK_FOREST, balanced=False, seed=seed))
 
     @classmethod

@@ -1,19 +1,30 @@
 """The training procedure: split, balance, fit, and evaluate on examples that the fit never saw."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routerisk.config import RISK_CLASSES, SEED
+from routerisk.config import DEFAULT_STRESS, RISK_CLASSES, SEED, StressSettings
 from routerisk.functions import risk
 from routerisk.ml import smote
-from routerisk.ml.classifiers import BOOSTING, FOREST, BoostedTrees, Forest, RiskClassifier, WeightedExamples
+from routerisk.ml.classifiers import (
+    BOOSTING,
+    FOREST,
+    MAX_TRAINING_ROWS,
+    BoostedTrees,
+    Forest,
+    RiskClassifier,
+    TrainingRows,
+    sampled,
+)
 from routerisk.ml.split import Split, stratified_split
 from routerisk.operators import evaluation
+from routerisk.operators.features import NetworkStatistics
+from routerisk.operators.staging import stage
 from routerisk.session import run_together
 from routerisk.sources.folders import Folder
 from routerisk.sources.tables import local_table
@@ -21,11 +32,17 @@ from routerisk.sources.tables import local_table
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The seed of all random choices, and the MLlib parameters of the two classifiers."""
+    """The seed of all random choices, the MLlib parameters of the two classifiers, and how stress is scored.
+
+    The classifiers are fitted on about `max_training_rows` at most: a class with more than its third of that is
+    thinned by a hash of the key before over-sampling. Every test row is still scored.
+    """
 
     seed: int = SEED
     forest: Mapping[str, Any] = field(default_factory=FOREST.copy)
     boosting: Mapping[str, Any] = field(default_factory=BOOSTING.copy)
+    stress: StressSettings = DEFAULT_STRESS
+    max_training_rows: int = MAX_TRAINING_ROWS
 
 
 @dataclass(frozen=True)
@@ -33,7 +50,7 @@ class Experiment:
     """Examples split into a training and a test set, with only the training set balanced."""
 
     split: Split
-    balanced: WeightedExamples
+    balanced: TrainingRows
     settings: TrainingSettings
 
     @classmethod
@@ -41,8 +58,14 @@ class Experiment:
         """Split and balance examples with `txn_id`, the model features, `label` and a unique bigint `key`."""
         settings = settings or TrainingSettings()
         split = stratified_split(examples, key, seed=settings.seed)
-        balanced = smote.oversample(split.train, split.train_sizes, key, seed=settings.seed)
-        return cls(split, WeightedExamples.of(balanced), settings)
+        train, sizes = split.train, split.train_sizes
+        quota = settings.max_training_rows / len(RISK_CLASSES)
+        if max(sizes.values(), default=0) > quota:
+            shares = F.lit([quota / max(sizes.get(label, 0), 1) for label in range(len(RISK_CLASSES))])
+            train = stage(sampled(train, shares[F.col("label")], key, settings.seed))
+            sizes = dict(train.groupBy("label").count().collect())
+        balanced = smote.oversample(train, sizes, key, seed=settings.seed)
+        return cls(split, TrainingRows.of(balanced), settings)
 
     def fit_forest(self) -> Forest:
         """The random forest, fitted on the balanced training set."""
@@ -55,7 +78,7 @@ class Experiment:
     def fit_both(self) -> dict[str, RiskClassifier]:
         """Both classifiers by name. Boosting is a long chain of small jobs, so the forest fits in its gaps."""
         models = run_together(self.split.rows.sparkSession, self.fit_forest, self.fit_boosted_trees)
-        return dict(zip(("random_forest", "boosted_trees"), models))
+        return dict(zip(SavedTraining.MODELS, models))
 
     def test_predictions(self, model: RiskClassifier) -> DataFrame:
         """The actual and predicted risk of every test example, with the three probabilities."""
@@ -65,12 +88,43 @@ class Experiment:
 
     def loss_curve(self, model: BoostedTrees) -> DataFrame:
         """The log loss on the balanced training set and on the test set after each round of boosting."""
-        losses = zip(model.log_losses(self.balanced), model.log_losses(WeightedExamples.of(self.split.test)))
+        losses = zip(model.log_losses(self.balanced), model.log_losses(TrainingRows.of(self.split.test)))
         rows = [(round_no, *pair) for round_no, pair in enumerate(losses, start=1)]
         schema = {"round_no": "int", "train_log_loss": "double", "test_log_loss": "double"}
         return local_table(self.split.rows.sparkSession, rows, schema)
 
 
+@dataclass(frozen=True)
+class SavedTraining:
+    """What `train_and_compare` left in a folder: two models, the choice between them, and what their inputs mean."""
+
+    folder: Folder
+    settings: TrainingSettings
+    statistics: NetworkStatistics
+    selected: str | None
+    n_train: int
+
+    MODELS = {"random_forest": Forest, "boosted_trees": BoostedTrees}
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        """Read a finished run. Models without their statistics are refused, since their inputs cannot be rebuilt."""
+        record = folder.read_json("training.json") if folder.has("training.json") else {}
+        if not record.get("finished"):
+            raise FileNotFoundError(f"{folder.path} holds no finished training run")
+        statistics = NetworkStatistics.load(folder / "statistics")
+        settings = TrainingSettings(**{**record["settings"], "stress": statistics.setting})
+        return cls(folder, settings, statistics, record["selected"], record["n_train"])
+
+    def model(self, name: str) -> RiskClassifier:
+        """One of the `MODELS`."""
+        return self.MODELS[name].load(self.folder / "models" / name)
+
+    def test_predictions(self, name: str) -> DataFrame:
+        """The predictions of one of the `MODELS` for the run's test examples."""
+        return self.folder.read_table("test_predictions").where(F.col("model_name") == name).drop("model_name")
+
+
 def report_balance(folder: Folder, split: Split) -> None:
     """Report the training set's class counts and shares before and after over-sampling."""
 
@@ -93,9 +147,17 @@ def ranked_importances(spark: SparkSession, models: Mapping[str, RiskClassifier]
 
 
 def train_and_compare(
-    examples: DataFrame, folder: Folder, key: str = "txn_id", settings: TrainingSettings | None = None
+    examples: DataFrame,
+    statistics: NetworkStatistics,
+    folder: Folder,
+    key: str = "txn_id",
+    settings: TrainingSettings | None = None,
 ) -> DataFrame:
-    """Fit and save both classifiers, write their evaluation tables, and return the comparison that selects one."""
+    """Fit both classifiers, write their evaluation tables, and return the comparison that selects one.
+
+    The models are saved with the `statistics` behind the examples' features, for `SavedTraining.load`.
+    """
+    folder.report("training", finished=False)
     experiment = Experiment.prepare(examples, key, settings)
     report_balance(folder, experiment.split)
     models = experiment.fit_both()
@@ -111,16 +173,26 @@ def train_and_compare(
             "model_name",
             f"{experiment.split.n_train}L AS n_train",
             "coalesce(n, 0) AS n_test",
-            f"{sum(experiment.balanced.class_sizes)}L AS n_balanced",
+            f"{sum(smote.balanced_sizes(experiment.split.train_sizes).values())}L AS n_balanced",
             "* EXCEPT (model_name, n, selected)",
             "selected IS TRUE AS selected",
         )
 
-    return run_together(
+    compared, *_ = run_together(
         folder.spark,
         lambda: folder.write_table("model_comparison", comparison()),
         lambda: folder.write_table("classification_report", evaluation.classification_report(scores)),
         lambda: folder.write_table("confusion_matrix", evaluation.confusion_matrix(scores)),
         lambda: folder.write_table("feature_importance", ranked_importances(folder.spark, models)),
+        partial(statistics.save, folder / "statistics"),
         *(partial(model.save, folder / "models" / name) for name, model in models.items()),
-    )[0]
+    )
+    chosen = compared.where("selected").first()
+    folder.report(
+        "training",
+        finished=True,
+        settings=asdict(experiment.settings),
+        selected=chosen and chosen.model_name,
+        n_train=experiment.split.n_train,
+    )
+    return compared

@@ -1,12 +1,12 @@
 """Context features: how a payment's route, provider and amount compare with what is normal."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routerisk.config import MODEL_FEATURES
+from routerisk.config import DEFAULT_STRESS, MODEL_FEATURES, StressSettings
 from routerisk.functions import clock, numeric, risk
 from routerisk.functions.expressions import as_rows, named, quote
 from routerisk.operators import stress
@@ -41,21 +41,24 @@ class NetworkStatistics:
     providers: DataFrame
     channels: DataFrame
     small: bool
+    setting: StressSettings
 
     _TABLES = ("routes", "cells", "providers", "channels")
 
     @classmethod
-    def fit(cls, payments: DataFrame, routes: DataFrame) -> Self:
+    def fit(cls, payments: DataFrame, routes: DataFrame, setting: StressSettings = DEFAULT_STRESS) -> Self:
         """Learn all statistics from one pass over the placed payments."""
-        return cls.of_traffic(*summarise_traffic(payments), routes)
+        return cls.of_traffic(*summarise_traffic(payments), routes, setting)
 
     @classmethod
-    def of_traffic(cls, traffic: DataFrame, traffic_is_small: bool, routes: DataFrame) -> Self:
+    def of_traffic(
+        cls, traffic: DataFrame, traffic_is_small: bool, routes: DataFrame, setting: StressSettings = DEFAULT_STRESS
+    ) -> Self:
         """Derive all statistics from the result of `summarise_traffic`."""
         (cells, _), register_is_small = run_together(
             traffic.sparkSession, lambda: stress.fit_cells(traffic, routes), lambda: fits_broadcast(routes)
         )
-        cells = stress.with_spike_ratio(stress.with_window_stress(cells)).select(
+        cells = stress.with_spike_ratio(stress.with_window_stress(cells, setting=setting)).select(
             *stress.CELL, *stress.CELL_LOAD, "volume_spike_ratio", "rolling_failure_rate", "q50", "q85"
         )
         return cls(
@@ -64,29 +67,35 @@ class NetworkStatistics:
             providers=provider_load(traffic),
             channels=channel_baselines(traffic),
             small=traffic_is_small and register_is_small,
+            setting=setting,
         )
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
-        """Read statistics that `save` wrote."""
+        """Read statistics that `save` wrote, and refuse any that are incomplete."""
+        missing = [name for name in (*cls._TABLES, "stress_settings.json") if not folder.has(name)]
+        if missing:
+            raise FileNotFoundError(f"The statistics in {folder.path} lack {', '.join(missing)}")
 
         def load_table(name: str) -> tuple[DataFrame, bool]:
             table = folder.read_table(name)
             return table, fits_broadcast(table)
 
         loaded = run_together(folder.spark, *(lambda name=name: load_table(name) for name in cls._TABLES))
-        return cls(*(table for table, _ in loaded), small=all(small for _, small in loaded))
+        setting = StressSettings(**folder.read_json("stress_settings.json"))
+        return cls(*(table for table, _ in loaded), small=all(small for _, small in loaded), setting=setting)
 
     def save(self, folder: Folder) -> None:
-        """Write the statistics as Parquet tables."""
+        """Write the statistics as Parquet tables, and last their stress settings."""
         writes = (lambda name=name: folder.write_table(name, getattr(self, name)) for name in self._TABLES)
         run_together(folder.spark, *writes)
+        folder.report("stress_settings", **asdict(self.setting))
 
     def apply(self, payments: DataFrame) -> DataFrame:
         """Add all features, the stress score and its thresholds to the placed payments. Unknowns stay null."""
-        rows = self.with_context(stress.with_time_features(stress.placed(payments)))
+        rows = self.with_context(stress.with_time_features(stress.placed(payments), self.setting))
         return attach(rows, self.channels, ["type"], known_small=self.small).withColumns(
-            {"amount_channel_deviation": channel_deviation(), "stress_score": risk.stress_score()}
+            {"amount_channel_deviation": channel_deviation(), "stress_score": risk.stress_score(self.setting)}
         )
 
     def with_context(self, rows: DataFrame) -> DataFrame:
@@ -134,9 +143,9 @@ def with_observed_rates(payments: DataFrame) -> DataFrame:
     return payments.selectExpr("*", "double(timed_out) AS timeout_rate", "1 - double(timed_out) AS success_rate")
 
 
-def feature_table(payments: DataFrame, routes: DataFrame) -> DataFrame:
+def feature_table(payments: DataFrame, routes: DataFrame, setting: StressSettings = DEFAULT_STRESS) -> DataFrame:
     """Every placed payment with all features, from statistics of those same payments."""
-    return NetworkStatistics.fit(payments, routes).apply(payments)
+    return NetworkStatistics.fit(payments, routes, setting).apply(payments)
 
 
 def feature_check_aggregates() -> list[Column]:

@@ -41,14 +41,14 @@ ADVICE_RULES = (
 )
 
 
-def group_tallies(level: str, weight: str = "1") -> list[Column]:
+def group_tallies(level: str, weight: str = "1", timeout_rate: str = "double(timed_out)") -> list[Column]:
     """Additive aggregates of a forecast group: its payments, their risk `level`s and their timeouts."""
     return [
         *risk.level_counts(level, weight),
         *named(
             transaction_count=f"sum({weight})",
-            n_timeouts=f"sum(IF(timed_out, {weight}, 0))",
-            n_outcomes=f"sum(IF(timed_out IS NULL, 0, {weight}))",
+            n_timeouts=f"sum({timeout_rate} * {weight})",
+            n_outcomes=f"sum(IF({timeout_rate} IS NULL, 0, {weight}))",
         ),
     ]
 
@@ -82,14 +82,18 @@ def with_advice(forecast: DataFrame, rules: Sequence[Advice] = ADVICE_RULES) ->
     )
 
 
-def advised_forecast(features: DataFrame, level: str, weight: str) -> DataFrame:
+def advised_forecast(
+    features: DataFrame, level: str, weight: str = "1", timeout_rate: str = "double(timed_out)"
+) -> DataFrame:
     """Roll feature rows up to the forecast, with their signals and advice.
 
-    `level` is the column with each row's risk, and `weight` the number of payments that a row stands for.
+    `level` is the column with each row's risk, `weight` the number of payments that a row stands for, and
+    `timeout_rate` the share of those that timed out, or null if that is unknown.
     """
     # The context signals are the same for all payments of a group.
     signals = named(**{signal: f"max({signal})" for signal in CONTEXT_SIGNALS})
-    groups = features.where(present("type", "provider_id")).groupBy(*GROUP).agg(*group_tallies(level, weight), *signals)
+    tallies = group_tallies(level, weight, timeout_rate)
+    groups = features.where(present("type", "provider_id")).groupBy(*GROUP).agg(*tallies, *signals)
     return with_advice(as_forecast(groups))
 
 

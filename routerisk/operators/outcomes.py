@@ -31,7 +31,12 @@ def with_drawn_risk(
     return scored.withColumn(name, draws.weighted_choice("band", draw, weights))
 
 
-def enrich(payments: DataFrame, seed: int = config.SEED, network: Network = DEFAULT_NETWORK) -> DataFrame:
+def enrich(
+    payments: DataFrame,
+    seed: int = config.SEED,
+    network: Network = DEFAULT_NETWORK,
+    setting: config.StressSettings = config.DEFAULT_STRESS,
+) -> DataFrame:
     """Place payments on the network, score their stress, and draw their rates and labels."""
-    scored = stress.score_payments(network.assign(payments, seed), network.routes(payments.sparkSession))
+    scored = stress.score_payments(network.assign(payments, seed), network.routes(payments.sparkSession), setting)
     return with_drawn_risk(with_timeout_rates(scored, seed), "failure_risk", seed)

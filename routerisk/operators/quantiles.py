@@ -16,14 +16,25 @@ _RESOLUTION = 256
 def exact_quantiles(table: DataFrame, group: str, value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """One row per group with its size `n` and a column for each of the named `quantiles`.
 
-    Quantiles interpolate linearly between the sorted values. Groups must not be null and values must be
-    finite. Spark's `percentile` holds a group's distinct values in one task's memory. Here a first pass
-    counts the values per logarithmic bucket, which shows the few buckets that hold the wanted ranks, and
-    a second pass ranks only the distinct values inside those.
+    Quantiles interpolate linearly between the sorted values. Groups must not be null and values must be finite.
     """
-    bucketed = table.select(group, value, magnitude_bucket(value, _RESOLUTION).alias("bucket"))
     places = {name: f"({probability}D * (n - 1))" for name, probability in quantiles.items()}
-    ranks = [f"{side}({place})" for place in places.values() for side in ("floor", "ceil")]
+    ranks = {f"{side}_{name}": f"{side}({place})" for name, place in places.items() for side in ("floor", "ceil")}
+    interpolated = (
+        f"floor_{name} + (ceil_{name} - floor_{name}) * ({place} - floor({place})) AS {name}"
+        for name, place in places.items()
+    )
+    return values_at_ranks(table, group, value, ranks).selectExpr(group, "n", *interpolated)
+
+
+def values_at_ranks(table: DataFrame, group: str, value: str, ranks: Mapping[str, str]) -> DataFrame:
+    """One row per group with its size `n` and its sorted values at the named `ranks`: SQL over `n`, from 0.
+
+    Spark's `percentile` holds a group's distinct values in one task's memory. Here a first pass counts the values
+    per logarithmic bucket, which shows the few buckets that hold the wanted ranks, and a second pass ranks only
+    the distinct values inside those.
+    """
+    bucketed = table.select(group, value, magnitude_bucket(value, _RESOLUTION).alias("bucket"))
     wanted = (
         bucketed.groupBy(group, "bucket")
         .agg(*named(size="count(*)"))
@@ -32,7 +43,7 @@ def exact_quantiles(table: DataFrame, group: str, value: str, quantiles: Mapping
             f"sum(size) OVER (PARTITION BY {group} ORDER BY bucket) - size AS first_rank",
             f"sum(size) OVER (PARTITION BY {group}) AS n",
         )
-        .where(" OR ".join(_covers(rank) for rank in ranks))
+        .where(" OR ".join(_covers(rank) for rank in ranks.values()))
         .select(group, "bucket", "n", F.col("first_rank").alias("bucket_rank"))
     )
     candidates = (
@@ -43,12 +54,8 @@ def exact_quantiles(table: DataFrame, group: str, value: str, quantiles: Mapping
     ranked = running_totals(candidates, [group, "bucket_rank"], [value], "size").withColumn(
         "first_rank", F.expr("bucket_rank + size_running - size")
     )
-
-    def interpolated(place: str) -> str:
-        below, above = (f"max({value}) FILTER (WHERE {_covers(f'{side}({place})')})" for side in ("floor", "ceil"))
-        return f"{below} + ({above} - {below}) * ({place} - floor({place}))"
-
-    return ranked.groupBy(group, "n").agg(*named(**{name: interpolated(at) for name, at in places.items()}))
+    found = {name: f"max({value}) FILTER (WHERE {_covers(rank)})" for name, rank in ranks.items()}
+    return ranked.groupBy(group, "n").agg(*named(**found))
 
 
 def _covers(rank: str) -> str:

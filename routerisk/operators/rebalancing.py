@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routerisk.config import PEAK_WEIGHT, STRESS_WEIGHTS, TOLERANCE
+from routerisk.config import DEFAULT_STRESS, PEAK_WEIGHT, TOLERANCE
 from routerisk.functions import clock, numeric, risk
 from routerisk.functions.expressions import as_rows, named
 from routerisk.operators import features, routing, stress
@@ -147,9 +147,9 @@ def _stress_per_payment(lane: str, cell: str) -> list[str]:
     amount_gap = f"({lane}log_amount_sum - {lane}n_amounts * {cell}mean_amount) / {lane}n_payments"
     hour_gap = f"({lane}hour_weight_sum / {lane}n_payments - {cell}hour_risk_weight)"
     return [
-        f"{STRESS_WEIGHTS['volume']}D / ({cell}max_volume - {cell}min_volume)",
-        f"{STRESS_WEIGHTS['amount']}D * {amount_gap} / {cell}amounts / ({cell}max_amount - {cell}min_amount)",
-        f"{STRESS_WEIGHTS['hour']}D * {hour_gap} / {cell}volume / {PEAK_WEIGHT}D",
+        f"{DEFAULT_STRESS.volume_weight}D / ({cell}max_volume - {cell}min_volume)",
+        f"{DEFAULT_STRESS.amount_weight}D * {amount_gap} / {cell}amounts / ({cell}max_amount - {cell}min_amount)",
+        f"{DEFAULT_STRESS.hour_weight}D * {hour_gap} / {cell}volume / {PEAK_WEIGHT}D",
     ]
 
 

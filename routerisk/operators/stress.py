@@ -7,13 +7,14 @@ Functions with a `scope` treat each group of those columns, such as a day, as a
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from routerisk import config
+from routerisk.config import DEFAULT_STRESS, StressSettings
 from routerisk.functions import clock, numeric, risk
 from routerisk.functions.expressions import named, present
 from routerisk.operators.lookup import attach, measure, with_overall
@@ -33,8 +34,9 @@ def placed(payments: DataFrame) -> DataFrame:
     return payments.where(present("route_id", "step"))
 
 
-def with_time_features(payments: DataFrame) -> DataFrame:
+def with_time_features(payments: DataFrame, setting: StressSettings = DEFAULT_STRESS) -> DataFrame:
     """Add what follows from a payment alone: log amount, hour, time window, hour weight and peak flag."""
+    weight, is_peak = clock.hour_risk_weight(setting=setting), clock.is_peak_hour(setting=setting)
     return payments.withColumns(
         {
             "log_amount": numeric.log_amount(),
@@ -42,7 +44,7 @@ def with_time_features(payments: DataFrame) -> DataFrame:
             "time_window": clock.time_window(),
             "time_window_label": clock.time_window_label(),
         }
-    ).withColumns({"hour_risk_weight": clock.hour_risk_weight(), "is_peak_hour": clock.is_peak_hour()})
+    ).withColumns({"hour_risk_weight": weight, "is_peak_hour": is_peak})
 
 
 def as_traffic(payments: DataFrame, weight: str = "1") -> DataFrame:
@@ -121,56 +123,59 @@ def fit_cells(
     return cells.withColumns(extremes).withColumns(scaled_load()), small
 
 
-def score_route_hours(cells: DataFrame) -> DataFrame:
+def score_route_hours(cells: DataFrame, setting: StressSettings = DEFAULT_STRESS) -> DataFrame:
     """One row per observed route and hour of day, with its `n_payments` and their `stress_score`."""
     return (
         cells.selectExpr("*", "posexplode(hourly_volumes) AS (hour_of_day, n_payments)")
         .where("n_payments > 0")
         .withColumn("hour_of_day", F.expr("time_window + hour_of_day"))
-        .withColumn("hour_risk_weight", clock.hour_risk_weight())
-        .withColumn("stress_score", risk.stress_score())
+        .withColumn("hour_risk_weight", clock.hour_risk_weight(setting=setting))
+        .withColumn("stress_score", risk.stress_score(setting))
     )
 
 
-def with_thresholds(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def with_thresholds(cells: DataFrame, scope: Sequence[str] = (), setting: StressSettings = DEFAULT_STRESS) -> DataFrame:
     """Add `q50` and `q85`, the exact quantiles of stress over all payments, where the upper bands begin.
 
-    Only registered routes have a score, and each has at most nine different ones. So the weighted
+    Only registered routes have a score, and each has at most ten different ones. So the weighted
     percentile's memory is set by the route register, however many payments there are.
     """
     return with_overall(
         cells,
         scope,
-        of=score_route_hours(cells),
-        q50=f"percentile(stress_score, {config.MEDIUM_QUANTILE}D, n_payments)",
-        q85=f"percentile(stress_score, {config.HIGH_QUANTILE}D, n_payments)",
+        of=score_route_hours(cells, setting),
+        q50=f"percentile(stress_score, {setting.medium_quantile}D, n_payments)",
+        q85=f"percentile(stress_score, {setting.high_quantile}D, n_payments)",
     )
 
 
-def band_route_hours(cells: DataFrame) -> DataFrame:
+def band_route_hours(cells: DataFrame, setting: StressSettings = DEFAULT_STRESS) -> DataFrame:
     """The rows of `score_route_hours` with both thresholds and their `band`."""
-    return score_route_hours(with_thresholds(cells)).withColumn("band", risk.stress_band())
+    return score_route_hours(with_thresholds(cells, setting=setting), setting).withColumn("band", risk.stress_band())
 
 
-def stress_thresholds(cells: DataFrame) -> DataFrame:
+def stress_thresholds(cells: DataFrame, setting: StressSettings = DEFAULT_STRESS) -> DataFrame:
     """One row with the number of scored payments, both thresholds and the payments per band."""
-    return band_route_hours(cells).agg(
+    return band_route_hours(cells, setting).agg(
         *named(n_scored="coalesce(sum(IF(band IS NULL, 0, n_payments)), 0)", q50="max(q50)", q85="max(q85)"),
         *risk.level_counts("band", "n_payments"),
     )
 
 
-def with_mean_stress(cells: DataFrame) -> DataFrame:
+def with_mean_stress(cells: DataFrame, setting: StressSettings = DEFAULT_STRESS) -> DataFrame:
     """Add `window_avg_stress`. Stress is linear in the hour weight, so it is the score at the mean weight."""
     weights = (
-        clock.hour_risk_weight(f"time_window + {offset}") * F.expr(f"hourly_volumes[{offset}] / volume_in_window")
+        clock.hour_risk_weight(f"time_window + {offset}", setting)
+        * F.expr(f"hourly_volumes[{offset}] / volume_in_window")
         for offset in range(config.WINDOW_HOURS)
     )
     at_mean_weight = cells.withColumn("hour_risk_weight", reduce(operator.add, weights))
-    return at_mean_weight.withColumn("window_avg_stress", risk.stress_score()).drop("hour_risk_weight")
+    return at_mean_weight.withColumn("window_avg_stress", risk.stress_score(setting)).drop("hour_risk_weight")
 
 
-def with_window_stress(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def with_window_stress(
+    cells: DataFrame, scope: Sequence[str] = (), setting: StressSettings = DEFAULT_STRESS
+) -> DataFrame:
     """Add the thresholds, the cell's mean stress, whether that reaches `q85`, and the rolling share of such.
 
     The rolling share covers the route's last observed windows and does not wrap around midnight.
@@ -178,7 +183,7 @@ def with_window_stress(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     route = ", ".join([*scope, "route_id"])
     recent = f"PARTITION BY {route} ORDER BY time_window ROWS {config.ROLLING_WINDOWS - 1} PRECEDING"
     return (
-        with_mean_stress(with_thresholds(cells, scope))
+        with_mean_stress(with_thresholds(cells, scope, setting), setting)
         .withColumn("window_stressed", F.expr(f"IF(window_avg_stress >= q85 - {config.TOLERANCE}D, 1, 0)"))
         .withColumn("rolling_failure_rate", F.expr(f"avg(window_stressed) OVER ({recent})"))
     )
@@ -192,11 +197,35 @@ def with_spike_ratio(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def score_payments(payments: DataFrame, routes: DataFrame) -> DataFrame:
+def score_payments(payments: DataFrame, routes: DataFrame, setting: StressSettings = DEFAULT_STRESS) -> DataFrame:
     """Give every placed payment its time features, cell load, fragility, stress score, thresholds and band."""
     cells, small = fit_cells(as_traffic(payments), routes)
     key = ["route_id", "hour_of_day"]
-    scores = band_route_hours(cells).select(
+    scores = band_route_hours(cells, setting).select(
         *key, *CELL_LOAD, "route_fragility", "stress_score", "q50", "q85", "band"
     )
-    return attach(with_time_features(placed(payments)), scores, key, known_small=small)
+    return attach(with_time_features(placed(payments), setting), scores, key, known_small=small)
+
+
+def compare_settings(cells: DataFrame, settings: Mapping[str, StressSettings]) -> DataFrame:
+    """Every observed route and hour under each named setting, and whether its band differs from the usual one.
+
+    The usual band is that of the setting named 'default', or else that of the library's default.
+    """
+    key = ["route_id", "hour_of_day"]
+
+    def under(name: str) -> DataFrame:
+        setting = settings[name]
+        return score_route_hours(with_window_stress(cells, setting=setting), setting).select(
+            F.lit(name).alias("setting"),
+            *key,
+            "n_payments",
+            clock.is_peak_hour(setting=setting).alias("is_peak_hour"),
+            "stress_score",
+            *named(medium_threshold="q50", high_threshold="q85", band=risk.stress_band()),
+            "rolling_failure_rate",
+        )
+
+    rescored = reduce(DataFrame.union, map(under, settings))
+    usual = band_route_hours(cells, settings.get("default", DEFAULT_STRESS)).selectExpr(*key, "band AS usual_band")
+    return rescored.join(usual, key).selectExpr(*rescored.columns, "band <> usual_band AS band_changed")

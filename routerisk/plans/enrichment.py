@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from routerisk.config import RISK_LEVELS, SEED
+from routerisk.config import DEFAULT_STRESS, RISK_LEVELS, SEED, StressSettings
 from routerisk.functions.expressions import named, quote
 from routerisk.operators import outcomes, routing, stress
 from routerisk.operators.ingest import rejection_reason
@@ -14,20 +14,26 @@ from routerisk.sources.tables import read_log, read_table
 
 
 def enrich_payments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    stress_settings: StressSettings = DEFAULT_STRESS,
 ) -> DataFrame:
     """Give unrouted payments a route, provider, stress score, timeout rate and label, and save them as CSV."""
     payments = read_table(spark, data_dir, "payments", required=PAYMENT)
-    return write_enriched(payments, Folder.for_job(spark, output_dir, "enrich"), seed)
+    return write_enriched(payments, Folder.for_job(spark, output_dir, "enrich"), seed, stress_settings)
 
 
-def write_enriched(payments: DataFrame, folder: Folder, seed: int = SEED) -> DataFrame:
+def write_enriched(
+    payments: DataFrame, folder: Folder, seed: int = SEED, setting: StressSettings = DEFAULT_STRESS
+) -> DataFrame:
     """Write `enriched`, `quarantine` and a report, and return the enriched table as read back."""
     checked = payments.select(*PAYMENT, rejection_reason(check_amount=False).alias("reason"))
     folder.write_table("quarantine", checked.where("reason IS NOT NULL"))
     figures = Observation()
-    enriched = outcomes.enrich(checked.where("reason IS NULL"), seed).observe(figures, *_label_figures("failure_risk"))
-    stored = write_csv(enriched, folder, "enriched", ENRICHED)
+    enriched = outcomes.enrich(checked.where("reason IS NULL"), seed, setting=setting)
+    stored = write_csv(enriched.observe(figures, *_label_figures("failure_risk")), folder, "enriched", ENRICHED)
     folder.report("enriched", n_columns=len(ENRICHED), **figures.get)
     return stored
 

@@ -1,34 +1,44 @@
 """Stress and context features of the switch log, one by one and as the feature table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from routerisk.config import HISTORY_CUTOFF_STEP
+from routerisk.config import COMPARED_STRESS, DEFAULT_STRESS, HISTORY_CUTOFF_STEP, StressSettings
+from routerisk.functions import clock, risk
 from routerisk.functions.expressions import named
-from routerisk.operators import features, stress
+from routerisk.operators import drift, features, stress
 from routerisk.operators.features import FEATURE_SOURCES, NetworkStatistics
+from routerisk.session import run_together
 from routerisk.sources.csv_files import write_csv
 from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import FEATURES
 from routerisk.sources.tables import read_log, read_table
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stress_settings: StressSettings = DEFAULT_STRESS
+) -> DataFrame:
     """Add all features to every payment with a route and a step, check them, and save them as CSV."""
     payments, routes = read_log(spark, data_dir, required=(*FEATURE_SOURCES, "timed_out", "failure_risk"))
     folder = Folder.for_job(spark, output_dir, "features")
-    return write_features(features.with_observed_rates(payments), routes, folder, payments.count())
+    return write_features(features.with_observed_rates(payments), routes, folder, payments.count(), stress_settings)
 
 
-def write_features(payments: DataFrame, routes: DataFrame, folder: Folder, n_payments: int) -> DataFrame:
-    """Write `features` and a report, and return the feature table as read back.
+def write_features(
+    payments: DataFrame, routes: DataFrame, folder: Folder, n_payments: int, setting: StressSettings = DEFAULT_STRESS
+) -> DataFrame:
+    """Write `features`, their `statistics` and a report, and return the feature table as read back.
 
     The checks are taken while the table is written, which saves a pass over it.
     """
-    observed = Observation()
-    table = features.feature_table(payments, routes).observe(
-        observed, *named(n_rows="count(*)"), *features.feature_check_aggregates()
+    observed, statistics = Observation(), NetworkStatistics.fit(payments, routes, setting)
+    checks = [*named(n_rows="count(*)"), *features.feature_check_aggregates()]
+    stored, _ = run_together(
+        folder.spark,
+        lambda: write_csv(statistics.apply(payments).observe(observed, *checks), folder, "features", FEATURES),
+        lambda: statistics.save(folder / "statistics"),
     )
-    stored = write_csv(table, folder, "features", FEATURES)
     figures = observed.get
     folder.report(
         "features",
@@ -107,6 +117,33 @@ def frozen_model_input(
     return features.model_features(NetworkStatistics.load(saved).apply(new_payments), "txn_id")
 
 
+def compare_stress_settings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compared: Mapping[str, StressSettings] = COMPARED_STRESS,
+) -> DataFrame:
+    """Rescore every route and hour under several named stress settings, and show which change band.
+
+    Payments are read once. The table `thresholds` gets each setting's thresholds and its payments per band.
+    """
+    folder = Folder.for_job(spark, output_dir, "stress-settings")
+    rescored = folder.write_table("route_hours", stress.compare_settings(_cells(spark, data_dir), compared))
+    per_setting = rescored.groupBy("setting", "medium_threshold", "high_threshold")
+    folder.write_table("thresholds", per_setting.agg(*risk.level_counts("band", "n_payments")))
+    return rescored
+
+
+def feature_drift(spark: SparkSession, data_dir: str, cutoff_step: int = HISTORY_CUTOFF_STEP) -> DataFrame:
+    """How far each model input has moved from the training history on each day from `cutoff_step` on."""
+    payments, routes = read_log(spark, data_dir)
+    history = payments.where(f"step < {cutoff_step}")
+    statistics = NetworkStatistics.fit(history, routes)
+    later = statistics.apply(payments.where(f"step >= {cutoff_step}").select(*FEATURE_SOURCES).distinct())
+    by_day = features.model_features(later.withColumn("day_no", clock.day_no()), "day_no")
+    return drift.population_stability(features.model_input(history, statistics), by_day, "day_no")
+
+
 def _traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return stress.as_traffic(read_table(spark, data_dir, "routed_payments"))
 

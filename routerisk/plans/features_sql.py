@@ -3,27 +3,35 @@
 from routerisk.config import MODEL_FEATURES
 from routerisk.plans.intake_sql import LEVELS
 
-_TIME_COLUMNS = """
+_TIME_COLUMNS_AT_PEAK = """
     CASE WHEN isfinite(amount) AND amount > -1 THEN ln(1 + amount) END AS log_amount,
     ((step % 24 + 24) % 24)::INT AS hour_of_day,
     hour_of_day // 3 * 3 AS time_window,
     printf('%02d-%02d', time_window, time_window + 2) AS time_window_label,
-    (CASE WHEN hour_of_day BETWEEN 18 AND 21 THEN 1.5 WHEN hour_of_day BETWEEN 9 AND 17 THEN 1.2
+    (CASE WHEN hour_of_day BETWEEN {0} AND {1} THEN 1.5 WHEN hour_of_day BETWEEN 9 AND 17 THEN 1.2
           WHEN hour_of_day IS NOT NULL THEN 0.7 END)::DOUBLE AS hour_risk_weight,
-    (hour_of_day BETWEEN 18 AND 21)::INT AS is_peak_hour
+    (hour_of_day BETWEEN {0} AND {1})::INT AS is_peak_hour
 """
+_TIME_COLUMNS = _TIME_COLUMNS_AT_PEAK.format(18, 21)
 
 _MODEL_COLUMNS = ", ".join(f"coalesce({name}, 0)::DOUBLE AS {name}" for name in MODEL_FEATURES)
 
 
-def placed_rows(table: str = "routed_payments") -> str:
+def placed_rows(table: str = "routed_payments", peak: tuple[int, int] = (18, 21)) -> str:
     """A query for the table's rows that have a route and a step, with their time columns."""
     return f"""
-    SELECT *, {_TIME_COLUMNS}, (step - hour_of_day) // 24 AS day_no, step - hour_of_day % 3 AS window_start
+    SELECT *, {_TIME_COLUMNS_AT_PEAK.format(*peak)},
+           (step - hour_of_day) // 24 AS day_no, step - hour_of_day % 3 AS window_start
     FROM {table} WHERE route_id IS NOT NULL AND step IS NOT NULL"""
 
 
-def feature_steps(where: str = "true", scope: str = "0") -> str:
+def feature_steps(
+    where: str = "true",
+    scope: str = "0",
+    weights: tuple[float, ...] = (0.35, 0.25, 0.20, 0.20),
+    peak: tuple[int, int] = (18, 21),
+    quantiles: tuple[float, float] = (0.5, 0.85),
+) -> str:
     """A WITH clause that derives all features from the rows passing `where`, separately per `scope`."""
 
     def scaled(value: str) -> str:
@@ -31,7 +39,7 @@ def feature_steps(where: str = "true", scope: str = "0") -> str:
         return f"CASE WHEN {high} - {low} >= 1e-9 THEN ({value} - {low}) / ({high} - {low}) END"
 
     return f"""
-WITH placed AS (SELECT *, {scope} AS scope FROM ({placed_rows()}) WHERE {where}),
+WITH placed AS (SELECT *, {scope} AS scope FROM ({placed_rows(peak=peak)}) WHERE {where}),
 register AS (SELECT route_id, CASE WHEN isfinite(fragility) THEN fragility END AS route_fragility FROM routes),
 cells AS (
     SELECT *, {scaled("volume_in_window")} AS vol_norm, {scaled("avg_log_amount_in_window")} AS amt_norm,
@@ -41,11 +49,11 @@ cells AS (
                  avg(log_amount) AS avg_log_amount_in_window
           FROM placed GROUP BY ALL)
 ), scored AS (
-    SELECT *, 0.35 * vol_norm + 0.25 * amt_norm + 0.20 * hour_risk_weight / 1.5 + 0.20 * route_fragility
-              AS stress_score
+    SELECT *, {weights[0]} * vol_norm + {weights[1]} * amt_norm + {weights[2]} * hour_risk_weight / 1.5
+              + {weights[3]} * route_fragility AS stress_score
     FROM placed JOIN cells USING (scope, route_id, time_window) LEFT JOIN register USING (route_id)
 ), thresholds AS (
-    SELECT scope, quantile_cont(stress_score, 0.5) AS q50, quantile_cont(stress_score, 0.85) AS q85
+    SELECT scope, quantile_cont(stress_score, {quantiles[0]}) AS q50, quantile_cont(stress_score, {quantiles[1]}) AS q85
     FROM scored GROUP BY scope
 ), banded AS (
     SELECT *, CASE WHEN stress_score >= q85 - 1e-9 THEN 'High' WHEN stress_score >= q50 - 1e-9 THEN 'Medium'
@@ -144,3 +152,48 @@ FROM (SELECT *, (log_amount - channel_mean) / channel_sd AS amount_channel_devia
       LEFT JOIN providers USING (scope, provider_id, time_window)
       LEFT JOIN channels USING (scope, type))
 """
+
+_STEPS_BY_SETTING = {
+    "default": feature_steps(),
+    "fragility_first": feature_steps(weights=(0.25, 0.15, 0.20, 0.40)),
+    "early_peak": feature_steps(weights=(0.30, 0.20, 0.35, 0.15), peak=(16, 19), quantiles=(0.6, 0.9)),
+}
+_ROUTE_HOURS_BY_SETTING = " UNION ALL ".join(
+    f"""({steps}
+    SELECT '{name}' AS setting, route_id, hour_of_day, count(*) AS n_payments, is_peak_hour, stress_score,
+           q50 AS medium_threshold, q85 AS high_threshold, band, rolling_failure_rate
+    FROM features GROUP BY ALL)"""
+    for name, steps in _STEPS_BY_SETTING.items()
+)
+
+STRESS_UNDER_SETTINGS = f"""
+SELECT *, band <> max(band) FILTER (setting = 'default') OVER (PARTITION BY route_id, hour_of_day) AS band_changed
+FROM ({_ROUTE_HOURS_BY_SETTING})
+"""
+
+_AS_FEATURE_ROWS = f"UNPIVOT (value FOR feature IN ({', '.join(MODEL_FEATURES)}))"
+
+FEATURE_DRIFT = f"""
+WITH baseline AS (
+    SELECT feature, value FROM ({feature_steps(where="step < 576")}
+        SELECT DISTINCT txn_id, {_MODEL_COLUMNS} FROM features WHERE failure_risk IN {LEVELS}) {_AS_FEATURE_ROWS}
+), later AS (
+    SELECT day_no, feature, value FROM ({FROZEN_MODEL_INPUT}) {_AS_FEATURE_ROWS}
+    JOIN (SELECT DISTINCT txn_id, step // 24 AS day_no FROM routed_payments) USING (txn_id)
+), deciles AS (
+    SELECT feature, n, list(sorted[(k * n + 9) // 10]) AS cuts
+    FROM (SELECT feature, count(*) AS n, list(value ORDER BY value) AS sorted FROM baseline GROUP BY feature),
+         range(1, 10) AS steps(k)
+    GROUP BY ALL
+), counts AS (
+    SELECT day_no, feature, len(list_filter(cuts, lambda cut: value - cut > 1e-9)) AS bin, count(*) AS n_in_bin
+    FROM (SELECT -1 AS day_no, * FROM baseline UNION ALL SELECT * FROM later) JOIN deciles USING (feature) GROUP BY ALL
+), shares AS (
+    SELECT day_no, feature, bin, n_rows, greatest(coalesce(n_in_bin, 0) / n_rows, 0.0001) AS share
+    FROM (SELECT day_no, feature, sum(n_in_bin)::BIGINT AS n_rows FROM counts GROUP BY ALL)
+    CROSS JOIN range(10) AS bins(bin) LEFT JOIN counts USING (day_no, feature, bin)
+)
+SELECT a.day_no, feature, b.n_rows AS n_baseline, a.n_rows AS n_new,
+       sum((a.share - b.share) * ln(a.share / b.share)) AS psi
+FROM shares AS a JOIN shares AS b USING (feature, bin) WHERE a.day_no >= 0 AND b.day_no = -1 GROUP BY ALL
+"""

@@ -1,12 +1,17 @@
 """Producing route forecasts, explaining them, and holding them against what happened."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routerisk.config import HISTORY_CUTOFF_STEP, SEED
+from routerisk.functions import risk
 from routerisk.ml import explain, next_window
-from routerisk.ml.classifiers import BoostedTrees
-from routerisk.ml.training import Experiment, TrainingSettings
+from routerisk.ml.classifiers import RiskClassifier
+from routerisk.ml.training import Experiment, SavedTraining, TrainingSettings
 from routerisk.operators import evaluation, features, forecast
+from routerisk.plans.training import train_on_log
 from routerisk.sources.csv_files import read_forecast_csv, write_forecast_csv
 from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import FORECAST_KEY
@@ -22,13 +27,13 @@ def publish_route_forecast(
 ) -> DataFrame:
     """Publish a model-based risk level, reason and action per route, channel, time of day and provider.
 
-    Trains the boosted trees, or takes them from the `training_dir` that `train_and_compare_models` wrote for
-    this log. Then scores every payment, writes the forecast as the dashboard's CSV and returns it as read back.
-    A channel with an empty name keeps it, since it is part of a row's key.
+    Trains the boosted trees, or takes them from the `training_dir` that `train_and_compare_models` wrote, along
+    with the statistics that they were trained with. Then scores every payment, writes the forecast as the
+    dashboard's CSV and returns it as read back. A channel with an empty name keeps it, as part of a row's key.
     """
-    _, patterns = _score_log(spark, data_dir, settings, training_dir)
+    _, scored = _score_log(spark, data_dir, settings, training_dir)
     folder = Folder.for_job(spark, output_dir, "forecast")
-    path = write_forecast_csv(explain.predicted_forecast(patterns), folder, "forecast")
+    path = write_forecast_csv(explain.predicted_forecast(scored), folder, "forecast")
     return read_forecast_csv(spark, path, keep_empty_text=True)
 
 
@@ -36,8 +41,53 @@ def explain_predicted_risk(
     spark: SparkSession, data_dir: str, settings: TrainingSettings | None = None, training_dir: str | None = None
 ) -> DataFrame:
     """For each High row of the published forecast, the features that drove the model there, strongest first."""
-    model, patterns = _score_log(spark, data_dir, settings, training_dir)
-    return explain.main_reasons(explain.high_risk_contributions(patterns, model))
+    model, scored = _score_log(spark, data_dir, settings, training_dir)
+    return explain.main_reasons(explain.high_risk_contributions(scored, model))
+
+
+def score_with_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff_step: int = HISTORY_CUTOFF_STEP,
+    settings: TrainingSettings | None = None,
+) -> DataFrame:
+    """Train and save both models on the log before `cutoff_step`, then score the rest from what was saved."""
+    payments, routes = read_log(spark, data_dir)
+    folder = Folder.for_job(spark, output_dir, "saved-models")
+    train_on_log(payments.where(f"step < {cutoff_step}"), routes, folder / "training", settings)
+    return write_scores(payments.where(f"step >= {cutoff_step}"), SavedTraining.load(folder / "training"), folder)
+
+
+def score_new_payments(
+    spark: SparkSession, batch_dir: str, training_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the `routed_payments` of a new batch with saved models and statistics. Nothing is fitted."""
+    payments = read_table(spark, batch_dir, "routed_payments", required=features.FEATURE_SOURCES)
+    saved = SavedTraining.load(Folder(spark, training_dir))
+    return write_scores(payments, saved, Folder.for_job(spark, output_dir, "scores"))
+
+
+def write_scores(payments: DataFrame, saved: SavedTraining, folder: Folder) -> DataFrame:
+    """Write each placed payment's risk by both models, and the boosted trees' forecast for these payments.
+
+    Payments need neither label nor outcome. Models that had no training rows score nothing.
+    """
+    if "timed_out" not in payments.columns:
+        payments = payments.withColumn("timed_out", F.lit(None).cast("boolean"))
+    once = payments.where(F.lit(saved.n_train > 0)).groupBy(*features.FEATURE_SOURCES, "timed_out").count()
+    table = saved.statistics.apply(features.with_observed_rates(once.withColumnRenamed("count", "n_copies")))
+    by_model = (
+        explain.score_features(table, saved.model(name), "txn_id", "n_copies").withColumns(
+            {"model_name": F.lit(name), "selected": F.lit(name == saved.selected)}
+        )
+        for name in saved.MODELS
+    )
+    scored = folder.write_table("scored_payments", reduce(DataFrame.union, by_model))
+    boosted = scored.where("model_name = 'boosted_trees'")
+    write_forecast_csv(explain.predicted_forecast(boosted, weight="n_copies"), folder, "forecast")
+    inputs = ("volume_in_window", "provider_load_norm", "amount_channel_deviation")
+    return scored.select("model_name", "txn_id", "selected", *inputs, "predicted_risk", *risk.PROBABILITIES)
 
 
 def reason_and_action(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +127,13 @@ def forecast_vs_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _score_log(
     spark: SparkSession, data_dir: str, settings: TrainingSettings | None, training_dir: str | None
-) -> tuple[BoostedTrees, DataFrame]:
-    payments, routes = read_log(spark, data_dir)
-    statistics = features.NetworkStatistics.fit(payments, routes)
+) -> tuple[RiskClassifier, DataFrame]:
+    payments = read_table(spark, data_dir, "routed_payments")
     if training_dir:
-        model = BoostedTrees.load(Folder(spark, training_dir) / "models" / "boosted_trees")
+        saved = SavedTraining.load(Folder(spark, training_dir))
+        statistics, model = saved.statistics, saved.model("boosted_trees")
     else:
+        settings = settings or TrainingSettings()
+        statistics = features.NetworkStatistics.fit(payments, read_table(spark, data_dir, "routes"), settings.stress)
         model = Experiment.prepare(features.model_input(payments, statistics), settings=settings).fit_boosted_trees()
-    return model, explain.score_patterns(statistics.apply(payments), model)
+    return model, explain.score_features(statistics.apply(features.with_observed_rates(payments)), model)

@@ -1,50 +1,80 @@
-"""The whole way from raw CSV exports to a chosen model, as one run that can be resumed."""
+"""The whole way from raw CSV exports to a chosen model and its forecast, as one run that can be resumed."""
 
 import logging
 from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routerisk.config import SEED
+from routerisk.config import DEFAULT_STRESS, SEED, StressSettings
 from routerisk.functions import risk
-from routerisk.ml.training import TrainingSettings, train_and_compare
+from routerisk.ml import explain
+from routerisk.ml.training import SavedTraining, TrainingSettings, train_and_compare
 from routerisk.operators import features, routing
 from routerisk.operators.ordering import with_position
+from routerisk.plans.dashboard import refresh_dashboard_from_csv
 from routerisk.plans.enrichment import write_enriched
 from routerisk.plans.features import write_features
 from routerisk.plans.intake import write_ingested, write_profile
-from routerisk.sources.csv_files import read_written_csv
+from routerisk.sources.csv_files import read_forecast_csv, read_written_csv, write_forecast_csv
 from routerisk.sources.exports import read_export_lines
-from routerisk.sources.folders import Folder
-from routerisk.sources.schemas import ENRICHED, FEATURES, TABLES
-from routerisk.sources.tables import read_table
+from routerisk.sources.folders import Folder, describe_files
+from routerisk.sources.schemas import ENRICHED, FEATURES, FORECAST_KEY, TABLES
+from routerisk.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
 # The row and column counts of a stage's tables, by table name.
 Shapes = dict[str, dict[str, int]]
 
+_FORECAST_MODEL = "boosted_trees"
+
 
 def run_all_stages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    stress_settings: StressSettings = DEFAULT_STRESS,
 ) -> DataFrame:
     """Ingest, profile, enrich, build features, train and compare; with the same `output_dir`, resume.
 
     Returns the model comparison with the row counts along the way.
     """
-    read_lines = partial(read_table, spark, data_dir, "payment_lines", required=TABLES["payment_lines"])
-    return StagedRun(read_lines, Folder.for_job(spark, output_dir, "run"), TrainingSettings(seed)).run()
+    settings = TrainingSettings(seed, stress=stress_settings)
+    return StagedRun.of_lines(data_dir, Folder.for_job(spark, output_dir, "run"), settings).run()
+
+
+def forecast_from_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    stress_settings: StressSettings = DEFAULT_STRESS,
+) -> DataFrame:
+    """Run all stages and go on to the route forecast, the dashboard's tables and its alert feed.
+
+    The `output_dir` of an earlier `run_all_stages` on the same input and settings is continued.
+    """
+    settings = TrainingSettings(seed, stress=stress_settings)
+    return StagedRun.of_lines(data_dir, Folder.for_job(spark, output_dir, "run"), settings).publish()
 
 
 def run_csv_exports(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None, seed: int = SEED, generate_ids: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str | None = None,
+    settings: TrainingSettings | None = None,
+    generate_ids: bool = False,
 ) -> DataFrame:
-    """Run all stages straight from a CSV file, or a folder of them, instead of a table of their lines."""
-    folder = Folder.for_job(spark, output_dir, "run")
-    return StagedRun(partial(read_export_lines, spark, csv_path), folder, TrainingSettings(seed), generate_ids).run()
+    """Go from a CSV file, or a folder of them, to the forecast and dashboard, and return the model comparison."""
+    folder, read_lines = Folder.for_job(spark, output_dir, "run"), partial(read_export_lines, spark, csv_path)
+    run = StagedRun(csv_path, read_lines, folder, settings or TrainingSettings(), generate_ids)
+    run.publish()
+    return run.run()
 
 
 class StagedRun:
@@ -52,35 +82,36 @@ class StagedRun:
 
     A stage counts as finished only once its record exists in `finished/`, and that record is written last.
     After a stop, the first stage without one is done again from its start, so half-written output is
-    overwritten and never read.
+    overwritten and never read. Stages that were finished with other settings, or on other files than those now
+    under `input_path`, are refused.
     """
 
-    STAGES = ("ingest", "profile", "enrich", "features", "train")
+    STAGES = ("ingest", "profile", "enrich", "features", "train", "forecast", "dashboard")
 
     def __init__(
         self,
+        input_path: str,
         read_lines: Callable[[], DataFrame],
         folder: Folder,
         settings: TrainingSettings,
         generate_ids: bool = False,
     ):
+        self._input_path = input_path
         self._read_lines = read_lines
         self._folder = folder
         self._settings = settings
         self._generate_ids = generate_ids
         self._records = folder / "finished"
 
-    def run(self) -> DataFrame:
-        """Run the unfinished stages, and return the model comparison with the row counts along the way."""
-        options = {**asdict(self._settings), "generate_ids": self._generate_ids}
-        for stage in self.STAGES:
-            if not self._records.has(f"{stage}.json"):
-                shapes = getattr(self, stage)(self._folder / stage)
-                self._records.commit(f"{stage}.json", {"options": options, "tables": shapes})
-                log.info("Finished stage %s: %s", stage, shapes)
-            elif self._records.read_json(f"{stage}.json")["options"] != options:
-                raise ValueError(f"{self._folder.path} holds a run with another seed or other settings.")
+    @classmethod
+    def of_lines(cls, data_dir: str, folder: Folder, settings: TrainingSettings) -> Self:
+        """A run on the table `payment_lines` of a data folder."""
+        read_lines = partial(read_table, folder.spark, data_dir, "payment_lines", required=TABLES["payment_lines"])
+        return cls(table_path(data_dir, "payment_lines"), read_lines, folder, settings)
 
+    def run(self) -> DataFrame:
+        """Finish all stages up to training, and return the model comparison with the row counts along the way."""
+        self._finish("train")
         accepted, rejected = self._rows("ingest", "payments"), self._rows("ingest", "quarantine")
         return self._folder.read_table("train/model_comparison").selectExpr(
             "model_name",
@@ -91,6 +122,11 @@ class StagedRun:
             "* EXCEPT (model_name, n_balanced)",
         )
 
+    def publish(self) -> DataFrame:
+        """Finish all stages, and return the forecast as the dashboard reads it."""
+        self._finish("dashboard")
+        return read_forecast_csv(self._folder.spark, self._folder.path_of("forecast/forecast"))
+
     def ingest(self, folder: Folder) -> Shapes:
         """Parse and validate the export lines."""
         return _shapes_of(write_ingested(self._read_lines(), folder, self._generate_ids))
@@ -101,7 +137,7 @@ class StagedRun:
 
     def enrich(self, folder: Folder) -> Shapes:
         """Give the accepted payments routes, stress, rates and labels."""
-        write_enriched(self._folder.read_table("ingest/payments"), folder, self._settings.seed)
+        write_enriched(self._folder.read_table("ingest/payments"), folder, self._settings.seed, self._settings.stress)
         return _reported_shape(folder, "enriched")
 
     def features(self, folder: Folder) -> Shapes:
@@ -109,7 +145,7 @@ class StagedRun:
         enriched = read_written_csv(self._folder / "enrich", "enriched", ENRICHED)
         payments = enriched.select(*features.FEATURE_SOURCES, "timeout_rate", "success_rate", "failure_risk")
         routes = routing.DEFAULT_NETWORK.routes(folder.spark)
-        write_features(payments, routes, folder, self._rows("enrich", "enriched"))
+        write_features(payments, routes, folder, self._rows("enrich", "enriched"), self._settings.stress)
         return _reported_shape(folder, "features")
 
     def train(self, folder: Folder) -> Shapes:
@@ -120,9 +156,39 @@ class StagedRun:
         # they were read, and those are interchangeable.
         order = ["txn_id", F.xxhash64(*rows.columns), "read_no"]
         examples = with_position(rows.withColumn("read_no", F.monotonically_increasing_id()), order, "example_no")
-        comparison = train_and_compare(examples.drop("read_no"), folder, "example_no", self._settings)
+        statistics = features.NetworkStatistics.load(self._folder / "features" / "statistics")
+        comparison = train_and_compare(examples.drop("read_no"), statistics, folder, "example_no", self._settings)
         return _shapes_of({"test_predictions": folder.read_table("test_predictions"), "model_comparison": comparison})
 
+    def forecast(self, folder: Folder) -> Shapes:
+        """Predict every row of the feature table, and roll the predictions up to the dashboard's CSV."""
+        model = SavedTraining.load(self._folder / "train").model(_FORECAST_MODEL)
+        scored = explain.score_features(read_written_csv(self._folder / "features", "features", FEATURES), model)
+        path = write_forecast_csv(explain.predicted_forecast(scored).orderBy(*FORECAST_KEY), folder, "forecast")
+        return _shapes_of({"forecast": read_forecast_csv(folder.spark, path)})
+
+    def dashboard(self, folder: Folder) -> Shapes:
+        """Write the dashboard's tables and alerts from the forecast file, and the quality of the model behind it."""
+        refresh_dashboard_from_csv(folder.spark, self._folder.path_of("forecast/forecast"), folder.path)
+        model = self._folder.read_table("train/model_comparison").where(F.col("model_name") == _FORECAST_MODEL)
+        quality = model.select("model_name", "roc_auc", "accuracy", "false_alarm_rate", "missed_incident_rate")
+        folder.write_table("model_quality", quality)
+        return _shapes_of({name: folder.read_table(name) for name in ("shown_rows", "alerts")})
+
+    def _finish(self, last_stage: str) -> None:
+        options = {**asdict(self._settings), "generate_ids": self._generate_ids}
+        source = describe_files(self._folder.spark, self._input_path)
+        for stage in self.STAGES[: self.STAGES.index(last_stage) + 1]:
+            if not self._records.has(f"{stage}.json"):
+                shapes = getattr(self, stage)(self._folder / stage)
+                self._records.commit(f"{stage}.json", {"input": source, "options": options, "tables": shapes})
+                log.info("Finished stage %s: %s", stage, shapes)
+            record = self._records.read_json(f"{stage}.json")
+            if record["options"] != options:
+                raise ValueError(f"{self._folder.path} holds a run with another seed or other settings.")
+            if record["input"] != source:
+                raise ValueError(f"{self._folder.path} holds a run on other input than {self._input_path} is now.")
+
     def _rows(self, stage: str, table: str) -> int:
         return self._records.read_json(f"{stage}.json")["tables"][table]["n_rows"]
 

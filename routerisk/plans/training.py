@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from routerisk.config import HISTORY_CUTOFF_STEP, MODEL_FEATURES, SEED
 from routerisk.functions import clock, risk
 from routerisk.functions.expressions import named
-from routerisk.ml import labels, leakage, smote, split, training
+from routerisk.ml import labels, leakage, smote, split, timeouts, training
+from routerisk.ml.classifiers import MAX_TRAINING_ROWS
 from routerisk.ml.scoring import Scorer
-from routerisk.ml.training import Experiment, TrainingSettings
+from routerisk.ml.training import Experiment, SavedTraining, TrainingSettings
 from routerisk.operators import evaluation, features, stress
 from routerisk.plans.features import model_input
 from routerisk.sources.folders import Folder
@@ -19,8 +20,16 @@ def train_and_compare_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings | None = None
 ) -> DataFrame:
     """Train a random forest and boosted trees on balanced data, evaluate both on test rows, and choose one."""
-    folder = Folder.for_job(spark, output_dir, "training")
-    return training.train_and_compare(model_input(spark, data_dir), folder, settings=settings)
+    return train_on_log(*read_log(spark, data_dir), Folder.for_job(spark, output_dir, "training"), settings)
+
+
+def train_on_log(
+    payments: DataFrame, routes: DataFrame, folder: Folder, settings: TrainingSettings | None = None
+) -> DataFrame:
+    """Fit statistics and both models on a switch log, save them together, and return their comparison."""
+    settings = settings or TrainingSettings()
+    statistics = features.NetworkStatistics.fit(payments, routes, settings.stress)
+    return training.train_and_compare(features.model_input(payments, statistics), statistics, folder, settings=settings)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,30 +64,45 @@ def smote_oversample(
 
 
 def random_forest_predictions(
-    spark: SparkSession, data_dir: str, settings: TrainingSettings | None = None
+    spark: SparkSession, data_dir: str, settings: TrainingSettings | None = None, training_dir: str | None = None
 ) -> DataFrame:
     """The random forest's risk and probabilities for the test payments."""
-    experiment = Experiment.prepare(model_input(spark, data_dir), settings=settings)
+    if training_dir:
+        return SavedTraining.load(Folder(spark, training_dir)).test_predictions("random_forest")
+    experiment = _experiment(spark, data_dir, settings)
     return experiment.test_predictions(experiment.fit_forest())
 
 
 def boosted_trees_predictions(
-    spark: SparkSession, data_dir: str, settings: TrainingSettings | None = None
+    spark: SparkSession, data_dir: str, settings: TrainingSettings | None = None, training_dir: str | None = None
 ) -> DataFrame:
     """The boosted trees' risk and probabilities for the test payments."""
-    experiment = Experiment.prepare(model_input(spark, data_dir), settings=settings)
+    if training_dir:
+        return SavedTraining.load(Folder(spark, training_dir)).test_predictions("boosted_trees")
+    experiment = _experiment(spark, data_dir, settings)
     return experiment.test_predictions(experiment.fit_boosted_trees())
 
 
-def feature_importance(spark: SparkSession, data_dir: str, settings: TrainingSettings | None = None) -> DataFrame:
-    """The thirteen inputs ranked by how much each trained model relies on them."""
-    experiment = Experiment.prepare(model_input(spark, data_dir), settings=settings)
-    return training.ranked_importances(spark, experiment.fit_both())
+def feature_importance(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings | None = None, training_dir: str | None = None
+) -> DataFrame:
+    """The thirteen inputs ranked by their share of the gain of each trained model's splits."""
+    if training_dir:
+        return SavedTraining.load(Folder(spark, training_dir)).folder.read_table("feature_importance")
+    return training.ranked_importances(spark, _experiment(spark, data_dir, settings).fit_both())
 
 
-def boosting_loss_curve(spark: SparkSession, data_dir: str, settings: TrainingSettings | None = None) -> DataFrame:
-    """The boosted model's training and test log loss after each boosting round, to spot under- and overfitting."""
-    experiment = Experiment.prepare(model_input(spark, data_dir), settings=settings)
+def boosting_loss_curve(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings | None = None, training_dir: str | None = None
+) -> DataFrame:
+    """The boosted model's training and test log loss after each boosting round, to spot under- and overfitting.
+
+    A `training_dir` must come from this same log, whose split is then repeated.
+    """
+    if training_dir:
+        saved = SavedTraining.load(Folder(spark, training_dir))
+        return _experiment(spark, data_dir, saved.settings).loss_curve(saved.model("boosted_trees"))
+    experiment = _experiment(spark, data_dir, settings)
     return experiment.loss_curve(experiment.fit_boosted_trees())
 
 
@@ -106,3 +130,29 @@ def backtest_later_days(
     return evaluation.high_risk_rates(stored, ["day_no"]).selectExpr(
         "day_no", "n AS n_scored", "tp + fn AS n_high", "accuracy", "false_alarm_rate", "missed_incident_rate"
     )
+
+
+def predict_payment_timeouts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff_step: int = HISTORY_CUTOFF_STEP,
+    seed: int = SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Each payment's chance of a timeout from `cutoff_step` on, from what was known before its hour began.
+
+    The report `quality` has the AUC, and the predicted and actual share of timeouts, over known outcomes.
+    """
+    folder = Folder.for_job(spark, output_dir, "timeouts")
+    predicted = timeouts.predict_timeouts(*read_log(spark, data_dir), cutoff_step, seed, max_training_rows)
+    stored = folder.write_table("predictions", predicted)
+    folder.report("quality", **timeouts.prediction_quality(stored))
+    return stored
+
+
+def _experiment(spark: SparkSession, data_dir: str, settings: TrainingSettings | None) -> Experiment:
+    settings = settings or TrainingSettings()
+    payments, routes = read_log(spark, data_dir)
+    statistics = features.NetworkStatistics.fit(payments, routes, settings.stress)
+    return Experiment.prepare(features.model_input(payments, statistics), settings=settings)

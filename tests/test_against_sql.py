@@ -42,6 +42,8 @@ STATED_IN_SQL = {
     features.feature_checks: features_sql.FEATURE_CHECKS,
     features.model_input: features_sql.MODEL_INPUT,
     features.frozen_model_input: features_sql.FROZEN_MODEL_INPUT,
+    features.compare_stress_settings: features_sql.STRESS_UNDER_SETTINGS,
+    features.feature_drift: features_sql.FEATURE_DRIFT,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
     evaluation.roc_auc_weighted: evaluation_sql.WEIGHTED_ROC_AUC,

@@ -1,16 +1,17 @@
-"""The classifiers and the jobs around them, judged on held-out payments."""
+"""The classifiers and the jobs around them, measured on held-out payments."""
 
 import math
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from routerisk.config import HISTORY_CUTOFF_STEP, MODEL_FEATURES, RISK_CLASSES, RISK_LEVELS
 from routerisk.functions.risk import PROBABILITIES, PROBABILITY_OF
 from routerisk.ml import explain
-from routerisk.ml.classifiers import BOOSTING, FOREST, BoostedTrees, Forest, WeightedExamples
-from routerisk.ml.training import TrainingSettings
+from routerisk.ml.classifiers import BOOSTING, FOREST, QUICK_FOREST, BoostedTrees, Forest, TrainingRows
+from routerisk.ml.training import Experiment, TrainingSettings
 from routerisk.plans import evaluation_sql, features_sql, forecasting, training, training_sql
 from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import FORECAST
@@ -40,6 +41,20 @@ def fragile_is_high(spark):
     return spark.range(1500).selectExpr("id", *noise).selectExpr("*", label)
 
 
+def examples_with(spark, n_rows, label, **features):
+    """Examples with the given SQL over `id` as label and features; all other features are 0."""
+    columns = (f"double({features.get(name, 0)}) AS {name}" for name in MODEL_FEATURES)
+    return spark.range(n_rows).selectExpr("id AS txn_id", *columns, f"int({label}) AS label")
+
+
+def assert_proper_importances(importances):
+    by_model = importances.orderBy("importance_rank").toPandas().groupby("model_name")
+    assert len(by_model) == 2
+    for _, ranked in by_model:
+        assert sorted(ranked.feature) == sorted(MODEL_FEATURES)
+        assert ranked.importance.sum() == pytest.approx(1) and ranked.importance.is_monotonic_decreasing
+
+
 def assert_proper_predictions(rows):
     for row in rows:
         chances = [row[name] for name in PROBABILITIES]
@@ -66,14 +81,69 @@ def test_both_default_models_match_the_stress_band_on_held_out_rows(spark, month
     assert_matches_sql(folder.read_table("confusion_matrix"), audit_dir, evaluation_sql.CONFUSION_MATRIX)
     assert_matches_sql(folder.read_table("classification_report"), audit_dir, evaluation_sql.CLASSIFICATION_REPORT)
 
-    importances = folder.read_table("feature_importance").orderBy("importance_rank").toPandas()
-    for _, ranked in importances.groupby("model_name"):
-        assert sorted(ranked.feature) == sorted(MODEL_FEATURES)
-        assert ranked.importance.sum() == pytest.approx(1) and ranked.importance.is_monotonic_decreasing
+    assert_proper_importances(training.feature_importance(spark, month_dir, training_dir=folder.path))
+
+
+def test_a_hundred_boosting_rounds_bring_the_test_loss_down(spark, month_dir, trained):
+    _, folder = trained
+    curve = training.boosting_loss_curve(spark, month_dir, training_dir=folder.path).collect()
+    assert [row.round_no for row in curve] == list(range(1, 101))
+    assert curve[-1].train_log_loss < curve[0].train_log_loss and curve[-1].test_log_loss < 0.9
+    tested = training.boosted_trees_predictions(spark, month_dir, training_dir=folder.path).collect()
+    losses = [-math.log(row[PROBABILITY_OF[row.actual_risk]]) for row in tested]
+    assert curve[-1].test_log_loss == pytest.approx(np.mean(losses))
+
+
+def test_a_separable_group_of_three_in_ten_thousand_is_learned(spark):
+    noise = {name: f"IF(id < 30, 2, pmod(xxhash64('{name}', id), 10) / 10)" for name in MODEL_FEATURES}
+    examples = examples_with(spark, 100_000, "IF(id < 30, 0, 1 + id % 2)", **noise)
+    forest = Forest.fit(TrainingRows.of(examples), QUICK_FOREST, balanced=False)
+    assert {row.predicted_risk for row in forest.predict(examples.where("label = 0")).collect()} == {"High"}
+
+
+def test_close_amounts_are_told_apart(spark):
+    examples = examples_with(spark, 400, "id % 2", log_amount="ln(1 + IF(id % 2 = 0, 20000, 24000))")
+    rows = TrainingRows.of(examples)
+    for model in (Forest.fit(rows, QUICK_FOREST), BoostedTrees.fit(rows, FEW_TREES.boosting)):
+        assert all(row.predicted_risk == RISK_CLASSES[row.label] for row in model.predict(examples).collect())
+
+
+def test_a_forest_is_the_same_whatever_the_cores_and_partitions(spark, monkeypatch):
+    noise = {name: f"pmod(xxhash64('{name}', id), 1000)" for name in MODEL_FEATURES}
+    examples = examples_with(spark, 21_000, "pmod(xxhash64(id), 3)", **noise)
+    predictions = []
+    for cores in (2, 13):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = Forest.fit(TrainingRows.of(examples.repartition(cores)), {"numTrees": 3, "maxDepth": 4})
+        predictions.append(forest.predict(examples.where("txn_id < 200")).collect())
+    assert_same_rows(*predictions)
+
+
+def test_boosted_importances_are_shares_of_the_gain_of_both_boosters(spark):
+    """Only fragility tells High from the rest, and nothing tells Medium from Low."""
+    noise = {name: f"pmod(xxhash64('{name}', id), 10) / 10" for name in MODEL_FEATURES}
+    label = f"IF({noise['route_fragility']} > 0.65, 0, 1 + pmod(xxhash64(id), 2))"
+    model = BoostedTrees.fit(TrainingRows.of(examples_with(spark, 2000, label, **noise)), {"maxIter": 3, "maxDepth": 2})
+    gains, nodes = Counter(), [tree._java_obj.rootNode() for booster in model.boosters for tree in booster.trees]
+    while nodes:
+        if (node := nodes.pop()).numDescendants():
+            gains[MODEL_FEATURES[node.split().featureIndex()]] += node.gain() * node.impurityStats().count()
+            nodes += [node.leftChild(), node.rightChild()]
+    assert model.importances() == pytest.approx({name: gains[name] / gains.total() for name in MODEL_FEATURES})
+    assert model.importances()["route_fragility"] > 0.9
+
+
+def test_the_bound_on_training_rows_spares_rare_classes_and_the_test_set(spark):
+    examples = examples_with(spark, 5000, "IF(id < 50, 0, 1 + id % 2)", log_amount="id")
+    experiment = Experiment.prepare(examples, settings=TrainingSettings(max_training_rows=900))
+    assert sum(experiment.balanced.class_sizes) == pytest.approx(900, rel=0.2)
+    fitted_on = {row.features[0] for row in experiment.balanced.rows.collect()}
+    assert {row.log_amount for row in experiment.split.train.where("label = 0").collect()} <= fitted_on
+    assert experiment.test_predictions(Forest(None)).count() == 1000
 
 
 def test_the_loss_curve_is_the_log_loss_of_each_shorter_model(fragile_is_high):
-    examples = WeightedExamples.of(fragile_is_high.union(fragile_is_high.where("id < 300")))
+    examples = TrainingRows.of(fragile_is_high.union(fragile_is_high.where("id < 300")))
     curve = BoostedTrees.fit(examples, {"maxIter": 3, "maxDepth": 2}).log_losses(examples)
     for length in (1, 3):
         model = BoostedTrees.fit(examples, {"maxIter": length, "maxDepth": 2})
@@ -85,7 +155,7 @@ def test_the_loss_curve_is_the_log_loss_of_each_shorter_model(fragile_is_high):
 
 @pytest.mark.parametrize("label", [0, 1])
 def test_models_fitted_on_one_class_predict_it(fragile_is_high, label):
-    examples = WeightedExamples.of(fragile_is_high.where(f"label = {label}"))
+    examples = TrainingRows.of(fragile_is_high.where(f"label = {label}"))
     for model in (Forest.fit(examples, FEW_TREES.forest), BoostedTrees.fit(examples, {"maxIter": 2, "maxDepth": 2})):
         rows = model.predict(fragile_is_high).collect()
         assert_proper_predictions(rows)
@@ -93,16 +163,16 @@ def test_models_fitted_on_one_class_predict_it(fragile_is_high, label):
 
 
 def test_explanations_find_the_cause_and_add_up(fragile_is_high):
-    model = BoostedTrees.fit(WeightedExamples.of(fragile_is_high), {"maxIter": 2, "maxDepth": 3})
+    model = BoostedTrees.fit(TrainingRows.of(fragile_is_high), {"maxIter": 2, "maxDepth": 3})
     table = fragile_is_high.selectExpr(
         "*",
         "string(route_fragility) AS route_id",
         "'DEBIT' AS type",
         "0 AS time_window",
         "'P' AS provider_id",
-        "true AS timed_out",
+        "1D AS timeout_rate",
     )
-    contributions = explain.high_risk_contributions(explain.score_patterns(table, model), model).cache()
+    contributions = explain.high_risk_contributions(explain.score_features(table, model), model).cache()
     for _, rows in contributions.toPandas().groupby("route"):
         assert rows.contribution.sum() == pytest.approx(rows.p_high.iloc[0] - rows.typical_p_high.iloc[0])
     causes = explain.main_reasons(contributions).where("feature_rank = 1").collect()
@@ -186,6 +256,7 @@ def test_a_new_route_gets_a_forecast_with_or_without_history(spark, tmp_path):
 def test_model_jobs_cope_with_unruly_tables(spark, unruly_dir):
     for job in (training.random_forest_predictions, training.boosted_trees_predictions):
         assert_proper_predictions(job(spark, unruly_dir, FEW_TREES).collect())
+    assert_proper_importances(training.feature_importance(spark, unruly_dir, FEW_TREES))
     curve = training.boosting_loss_curve(spark, unruly_dir, FEW_TREES).collect()
     assert [row.round_no for row in curve] == [1, 2, 3, 4]
     assert curve[-1].train_log_loss < curve[0].train_log_loss

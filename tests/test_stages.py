@@ -1,24 +1,24 @@
 import math
-from functools import partial
+import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from routerisk import cli
+from routerisk.config import CHANNELS
 from routerisk.ml.training import TrainingSettings
 from routerisk.plans import intake_sql, stages, training_sql
 from routerisk.plans.stages import StagedRun
-from routerisk.sources.csv_files import read_written_csv
+from routerisk.sources.csv_files import read_forecast_csv, read_written_csv
 from routerisk.sources.schemas import ENRICHED, FEATURES
-from routerisk.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 SMALL_MODELS = TrainingSettings(forest={"numTrees": 5, "maxDepth": 6}, boosting={"maxIter": 3, "maxDepth": 5})
 
 
-def test_a_stopped_run_resumes_and_leaves_the_same_tables(spark, month_dir, folder, monkeypatch):
-    read_lines = partial(read_table, spark, month_dir, "payment_lines")
-    unbroken = StagedRun(read_lines, folder / "unbroken", SMALL_MODELS).run().collect()
+def test_a_stopped_run_resumes_and_leaves_the_same_tables(spark, month_dir, tiny_dir, folder, monkeypatch):
+    unbroken = StagedRun.of_lines(month_dir, folder / "unbroken", SMALL_MODELS).run().collect()
     sql = f"SELECT count(*), count(*) FILTER (status = 'ok') FROM ({intake_sql.PARSED_PAYMENT_LINES})"
     [(n_lines, n_ok)] = run_sql(month_dir, sql)[1]
     n_test = math.ceil(n_ok / 5)
@@ -26,12 +26,12 @@ def test_a_stopped_run_resumes_and_leaves_the_same_tables(spark, month_dir, fold
     assert all(0.72 <= row.accuracy <= 0.88 for row in unbroken)
     assert sorted(row.selected for row in unbroken) == [False, True]
 
-    def stop_halfway(payments, routes, output, n_payments):
+    def stop_halfway(payments, routes, output, n_payments, setting):
         # A cut-off file, made up for the test.
         output.write_text("features/part-0.csv", "txn_id,st")
         raise InterruptedError
 
-    run = StagedRun(read_lines, folder / "stopped", SMALL_MODELS)
+    run = StagedRun.of_lines(month_dir, folder / "stopped", SMALL_MODELS)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(stages, "write_features", stop_halfway)
         run.run()
@@ -44,11 +44,46 @@ def test_a_stopped_run_resumes_and_leaves_the_same_tables(spark, month_dir, fold
 
     with pytest.raises(ValueError, match="another seed"):
         stages.run_all_stages(spark, month_dir, folder.path_of("stopped"), seed=1)
+    with pytest.raises(ValueError, match="other input"):
+        StagedRun.of_lines(tiny_dir, folder / "stopped", SMALL_MODELS).run()
 
 
-def test_a_run_without_usable_lines_reports_zero_counts(spark, empty_dir):
-    rows = stages.run_all_stages(spark, empty_dir).collect()
+def test_default_models_reach_the_ceiling_of_the_labels_and_forecast_the_stress_bands(spark, month_dir, folder):
+    assert all(0.68 <= row.accuracy <= 0.88 for row in stages.run_all_stages(spark, month_dir, folder.path).collect())
+    forecast = {row[:4]: row for row in stages.forecast_from_exports(spark, month_dir, folder.path).collect()}
+
+    table = read_written_csv(folder / "features", "features", FEATURES).toPandas()
+    medium, high = table.stress_score.quantile([0.5, 0.85]) - 1e-9
+    table["band"] = np.select([table.stress_score >= high, table.stress_score >= medium], ["High", "Medium"], "Low")
+    groups = dict(list(table.groupby(["route_id", "type", "time_window_label", "provider_id"])))
+    figures = ((*key, row.transaction_count, row.timeout_rate_pct) for key, row in forecast.items())
+    assert_same_rows(figures, [(*key, len(rows), 100 * rows.timeout_rate.mean()) for key, rows in groups.items()])
+    agreeing = [forecast[key].failure_risk in set(rows.band.mode()) for key, rows in groups.items() if len(rows) >= 30]
+    assert sum(agreeing) >= 0.9 * len(agreeing) > 0
+    assert folder.read_table("dashboard/model_quality").first().model_name == "boosted_trees"
+
+
+def test_a_five_column_csv_ends_in_alerts_and_a_changed_one_is_refused(spark, tmp_path, folder):
+    draw, export = random.Random(1), tmp_path / "export.csv"
+    lines = [f"{draw.randrange(200)},{draw.choice(CHANNELS)},{draw.randrange(9999)},C1,M2" for _ in range(600)]
+    export.write_text("\n".join(["step,type,amount,nameOrig,nameDest", *lines]))
+    arguments = (spark, str(export), folder.path, SMALL_MODELS, True)
+    assert {row.n_features for row in stages.run_csv_exports(*arguments).collect()} == {600}
+    forecast = read_forecast_csv(spark, folder.path_of("forecast/forecast")).collect()
+    assert sum(row.transaction_count for row in forecast) == 600
+    alerts = folder.read_table("dashboard/alerts").collect()
+    high_routes = {row.route for row in forecast if row.failure_risk == "High"}
+    assert len(alerts) == 8 and all(any(route in row.message for route in high_routes) for row in alerts)
+
+    export.write_text(export.read_text() + "\n7,DEBIT,1,C1,M2")
+    with pytest.raises(ValueError, match="other input"):
+        stages.run_csv_exports(*arguments)
+
+
+def test_a_run_without_usable_lines_reports_zero_counts(spark, empty_dir, folder):
+    rows = stages.run_all_stages(spark, empty_dir, folder.path).collect()
     assert [row[1:] for row in rows] == [(0, 0, 0, 0, 0, 0, None, None, None, None, False)] * 2
+    assert stages.forecast_from_exports(spark, empty_dir, folder.path).collect() == []
 
 
 def test_the_command_line_runs_a_job_and_saves_its_result(spark, tiny_dir, folder):
@@ -62,3 +97,10 @@ def test_the_command_line_passes_on_the_options_that_a_job_has(spark, tiny_dir,
     assert folder.has("unassigned")
     with pytest.raises(SystemExit):
         cli.main(["risk_kpis", tiny_dir, "--seed", "1"], spark)
+
+
+def test_the_command_line_takes_stress_settings(spark, tiny_dir, folder):
+    night = '{"first_peak_hour": 1, "last_peak_hour": 2}'
+    cli.main(["enrich_payments", tiny_dir, "--output-dir", folder.path, "--stress-settings", night], spark)
+    at_peak = read_written_csv(folder, "enriched", ENRICHED).where("hour_risk_weight = 1.5")
+    assert {row.hour_of_day for row in at_peak.collect()} == {1, 2}
