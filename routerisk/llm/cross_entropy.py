@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routerisk.functions.expressions import named
-from routerisk.llm.words import LOWER_CASE, HashIndex, Words, bounds_of, mix, run_sums
+from routerisk.llm.words import LOWER_CASE, HashIndex, Words, mix, run_sums
 from routerisk.llm.workers import map_groups, map_slices
 from routerisk.operators.staging import stage, stage_with
 from routerisk.sources.folders import Folder

@@ -26,7 +26,9 @@ _FURNITURE_WORDS = re.compile(
       |related|share|social|comments?|replies)(?![a-z])""",
     re.VERBOSE,
 )
-_FURNITURE_TAGS = frozenset("head nav header footer aside menu dialog button select noscript template svg iframe".split())
+_FURNITURE_TAGS = frozenset(
+    "head nav header footer aside menu dialog button select noscript template svg iframe".split()
+)
 _INLINE_TAGS = frozenset(
     """a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby s samp small span strike
     strong sub sup time tt u var wbr img""".split()

@@ -65,9 +65,8 @@ def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSet
     Null or empty html gives an empty text. A page without url, or from a host with too few pages for a template, is
     read by its own markup. Repeated rows and rows without id each get a result. Other columns are ignored.
     """
-    hosted = pages.select(
-        F.col("page_id").cast("long"), "url", "html", F.nullif(F.regexp_extract("url", _HOST, 1), F.lit("")).alias("host")
-    )
+    host = F.nullif(F.regexp_extract("url", _HOST, 1), F.lit("")).alias("host")
+    hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host)
 
     def extract(batches: Batches) -> Batches:
         for batch in batches:

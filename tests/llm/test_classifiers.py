@@ -46,7 +46,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
         marks = [(i % 4 == 0) ^ (flipped and zlib.crc32(str(i).encode()) % 5 == 0) for i in range(80)]
         labels = [(i, int(mark), int(mark)) for i, mark in enumerate(marks)]
         data_dir = write_tables(tmp_path, documents=enumerate(texts), labels=labels)
-        results.append(queries.toxicity_scores(spark, data_dir).union(queries.quality_scores(spark, data_dir)).collect())
+        both = queries.toxicity_scores(spark, data_dir).union(queries.quality_scores(spark, data_dir))
+        results.append(both.collect())
     assert_same_rows(*results, tolerance=0)
 
 

@@ -26,11 +26,14 @@ def made_up(seed, prefix, length, characters=string.ascii_letters + string.digit
 
 
 def test_rule_findings_match_plain_regular_expressions(spark, tmp_path):
-    parts = ["token", "API_KEY", "paſſword", "Secret", "=", ": ", "'", '"', " ", "\n", "😀", "é", "AKIA", "0" * 8, "abcdef"]
+    parts = ["token", "API_KEY", "paſſword", "Secret", "=", ": ", "'", '"', " ", "\n", "😀", "é", "AKIA"]
+    parts += ["0" * 8, "abcdef"]
     draw = random.Random(3)
     texts = ["".join(draw.choices(parts, [1] * 13 + [6, 3], k=80)) for _ in range(400)]
-    texts += [None, "", texts[0], f"{sentence(1, 150_000)} passwd=hunter2", "token=token=abc", "token:abc secret=123456"]
-    found = {row.doc_id: row for row in queries.secret_findings(spark, write_tables(tmp_path, documents=enumerate(texts))).collect()}
+    texts += [None, "", texts[0], f"{sentence(1, 150_000)} passwd=hunter2"]
+    texts += ["token=token=abc", "token:abc secret=123456"]
+    data_dir = write_tables(tmp_path, documents=enumerate(texts))
+    found = {row.doc_id: row for row in queries.secret_findings(spark, data_dir).collect()}
     assert len(found) == len(texts) and min(sum(row[column] for row in found.values()) for column in (1, 2, 3)) > 20
     for doc_id, text in enumerate(texts):
         spans = sorted(
@@ -59,7 +62,8 @@ def test_formats_are_recognised_without_a_keyword(spark, scanner):
         "github_token": made_up(1000, "ghp_", 36),
         "stripe_key": made_up(1000, "sk_live_", 24),
     }
-    found = column_for(spark, [f"né https://example.org/{secret}." for secret in secrets.values()], scanner.spans(spark))
+    texts = [f"né https://example.org/{secret}." for secret in secrets.values()]
+    found = column_for(spark, texts, scanner.spans(spark))
     assert [[span[:4] for span in spans] for spans in found] == [
         [(23, 23 + len(secret), "format", name)] for name, secret in secrets.items()
     ]

@@ -52,7 +52,8 @@ def test_matches_are_exact_and_reach_the_recall_of_brute_force(spark):
 
 def test_odd_items_and_texts_in_several_indexes(spark):
     question, long = sentence(1, 30), sentence(2, 150_000)
-    items = [(1, question), (1, question), (2, "Zéro"), (3, "Two plus two?"), (4, None), (5, "?!"), (None, "No id here")]
+    items = [(1, question), (1, question), (2, "Zéro"), (3, "Two plus two?")]
+    items += [(4, None), (5, "?!"), (None, "No id here")]
     halves = " ".join(prose(1, 30)[:15]), " ".join(prose(1, 30)[15:])
     texts = [None, "", *halves, long, f"{long} {question}", question.upper().replace(" ", ",\n"), "two, plus TWO: ZÉRO"]
     matches = benchmark_matches(frame(spark, "benchmark", items), DecontaminationSettings(index_bytes=100))

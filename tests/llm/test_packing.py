@@ -35,8 +35,8 @@ def sequence_lengths(pieces, capacity):
 
 
 def test_the_query_covers_every_token_once_with_little_padding(spark, month_dir):
-    tokenizer, pieces = Tokenizer.from_file(queries.default_tokenizer()), queries.packed_pieces(spark, month_dir).collect()
-    rows = read_rows(month_dir, "documents")
+    tokenizer = Tokenizer.from_file(queries.default_tokenizer())
+    rows, pieces = read_rows(month_dir, "documents"), queries.packed_pieces(spark, month_dir).collect()
     ids = {row["doc_id"]: [*tokenizer.encode(row["text"], add_special_tokens=False).ids, 1] for row in rows}
     covered = Counter()
     for piece in sorted(pieces):
@@ -58,7 +58,8 @@ def test_pieces_of_odd_and_long_texts_give_back_their_ids_under_any_partitioning
     rebuilt, tokenizer = defaultdict(list), Tokenizer.from_file(file)
     for piece in sorted(pieces):
         rebuilt[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
-    assert list(rebuilt.values()) == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    assert list(rebuilt.values()) == expected
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):

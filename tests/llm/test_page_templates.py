@@ -28,11 +28,13 @@ LONE_PAGES = {
 
 def anonymous_page(seed):
     """A page whose markup does not say what its parts are, and its article."""
-    title, paragraphs = sentence(seed, 6), [sentence(f"{seed} {place}", 60) for place in range(seed % 5)] + [f"End {seed}"]
+    title = sentence(seed, 6)
+    paragraphs = [sentence(f"{seed} {place}", 60) for place in range(seed % 5)] + [f"End {seed}"]
     remarks = (f"<div class=r><b>u{place}</b><p>{sentence(f'{seed}r{place}', 15)}</div>" for place in range(seed % 3))
     source = f"""<html><body><div class=a><p>Welcome to our site<p>{sentence("about", 200)}</div>
         <div class=b>{sentence(f"offer {seed}", 8)}</div>
-        <div class=c><h1>{title}</h1><div class=d><p>{"<p>".join(paragraphs)}<div class=e>Tell a friend</div></div></div>
+        <div class=c><h1>{title}</h1>
+        <div class=d><p>{"<p>".join(paragraphs)}<div class=e>Tell a friend</div></div></div>
         <div class=f>{"".join(remarks)}</div><div class=g>Imprint</div></body></html>"""
     return source, " ".join([title, *paragraphs])
 
