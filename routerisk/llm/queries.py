@@ -120,6 +120,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    nearest_embeddings,
+    toxicity_scores,
+    secret_findings,
+    packed_pieces,
+    page_texts,
+    duplicate_groups,
+    quality_scores,
+    licence_findings,
+    target_likeness,
+    benchmark_overlap,
+)
+
+
 def _decisions(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = documents.select("doc_id", *named(held_out=held_out(), score=score))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -2,23 +2,10 @@ import pytest
 
 import corpus_pipeline
 from routerisk.llm import queries
+from routerisk.llm.__main__ import main
 from tests.llm.support import sentence, write_tables
 from tests.llm.test_classifiers import insulting
 
-QUERIES = (
-    queries.nearest_embeddings,
-    queries.toxicity_scores,
-    queries.secret_findings,
-    queries.packed_pieces,
-    queries.page_texts,
-    queries.duplicate_groups,
-    queries.quality_scores,
-    queries.licence_findings,
-    queries.target_likeness,
-    queries.benchmark_overlap,
-    corpus_pipeline.run,
-)
-
 
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path, folder):
     question, clean = sentence("question", 30), [(i, sentence(i, 80)) for i in range(100)]
@@ -48,6 +35,12 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert corpus_pipeline.run(spark, data_dir).exceptAll(pieces).isEmpty()
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []
+
+
+def test_the_command_line_runs_a_query_and_saves_its_result(spark, tmp_path, folder):
+    data_dir = write_tables(tmp_path, documents=[(7, "So: two plus two?")], benchmark=[(3, "Two plus two")])
+    main(["benchmark_overlap", data_dir, "--result-dir", folder.path_of("result")], spark)
+    assert folder.read_table("result").collect() == [(7, True, 1, "3", 0)]
