@@ -1,5 +1,8 @@
 """Exact comparison of shingle sets in tiles of bounded size, and the components that their links form."""
 
+import math
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,16 +27,13 @@ def verified_links(
     a spanning forest, never all pairs. `sets` gives each document's `component`, `n_shingles` and `shingles`; the
     last may omit shingles that no other component has.
     """
-    members = stage(members.join(sets.select("doc_id", "n_shingles"), "doc_id"), folder)
+    sized = members.join(sets.select("doc_id", "n_shingles"), "doc_id")
+    members, total = stage_with(sized, folder, n="sum(n_shingles)")
+    n_blocks = f"least(count_if({{0}}), ceil(sum(IF({{0}}, n_shingles, 0)) / {block_shingles}))".format
     blocks = (
         members.groupBy("cohort")
-        .agg(*named(of_probes="sum(IF(probe, n_shingles, 0))", of_others="sum(IF(probe, 0, n_shingles))"))
-        .where(f"of_probes + of_others > {2 * block_shingles}")
-        .selectExpr(
-            "cohort",
-            f"ceil(of_probes / {block_shingles}) AS probe_blocks",
-            f"ceil(of_others / {block_shingles}) AS other_blocks",
-        )
+        .agg(*named(size="sum(n_shingles)", probe_blocks=n_blocks("probe"), other_blocks=n_blocks("NOT probe")))
+        .where(f"size > {2 * block_shingles}")
     )
     dealt = attach(members, blocks, ["cohort"]).selectExpr(
         "*",
@@ -41,14 +41,17 @@ def verified_links(
                        probe_blocks + pmod(xxhash64(doc_id), other_blocks)), 0) AS block""",
         "explode(sequence(0L, coalesce(probe_blocks + IF(probe, other_blocks, 0) - 1, 0))) AS partner",
     )
+    # Most cohorts are a handful of documents, and travel in bundles.
+    n_bundles = math.ceil((total["n"] or 1) / block_shingles)
     tiles = dealt.selectExpr(
         "cohort",
         "doc_id",
         "least(block, partner) AS low",
         "greatest(block, partner) AS high",
         "probe AND block <= partner AS probe",
+        f"IF(size IS NULL, pmod(xxhash64(cohort), {n_bundles}), xxhash64(cohort, low, high)) AS bundle",
     ).join(sets.select("doc_id", "component", "n_shingles", "shingles"), "doc_id")
-    return map_groups(tiles, ["cohort", "low", "high"], lambda tile: _link_tile(tile, percent), "a long, b long")
+    return map_groups(tiles, ["bundle"], lambda bundle: _link_bundle(bundle, percent), "a long, b long")
 
 
 def smallest_reachable(links: DataFrame, task_links: int, folder: Folder) -> DataFrame:
@@ -71,22 +74,39 @@ def merged(table: DataFrame, column: str, reachable: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("smallest", column)).drop("smallest")
 
 
-def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
-    sets = tile["shingles"].combine_chunks()
-    bounds, sizes = bounds_of(sets.value_lengths().to_numpy()), tile["n_shingles"].to_numpy()
-    distinct, shingles = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    before = tile["component"].to_numpy()
+def _link_bundle(bundle: pa.Table, percent: int) -> pa.Table:
+    key = ["cohort", "low", "high"]
+    bundle = bundle.sort_by([(name, "ascending") for name in key])
+    starts = np.flatnonzero(np.diff([bundle[name].to_numpy() for name in key]).any(axis=0)) + 1
+    sets = bundle["shingles"].combine_chunks()
+    shingles, bounds = sets.flatten().to_numpy(), bounds_of(sets.value_lengths().to_numpy())
+    sizes, probes, before = (bundle[name].to_numpy() for name in ("n_shingles", "probe", "component"))
     after = before.copy()
-    for probe in np.flatnonzero(tile["probe"].to_numpy()):
-        if (after == after[probe]).all():
+    for start, end in pairwise([0, *starts, len(bundle)]):
+        own_sets = shingles[bounds[start] : bounds[end]], bounds[start : end + 1] - bounds[start]
+        _link_tile(*own_sets, sizes[start:end], probes[start:end], after[start:end], percent)
+    a, b = np.unique(np.stack([before, after])[:, before != after], axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def _link_tile(
+    shingles: np.ndarray,
+    bounds: np.ndarray,
+    sizes: np.ndarray,
+    probes: np.ndarray,
+    components: np.ndarray,
+    percent: int,
+) -> None:
+    """Merge in place the component of each probe with those of all documents that are similar enough to it."""
+    distinct, numbers = np.unique(shingles, return_inverse=True)
+    for probe in np.flatnonzero(probes):
+        if (components == components[probe]).all():
             break
         held = np.zeros(len(distinct), bool)
-        held[shingles[bounds[probe] : bounds[probe + 1]]] = True
-        common = run_sums(held.take(shingles), bounds, np.int64)
-        linked = np.append(after[100 * common >= percent * (sizes + sizes[probe] - common)], after[probe])
-        after[np.isin(after, linked)] = linked.min()
-    components, first = np.unique(before[before != after], return_index=True)
-    return pa.table({"a": components, "b": after[before != after][first]})
+        held[numbers[bounds[probe] : bounds[probe + 1]]] = True
+        common = run_sums(held.take(numbers), bounds, np.int64)
+        linked = np.append(components[100 * common >= percent * (sizes + sizes[probe] - common)], components[probe])
+        components[np.isin(components, linked)] = linked.min()
 
 
 def _resolve_links(links: pa.Table) -> pa.Table:

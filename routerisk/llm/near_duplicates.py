@@ -8,8 +8,12 @@ Buckets are never capped and their pairs are never listed. Copies are reduced to
 compared with two pivots from its buckets, which settles large groups of near copies in linear time. In buckets that
 still span components, a document that has too few shingles in common with other components is ruled out, which
 settles passages that many documents quote. Only what remains is compared tile by tile.
+
+Hashes that many documents share are aggregated within tasks first. What is joined back to them is staged, because
+adaptive execution splits the hot keys of a join only when both its sides come straight from a shuffle.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -43,9 +47,9 @@ class MinHashSettings:
     n_collections: int = 24
     collection_size: int = 3
     seed: int = 42
-    block_shingles: int = 250_000
+    block_shingles: int = 120_000
     task_links: int = 1_000_000
-    few_components: int = 5_000
+    few_probes: int = 2_000
 
 
 def near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
@@ -69,21 +73,21 @@ def near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHashSet
         classes = attach(sketches, copied.where("n > 1").drop("n"), _DIGEST)
         classes = classes.withColumn("component", F.coalesce("original", "doc_id"))
 
-        colliding = stage(_with_shared_collections(classes.where("component = doc_id")), folder)
+        colliding = stage(_with_shared_collections(classes.where("component = doc_id"), folder), folder)
         shingles = per_text(spark, lambda some: _shingle_lists(some, settings), "array<long>")
         sets = matching(texts, colliding.select("doc_id", "version")).select("doc_id", shingles.alias("shingles"))
         candidates = colliding.join(sets, "doc_id").dropDuplicates(["doc_id"]).withColumn("component", F.col("doc_id"))
         for reachable in _merges(candidates, settings, folder):
             classes = merged(classes, "component", reachable)
-        return stage(classes.select("doc_id", "n_shingles", *named(component_id="component", kept="doc_id = component")))
+        return stage(classes.selectExpr("doc_id", "n_shingles", "component component_id", "doc_id = component AS kept"))
 
 
 def drop_near_duplicates(documents: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """One row, with all its columns, of every group of near duplicates. Rows without id all stay."""
     kept = near_duplicates(documents, settings).where("kept").select("doc_id")
     rows = documents.selectExpr("doc_id", "xxhash64(text) AS version", "struct(*) AS row").join(kept, "doc_id")
-    once = rows.selectExpr("row", "row_number() OVER (PARTITION BY doc_id ORDER BY version) AS place").where("place = 1")
-    return once.select("row.*").union(documents.where("doc_id IS NULL"))
+    ranked = rows.selectExpr("row", "row_number() OVER (PARTITION BY doc_id ORDER BY version) AS place")
+    return ranked.where("place = 1").select("row.*").union(documents.where("doc_id IS NULL"))
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,12 +124,12 @@ def _sketches(texts: pa.Array, settings: MinHashSettings) -> pa.Array:
     )
 
 
-def _with_shared_collections(originals: DataFrame) -> DataFrame:
+def _with_shared_collections(originals: DataFrame, folder: Folder) -> DataFrame:
     """Keep only collections that recur, since a table key can collide only if both its halves do."""
     uses = originals.selectExpr("doc_id", "version", "n_shingles", "explode(collections) AS collection")
-    shared = uses.groupBy("collection").count().where("count > 1").select("collection")
+    shared = stage(uses.groupBy("collection").count().where("count > 1").select("collection"), folder)
     return (
-        attach(uses, shared, ["collection"], "inner")
+        uses.join(shared, "collection", "left_semi")
         .groupBy("doc_id", "version", "n_shingles")
         .agg(*named(collections="sort_array(collect_list(collection))"))
         .where("size(collections) > 1")
@@ -142,11 +146,11 @@ def _buckets(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _open_buckets(candidates: DataFrame) -> DataFrame:
+def _open_buckets(candidates: DataFrame, folder: Folder) -> DataFrame:
     """The rows of the buckets that span several components, with the `lowest` of those."""
     members = _buckets(candidates)
     spans = members.groupBy("bucket").agg(*named(lowest="min(component)", highest="max(component)"))
-    return attach(members, spans.where("lowest < highest").drop("highest"), ["bucket"], "inner")
+    return members.join(stage(spans.where("lowest < highest").drop("highest"), folder), "bucket")
 
 
 def _merges(candidates: DataFrame, settings: MinHashSettings, folder: Folder) -> Iterator[DataFrame]:
@@ -156,20 +160,23 @@ def _merges(candidates: DataFrame, settings: MinHashSettings, folder: Folder) ->
         links = verified_links(members, sets, settings.percent, settings.block_shingles, folder)
         return smallest_reachable(links, settings.task_links, folder)
 
-    candidates, left = stage_with(candidates, folder, n="count(*)")
+    candidates, most_probes = stage(candidates, folder), math.inf
     for attempt in count():
-        reachable = confirmed(_around_pivots(candidates, attempt), candidates)
+        reachable = confirmed(_around_pivots(candidates, attempt, folder), candidates)
         yield reachable
-        n_before = left["n"]
-        unsettled = _unsettled(merged(candidates, "component", reachable), settings.percent)
-        candidates, left = stage_with(unsettled, folder, n="approx_count_distinct(component)")
-        if left["n"] <= settings.few_components or left["n"] > 0.75 * n_before:
-            break
-    if left["n"]:
-        yield confirmed(_neighbourhoods(candidates, settings, folder), candidates)
-
-
-def _around_pivots(candidates: DataFrame, attempt: int) -> DataFrame:
+        unsettled = _unsettled(merged(candidates, "component", reachable), settings.percent, folder)
+        candidates, left = stage_with(unsettled, folder, n="count(*)")
+        if not left["n"]:
+            return
+        members = stage(_neighbourhoods(candidates, settings, folder), folder)
+        n_probes = members.where("probe").groupBy("cohort").count().agg(F.max("count")).first()[0] or 0
+        if n_probes <= settings.few_probes or n_probes > 0.75 * most_probes:
+            yield confirmed(members, candidates)
+            return
+        most_probes = n_probes
+
+
+def _around_pivots(candidates: DataFrame, attempt: int, folder: Folder) -> DataFrame:
     """Cohorts of a pivot, as the probe, and the documents of other components that most often share its bucket.
 
     A bucket has two pivots: a random member, which is typical of a group of near copies, and the shortest, which is
@@ -183,10 +190,10 @@ def _around_pivots(candidates: DataFrame, attempt: int) -> DataFrame:
         for kind, order in orders.items()
         for column in ("doc_id", "component")
     }
-    pivots = members.groupBy("bucket").agg(*named(n="count(*)", **leaders)).where("n > 1").drop("n")
+    pivots = stage(members.groupBy("bucket").agg(*named(n="count(*)", **leaders)).where("n > 1").drop("n"), folder)
     offers = as_rows({"kind": f"'{kind}'", "cohort": f"{kind}_doc_id", "owner": f"{kind}_component"} for kind in orders)
     choices = (
-        attach(members, pivots, ["bucket"], "inner")
+        members.join(pivots, "bucket")
         .select("doc_id", "component", offers)
         .where("owner <> component")
         .groupBy("doc_id", "kind")
@@ -195,18 +202,19 @@ def _around_pivots(candidates: DataFrame, attempt: int) -> DataFrame:
     return choices.selectExpr("cohort", "stack(2, doc_id, false, cohort, true) AS (doc_id, probe)").distinct()
 
 
-def _unsettled(candidates: DataFrame, percent: int) -> DataFrame:
+def _unsettled(candidates: DataFrame, percent: int, folder: Folder) -> DataFrame:
     """The documents that could still be linked to another component, with just the shingles that others have."""
-    undecided = matching(candidates, _open_buckets(candidates).select("doc_id"))
+    undecided = matching(candidates, _open_buckets(candidates, folder).select("doc_id"))
     uses = undecided.selectExpr("doc_id", "component", "explode(shingles) AS shingle")
-    shared = uses.groupBy("shingle").agg(*named(shared="min(component) < max(component)")).where("shared")
-    sets = attach(uses, shared, ["shingle"], "inner").groupBy("doc_id").agg(*named(shingles="collect_list(shingle)"))
+    spread = uses.groupBy("shingle").agg(*named(shared="min(component) < max(component)"))
+    shared = stage(spread.where("shared"), folder)
+    sets = uses.join(shared, "shingle", "left_semi").groupBy("doc_id").agg(*named(shingles="collect_list(shingle)"))
     return undecided.drop("shingles").join(sets, "doc_id").where(f"100L * size(shingles) >= {percent} * n_shingles")
 
 
 def _neighbourhoods(candidates: DataFrame, settings: MinHashSettings, folder: Folder) -> DataFrame:
     """Cohorts of the documents that open buckets connect. All outside the largest component are probes."""
-    touching = _open_buckets(candidates).selectExpr("component AS a", "lowest AS b").where("a <> b").distinct()
+    touching = _open_buckets(candidates, folder).selectExpr("component AS a", "lowest AS b").where("a <> b").distinct()
     members = candidates.selectExpr("doc_id", "component", "component AS cohort")
     members = merged(members, "cohort", smallest_reachable(touching, settings.task_links, folder))
     sizes = members.groupBy("cohort", "component").count()

@@ -13,7 +13,7 @@ from routerisk.llm.near_duplicates import MinHashSettings, drop_near_duplicates,
 from tests.llm.support import assert_matches_sql, documents, frame, prose
 from tests.support import assert_same_rows
 
-SMALL_TASKS = MinHashSettings(block_shingles=600, few_components=0)
+SMALL_TASKS = MinHashSettings(block_shingles=600, few_probes=0)
 
 
 def brute_force(texts):
