@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routerisk.functions import clock
-from routerisk.operators import components, monitoring, rebalancing, routing, stress
+from routerisk.operators import capacity, components, monitoring, rebalancing, routing, stress
 from routerisk.sources.folders import Folder
 from routerisk.sources.stored import PartitionedTable
 from routerisk.sources.tables import read_log, read_table
@@ -112,6 +112,11 @@ def shared_provider_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.shared_provider_groups(_payments(spark, data_dir))
 
 
+def link_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a provider carries more of a route than agreed, and how much the route's other providers could take."""
+    return capacity.link_utilisation(_payments(spark, data_dir), read_table(spark, data_dir, "link_capacity"))
+
+
 def recommend_traffic_shift(
     spark: SparkSession, data_dir: str, policy: rebalancing.ShiftPolicy | None = None
 ) -> DataFrame:

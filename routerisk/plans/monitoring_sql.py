@@ -116,3 +116,25 @@ SELECT r.route_id, min(other) AS group_id, count(DISTINCT other) AS n_routes,
        count(DISTINCT provider_id) AS n_providers, sum(n)::BIGINT AS n_payments
 FROM reach r JOIN links l ON l.route_id = r.other GROUP BY r.route_id
 """
+
+LINK_UTILISATION = f"""
+WITH placed AS ({placed_rows()}),
+links AS (
+    SELECT route_id, provider_id, time_window, sum(n)::BIGINT AS n_payments
+    FROM (SELECT route_id, provider_id, time_window, 1 AS n FROM placed WHERE provider_id IS NOT NULL
+          UNION ALL
+          SELECT route_id, link_capacity.provider_id, time_window, 0 FROM placed JOIN link_capacity USING (route_id))
+    GROUP BY ALL
+), limited AS (
+    SELECT links.*, IF(isfinite(capacity_share), capacity_share, NULL) * n_all AS capacity,
+           n_payments / nullif(capacity, 0) AS utilisation,
+           IF(n_payments > capacity, n_payments - capacity, 0) AS excess
+    FROM links LEFT JOIN link_capacity USING (route_id, provider_id), (SELECT count(*) AS n_all FROM placed)
+), cells AS (
+    SELECT route_id, time_window, sum(excess) AS needed,
+           sum(IF(capacity > n_payments, capacity - n_payments, 0)) AS room
+    FROM limited GROUP BY ALL
+)
+SELECT limited.*, IF(room >= needed, excess, excess * room / needed) AS movable
+FROM limited JOIN cells USING (route_id, time_window)
+"""

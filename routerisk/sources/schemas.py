@@ -133,6 +133,7 @@ TABLES: dict[str, Schema] = {
     "routes": {"route_id": "string", "fragility": "double"},
     "route_shares": {"type": "string", "route_id": "string", "weight": "double"},
     "provider_shares": {"route_id": "string", "provider_id": "string", "weight": "double"},
+    "link_capacity": {"route_id": "string", "provider_id": "string", "capacity_share": "double"},
     "saved_filters": {
         "filter_id": "bigint",
         "risk_list": "array<string>",

@@ -111,7 +111,7 @@ class CellLoadUpkeep(CorrectedLog):
         """The touched payments as they were, with `sign` -1, and as the batch leaves them, with `sign` 1."""
         # A starting row has no time of change, so any change outranks it.
         before = checkpoint(winning_changes(matching(self.stored_near(batch), batch.select("txn_id"))))
-        after = winning_changes(before.unionByName(batch))
+        after = winning_changes(before.unionByName(batch.select(*self.columns)))
         signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
         return signed.where("is_delete IS NOT TRUE")
 

@@ -1,9 +1,11 @@
 """Building small input tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pyarrow as pa
@@ -22,6 +24,22 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Apply settings to the session inside the block, and restore what it had afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows as the named input table; columns that a row leaves out are null."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()})

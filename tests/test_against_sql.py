@@ -74,6 +74,7 @@ STATED_IN_SQL = {
     monitoring.recipient_exposure: monitoring_sql.RECIPIENT_EXPOSURE,
     monitoring.routing_share_drift: monitoring_sql.ROUTING_SHARE_DRIFT,
     monitoring.shared_provider_groups: monitoring_sql.SHARED_PROVIDER_GROUPS,
+    monitoring.link_utilisation: monitoring_sql.LINK_UTILISATION,
     incremental.merge_payment_corrections: incremental_sql.CORRECTED_PAYMENTS,
     incremental.maintain_cell_load: incremental_sql.CORRECTED_CELL_LOAD,
     incremental.upsert_current_forecast: incremental_sql.CURRENT_FORECAST,

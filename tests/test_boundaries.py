@@ -79,3 +79,12 @@ def test_a_tied_payment_goes_to_low_but_a_tied_group_to_medium(run):
         forecast.drop("model_name", "route", "channel", "provider"),
         [("09-11", "Medium", 2, 1.5, 100.0, 0.0), ("00-02", "Low", 1, 0.5, None, None)],
     )
+
+
+def test_spare_capacity_is_shared_among_the_overloaded_links_of_a_route(run):
+    shares = {"P1": 0.25, "P2": 0.25, "idle": 0.125}
+    capacities = [{"route_id": "A", "provider_id": name, "capacity_share": share} for name, share in shares.items()]
+    log = log_of((7, {}), (5, {"provider_id": "P2"}), (3, {"provider_id": "unlisted"}), (1, {"provider_id": None}))
+    links = run(monitoring.link_utilisation, routed_payments=log, link_capacity=capacities)
+    expected = [("P1", 1.75, 3.0, 1.5), ("P2", 1.25, 1.0, 0.5), ("idle", 0.0, 0.0, 0.0), ("unlisted", None, 0.0, 0.0)]
+    assert_same_rows(links.select("provider_id", "utilisation", "excess", "movable"), expected)

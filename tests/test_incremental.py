@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from routerisk.config import RISK_LEVELS
 from routerisk.ml.scoring import Scorer
 from routerisk.plans import features, incremental, incremental_sql, training_sql
-from routerisk.session import session_settings
 from routerisk.sources.feeds import read_feed
 from routerisk.sources.folders import Folder
 from routerisk.sources.stored import COMPACTION_FACTOR, KEPT_VERSIONS, PartitionedTable, VersionedTable, key_ranges
@@ -27,6 +26,7 @@ from tests.support import (
     payment,
     read_rows,
     run_sql,
+    session_settings,
     write_tables,
 )
 

@@ -15,6 +15,7 @@ from routerisk.functions.risk import PROBABILITIES
 _ODD_TEXT = [None, "", " ", "a,\"b\"\\", "two\r\nlines", "it's", "～", "\U0001f4b8"]
 _ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, -0.5, -250.0, 1e15]
 _ROUTES = ["R1", "R1", "R1", "R2", "R3", "R4", "R5", "P1"]
+_CAPACITY_SHARES = {"R1": {"P1": 0.01, "P2": 0.02, "P9": 0.001}, "R2": {"P2": 0.0, "P3": None}, "R3": {"P3": math.nan}}
 _PROVIDERS_OF = {"R1": ["P1", "P2"], "R2": ["P2", "P3"], "R3": ["P3", "P4"], "R4": ["P5"], "R5": ["P6", "P7"]}
 _START = datetime(2025, 3, 1)
 
@@ -156,4 +157,9 @@ def unruly_tables(seed: int = 7) -> dict[str, list[dict]]:
             }
             for filter_id in range(30)
         ],
+        "link_capacity": [
+            {"route_id": route, "provider_id": provider, "capacity_share": share}
+            for route, shares in _CAPACITY_SHARES.items()
+            for provider, share in shares.items()
+        ],
     }
