@@ -24,8 +24,8 @@ from routerisk.operators.staging import checkpoint, checkpoint_with
 from routerisk.session import run_together
 from routerisk.sources.folders import Folder
 
-# The settings of the two compared models.
-FOREST = {"numTrees": 100, "maxDepth": 15, "maxBins": 64, "featureSubsetStrategy": "sqrt"}
+# The settings of the two compared models. The memory limit is per task, and only sets how many nodes share a pass.
+FOREST = {"numTrees": 100, "maxDepth": 15, "maxBins": 64, "featureSubsetStrategy": "sqrt", "maxMemoryInMB": 64}
 BOOSTING = {"maxIter": 100, "maxDepth": 6, "maxBins": 64, "stepSize": 0.1}
 
 # A lighter forest, for checks and live scoring.
