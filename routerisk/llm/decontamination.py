@@ -13,6 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, groupby
 from typing import Self
 
@@ -21,8 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routerisk.functions.expressions import named
 from routerisk.llm.words import HashIndex, Words, bounds_of, combine, ranges
 from routerisk.llm.workers import per_text
+from routerisk.operators.lookup import attach
+from routerisk.operators.staging import stage
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +59,16 @@ class DecontaminationSettings:
     seed: int = 42
 
 
-def benchmark_matches(
-    benchmark: DataFrame, settings: DecontaminationSettings = DecontaminationSettings(), text: str = "text"
-) -> Column:
-    """The items (`item_id`, `text`) that occur in a whole text: each once, with its fewest edits and first such end.
+def with_benchmark_matches(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    settings: DecontaminationSettings = DecontaminationSettings(),
+    name: str = "matches",
+) -> DataFrame:
+    """Add as `name` the items (`item_id`, `text`) in each whole `text`: once each, with fewest edits and first end.
 
     Case, punctuation and white space do not count. Null and empty texts match nothing, nor do items without words
-    or an empty benchmark. Repeated items count once. The result depends on the text alone.
+    or an empty benchmark. Repeated items count once. Every row stays, with all its other columns.
     """
     items = benchmark.selectExpr("CAST(item_id AS long) AS item_id", "text").where("text IS NOT NULL").distinct()
     n_parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / settings.index_bytes)
@@ -69,9 +76,24 @@ def benchmark_matches(
     def matches_in(part: int) -> Column:
         chosen = items.where(f"pmod(xxhash64(item_id, text), {n_parts}) = {part}").toArrow()
         index = benchmark.sparkSession.sparkContext.broadcast(BenchmarkIndex.build(chosen, settings))
-        return per_text(benchmark.sparkSession, lambda texts: index.value.search(texts), _MATCHES, text)
-
-    return F.sort_array(F.concat(*map(matches_in, range(n_parts))))
+        return per_text(benchmark.sparkSession, lambda texts: index.value.search(texts), _MATCHES).alias("found")
+
+    # A task holds one index at a time. Each further index takes a pass of its own, which keeps only the hits.
+    digest = F.sha2("text", 256).alias("digest")
+    hits = [stage(documents.select(digest, matches_in(part)).where("size(found) > 0")) for part in range(1, n_parts)]
+    rows = documents.select(F.struct(*documents.drop(name)).alias("row"), digest, matches_in(0))
+    if hits:
+        further = reduce(DataFrame.union, hits).groupBy("digest").agg(*named(further="flatten(collect_set(found))"))
+        rows = attach(rows, further, ["digest"]).withColumn("found", F.expr("found || coalesce(further, array())"))
+    return rows.select("row.*", F.sort_array("found").alias(name))
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings = DecontaminationSettings()
+) -> DataFrame:
+    """The rows, with all their columns, whose text holds no benchmark item."""
+    found = with_benchmark_matches(documents.selectExpr("text", "struct(*) AS row"), benchmark, settings)
+    return found.where("size(matches) = 0").select("row.*")
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from routerisk.functions.expressions import named, quote_all
 from routerisk.llm import packing
 from routerisk.llm.credentials import RULE_KINDS, SecretScanner
 from routerisk.llm.cross_entropy import cross_entropy_difference
-from routerisk.llm.decontamination import benchmark_matches
+from routerisk.llm.decontamination import with_benchmark_matches
 from routerisk.llm.learning import held_out
 from routerisk.llm.licences import LicenceClassifier
 from routerisk.llm.near_duplicates import near_duplicates
@@ -109,8 +109,8 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds benchmark items, which ones, and the fewest word edits to any of them."""
-    matches = benchmark_matches(read(spark, data_dir, "benchmark")).alias("matches")
-    found = read(spark, data_dir, "documents").select("doc_id", matches)
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = with_benchmark_matches(documents, read(spark, data_dir, "benchmark"))
     return found.selectExpr(
         "doc_id",
         "size(matches) > 0 AS contaminated",

@@ -5,8 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from routerisk.llm import queries
-from routerisk.llm.decontamination import DecontaminationSettings, benchmark_matches, closest_passage
-from tests.llm.support import column_for, frame, prose, sentence
+from routerisk.llm.decontamination import DecontaminationSettings, closest_passage, with_benchmark_matches
+from tests.llm.support import documents, frame, prose, sentence
 from tests.support import read_rows
 
 
@@ -21,6 +21,13 @@ def plain_closest_passage(pattern, text):
     return best
 
 
+def matches_of(spark, texts, items, settings=DecontaminationSettings()):
+    table = documents(spark, texts)
+    found = with_benchmark_matches(table, frame(spark, "benchmark", items), settings)
+    assert sorted(found.columns) == sorted(table.columns)
+    return [row.matches for row in sorted(found.select("doc_id", "matches").collect())]
+
+
 def edited(words, n_edits, draw):
     words = list(words)
     for place in sorted(draw.sample(range(len(words)), n_edits), reverse=True):
@@ -44,8 +51,7 @@ def test_matches_are_exact_and_reach_the_recall_of_brute_force(spark):
         texts.append(prose(doc_id, doc_id % 30) + passage + prose(-doc_id, doc_id % 7))
         edits, end = plain_closest_passage(words, texts[-1])
         expected |= {(doc_id, doc_id % 40, edits, len(words), end)} if edits <= len(words) // 5 else set()
-    matches = benchmark_matches(frame(spark, "benchmark", enumerate(map(" ".join, items))))
-    found = column_for(spark, [" ".join(words) for words in texts], matches)
+    found = matches_of(spark, map(" ".join, texts), enumerate(map(" ".join, items)))
     found = {(doc_id, *match) for doc_id, some in enumerate(found) for match in some}
     assert found <= expected and len(found) >= 0.98 * len(expected) > 800
 
@@ -56,9 +62,9 @@ def test_odd_items_and_texts_in_several_indexes(spark):
     items += [(4, None), (5, "?!"), (None, "No id here")]
     halves = " ".join(prose(1, 30)[:15]), " ".join(prose(1, 30)[15:])
     texts = [None, "", *halves, long, f"{long} {question}", question.upper().replace(" ", ",\n"), "two, plus TWO: ZÉRO"]
-    matches = benchmark_matches(frame(spark, "benchmark", items), DecontaminationSettings(index_bytes=100))
-    found = [[match.item_id for match in some] for some in column_for(spark, [*texts, "no id here"], matches)]
-    assert found == [[], [], [], [], [], [1], [1], [2, 3], [None]]
+    matches = matches_of(spark, [*texts, texts[-1], "no id here"], items, DecontaminationSettings(index_bytes=100))
+    found = [[match.item_id for match in some] for some in matches]
+    assert found == [[], [], [], [], [], [1], [1], [2, 3], [2, 3], [None]]
 
 
 def test_the_query_flags_documents_that_quote_an_item_and_few_others(spark, month_dir):
