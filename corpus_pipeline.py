@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routerisk.llm.credentials import SecretScanner
-from routerisk.llm.decontamination import benchmark_matches
+from routerisk.llm.decontamination import drop_contaminated
 from routerisk.llm.near_duplicates import drop_near_duplicates
 from routerisk.llm.packing import pack
 from routerisk.llm.queries import TOXIC_FROM, default_tokenizer, read, training_labels
@@ -27,9 +27,9 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return drop_near_duplicates(docs)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, altered or not. Documents without words stay."""
-    return docs.where(F.size(benchmark_matches(read(spark, sf_dir, "benchmark"))) == 0)
+    return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_duplicates),
-    ("decontamination", drop_contaminated),
+    ("decontamination", drop_leaks),
     ("secrets", redact_secrets),
     ("packing", pack_sequences),
 ]
