@@ -7,6 +7,7 @@ bounded size that are packed independently, so the result does not depend on the
 
 import heapq
 import math
+import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 from routerisk.functions.expressions import named
 from routerisk.llm.word_cache import WordCache
 from routerisk.llm.words import AS_WRITTEN, Words, bounds_of, run_sums
-from routerisk.llm.workers import map_groups, slices
+from routerisk.llm.workers import dealt_evenly, map_groups, slices
 
 _PIECE = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -60,9 +61,8 @@ def pack(documents: DataFrame, tokenizer_file: str, settings: PackingSettings =
     texts = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "coalesce(text, '') AS text")
     n_bytes = texts.agg(F.sum(F.octet_length("text") + _DOCUMENT_OVERHEAD_BYTES)).first()[0] or 1
     pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(n_bytes / settings.pool_bytes)))
-    return map_groups(
-        texts.withColumn("pool", pool), ["pool"], lambda rows: _pack_pool(rows, definition.value, settings), _PIECE
-    )
+    pools = dealt_evenly(texts.withColumn("pool", pool.cast("int")), "pool")
+    return map_groups(pools, ["pool"], lambda rows: _pack_pool(rows, definition.value, settings), _PIECE)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = PackingSettings.capacity, pad_id: int = 0) -> DataFrame:
@@ -136,8 +136,11 @@ class Encoder:
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-# Python workers are reused, so an encoder keeps its words from task to task.
-_worker_encoder = lru_cache(maxsize=1)(Encoder)
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> Encoder:
+    """Python workers are reused, so an encoder keeps its words from task to task. Each has one core to work with."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Encoder(definition)
 
 
 def _pack_pool(pool: pa.Table, definition: str, settings: PackingSettings) -> pa.Table:

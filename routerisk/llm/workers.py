@@ -84,6 +84,11 @@ def map_groups(table: DataFrame, keys: list[str], function: Callable[[pa.Table],
     return table.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def dealt_evenly(table: DataFrame, group: str) -> DataFrame:
+    """Deal equally large groups, numbered from 0, out to tasks in turn. Hashing would give some tasks many more."""
+    return table.repartitionById(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), group)
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An Arrow column of structs with the given fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
