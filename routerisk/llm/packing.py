@@ -10,7 +10,7 @@ import math
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from routerisk.functions.expressions import named
 from routerisk.llm.word_cache import WordCache
 from routerisk.llm.words import AS_WRITTEN, Words, bounds_of, run_sums
-from routerisk.llm.workers import dealt_evenly, map_groups, slices
+from routerisk.llm.workers import dealt_evenly, map_groups, resident, slices
 
 _PIECE = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -116,11 +116,14 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        # A task has one core to work with.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode = partial(_token_ids, tokenizer)
         together, first, second = self._encode([" One,\t\n two ", "One,", "two"])
-        by_word = getattr(self.tokenizer.model, "end_of_word_suffix", None) and together == first + second
+        by_word = getattr(tokenizer.model, "end_of_word_suffix", None) and together == first + second
         self.cache = WordCache(self._encode) if by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -132,20 +135,14 @@ class Encoder:
         ids, counts = self.cache.lookup(words)
         return ids, run_sums(counts, words.bounds)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> Encoder:
-    """Python workers are reused, so an encoder keeps its words from task to task. Each has one core to work with."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+def _token_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _pack_pool(pool: pa.Table, definition: str, settings: PackingSettings) -> pa.Table:
     pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    texts, encoder = pool["text"].combine_chunks(), _worker_encoder(definition)
+    texts, encoder = pool["text"].combine_chunks(), resident(Encoder, definition)
     ids, counts = map(np.concatenate, zip(*(encoder.encode(texts[rows]) for rows in slices(texts))))
     ids = np.insert(ids, np.cumsum(counts), settings.end_id).astype("<u4")
     doc_tokens = counts.astype(np.int64) + 1

@@ -25,7 +25,7 @@ from routerisk.functions.expressions import named
 from routerisk.llm.learning import Calibration, labelled_features, training_sample
 from routerisk.llm.word_cache import WordCache
 from routerisk.llm.words import Words, as_lists
-from routerisk.llm.workers import per_text
+from routerisk.llm.workers import per_text, resident
 from routerisk.operators.staging import stage
 from routerisk.sources.folders import Folder
 
@@ -80,7 +80,7 @@ class Dictionaries:
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text: the number and the rate of distinct windows that pass each threshold, and its length."""
         words = Words.normalised(texts)
-        values, n_values = _worker_cache(self).lookup(words)
+        values, n_values = resident(_comparisons, self).lookup(words)
         suspects = np.flatnonzero(n_values)
         distinct = words.distinct(suspects)
         excess, saved = values.reshape(-1, 2)[distinct].T
@@ -206,6 +206,5 @@ def _compressed_lengths(dictionary: bytes, windows: Iterable[str]) -> np.ndarray
     return np.fromiter(map(len, map(_compressor(dictionary).compress, padded)), np.int64)
 
 
-@lru_cache(maxsize=1)
-def _worker_cache(dictionaries: Dictionaries) -> WordCache:
+def _comparisons(dictionaries: Dictionaries) -> WordCache:
     return WordCache(dictionaries.compare, slot_bits=21, capacity=1 << 21)

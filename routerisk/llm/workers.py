@@ -3,7 +3,7 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -20,6 +20,24 @@ from routerisk.sources.folders import Folder
 # Arrays derived from this much text stay close to the processor's cache.
 SLICE_BYTES = 1 << 19
 
+# What this Python worker keeps from task to task, and under the key None the name of the function that it is for.
+_resident: dict = {}
+
+
+def resident[T](build: Callable[..., T], argument: Hashable) -> T:
+    """`build(argument)`, which a reused worker keeps for as long as it goes on running the same function."""
+    if build not in _resident or _resident[build][0] != argument:
+        _resident[build] = argument, build(argument)
+    return _resident[build][1]
+
+
+def _run[T](function: Callable[..., T], argument: object) -> T:
+    if _resident.get(None) != function.__qualname__:
+        _resident.clear()
+        pa.default_memory_pool().release_unused()
+        _resident[None] = function.__qualname__
+    return function(argument)
+
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors that do not have it installed."""
@@ -57,7 +75,7 @@ def per_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], kind
     ship_library(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+        return pa.concat_arrays([_run(function, texts[rows]) for rows in slices(texts)])
 
     return F.arrow_udf(apply, kind)(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
@@ -73,7 +91,7 @@ def map_slices(
     ship_library(table.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return function(batch[rows] for batch in batches for rows in slices(batch[text], size))
+        return _run(function, (batch[rows] for batch in batches for rows in slices(batch[text], size)))
 
     return table.mapInArrow(apply, schema)
 
@@ -81,7 +99,7 @@ def map_slices(
 def map_groups(table: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """`applyInArrow` over groups whose size the caller has bounded."""
     ship_library(table.sparkSession)
-    return table.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
+    return table.groupBy(*keys).applyInArrow(lambda group: _run(function, group), schema)
 
 
 def dealt_evenly(table: DataFrame, group: str) -> DataFrame:
