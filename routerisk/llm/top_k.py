@@ -84,7 +84,8 @@ class _QueryBlock:
     settings: SearchSettings
 
     def heads(self, batches: Batches) -> Batches:
-        depth = self.settings.k * self.settings.head_factor
+        # Any candidates give a safe cutoff, and the heads of a list are spread over all tasks.
+        depth = 2 * self.settings.k
         best = [np.empty((3, 0), np.int64)] * self.settings.n_lists
         floors = np.full((self.settings.n_lists, len(self.ids)), _LOWEST)
         for part, row_ids, scores in self._partial_scores(batches):
