@@ -6,13 +6,14 @@ resembles the target.
 
 Bigram counts grow with the corpus, so they are never gathered in one place. Texts are encoded in blocks. A block
 sends the counts of its distinct bigrams to the shards that own them, and each shard adds them up and answers with
-the loss differences. Even the commonest bigram costs its shard only one entry per block.
+the loss differences. Bigrams that most blocks have would swamp their shards, so a bounded number of those is summed
+within tasks and broadcast instead. Which way a bigram takes changes neither its count nor any score.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routerisk.functions.expressions import named
-from routerisk.llm.words import LOWER_CASE, HashIndex, Words, mix, run_sums
+from routerisk.llm import varints
+from routerisk.llm.words import LOWER_CASE, HashIndex, Words, as_binaries, joined_bytes, mix, run_sums
 from routerisk.llm.workers import map_groups, map_slices
 from routerisk.operators.staging import stage, stage_with
 from routerisk.sources.folders import Folder
 
 # A bigram's key is its shard followed by the numbers of its two words.
 _WORD_BITS = 20
-_MAX_SHARDS = 1 << (64 - 2 * _WORD_BITS)
+_BIGRAM_MASK = (1 << 2 * _WORD_BITS) - 1
+_MAX_SHARDS = 1 << (63 - 2 * _WORD_BITS)
+
+# A bigram that most blocks have is likely to repeat within one of the blocks that hold this many tokens.
+_SCOUTED_TOKENS = 10_000_000
 
 _BLOCK = "is_target boolean, n_tokens long, doc_ids array<long>, tokens binary"
 _REQUEST = "shard long, block long, is_target boolean, key_steps binary, counts binary"
@@ -43,13 +49,14 @@ class LanguageModelSettings:
     """The vocabulary is the words that recur in the target and make up at least `min_word_share` of it.
 
     That bounds its size at any scale; all other words are one unknown word. Each context is smoothed with
-    `prior_tokens` drawn from the unigram model. `block_bytes` and `shard_tokens` bound tasks and change no score.
+    `prior_tokens` drawn from the unigram model. The other settings bound tasks and broadcasts, and change no score.
     """
 
     min_word_share: float = 1e-6
     prior_tokens: float = 500.0
     block_bytes: int = 2 << 20
     shard_tokens: int = 1_500_000
+    broadcast_bigrams: int = 200_000
 
     def __post_init__(self):
         if self.min_word_share * ((1 << _WORD_BITS) - 2) < 1:
@@ -79,8 +86,9 @@ def cross_entropy_difference(
         both = encoded(documents.selectExpr("CAST(doc_id AS long)", "text"), False).union(encoded(target, True))
         blocks, total = stage_with(both.withColumn("block", F.monotonically_increasing_id()), folder, n="sum(n_tokens)")
         n_shards = min(math.ceil((total["n"] or 1) / settings.shard_tokens), _MAX_SHARDS)
-        unigrams = _unigram_counts(blocks, len(vocabulary.value) + 2)
-        models = context.broadcast(_Models(*unigrams, settings.prior_tokens, n_shards))
+        hot = _hot_bigrams(blocks, total["n"] or 1, settings.broadcast_bigrams)
+        unigrams, hot_counts = _broadcast_counts(blocks, len(vocabulary.value) + 2, hot)
+        models = context.broadcast(_Models(*unigrams, hot, hot_counts, settings.prior_tokens, n_shards))
 
         requests = blocks.drop("doc_ids").mapInArrow(lambda batches: models.value.requests(batches), _REQUEST)
         answers = map_groups(requests, ["shard"], lambda shard: models.value.answer(shard), _ANSWER)
@@ -88,45 +96,62 @@ def cross_entropy_difference(
         return stage(answered.applyInArrow(lambda block, parts: models.value.score(block, parts), _SCORE))
 
 
+class _BigramSet:
+    """Distinct `bigrams`, among which many are looked up at once."""
+
+    def __init__(self, bigrams: np.ndarray):
+        self.bigrams, self._index = bigrams, HashIndex(mix(bigrams.view(np.uint64)))
+
+    def matches(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the keys whose bigram is in the set, and the places of those bigrams."""
+        return self._index.matches(mix((keys & _BIGRAM_MASK).view(np.uint64)))
+
+
 @dataclass(frozen=True)
 class _Models:
-    """The unigram counts of both models, whose last two words are the unknown word and the end mark."""
+    """Both models' counts of the words and the hot bigrams. The last two words are the unknown and the end mark."""
 
     background: np.ndarray
     target: np.ndarray
+    hot: _BigramSet
+    hot_counts: np.ndarray
     prior_tokens: float
     n_shards: int
 
     def requests(self, batches: Batches) -> Batches:
-        for block in (row for batch in batches for row in batch.to_struct_array()):
-            keys, counts = np.unique(self._keys(_unpack(block["tokens"], np.uint32)), return_counts=True)
-            shards, firsts = np.unique(keys >> np.uint64(2 * _WORD_BITS), return_index=True)
-            runs = [slice(*run) for run in pairwise([*firsts, len(keys)])]
+        for block, tokens in _decoded(batches):
+            keys, counts = np.unique(self._keys(tokens), return_counts=True)
+            keys, counts = np.delete([keys, counts], self.hot.matches(keys)[0], axis=1)
+            shards, firsts = np.unique(keys >> 2 * _WORD_BITS, return_index=True)
+            steps, bounds = np.diff(keys, prepend=0), np.append(firsts, len(keys))
+            steps[firsts] = keys[firsts] & _BIGRAM_MASK
             yield pa.record_batch(
                 {
-                    "shard": shards.astype(np.int64),
-                    "block": pa.repeat(block["block"], len(runs)),
-                    "is_target": pa.repeat(block["is_target"], len(runs)),
-                    "key_steps": [_pack(np.diff(keys[run], prepend=np.uint64(0))) for run in runs],
-                    "counts": [_pack(counts[run].astype(np.uint32)) for run in runs],
+                    "shard": shards,
+                    "block": pa.repeat(block["block"], len(shards)),
+                    "is_target": pa.repeat(block["is_target"], len(shards)),
+                    "key_steps": varints.encode(steps, bounds),
+                    "counts": varints.encode(counts, bounds),
                 }
             )
 
     def answer(self, shard: pa.Table) -> pa.Table:
-        asked = [np.cumsum(_unpack(steps, np.uint64)) for steps in shard["key_steps"]]
-        sizes, is_target = [len(keys) for keys in asked], shard["is_target"].to_numpy()
-        keys, which = np.unique(np.concatenate(asked), return_inverse=True)
-        counts = np.concatenate([_unpack(packed, np.uint32) for packed in shard["counts"]])
-        in_target = np.bincount(which, counts * np.repeat(is_target, sizes))
-        differences = self._loss_differences(keys, np.bincount(which, counts) - in_target, in_target)
-        parts = np.split(differences.astype(np.float32)[which], np.cumsum(sizes)[:-1])
-        answers = shard.select(["block", "shard"]).append_column("differences", [[part.tobytes() for part in parts]])
+        (steps, bounds), (counts, _) = varints.decode(shard["key_steps"]), varints.decode(shard["counts"])
+        # Taking back the steps of the previous request lets one running sum serve them all.
+        steps[bounds[1:-1]] -= run_sums(steps, bounds)[:-1]
+        bigrams, which = np.unique(np.cumsum(steps), return_inverse=True)
+        is_target = shard["is_target"].to_numpy()
+        in_target = np.bincount(which, counts * np.repeat(is_target, np.diff(bounds)))
+        differences = self._loss_differences(bigrams, np.bincount(which, counts) - in_target, in_target)
+        answers = shard.select(["block", "shard"]).append_column("differences", as_binaries(differences[which], bounds))
         return answers.filter(~is_target)
 
     def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens = _unpack(block["tokens"][0], np.uint32)
-        differences = np.frombuffer(b"".join(answers.sort_by("shard")["differences"].to_pylist()), np.float32)
-        by_token = differences[np.unique(self._keys(tokens), return_inverse=True)[1]]
+        tokens = _unpack(block["tokens"][0])
+        keys, which = np.unique(self._keys(tokens), return_inverse=True)
+        places, hot = self.hot.matches(keys)
+        answered = joined_bytes(answers.sort_by("shard")["differences"]).view(np.float32)
+        by_token = np.insert(answered, places - np.arange(len(places)), self._hot_differences[hot])[which]
         bounds = np.append(0, np.flatnonzero(tokens == len(self.target) - 1) + 1)
         return pa.table(
             {
@@ -137,29 +162,32 @@ class _Models:
             }
         )
 
+    @cached_property
+    def _hot_differences(self) -> np.ndarray:
+        return self._loss_differences(self.hot.bigrams, *self.hot_counts)
+
     def _keys(self, tokens: np.ndarray) -> np.ndarray:
-        """The key of the bigram that ends at each token. A block ends in an end mark, which is also a text's start."""
-        bigrams = np.roll(tokens, 1).astype(np.uint64) << np.uint64(_WORD_BITS) | tokens
-        shards = (mix(bigrams) >> np.uint64(32)) * np.uint64(self.n_shards) >> np.uint64(32)
-        return shards << np.uint64(2 * _WORD_BITS) | bigrams
+        bigrams = _bigrams(tokens)
+        shards = (mix(bigrams.view(np.uint64)) >> np.uint64(32)).view(np.int64) * self.n_shards >> 32
+        return shards << 2 * _WORD_BITS | bigrams
 
-    def _loss_differences(self, keys: np.ndarray, in_background: np.ndarray, in_target: np.ndarray) -> np.ndarray:
+    def _loss_differences(self, bigrams: np.ndarray, in_background: np.ndarray, in_target: np.ndarray) -> np.ndarray:
         """The background is scaled to the target's size, so that both are smoothed alike.
 
         It also leaves out the very token that is scored, or it would know every document by heart.
         """
-        context, word = ((keys >> np.uint64(shift)).view(np.int64) % (1 << _WORD_BITS) for shift in (_WORD_BITS, 0))
+        context, word = np.divmod(bigrams, 1 << _WORD_BITS)
 
-        def log_probability(bigrams: np.ndarray, unigrams: np.ndarray, own: int, scale: float) -> np.ndarray:
+        def log_probability(pairs: np.ndarray, unigrams: np.ndarray, own: int, scale: float) -> np.ndarray:
             alone = (scale * (unigrams[word] - own) + 1) / (scale * (unigrams.sum() - own) + len(unigrams))
-            seen, of_context = (scale * np.maximum(counts - own, 0) for counts in (bigrams, unigrams[context]))
+            seen, of_context = (scale * np.maximum(counts - own, 0) for counts in (pairs, unigrams[context]))
             return np.log2((seen + self.prior_tokens * alone) / (of_context + self.prior_tokens))
 
         scale = self.target.sum() / max(self.background.sum(), 1)
         # Bigrams that only the target has are never scored, and their figures may be undefined.
         with np.errstate(invalid="ignore", divide="ignore"):
             background = log_probability(in_background, self.background, 1, scale)
-        return background - log_probability(in_target, self.target, 0, 1.0)
+        return (background - log_probability(in_target, self.target, 0, 1.0)).astype(np.float32)
 
 
 def _vocabulary(target: DataFrame, settings: LanguageModelSettings, folder: Folder) -> HashIndex:
@@ -183,26 +211,51 @@ def _encode(batch: pa.RecordBatch, vocabulary: HashIndex, is_target: bool) -> pa
     )
 
 
-def _unigram_counts(blocks: DataFrame, n_words: int) -> np.ndarray:
-    """The counts of all words in the background and in the target."""
+def _bigrams(tokens: np.ndarray) -> np.ndarray:
+    """The bigram that ends at each token. A block ends in an end mark, which is also a text's start."""
+    return np.roll(tokens, 1).astype(np.int64) << _WORD_BITS | tokens
+
+
+def _hot_bigrams(blocks: DataFrame, n_tokens: int, limit: int) -> _BigramSet:
+    """At most `limit` bigrams that bypass the shards: those that repeat most within some blocks."""
+
+    def count_repeats(batches: Batches) -> Batches:
+        for _, tokens in _decoded(batches):
+            bigrams, counts = np.unique(_bigrams(tokens), return_counts=True)
+            yield pa.record_batch({"bigram": bigrams, "n": counts}).filter(counts > 1)
+
+    scouts = blocks.where(f"pmod(xxhash64(block), {math.ceil(n_tokens / _SCOUTED_TOKENS)}) = 0").select("tokens")
+    repeats = scouts.mapInArrow(count_repeats, "bigram long, n long").groupBy("bigram").agg(*named(n="sum(n)"))
+    return _BigramSet(repeats.orderBy(F.desc("n"), "bigram").limit(limit).toArrow()["bigram"].to_numpy())
+
+
+def _broadcast_counts(blocks: DataFrame, n_words: int, hot: _BigramSet) -> list[np.ndarray]:
+    """The counts of all words and those of the hot bigrams, each with a row for the background and the target."""
+    shared, width = blocks.sparkSession.sparkContext.broadcast(hot), n_words + len(hot.bigrams)
 
     def count_tokens(batches: Batches) -> Batches:
-        counts = np.zeros((2, n_words), np.int64)
-        for block in (row for batch in batches for row in batch.to_struct_array()):
-            counts[int(block["is_target"].as_py())] += np.bincount(_unpack(block["tokens"], np.uint32), None, n_words)
+        counts = np.zeros((2, width), np.int64)
+        for block, tokens in _decoded(batches):
+            seen = np.append(tokens, n_words + shared.value.matches(_bigrams(tokens))[1])
+            counts[int(block["is_target"].as_py())] += np.bincount(seen, minlength=width)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
 
     partial = blocks.select("is_target", "tokens").mapInArrow(count_tokens, "cell long, n long")
     totals = partial.groupBy("cell").agg(*named(n="sum(n)")).toArrow()
-    return np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), 2 * n_words).reshape(2, n_words)
+    counts = np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), 2 * width)
+    return np.hsplit(counts.reshape(2, width), [n_words])
+
+
+def _decoded(batches: Batches) -> Iterator[tuple[pa.StructScalar, np.ndarray]]:
+    return ((block, _unpack(block["tokens"])) for batch in batches for block in batch.to_struct_array())
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress small integers, their bytes grouped by significance."""
-    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+def _pack(tokens: np.ndarray) -> bytes:
+    """Compress 32-bit tokens, their bytes grouped by significance."""
+    return zstandard.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def _unpack(packed: pa.BinaryScalar, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.stack(list(planes), axis=1).view(kind).ravel()
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(4, -1)
+    return np.stack(list(planes), axis=1).view(np.uint32).ravel()

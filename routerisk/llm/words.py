@@ -82,6 +82,18 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each run of `values` as an Arrow column."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def joined_bytes(binaries: pa.ChunkedArray) -> np.ndarray:
+    """The bytes of all values of a column without nulls, in order."""
+    whole = as_lists(binaries.cast(pa.binary()).combine_chunks(), np.array([0, len(binaries)]))
+    return np.frombuffer(pc.binary_join(whole, b"")[0].as_py(), np.uint8)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. Word i is `data[starts[i]:ends[i]]`; text t has the words from `bounds[t]` on."""

@@ -4,9 +4,13 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
 
-from routerisk.llm import queries
+from routerisk.llm import cross_entropy, queries, varints
 from routerisk.llm.cross_entropy import LanguageModelSettings, cross_entropy_difference
 from tests.llm.support import documents, frame, sentence
 from tests.support import assert_same_rows
@@ -45,6 +49,8 @@ def brute_force(rows, target, settings):
     [
         (LanguageModelSettings(), 30),
         (LanguageModelSettings(min_word_share=0.002, block_bytes=2000, shard_tokens=9000), 30),
+        (LanguageModelSettings(block_bytes=1, shard_tokens=200, broadcast_bigrams=50), 30),
+        (LanguageModelSettings(broadcast_bigrams=0), 30),
         (LanguageModelSettings(), 0),
     ],
 )
@@ -56,6 +62,29 @@ def test_scores_match_brute_force_for_any_blocks_and_shards(spark, settings, n_t
     assert_same_rows(scores, brute_force(rows, target, settings), tolerance=1e-5)
 
 
+def test_bigrams_that_every_block_repeats_reach_no_shard(spark, monkeypatch):
+    map_groups, n_requests = cross_entropy.map_groups, []
+
+    def counted(requests, *arguments):
+        n_requests.append(requests.count())
+        return map_groups(requests, *arguments)
+
+    monkeypatch.setattr(cross_entropy, "map_groups", counted)
+    texts, settings = ["the same line"] * 600, LanguageModelSettings(block_bytes=130)
+    scores = cross_entropy_difference(documents(spark, texts), documents(spark, texts[:9]), settings)
+    assert_same_rows(scores, brute_force(list(enumerate(texts)), texts[:9], settings), tolerance=1e-5)
+    assert n_requests == [0]
+
+
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1), max_size=5), max_size=5))
+@examples(deadline=None, database=None)
+def test_runs_of_integers_survive_encoding(runs):
+    values, bounds = [value for run in runs for value in run], np.cumsum([0, *map(len, runs)])
+    encoded = varints.encode(np.array(values, np.int64), bounds)
+    decoded = varints.decode(pa.chunked_array([encoded[:1], encoded[1:]]))
+    assert [part.tolist() for part in decoded] == [values, bounds.tolist()]
+
+
 def test_held_out_junk_is_less_like_the_target(spark, month_dir):
     scores = queries.target_likeness(spark, month_dir).where(queries.held_out()).toPandas()
     labelled = scores.merge(pd.read_parquet(f"{month_dir}/labels.parquet"))
