@@ -3,6 +3,7 @@
 Attention stays within a document, so a piece of n tokens costs a linear part plus a part in n squared. Pieces are
 placed longest first, each into the cheapest sequence that still has room. Documents are dealt by hash into pools of
 bounded size that are packed independently, so the result does not depend on the cluster or the input's files.
+A row that repeats often enough to overfill a pool travels as counted shares, which are dealt like documents.
 """
 
 import heapq
@@ -21,13 +22,17 @@ from tokenizers import Tokenizer
 
 from routerisk.functions.expressions import named
 from routerisk.llm.word_cache import WordCache
-from routerisk.llm.words import AS_WRITTEN, Words, bounds_of, run_sums
+from routerisk.llm.words import AS_WRITTEN, Words, as_binaries, bounds_of, run_sums
 from routerisk.llm.workers import dealt_evenly, map_groups, resident, slices
+from routerisk.operators.lookup import attach
+from routerisk.operators.staging import stage_with
+from routerisk.sources.folders import Folder
 
 _PIECE = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 # What a document adds to a pool besides its text, so that pools of empty texts are bounded too.
 _DOCUMENT_OVERHEAD_BYTES = 64
+_SHARES_PER_POOL = 8
 
 
 @dataclass(frozen=True)
@@ -59,9 +64,7 @@ def pack(documents: DataFrame, tokenizer_file: str, settings: PackingSettings =
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "coalesce(text, '') AS text")
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + _DOCUMENT_OVERHEAD_BYTES)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(n_bytes / settings.pool_bytes)))
-    pools = dealt_evenly(texts.withColumn("pool", pool.cast("int")), "pool")
+    pools = dealt_evenly(_pooled(texts, settings.pool_bytes), "pool")
     return map_groups(pools, ["pool"], lambda rows: _pack_pool(rows, definition.value, settings), _PIECE)
 
 
@@ -136,12 +139,34 @@ class Encoder:
         return ids, run_sums(counts, words.bounds)
 
 
+def _pooled(texts: DataFrame, pool_bytes: int) -> DataFrame:
+    """The rows with their `pool`, each standing for `n_copies` equal rows."""
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    row_bytes, share_bytes = f"(octet_length(text) + {_DOCUMENT_OVERHEAD_BYTES})", pool_bytes // _SHARES_PER_POOL
+    with Folder.temporary(texts.sparkSession) as folder:
+        sizes = keyed.groupBy("key").agg(*named(n="count(*)", n_bytes=f"sum({row_bytes})"))
+        sizes, total = stage_with(sizes, folder, n_bytes="sum(n_bytes)")
+        marked = attach(keyed, sizes.where(f"n > 1 AND n_bytes > {share_bytes}"), ["key"])
+    shares = (
+        marked.where("n IS NOT NULL")
+        .groupBy("doc_id", "text")
+        .agg(*named(n="count(*)"))
+        .selectExpr("*", f"greatest({share_bytes} DIV {row_bytes}, 1) AS step")
+        .selectExpr("*", "explode(sequence(0L, n - 1, step)) AS skipped")
+        .selectExpr("doc_id", "text", "xxhash64(doc_id, text, skipped) AS key", "least(step, n - skipped) AS n_copies")
+    )
+    rows = marked.where("n IS NULL").selectExpr("doc_id", "text", "key", "1L AS n_copies").union(shares)
+    n_pools = math.ceil((total["n_bytes"] or 1) / pool_bytes)
+    return rows.selectExpr("doc_id", "text", "n_copies", f"int(pmod(key, {n_pools})) AS pool")
+
+
 def _token_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _pack_pool(pool: pa.Table, definition: str, settings: PackingSettings) -> pa.Table:
     pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    pool = pool.take(np.repeat(np.arange(len(pool)), pool["n_copies"].to_numpy()))
     texts, encoder = pool["text"].combine_chunks(), resident(Encoder, definition)
     ids, counts = map(np.concatenate, zip(*(encoder.encode(texts[rows]) for rows in slices(texts))))
     ids = np.insert(ids, np.cumsum(counts), settings.end_id).astype("<u4")
@@ -149,13 +174,12 @@ def _pack_pool(pool: pa.Table, definition: str, settings: PackingSettings) -> pa
 
     # In order of document and start, the pieces are consecutive runs of `ids`.
     document, start, length, sequence, offset = np.array(sorted(place_by_cost(doc_tokens.tolist(), settings))).T
-    buffers = [None, pa.py_buffer(bounds_of(4 * length).astype(np.int32)), pa.py_buffer(ids)]
     return pa.table(
         {
             "doc_id": pool["doc_id"].take(document),
             "start": start,
             "length": length,
-            "token_ids": pa.Array.from_buffers(pa.binary(), len(length), buffers),
+            "token_ids": as_binaries(ids, bounds_of(length)),
             "doc_tokens": doc_tokens[document],
             "sequence_id": (pool["pool"][0].as_py() << 32) + sequence,
             "offset": offset,

@@ -62,6 +62,18 @@ def test_pieces_of_odd_and_long_texts_give_back_their_ids_under_any_partitioning
     assert list(rebuilt.values()) == expected
 
 
+def test_a_row_that_repeats_thousands_of_times_is_spread_over_pools(spark):
+    rows = [(None, None)] * 3001 + [(7, "a")] * 2000 + [(8, "a")] * 2 + [(9, "a " * 5000)] * 3
+    small = PackingSettings(64, pool_bytes=20_000)
+    table = frame(spark, "documents", rows)
+    pieces, again = (pack(table.repartition(n), queries.default_tokenizer(), small).collect() for n in (1, 5))
+    assert_same_rows(pieces, again)
+    assert sequence_lengths(pieces, small.capacity).total() == 3001 + 2 * 2002 + 3 * 5001
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(doc_id for doc_id, _ in rows)
+    assert max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < len(rows) / 7
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def assembled(rows):
         pieces = pack(frame(spark, "documents", rows), queries.default_tokenizer(), PackingSettings(capacity=8))
