@@ -22,14 +22,15 @@ def held_out() -> Column:
 def training_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """`doc_id`, `text` and boolean `label` of at most `max_rows` labelled documents, chosen by a hash of the id.
 
-    Rows without id or label are left out. An id that is labelled several times counts as positive if any of its
-    labels is, and an id with several texts contributes the first in sort order.
+    Rows without id or label are left out, and so are labels of absent documents. An id that is labelled several
+    times counts as positive if any of its labels is, and an id with several texts contributes the first in sort order.
     """
     chosen = (
         labels.select("doc_id", (F.col(label).cast("int") != 0).alias("label"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
+        .join(documents.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )

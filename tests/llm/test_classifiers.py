@@ -89,6 +89,11 @@ def test_the_training_sample_is_bounded_and_independent_of_partitions(spark):
     assert_same_rows(one, other)
 
 
+def test_labels_of_absent_documents_take_no_room_in_the_sample(spark):
+    labels = frame(spark, "labels", [(i, 1, 0) for i in range(1000)])
+    assert training_sample(documents(spark, ["a"] * 9), labels, "quality", 7).count() == 7
+
+
 def test_a_pair_of_features_learns_what_neither_can_alone():
     rows = np.random.default_rng(1).random((4000, 4))
     labels = ((rows[:, 1] > 0.5) ^ (rows[:, 3] > 0.5)).astype(float)
