@@ -5,28 +5,29 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from routerisk.functions.expressions import named, present
-from routerisk.operators.staging import checkpoint, stage_with
+from routerisk.operators.staging import checkpoint, stage, stage_with
+from routerisk.sources.folders import Folder
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Map each `node` of the undirected `edges` (`a`, `b`) to a member that names its `component`.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node merges into the neighbour
     with the lowest hash, and edges between merged nodes vanish. The graph only ever shrinks, and is gone
-    after a logarithmic number of passes in expectation, also for long chains. Nodes whose only edges are
-    loops are not listed.
+    after a logarithmic number of passes in expectation, also for long chains. An order is kept for two passes,
+    which dissolves a star of any size; the first is that of the nodes themselves. Nodes whose only edges are
+    loops are not listed. The result lasts as long as the temporary `folder`, if one is given.
     """
     merges = []
     for attempt in count():
         edges = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges, counted = stage_with(edges, n_edges="count(*)")
+        edges, counted = stage_with(edges, folder, n_edges="count(*)")
         if not counted["n_edges"]:
             break
-        merge = (
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-            .groupBy("node")
-            .agg(*named(component=f"min_by(neighbour, struct(xxhash64({attempt}, neighbour), neighbour))"))
-        )
+        order = "neighbour" if attempt < 2 else f"xxhash64({attempt // 2}, neighbour)"
+        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+        # Staged, so that adaptive execution can split the edges of a hub in the joins below.
+        merge = stage(neighbours.groupBy("node").agg(*named(component=f"min_by(neighbour, {order})")), folder)
         merges.append(merge)
         edges = (
             edges.join(merge.toDF("a", "merged_a"), "a")
