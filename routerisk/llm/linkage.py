@@ -54,17 +54,10 @@ def verified_links(
     return map_groups(tiles, ["bundle"], lambda bundle: _link_bundle(bundle, percent), "a long, b long")
 
 
-def smallest_reachable(links: DataFrame, task_links: int, folder: Folder) -> DataFrame:
-    """For each `node` of the `links` (`a`, `b`) that reaches a smaller one: the `smallest` that it reaches.
-
-    Up to `task_links` links are resolved within one task, and more by contraction across the cluster.
-    """
-    links, counted = stage_with(links, folder, n_links="count(*)")
-    if counted["n_links"] <= task_links:
-        nodes = map_groups(links.withColumn("part", F.lit(0)), ["part"], _resolve_links, "node long, smallest long")
-    else:
-        members = stage(connected_components(links), folder)
-        nodes = attach(members, members.groupBy("component").agg(*named(smallest="min(node)")), ["component"])
+def smallest_reachable(links: DataFrame, folder: Folder) -> DataFrame:
+    """For each `node` of the `links` (`a`, `b`) that reaches a smaller one: the `smallest` that it reaches."""
+    members = stage(connected_components(links, folder), folder)
+    nodes = attach(members, members.groupBy("component").agg(*named(smallest="min(node)")), ["component"])
     return stage(nodes.where("smallest < node").select("node", "smallest"), folder)
 
 
@@ -107,14 +100,3 @@ def _link_tile(
         common = run_sums(held.take(numbers), bounds, np.int64)
         linked = np.append(components[100 * common >= percent * (sizes + sizes[probe] - common)], components[probe])
         components[np.isin(components, linked)] = linked.min()
-
-
-def _resolve_links(links: pa.Table) -> pa.Table:
-    nodes, ends = np.unique(np.stack([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
-    roots = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        ends = roots[ends]
-    return pa.table({"node": nodes, "smallest": nodes[roots]})

@@ -39,7 +39,7 @@ _DIGEST = ["digest_a", "digest_b"]
 class MinHashSettings:
     """Documents are linked if their sets of `shingle_words` words are at least `percent` similar.
 
-    The last three settings bound what one task holds and when pivots are tried again; results do not depend on them.
+    The last two settings bound what one task holds and when pivots are tried again; results do not depend on them.
     """
 
     shingle_words: int = 5
@@ -48,7 +48,6 @@ class MinHashSettings:
     collection_size: int = 3
     seed: int = 42
     block_shingles: int = 120_000
-    task_links: int = 1_000_000
     few_probes: int = 2_000
 
 
@@ -158,7 +157,7 @@ def _merges(candidates: DataFrame, settings: MinHashSettings, folder: Folder) ->
 
     def confirmed(members: DataFrame, sets: DataFrame) -> DataFrame:
         links = verified_links(members, sets, settings.percent, settings.block_shingles, folder)
-        return smallest_reachable(links, settings.task_links, folder)
+        return smallest_reachable(links, folder)
 
     candidates, most_probes = stage(candidates, folder), math.inf
     for attempt in count():
@@ -216,7 +215,7 @@ def _neighbourhoods(candidates: DataFrame, settings: MinHashSettings, folder: Fo
     """Cohorts of the documents that open buckets connect. All outside the largest component are probes."""
     touching = _open_buckets(candidates, folder).selectExpr("component AS a", "lowest AS b").where("a <> b").distinct()
     members = candidates.selectExpr("doc_id", "component", "component AS cohort")
-    members = merged(members, "cohort", smallest_reachable(touching, settings.task_links, folder))
+    members = merged(members, "cohort", smallest_reachable(touching, folder))
     sizes = members.groupBy("cohort", "component").count()
     largest = sizes.groupBy("cohort").agg(*named(largest="max_by(component, count)", n="count(*)")).where("n > 1")
     return attach(members, largest, ["cohort"], "inner").selectExpr("cohort", "doc_id", "component <> largest AS probe")

@@ -10,6 +10,7 @@ from routerisk.llm import near_duplicates as module
 from routerisk.llm import queries, queries_sql
 from routerisk.llm.linkage import smallest_reachable
 from routerisk.llm.near_duplicates import MinHashSettings, drop_near_duplicates, near_duplicates
+from routerisk.operators import components
 from tests.llm.support import assert_matches_sql, documents, frame, prose
 from tests.support import assert_same_rows
 
@@ -81,11 +82,24 @@ def test_pairs_at_the_threshold_share_a_table():
     assert np.mean((longer == shorter).sum(axis=1) >= 2) >= 0.999
 
 
-@pytest.mark.parametrize("task_links", [0, 1000])
-def test_components_are_the_same_in_one_task_and_across_many(spark, folder, task_links):
+def test_a_chain_in_any_order_is_one_component(spark, folder):
     nodes = random.Random(1).sample(range(40), 40)
     links = spark.createDataFrame([*itertools.pairwise(nodes), (50, 51), (51, 50), (60, 60)], "a long, b long")
-    assert_same_rows(smallest_reachable(links, task_links, folder), [*((node, 0) for node in range(1, 40)), (51, 50)])
+    assert_same_rows(smallest_reachable(links, folder), [*((node, 0) for node in range(1, 40)), (51, 50)])
+
+
+def test_a_hub_is_dissolved_in_two_passes(spark, folder, monkeypatch):
+    stage_with, n_edges = components.stage_with, []
+
+    def counted(*arguments, **aggregates):
+        edges, figures = stage_with(*arguments, **aggregates)
+        n_edges.append(figures["n_edges"])
+        return edges, figures
+
+    monkeypatch.setattr(components, "stage_with", counted)
+    links = spark.range(5000).selectExpr("id AS a", "4000L AS b")
+    assert_same_rows(smallest_reachable(links, folder), [(node, 0) for node in range(1, 5000)])
+    assert n_edges == [4999, 4000, 0]
 
 
 def test_dropping_keeps_one_row_per_group_with_all_its_columns(spark):
