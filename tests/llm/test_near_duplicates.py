@@ -82,10 +82,11 @@ def test_pairs_at_the_threshold_share_a_table():
     assert np.mean((longer == shorter).sum(axis=1) >= 2) >= 0.999
 
 
-def test_a_chain_in_any_order_is_one_component(spark, folder):
+@pytest.mark.parametrize("task_links", [0, 1000])
+def test_components_are_the_same_in_one_task_and_across_many(spark, folder, task_links):
     nodes = random.Random(1).sample(range(40), 40)
     links = spark.createDataFrame([*itertools.pairwise(nodes), (50, 51), (51, 50), (60, 60)], "a long, b long")
-    assert_same_rows(smallest_reachable(links, folder), [*((node, 0) for node in range(1, 40)), (51, 50)])
+    assert_same_rows(smallest_reachable(links, task_links, folder), [*((node, 0) for node in range(1, 40)), (51, 50)])
 
 
 def test_a_hub_is_dissolved_in_two_passes(spark, folder, monkeypatch):
@@ -98,7 +99,7 @@ def test_a_hub_is_dissolved_in_two_passes(spark, folder, monkeypatch):
 
     monkeypatch.setattr(components, "stage_with", counted)
     links = spark.range(5000).selectExpr("id AS a", "4000L AS b")
-    assert_same_rows(smallest_reachable(links, folder), [(node, 0) for node in range(1, 5000)])
+    assert_same_rows(smallest_reachable(links, 0, folder), [(node, 0) for node in range(1, 5000)])
     assert n_edges == [4999, 4000, 0]
 
 
