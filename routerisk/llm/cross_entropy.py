@@ -4,41 +4,41 @@ A bigram model of a target corpus and one of all documents share their vocabular
 score is the mean over its tokens of the target model's loss minus the background model's: the lower, the more it
 resembles the target.
 
-Bigram counts grow with the corpus, so they are never gathered in one place. Texts are encoded in blocks. A block
-sends the counts of its distinct bigrams to the shards that own them, and each shard adds them up and answers with
-the loss differences. Bigrams that most blocks have would swamp their shards, so a bounded number of those is summed
-within tasks and broadcast instead. Which way a bigram takes changes neither its count nor any score.
+The vocabulary and the bigram counts grow with the corpus, so neither is gathered in one place. Texts are encoded in
+blocks. A block sends the counts of its distinct words, and then of its bigrams, to the shards that own them, and each
+shard answers with the totals. Words and bigrams that most blocks have would swamp their shards, so a bounded number of
+those is summed within tasks and broadcast instead. Which way one takes changes neither its count nor any score.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routerisk.functions.expressions import named
 from routerisk.llm import varints
-from routerisk.llm.words import LOWER_CASE, HashIndex, Words, as_binaries, joined_bytes, mix, run_sums
+from routerisk.llm.words import LOWER_CASE, HashIndex, Words, as_binaries, as_lists, joined_bytes, mix, run_sums
 from routerisk.llm.workers import map_groups, map_slices
 from routerisk.operators.staging import stage, stage_with
 from routerisk.sources.folders import Folder
 
-# A bigram's key is its shard followed by the numbers of its two words.
-_WORD_BITS = 20
-_BIGRAM_MASK = (1 << 2 * _WORD_BITS) - 1
-_MAX_SHARDS = 1 << (63 - 2 * _WORD_BITS)
+# Tokens number these two marks, then the hot words, and then the rare words of their own block.
+_END, _UNKNOWN, _N_MARKS = 0, 1, 2
 
 # A bigram that most blocks have is likely to repeat within one of the blocks that hold this many tokens.
 _SCOUTED_TOKENS = 10_000_000
 
-_BLOCK = "is_target boolean, n_tokens long, doc_ids array<long>, tokens binary"
+_DRAFT = "is_target boolean, n_tokens long, doc_ids array<long>, tokens binary, rare_hashes binary"
+_BLOCK = "block long, is_target boolean, doc_ids array<long>, tokens binary, rare_words binary, n_ids long"
+_WORD_REQUEST = "shard long, block long, is_target boolean, hashes binary, counts binary"
 _REQUEST = "shard long, block long, is_target boolean, key_steps binary, counts binary"
-_ANSWER = "block long, shard long, differences binary"
+_ANSWER = "block long, shard long, figures binary"
 _SCORE = "doc_id long, n_tokens long, n_unknown long, score double"
 
 Batches = Iterator[pa.RecordBatch]
@@ -46,21 +46,18 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class LanguageModelSettings:
-    """The vocabulary is the words that recur in the target and make up at least `min_word_share` of it.
+    """The vocabulary is every word that recurs in the target, unless a `min_word_share` of it is asked for too.
 
-    That bounds its size at any scale; all other words are one unknown word. Each context is smoothed with
-    `prior_tokens` drawn from the unigram model. The other settings bound tasks and broadcasts, and change no score.
+    All other words are one unknown word. Each context is smoothed with `prior_tokens` drawn from the unigram model.
+    The other settings bound tasks and broadcasts, and change no score.
     """
 
-    min_word_share: float = 1e-6
+    min_word_share: float = 0.0
     prior_tokens: float = 500.0
     block_bytes: int = 2 << 20
     shard_tokens: int = 1_500_000
     broadcast_bigrams: int = 200_000
-
-    def __post_init__(self):
-        if self.min_word_share * ((1 << _WORD_BITS) - 2) < 1:
-            raise ValueError("min_word_share must be at least one in a million")
+    broadcast_words: int = 100_000
 
 
 def cross_entropy_difference(
@@ -75,20 +72,31 @@ def cross_entropy_difference(
     context = documents.sparkSession.sparkContext
     target = target.selectExpr("CAST(NULL AS long) AS doc_id", "text")
     with Folder.temporary(documents.sparkSession) as folder:
-        vocabulary = context.broadcast(_vocabulary(target, settings, folder))
+        vocabulary, n_words = _vocabulary(target, settings, folder)
+        commonest = vocabulary.orderBy(F.desc("n"), "word").limit(settings.broadcast_words).toArrow()
+        hot_words = context.broadcast(HashIndex(commonest["word"].to_numpy().view(np.uint64)))
+        first_rare = _N_MARKS + len(commonest)
 
         def encoded(texts: DataFrame, is_target: bool) -> DataFrame:
             def encode(batches: Batches) -> Batches:
-                return (_encode(batch, vocabulary.value, is_target) for batch in batches)
+                return (_encode(batch, hot_words.value, is_target) for batch in batches)
 
-            return map_slices(texts, encode, _BLOCK, size=settings.block_bytes)
+            return map_slices(texts, encode, _DRAFT, size=settings.block_bytes)
 
         both = encoded(documents.selectExpr("CAST(doc_id AS long)", "text"), False).union(encoded(target, True))
-        blocks, total = stage_with(both.withColumn("block", F.monotonically_increasing_id()), folder, n="sum(n_tokens)")
-        n_shards = min(math.ceil((total["n"] or 1) / settings.shard_tokens), _MAX_SHARDS)
-        hot = _hot_bigrams(blocks, total["n"] or 1, settings.broadcast_bigrams)
-        unigrams, hot_counts = _broadcast_counts(blocks, len(vocabulary.value) + 2, hot)
-        models = context.broadcast(_Models(*unigrams, hot, hot_counts, settings.prior_tokens, n_shards))
+        with Folder.temporary(documents.sparkSession) as draft_folder:
+            numbered = both.withColumn("block", F.monotonically_increasing_id())
+            drafts, total = stage_with(numbered, draft_folder, n="coalesce(sum(n_tokens), 1)")
+            n_shards = math.ceil(total["n"] / settings.shard_tokens)
+            resolved = _RareWords(first_rare, n_shards).resolve(drafts, vocabulary)
+            blocks, ids = stage_with(resolved, folder, n=f"coalesce(max(n_ids), {first_rare})")
+        if ids["n"] ** 2 >= 1 << 63:
+            raise OverflowError(f"The bigrams of {n_words} words do not fit 64-bit keys")
+
+        hot = _hot_bigrams(blocks, ids["n"], total["n"], settings.broadcast_bigrams)
+        counts = _broadcast_counts(blocks, ids["n"], first_rare, hot)
+        models = _Models(*counts, hot, n_words + _N_MARKS, ids["n"], settings.prior_tokens, n_shards)
+        models = context.broadcast(models)
 
         requests = blocks.drop("doc_ids").mapInArrow(lambda batches: models.value.requests(batches), _REQUEST)
         answers = map_groups(requests, ["shard"], lambda shard: models.value.answer(shard), _ANSWER)
@@ -102,95 +110,145 @@ class _BigramSet:
     def __init__(self, bigrams: np.ndarray):
         self.bigrams, self._index = bigrams, HashIndex(mix(bigrams.view(np.uint64)))
 
-    def matches(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the keys whose bigram is in the set, and the places of those bigrams."""
-        return self._index.matches(mix((keys & _BIGRAM_MASK).view(np.uint64)))
+    def matches(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the bigrams that are in the set, and their places in it."""
+        return self._index.matches(mix(bigrams.view(np.uint64)))
+
+
+@dataclass(frozen=True)
+class _RareWords:
+    """Looks up the words that are not broadcast, whose tokens begin at `first`, in the shards of the vocabulary."""
+
+    first: int
+    n_shards: int
+
+    def resolve(self, drafts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+        """Blocks with the id and both counts of each rare word in the vocabulary. The others become unknown."""
+        requests = drafts.drop("doc_ids").mapInArrow(lambda batches: self._requests(batches), _WORD_REQUEST)
+        owned = vocabulary.selectExpr(f"pmod(word, {self.n_shards}) AS shard", "word", "n")
+        shards = requests.groupBy("shard").cogroup(owned.groupBy("shard"))
+        answers = shards.applyInArrow(lambda asked, known: self._answer(asked, known), _ANSWER)
+        answered = drafts.groupBy("block").cogroup(answers.groupBy("block"))
+        return answered.applyInArrow(lambda draft, parts: self._block(draft, parts), _BLOCK)
+
+    def _requests(self, batches: Batches) -> Batches:
+        for draft, tokens in _decoded(batches):
+            hashes = np.frombuffer(draft["rare_hashes"].as_py(), np.int64)
+            order, shards, bounds = _by_shard(hashes, self.n_shards)
+            counts = varints.encode(np.bincount(tokens)[self.first :][order], bounds)
+            yield _request(draft, shards, hashes=as_binaries(hashes[order], bounds), counts=counts)
+
+    def _answer(self, asked: pa.Table, known: pa.Table) -> pa.Table:
+        known, (counts, bounds) = known.sort_by("word"), varints.decode(asked["counts"])
+        index = HashIndex(known["word"].to_numpy().view(np.uint64))
+        which = index.find(joined_bytes(asked["hashes"]).view(np.uint64))
+        is_background = np.repeat(~asked["is_target"].to_numpy(), np.diff(bounds))
+        figures = np.column_stack(
+            [
+                np.append(self.first + np.arange(len(known)) * self.n_shards + known["shard"].to_numpy(), _UNKNOWN),
+                np.bincount(which, counts * is_background, len(known) + 1).astype(np.int64),
+                np.append(known["n"].to_numpy(), 0),
+            ]
+        )
+        return _answers(asked, figures, which, bounds)
+
+    def _block(self, draft: pa.Table, answers: pa.Table) -> pa.Table:
+        order, _, _ = _by_shard(np.frombuffer(draft["rare_hashes"][0].as_py(), np.int64), self.n_shards)
+        words = np.empty((len(order), 3), np.int64)
+        words[order] = _figures(answers, 3)
+        known = words[:, 0] != _UNKNOWN
+        renumbered = np.append(np.arange(self.first), np.where(known, self.first + np.cumsum(known) - 1, _UNKNOWN))
+        return pa.table(
+            {
+                **{name: draft[name] for name in ("block", "is_target", "doc_ids")},
+                "tokens": [_pack(renumbered.astype(np.uint32)[_unpack(draft["tokens"][0])])],
+                "rare_words": varints.encode(words[known].ravel(), np.array([0, 3 * known.sum()])),
+                "n_ids": [words[:, 0].max(initial=self.first - 1) + 1],
+            }
+        )
 
 
 @dataclass(frozen=True)
 class _Models:
-    """Both models' counts of the words and the hot bigrams. The last two words are the unknown and the end mark."""
+    """The counts of all tokens, the hot words and the hot bigrams, each with a row for the background and the target.
 
-    background: np.ndarray
-    target: np.ndarray
-    hot: _BigramSet
+    There are `n_words` words, including the marks. Their ids have gaps, and are below `n_ids`.
+    """
+
+    totals: np.ndarray
+    unigrams: np.ndarray
     hot_counts: np.ndarray
+    hot: _BigramSet
+    n_words: int
+    n_ids: int
     prior_tokens: float
     n_shards: int
 
     def requests(self, batches: Batches) -> Batches:
         for block, tokens in _decoded(batches):
-            keys, counts = np.unique(self._keys(tokens), return_counts=True)
-            keys, counts = np.delete([keys, counts], self.hot.matches(keys)[0], axis=1)
-            shards, firsts = np.unique(keys >> 2 * _WORD_BITS, return_index=True)
-            steps, bounds = np.diff(keys, prepend=0), np.append(firsts, len(keys))
-            steps[firsts] = keys[firsts] & _BIGRAM_MASK
-            yield pa.record_batch(
-                {
-                    "shard": shards,
-                    "block": pa.repeat(block["block"], len(shards)),
-                    "is_target": pa.repeat(block["is_target"], len(shards)),
-                    "key_steps": varints.encode(steps, bounds),
-                    "counts": varints.encode(counts, bounds),
-                }
-            )
+            bigrams, counts = np.unique(_bigrams(tokens, _rare_words(block), self.n_ids), return_counts=True)
+            asked, shards, bounds = self._asked(bigrams, self.hot.matches(bigrams)[0])
+            steps = np.diff(bigrams[asked], prepend=0)
+            steps[bounds[:-1]] = bigrams[asked[bounds[:-1]]]
+            key_steps, counts = varints.encode(steps, bounds), varints.encode(counts[asked], bounds)
+            yield _request(block, shards, key_steps=key_steps, counts=counts)
 
     def answer(self, shard: pa.Table) -> pa.Table:
         (steps, bounds), (counts, _) = varints.decode(shard["key_steps"]), varints.decode(shard["counts"])
         # Taking back the steps of the previous request lets one running sum serve them all.
         steps[bounds[1:-1]] -= run_sums(steps, bounds)[:-1]
-        bigrams, which = np.unique(np.cumsum(steps), return_inverse=True)
+        _, which = np.unique(np.cumsum(steps), return_inverse=True)
         is_target = shard["is_target"].to_numpy()
         in_target = np.bincount(which, counts * np.repeat(is_target, np.diff(bounds)))
-        differences = self._loss_differences(bigrams, np.bincount(which, counts) - in_target, in_target)
-        answers = shard.select(["block", "shard"]).append_column("differences", as_binaries(differences[which], bounds))
-        return answers.filter(~is_target)
-
-    def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens = _unpack(block["tokens"][0])
-        keys, which = np.unique(self._keys(tokens), return_inverse=True)
-        places, hot = self.hot.matches(keys)
-        answered = joined_bytes(answers.sort_by("shard")["differences"]).view(np.float32)
-        by_token = np.insert(answered, places - np.arange(len(places)), self._hot_differences[hot])[which]
-        bounds = np.append(0, np.flatnonzero(tokens == len(self.target) - 1) + 1)
+        totals = np.column_stack([np.bincount(which, counts) - in_target, in_target]).astype(np.int64)
+        return _answers(shard, totals, which, bounds).filter(~is_target)
+
+    def score(self, table: pa.Table, answers: pa.Table) -> pa.Table:
+        block, tokens = next(_decoded(table.to_batches()))
+        rare = _rare_words(block)
+        bigrams, which = np.unique(_bigrams(tokens, rare, self.n_ids), return_inverse=True)
+        places, hot = self.hot.matches(bigrams)
+        counts, pairs = np.empty((2, 2, len(bigrams)), np.int64)
+        counts[:, places] = self.hot_counts[:, hot]
+        counts[:, self._asked(bigrams, places)[0]] = _figures(answers, 2).T
+        pairs[0, which], pairs[1, which] = np.roll(tokens, 1), tokens
+        by_token = self._loss_differences(*pairs, counts, np.hstack([self.unigrams, rare[1:]]))[which]
+        bounds = np.append(0, np.flatnonzero(tokens == _END) + 1)
         return pa.table(
             {
-                "doc_id": block["doc_ids"][0].values,
+                "doc_id": block["doc_ids"].values,
                 "n_tokens": np.diff(bounds),
-                "n_unknown": run_sums(tokens == len(self.target) - 2, bounds, np.int64),
+                "n_unknown": run_sums(tokens == _UNKNOWN, bounds, np.int64),
                 "score": run_sums(by_token.astype(float), bounds) / np.diff(bounds),
             }
         )
 
-    @cached_property
-    def _hot_differences(self) -> np.ndarray:
-        return self._loss_differences(self.hot.bigrams, *self.hot_counts)
+    def _asked(self, bigrams: np.ndarray, hot_places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the bigrams that are not hot, shard by shard; those shards; and the bounds of their shares."""
+        places = np.delete(np.arange(len(bigrams)), hot_places)
+        order, shards, bounds = _by_shard(mix(bigrams[places].view(np.uint64)).view(np.int64), self.n_shards)
+        return places[order], shards, bounds
 
-    def _keys(self, tokens: np.ndarray) -> np.ndarray:
-        bigrams = _bigrams(tokens)
-        shards = (mix(bigrams.view(np.uint64)) >> np.uint64(32)).view(np.int64) * self.n_shards >> 32
-        return shards << 2 * _WORD_BITS | bigrams
-
-    def _loss_differences(self, bigrams: np.ndarray, in_background: np.ndarray, in_target: np.ndarray) -> np.ndarray:
+    def _loss_differences(
+        self, context: np.ndarray, word: np.ndarray, pairs: np.ndarray, unigrams: np.ndarray
+    ) -> np.ndarray:
         """The background is scaled to the target's size, so that both are smoothed alike.
 
         It also leaves out the very token that is scored, or it would know every document by heart.
         """
-        context, word = np.divmod(bigrams, 1 << _WORD_BITS)
+        totals = self.totals.ravel()
 
-        def log_probability(pairs: np.ndarray, unigrams: np.ndarray, own: int, scale: float) -> np.ndarray:
-            alone = (scale * (unigrams[word] - own) + 1) / (scale * (unigrams.sum() - own) + len(unigrams))
-            seen, of_context = (scale * np.maximum(counts - own, 0) for counts in (pairs, unigrams[context]))
+        def log_probability(model: int, own: int, scale: float) -> np.ndarray:
+            alone = (scale * (unigrams[model, word] - own) + 1) / (scale * (totals[model] - own) + self.n_words)
+            seen, of_context = (scale * np.maximum(n - own, 0) for n in (pairs[model], unigrams[model, context]))
             return np.log2((seen + self.prior_tokens * alone) / (of_context + self.prior_tokens))
 
-        scale = self.target.sum() / max(self.background.sum(), 1)
-        # Bigrams that only the target has are never scored, and their figures may be undefined.
-        with np.errstate(invalid="ignore", divide="ignore"):
-            background = log_probability(in_background, self.background, 1, scale)
-        return (background - log_probability(in_target, self.target, 0, 1.0)).astype(np.float32)
+        return (log_probability(0, 1, totals[1] / totals[0]) - log_probability(1, 0, 1.0)).astype(np.float32)
+
 
+def _vocabulary(target: DataFrame, settings: LanguageModelSettings, folder: Folder) -> tuple[DataFrame, int]:
+    """The hash of each `word` of the vocabulary with its count `n` in the target, and the number of those words."""
 
-def _vocabulary(target: DataFrame, settings: LanguageModelSettings, folder: Folder) -> HashIndex:
     def count_words(batches: Batches) -> Batches:
         for batch in batches:
             words, counts = np.unique(Words.of(batch["text"], LOWER_CASE).hashes, return_counts=True)
@@ -198,53 +256,99 @@ def _vocabulary(target: DataFrame, settings: LanguageModelSettings, folder: Fold
 
     partial = map_slices(target.select("text"), count_words, "word long, n long", size=2 * settings.block_bytes)
     counts, total = stage_with(partial.groupBy("word").agg(*named(n="sum(n)")), folder, n="sum(n)")
-    common = counts.where(F.col("n") >= max(2, (total["n"] or 0) * settings.min_word_share))
-    return HashIndex(np.sort(common.select("word").toArrow()["word"].to_numpy().view(np.uint64)))
+    recurring = counts.where(F.col("n") >= max(2, (total["n"] or 0) * settings.min_word_share))
+    return recurring, recurring.count()
 
 
-def _encode(batch: pa.RecordBatch, vocabulary: HashIndex, is_target: bool) -> pa.RecordBatch:
+def _encode(batch: pa.RecordBatch, hot_words: HashIndex, is_target: bool) -> pa.RecordBatch:
     words = Words.of(batch["text"], LOWER_CASE)
-    tokens = np.insert(vocabulary.find(words.hashes), words.bounds[1:], len(vocabulary) + 1).astype(np.uint32)
-    doc_ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
+    numbers = hot_words.find(words.hashes)
+    is_rare = numbers == len(hot_words)
+    rare_hashes, which = np.unique(words.hashes[is_rare], return_inverse=True)
+    numbers[is_rare] += which
+    tokens = np.insert(numbers + _N_MARKS, words.bounds[1:], _END).astype(np.uint32)
     return pa.record_batch(
-        {"is_target": [is_target], "n_tokens": [len(tokens)], "doc_ids": doc_ids, "tokens": [_pack(tokens)]}
+        {
+            "is_target": [is_target],
+            "n_tokens": [len(tokens)],
+            "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+            "tokens": [_pack(tokens)],
+            "rare_hashes": [rare_hashes.tobytes()],
+        }
     )
 
 
-def _bigrams(tokens: np.ndarray) -> np.ndarray:
-    """The bigram that ends at each token. A block ends in an end mark, which is also a text's start."""
-    return np.roll(tokens, 1).astype(np.int64) << _WORD_BITS | tokens
+def _by_shard(hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order of signed hashes by shard, the shards that own any, and the bounds of their shares."""
+    owners = hashes % n_shards
+    order = np.argsort(owners.astype(np.min_scalar_type(n_shards)), kind="stable")
+    firsts = np.flatnonzero(np.diff(owners[order], prepend=-1))
+    return order, owners[order[firsts]], np.append(firsts, len(hashes))
+
+
+def _request(block: pa.StructScalar, shards: np.ndarray, **content: pa.Array) -> pa.RecordBatch:
+    sender = {name: pa.repeat(block[name], len(shards)) for name in ("block", "is_target")}
+    return pa.record_batch({"shard": shards, **sender, **content})
+
+
+def _answers(requests: pa.Table, figures: np.ndarray, which: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    """For each request, the rows of `figures` that its run of `which` names."""
+    rows = varints.encode(figures.ravel(), figures.shape[1] * np.arange(len(figures) + 1))
+    joined = pc.binary_join(as_lists(rows.take(which), bounds), b"")
+    return requests.select(["block", "shard"]).append_column("figures", joined)
+
+
+def _figures(answers: pa.Table, width: int) -> np.ndarray:
+    """The rows that a block was sent, in the order that it asked for them."""
+    return varints.decode(answers.sort_by("shard")["figures"])[0].reshape(-1, width)
 
 
-def _hot_bigrams(blocks: DataFrame, n_tokens: int, limit: int) -> _BigramSet:
+def _rare_words(block: pa.StructScalar) -> np.ndarray:
+    """Three rows: the ids of the block's rare words, their counts in the background, and those in the target."""
+    return varints.decode(pa.chunked_array([pa.repeat(block["rare_words"], 1)]))[0].reshape(-1, 3).T
+
+
+def _bigrams(tokens: np.ndarray, rare: np.ndarray, n_ids: int) -> np.ndarray:
+    """The key of the bigram that ends at each token. A block ends in an end mark, which is also a text's start.
+
+    The highest tokens stand for the `rare` words, and all others are their own ids.
+    """
+    ids = np.append(np.arange(int(tokens.max()) + 1 - len(rare[0])), rare[0])[tokens]
+    return np.roll(ids, 1) * n_ids + ids
+
+
+def _hot_bigrams(blocks: DataFrame, n_ids: int, n_tokens: int, limit: int) -> _BigramSet:
     """At most `limit` bigrams that bypass the shards: those that repeat most within some blocks."""
 
     def count_repeats(batches: Batches) -> Batches:
-        for _, tokens in _decoded(batches):
-            bigrams, counts = np.unique(_bigrams(tokens), return_counts=True)
+        for block, tokens in _decoded(batches):
+            bigrams, counts = np.unique(_bigrams(tokens, _rare_words(block), n_ids), return_counts=True)
             yield pa.record_batch({"bigram": bigrams, "n": counts}).filter(counts > 1)
 
-    scouts = blocks.where(f"pmod(xxhash64(block), {math.ceil(n_tokens / _SCOUTED_TOKENS)}) = 0").select("tokens")
-    repeats = scouts.mapInArrow(count_repeats, "bigram long, n long").groupBy("bigram").agg(*named(n="sum(n)"))
+    scouts = blocks.where(f"pmod(xxhash64(block), {math.ceil(n_tokens / _SCOUTED_TOKENS)}) = 0")
+    partial = scouts.select("tokens", "rare_words").mapInArrow(count_repeats, "bigram long, n long")
+    repeats = partial.groupBy("bigram").agg(*named(n="sum(n)"))
     return _BigramSet(repeats.orderBy(F.desc("n"), "bigram").limit(limit).toArrow()["bigram"].to_numpy())
 
 
-def _broadcast_counts(blocks: DataFrame, n_words: int, hot: _BigramSet) -> list[np.ndarray]:
-    """The counts of all words and those of the hot bigrams, each with a row for the background and the target."""
-    shared, width = blocks.sparkSession.sparkContext.broadcast(hot), n_words + len(hot.bigrams)
+def _broadcast_counts(blocks: DataFrame, n_ids: int, first_rare: int, hot: _BigramSet) -> list[np.ndarray]:
+    """The counts of all tokens, the hot words and the hot bigrams, as `_Models` holds them."""
+    shared, width = blocks.sparkSession.sparkContext.broadcast(hot), 1 + first_rare + len(hot.bigrams)
 
     def count_tokens(batches: Batches) -> Batches:
         counts = np.zeros((2, width), np.int64)
         for block, tokens in _decoded(batches):
-            seen = np.append(tokens, n_words + shared.value.matches(_bigrams(tokens))[1])
-            counts[int(block["is_target"].as_py())] += np.bincount(seen, minlength=width)
+            _, seen = shared.value.matches(_bigrams(tokens, _rare_words(block), n_ids))
+            of_words = np.bincount(tokens, minlength=first_rare)[:first_rare]
+            of_bigrams = np.bincount(seen, minlength=len(shared.value.bigrams))
+            counts[int(block["is_target"].as_py())] += np.concatenate([[len(tokens)], of_words, of_bigrams])
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
 
-    partial = blocks.select("is_target", "tokens").mapInArrow(count_tokens, "cell long, n long")
+    partial = blocks.select("is_target", "tokens", "rare_words").mapInArrow(count_tokens, "cell long, n long")
     totals = partial.groupBy("cell").agg(*named(n="sum(n)")).toArrow()
     counts = np.bincount(totals["cell"].to_numpy(), totals["n"].to_numpy(), 2 * width)
-    return np.hsplit(counts.reshape(2, width), [n_words])
+    return np.hsplit(counts.reshape(2, width), [1, 1 + first_rare])
 
 
 def _decoded(batches: Batches) -> Iterator[tuple[pa.StructScalar, np.ndarray]]:

@@ -51,6 +51,8 @@ def brute_force(rows, target, settings):
         (LanguageModelSettings(min_word_share=0.002, block_bytes=2000, shard_tokens=9000), 30),
         (LanguageModelSettings(block_bytes=1, shard_tokens=200, broadcast_bigrams=50), 30),
         (LanguageModelSettings(broadcast_bigrams=0), 30),
+        (LanguageModelSettings(broadcast_words=0), 30),
+        (LanguageModelSettings(block_bytes=2000, shard_tokens=200, broadcast_bigrams=50, broadcast_words=20), 30),
         (LanguageModelSettings(), 0),
     ],
 )
@@ -62,6 +64,12 @@ def test_scores_match_brute_force_for_any_blocks_and_shards(spark, settings, n_t
     assert_same_rows(scores, brute_force(rows, target, settings), tolerance=1e-5)
 
 
+def test_a_word_that_recurs_is_known_however_large_the_target(spark):
+    target = documents(spark, ["a " * 700_000] * 3 + ["twice once", "twice"])
+    scores = cross_entropy_difference(documents(spark, ["a twice", "a once"]), target)
+    assert_same_rows(scores.select("doc_id", "n_unknown"), [(0, 0), (1, 1)])
+
+
 def test_bigrams_that_every_block_repeats_reach_no_shard(spark, monkeypatch):
     map_groups, n_requests = cross_entropy.map_groups, []
 
