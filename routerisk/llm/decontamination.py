@@ -4,11 +4,11 @@ The CGK embedding (Chakraborty, Goldenberg and Koucky, 2016) walks along a text:
 current word, and a random bit of that word and step decides whether it moves on. Texts within a small edit distance
 get embeddings within a small Hamming distance. An item-sized window is embedded from every word of a document, and
 each hash table samples a few coordinates from one leg of the walk. Walks that meet stay together, so overlapping
-windows share most of their work. Embeddings are repeated until altered items are found as often as asked, and every
-candidate is verified by its exact edit distance in words.
+windows share most of their work. Embeddings are repeated until altered items of each length are found as often as
+asked. Items that they do not serve are cut into one piece more than the edits allowed, so that every match holds a
+whole piece. Every candidate is verified by its exact edit distance in words.
 """
 
-import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -28,15 +28,20 @@ from routerisk.llm.workers import per_text
 from routerisk.operators.lookup import attach
 from routerisk.operators.staging import stage
 
-log = logging.getLogger(__name__)
-
 _LEG_STEPS = 10
 _SAMPLES_PER_LEG = 5
 
 # A walk can stall. An item's key is only worth looking for if it covers this many different words.
 _TELLING_WORDS = 4
 
+# Shorter items have too few legs for an embedding to find them reliably.
+_MIN_EMBEDDED_WORDS = 20
+
 _MIN_RECALL_TRIALS = 2000
+
+# Items so long that their trials would take more words than this are keyed by pieces, which need no trial.
+_MAX_TRIAL_WORDS = 400_000
+
 _MATCHES = "array<struct<item_id: long, edits: int, item_words: int, end_word: long>>"
 _MATCH = pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "item_words": pa.int32(), "end_word": pa.int64()})
 
@@ -48,8 +53,9 @@ Keys = tuple[np.ndarray, np.ndarray]
 class DecontaminationSettings:
     """A passage matches an item if at most `max_edit_percent` of the item's words must be edited.
 
-    `target_recall` holds for items with exactly that many edits at random places; fewer edits are found more often,
-    and unaltered items always. One index holds about `index_bytes` of item text, and a larger benchmark gets several.
+    `target_recall` holds at each item length for exactly that many edits at random places; fewer edits are found more
+    often, and unaltered items always. A length that `max_repetitions` embeddings leave below it is searched exactly.
+    One index holds about `index_bytes` of item text, and a larger benchmark gets several.
     """
 
     max_edit_percent: int = 20
@@ -111,30 +117,34 @@ class Embedding:
         multipliers = random.integers(1 << 64, size=(n_legs, _LEG_STEPS), dtype=np.uint64) | 1
         return cls(multipliers, sampled.reshape(n_legs, _LEG_STEPS))
 
-    def legs(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """For each leg: the keys of all distinct walks, and for each sample the places that they took it from."""
+    def legs(self, words: np.ndarray, ends: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """For each leg: the keys of all distinct walks, and for each sample the places that they took it from.
+
+        Given the `ends` of each word's text, a walk only counts within the text where it began.
+        """
         places = np.arange(len(words))
         for multipliers, sampled in zip(self.multipliers, self.sampled):
-            samples, sources = [], []
+            samples, sources, limits = [], [], len(words) if ends is None else ends[places]
             for multiplier, is_sampled in zip(multipliers, sampled):
                 current = words.take(places, mode="clip")
                 if is_sampled:
                     samples.append(current)
                     sources.append(places)
                 places = places + ((current * multiplier) >> np.uint64(63)).view(np.int64)
-            yield combine(samples) ^ multipliers[0], sources
-            places = places[(np.diff(places, prepend=-1) > 0) & (places < len(words))]
+            within = slice(None) if ends is None else sources[-1] < limits
+            yield (combine(samples) ^ multipliers[0])[within], [source[within] for source in sources]
+            places = places[places < limits]
+            places = places[np.diff(places, prepend=-1) > 0]
 
-    def window_keys(self, words: np.ndarray) -> Iterator[Keys]:
+    def window_keys(self, words: np.ndarray, ends: np.ndarray | None = None) -> Iterator[Keys]:
         """The keys of all windows of a text."""
-        return ((keys, sources[0]) for keys, sources in self.legs(words))
+        return ((keys, sources[0]) for keys, sources in self.legs(words, ends))
 
     def item_keys(self, items: Words, min_words: np.ndarray) -> Iterator[Keys]:
-        """The keys that lie within one item and cover at least its `min_words`."""
-        for keys, sources in self.legs(items.hashes):
-            item = items.owners.take(sources[0], mode="clip")
+        """The keys that an item gives whatever surrounds it, and that cover at least its `min_words`."""
+        for keys, sources in self.legs(items.hashes, items.bounds[items.owners + 1]):
             n_words = 1 + np.count_nonzero(np.diff(sources, axis=0), axis=0)
-            usable = (sources[-1] < items.bounds[item + 1]) & (n_words >= min_words[item])
+            usable = n_words >= min_words[items.owners[sources[0]]]
             yield keys[usable], sources[0][usable]
 
 
@@ -156,10 +166,10 @@ class KeyTable:
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """Items with their allowed edits, the embeddings and their tables, and the recall that these reached.
+    """Items with their allowed edits, the embeddings and their tables, and the lowest recall of any item length.
 
-    An item that is too short to get a key from any embedding is keyed by its whole text; `verbatim_lengths` are
-    the lengths of those.
+    An item that is short, has no key, or is of a length below the target recall is keyed by its verbatim pieces;
+    `verbatim_lengths` are the lengths of those.
     """
 
     item_ids: list[int]
@@ -172,29 +182,37 @@ class BenchmarkIndex:
 
     @classmethod
     def build(cls, benchmark: pa.Table, settings: DecontaminationSettings) -> Self:
-        """Index the items, adding embeddings until enough randomly edited items collide with their originals."""
+        """Index the items, adding embeddings until enough edited items of each length collide with their originals."""
         benchmark = benchmark.sort_by([("item_id", "ascending"), ("text", "ascending")])
         items = Words.normalised(benchmark["text"].combine_chunks())
         max_edits = items.counts * settings.max_edit_percent // 100
         min_words = np.minimum(items.counts // (max_edits + 1), _TELLING_WORDS)
+        embedded = (items.counts >= _MIN_EMBEDDED_WORDS) & (items.counts * _MIN_RECALL_TRIALS <= _MAX_TRIAL_WORDS)
         random = np.random.default_rng(settings.seed)
-        trials = _RecallTrials(items, max_edits, random)
-
-        embeddings, entries, recall = [], [], 0.0
-        while recall < settings.target_recall and len(embeddings) < settings.max_repetitions:
-            embeddings.append(Embedding.draw(items.counts.max(initial=1), random))
-            added = list(embeddings[-1].item_keys(items, min_words))
-            recall = trials.recall_with(embeddings[-1], KeyTable(added))
-            entries += added
-        if recall < settings.target_recall:
-            log.warning("Recall of the most altered items is %.3f after %d embeddings", recall, len(embeddings))
-
-        keyless = items.counts > 0
-        keyless[items.owners[np.concatenate([places for _, places in entries])]] = False
-        lengths = np.unique(items.counts[keyless]).tolist()
-        for length in lengths:
-            starts = items.bounds[:-1][keyless & (items.counts == length)]
-            entries.append(_verbatim_keys(items.hashes, starts, length))
+
+        embeddings, tables, entries, by_pieces, recall = [], [], [], ~embedded, 1.0
+        for length in np.unique(items.counts[embedded]):
+            alike = np.flatnonzero(items.counts == length)
+            trials = _RecallTrials(items, alike, max_edits[alike[0]], random)
+            for repetition in range(settings.max_repetitions):
+                if repetition == len(embeddings):
+                    embeddings.append(Embedding.draw(items.counts[embedded].max(), random))
+                    added = list(embeddings[-1].item_keys(items, np.where(embedded, min_words, np.inf)))
+                    tables.append(KeyTable(added))
+                    entries += added
+                reached = trials.recall_with(embeddings[repetition], tables[repetition])
+                if reached >= settings.target_recall:
+                    recall = min(recall, reached)
+                    break
+            else:
+                by_pieces[alike] = True
+
+        keyless = np.ones(len(items.counts), bool)
+        for table in tables:
+            keyless[items.owners[table.places]] = False
+        starts, sizes = _pieces(items, np.where(by_pieces | keyless, np.minimum(max_edits + 1, items.counts), 0))
+        lengths = np.unique(sizes).tolist()
+        entries += [_verbatim_keys(items.hashes, starts[sizes == length], length) for length in lengths]
         return cls(benchmark["item_id"].to_pylist(), items, max_edits, embeddings, lengths, KeyTable(entries), recall)
 
     def search(self, texts: pa.Array) -> pa.Array:
@@ -217,7 +235,7 @@ class BenchmarkIndex:
             *(embedding.window_keys(words.hashes) for embedding in self.embeddings),
             (_verbatim_keys(words.hashes, everywhere, length) for length in self.verbatim_lengths),
         )
-        in_text, in_items = map(np.concatenate, zip(*self.table.collisions(windows)))
+        in_text, in_items = map(np.concatenate, zip(np.empty((2, 0), np.int64), *self.table.collisions(windows)))
         text, item = words.owners.take(in_text, mode="clip"), self.items.owners[in_items]
         start = (in_text - words.bounds[text]) - (in_items - self.items.bounds[item])
         return np.unique(np.column_stack([text, item, start]), axis=0)
@@ -247,33 +265,39 @@ def closest_passage(pattern: Sequence[int], text: Sequence[int], offset: int = 0
 
 
 class _RecallTrials:
-    """Copies of the items with as many random edits as are allowed, and which of them have been found so far."""
+    """Copies of some equally long items with `n_edits` random edits, and which of them have been found so far."""
 
-    def __init__(self, items: Words, max_edits: np.ndarray, random: np.random.Generator):
-        editable = np.flatnonzero(max_edits)
+    def __init__(self, items: Words, chosen: np.ndarray, n_edits: int, random: np.random.Generator):
         self.item_of_word = items.owners
-        self.originals = np.tile(editable, math.ceil(_MIN_RECALL_TRIALS / max(len(editable), 1)))
-        copies = [
-            _edited(items.hashes[items.bounds[item] : items.bounds[item + 1]], max_edits[item], random)
-            for item in self.originals
-        ]
-        self.words = np.concatenate([np.empty(0, np.uint64), *copies])
-        self.copy_of_word = np.repeat(np.arange(len(copies)), [len(copy) for copy in copies])
-        self.found = np.zeros(len(copies), bool)
+        self.originals = np.tile(chosen, math.ceil(_MIN_RECALL_TRIALS / len(chosen)))
+        places = items.bounds[self.originals, None] + np.arange(items.counts[chosen[0]])
+        self.words, lengths = _edited(items.hashes[places], n_edits, random)
+        self.copy_of_word = np.repeat(np.arange(len(lengths)), lengths)
+        self.ends = np.cumsum(lengths)[self.copy_of_word]
+        self.found = np.zeros(len(lengths), bool)
 
     def recall_with(self, embedding: Embedding, table: KeyTable) -> float:
-        for in_copies, in_items in table.collisions(embedding.window_keys(self.words)):
-            copies = self.copy_of_word.take(in_copies, mode="clip")
+        for in_copies, in_items in table.collisions(embedding.window_keys(self.words, self.ends)):
+            copies = self.copy_of_word[in_copies]
             self.found[copies[self.originals[copies] == self.item_of_word[in_items]]] = True
-        return float(self.found.mean()) if len(self.found) else 1.0
+        return float(self.found.mean())
+
+
+def _edited(words: np.ndarray, n_edits: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """In each row, delete some words, replace some, and insert a new word before some. Also give the new lengths."""
+    outcomes = np.array([[False, True], [False, False], [True, False], [True, True]])
+    edits = np.zeros(words.shape, np.int64)
+    edits[:, :n_edits] = random.integers(1, len(outcomes), size=(len(words), n_edits))
+    present = outcomes[random.permuted(edits, axis=1)]
+    new_words = random.integers(1 << 64, size=words.shape, dtype=np.uint64)
+    return np.stack([new_words, words], axis=2)[present], present.sum(axis=(1, 2))
 
 
-def _edited(words: np.ndarray, n_edits: int, random: np.random.Generator) -> np.ndarray:
-    """Delete some words, replace some, and insert a new word before some."""
-    present = np.tile([False, True], (len(words), 1))
-    edits = np.array([[False, False], [True, False], [True, True]])
-    present[random.choice(len(words), n_edits, replace=False)] = random.choice(edits, n_edits)
-    return np.column_stack([random.integers(1 << 64, size=len(words), dtype=np.uint64), words])[present]
+def _pieces(items: Words, n_pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the pieces, when each item is cut evenly into its `n_pieces`."""
+    item, piece = np.repeat(np.arange(len(n_pieces)), n_pieces), ranges(0 * n_pieces, n_pieces)
+    starts, ends = (items.counts[item] * cut // n_pieces[item] for cut in (piece, piece + 1))
+    return items.bounds[item] + starts, ends - starts
 
 
 def _verbatim_keys(words: np.ndarray, starts: np.ndarray, length: int) -> Keys:

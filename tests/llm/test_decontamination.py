@@ -1,12 +1,19 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from routerisk.llm import queries
-from routerisk.llm.decontamination import DecontaminationSettings, closest_passage, with_benchmark_matches
-from tests.llm.support import documents, frame, prose, sentence
+from routerisk.llm.decontamination import (
+    BenchmarkIndex,
+    DecontaminationSettings,
+    closest_passage,
+    with_benchmark_matches,
+)
+from tests.llm.support import arrow_table, documents, frame, prose, sentence
 from tests.support import read_rows
 
 
@@ -56,6 +63,20 @@ def test_matches_are_exact_and_reach_the_recall_of_brute_force(spark):
     assert found <= expected and len(found) >= 0.98 * len(expected) > 800
 
 
+@pytest.mark.parametrize(
+    ("length", "n_edits", "max_repetitions", "recall"),
+    [(3, 0, 12, 1), (4, 0, 12, 1), (5, 1, 12, 1), (10, 2, 12, 1), (20, 4, 12, 0.99), (20, 4, 1, 1)],
+)
+def test_short_items_among_many_long_ones_are_found(length, n_edits, max_repetitions, recall):
+    draw, short = random.Random(5), [prose(f"short {item}", length) for item in range(20)]
+    items = short + [[f"w{item}x{place}" for place in range(60)] for item in range(2000)]
+    benchmark = arrow_table("benchmark", enumerate(map(" ".join, items)))
+    index = BenchmarkIndex.build(benchmark, DecontaminationSettings(max_repetitions=max_repetitions))
+    wanted = draw.choices(range(len(short)), k=1000)
+    found = index.search(pa.array([" ".join(edited(short[item], n_edits, draw)) for item in wanted])).to_pylist()
+    assert np.mean([item in [match["item_id"] for match in some] for item, some in zip(wanted, found)]) >= recall
+
+
 def test_odd_items_and_texts_in_several_indexes(spark):
     question, long = sentence(1, 30), sentence(2, 150_000)
     items = [(1, question), (1, question), (2, "Zéro"), (3, "Two plus two?")]
