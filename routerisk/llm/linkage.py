@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from routerisk.functions.expressions import named
 from routerisk.llm.words import bounds_of, run_sums
-from routerisk.llm.workers import map_groups
-from routerisk.operators.components import connected_components
+from routerisk.llm.workers import dealt_evenly, map_groups
 from routerisk.operators.lookup import attach
 from routerisk.operators.staging import stage, stage_with
 from routerisk.sources.folders import Folder
@@ -57,14 +56,37 @@ def verified_links(
 def smallest_reachable(links: DataFrame, task_links: int, folder: Folder) -> DataFrame:
     """For each `node` of the `links` (`a`, `b`) that reaches a smaller one: the `smallest` that it reaches.
 
-    Up to `task_links` links are resolved within one task, and more by contraction across the cluster.
+    Links are dealt by hash into a part per core, or more if a part would exceed about `task_links`. Each node merges
+    into the first node that any part connects it to, and the links that remain are dealt again. Nodes are ranked
+    anew after every two passes: a random order shortens chains, and keeping it twice dissolves a star of any size.
     """
-    links, counted = stage_with(links, folder, n_links="count(*)")
-    if counted["n_links"] <= task_links:
-        nodes = map_groups(links.withColumn("part", F.lit(0)), ["part"], _resolve_links, "node long, smallest long")
-    else:
-        members = stage(connected_components(links), folder)
-        nodes = attach(members, members.groupBy("component").agg(*named(smallest="min(node)")), ["component"])
+    links, left = stage_with(links.where("a <> b"), folder, n="count(*)")
+    part_links = max(min(task_links, math.ceil(left["n"] / links.sparkSession.sparkContext.defaultParallelism)), 1)
+    merges = []
+    while left["n"]:
+        parts = links.selectExpr(
+            "a",
+            "b",
+            *(f"xxhash64({len(merges) // 2}, {end}) AS rank_{end}" for end in "ab"),
+            f"int(pmod(xxhash64(a, b, {len(merges)}), {math.ceil(left['n'] / part_links)})) AS part",
+        )
+        roots = map_groups(dealt_evenly(parts, "part"), ["part"], _resolve_links, "node long, root long, rank long")
+        merges.append(stage(roots.groupBy("node").agg(*named(component="min_by(root, rank)")), folder))
+        if left["n"] <= part_links:
+            break
+        relabelled = merged(merged(links, "a", merges[-1]), "b", merges[-1]).where("a <> b")
+        remaining = relabelled.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        links, left = stage_with(remaining, folder, n="count(*)")
+
+    if not merges:
+        return links.toDF("node", "smallest")
+    members = merges.pop()
+    for merge in reversed(merges):
+        members = merge.join(members.toDF("component", "merged_into"), "component", "left").selectExpr(
+            "node", "coalesce(merged_into, component) AS component"
+        )
+    members = stage(members, folder)
+    nodes = attach(members, members.groupBy("component").agg(*named(smallest="min(node)")), ["component"])
     return stage(nodes.where("smallest < node").select("node", "smallest"), folder)
 
 
@@ -110,11 +132,13 @@ def _link_tile(
 
 
 def _resolve_links(links: pa.Table) -> pa.Table:
-    nodes, ends = np.unique(np.stack([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
-    roots = np.arange(len(nodes))
+    """For each node, the `root` of lowest `rank` that these links connect it to. No two nodes have the same rank."""
+    ranks, ends = np.unique(np.stack([links["rank_a"].to_numpy(), links["rank_b"].to_numpy()]), return_inverse=True)
+    nodes, roots = np.empty(len(ranks), np.int64), np.arange(len(ranks))
+    nodes[ends] = links["a"].to_numpy(), links["b"].to_numpy()
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while (roots[roots] != roots).any():
             roots = roots[roots]
         ends = roots[ends]
-    return pa.table({"node": nodes, "smallest": nodes[roots]})
+    return pa.table({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from routerisk.llm import linkage, queries, queries_sql
 from routerisk.llm import near_duplicates as module
-from routerisk.llm import queries, queries_sql
 from routerisk.llm.linkage import smallest_reachable
 from routerisk.llm.near_duplicates import MinHashSettings, drop_near_duplicates, near_duplicates
 from routerisk.operators import components
@@ -100,9 +100,24 @@ def test_a_hub_is_dissolved_in_two_passes(spark, folder, monkeypatch):
     monkeypatch.setattr(components, "stage_with", counted)
     links = spark.range(5000).selectExpr("id AS a", "4000L AS b")
     assert_same_rows(smallest_reachable(links, 0, folder), [(node, 0) for node in range(1, 5000)])
+    assert_same_rows(components.connected_components(links, folder), [(node, 0) for node in range(5000)])
     assert n_edges == [4999, 4000, 0]
 
 
+def test_few_links_are_spread_over_the_cores_too(spark, folder, monkeypatch):
+    map_groups, n_parts = linkage.map_groups, []
+
+    def counted(parts, *arguments):
+        n_parts.append(parts.select("part").distinct().count())
+        return map_groups(parts, *arguments)
+
+    monkeypatch.setattr(linkage, "map_groups", counted)
+    links = spark.range(5000).selectExpr("id AS a", "4000L AS b")
+    reachable = smallest_reachable(links, MinHashSettings().task_links, folder)
+    assert_same_rows(reachable, [(node, 0) for node in range(1, 5000)])
+    assert n_parts[0] > spark.sparkContext.defaultParallelism / 2 and len(n_parts) <= 2
+
+
 def test_dropping_keeps_one_row_per_group_with_all_its_columns(spark):
     rows = [(2, "a b"), (2, "a b"), (3, "A B"), (4, None), (5, None), (None, "a b"), (None, "a b")]
     kept = drop_near_duplicates(frame(spark, "documents", rows))
