@@ -48,8 +48,8 @@ Batches = Iterator[pa.RecordBatch]
 class TemplateSettings:
     """A class is frequent on `min_pages` pages that are `min_page_share` of its host.
 
-    It is valid if it is ordered and nested alike on `min_agreement` of those. The article is the innermost
-    container with `article_share` of the text in slots.
+    It is valid if it is ordered and nested alike on `min_agreement` of those. The innermost container with
+    `article_share` of the text in slots locates the article, which also takes in the text that goes with it.
     """
 
     min_pages: int = 4
@@ -212,16 +212,39 @@ def _main_text(page: Page, template: dict[int, float], settings: TemplateSetting
     weights = _slot_weights(page.roles, page.weights, template)
     shares = _enclosed_shares(page.roles, page.kinds, weights) | template
     article = _article(page, shares, settings.article_share)
+    headings = (element.start + 1 for element in page.elements if element.name == "h1" and element.end < article.end)
+    headline = max((place for place in headings if place in page.texts), default=None)
+    if article.name != "article":
+        article = _widened(page, article, headline if headline and weights[headline] else None, weights)
     places = {place for place in range(article.start, article.end) if weights[place]}
 
     # The headline belongs to the article even in a header of its own, or just above the container of its body.
-    headings = (element.start + 1 for element in page.elements if element.name == "h1" and element.end < article.end)
-    headline = max((place for place in headings if place in page.texts), default=None)
     if headline and page.roles[headline] not in template and (weights[headline] or headline > article.start):
         places.add(headline)
     return " ".join(page.texts[place] for place in sorted(places))
 
 
+def _widened(page: Page, core: Element, headline: int | None, weights: Sequence[int]) -> Element:
+    """The whole article around the container of most of its text.
+
+    That is the innermost element that also holds the headline, or one further out that is declared as main content
+    or has text of its own beside its containers.
+    """
+    around = [one for one in page.elements if one.start <= core.start and one.end >= core.end]
+    with_own_text, containers = set(), [page.elements[0]]
+    opening = {one.start: one for one in page.elements if one.name in _CONTAINER_TAGS}
+    for place, weight in enumerate(weights):
+        if place in opening:
+            containers.append(opening[place])
+        elif place == containers[-1].end:
+            containers.pop()
+        elif weight:
+            with_own_text.add(containers[-1].start)
+    with_headline = [one for one in around if headline is None or one.start < headline]
+    wider = (one for one in with_headline if one.name in ("main", "article") or one.start in with_own_text)
+    return next(wider, with_headline[-1])
+
+
 def _article(page: Page, shares: dict[int, float], article_share: float) -> Element:
     """The innermost unrepeated container with enough text. An `article` element needs less, and is not entered."""
     repeats = Counter(element.role for element in page.elements)

@@ -56,6 +56,23 @@ def test_lone_pages_and_odd_rows(spark):
     assert_same_rows(extracted, [(page_id, url, text) for page_id, url, _, text in pages])
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><h1>{}</h1><p>{}</p><div class=body>{}</div><p>{}</p></main>",
+        "<div class=a><h1>{}</h1><div class=b>{}</div><div class=c>{}</div><div class=d>{}</div></div><div>Shop</div>",
+        "<div class=a><h2>{}</h2><p>{}</p><div class=body>{}</div><p>{}</p></div><div>Shop</div>",
+    ],
+)
+def test_text_beside_the_largest_container_stays_in_the_article(spark, layout):
+    # Made-up pages: six share a template, and two have no host.
+    articles = [[sentence(f"{seed} {n_words}", n_words) for n_words in (4, 20, 120, 8)] for seed in range(8)]
+    urls = ["http://a.example/"] * 6 + [None] * 2
+    pages = [(seed, urls[seed], "<nav>Menu</nav>" + layout.format(*blocks)) for seed, blocks in enumerate(articles)]
+    extracted = extract_main_text(frame(spark, "pages", pages)).select("page_id", "text")
+    assert_same_rows(extracted, enumerate(map(" ".join, articles)))
+
+
 def test_a_passage_that_many_articles_quote_is_not_template(spark):
     articles = [[sentence(seed, 20), *["A famous line", "and its end"] * (seed % 3 > 0)] for seed in range(12)]
     pages = [(seed, "http://a.example/", f"<article><p>{'<p>'.join(blocks)}") for seed, blocks in enumerate(articles)]
