@@ -37,7 +37,7 @@ def test_rule_findings_match_plain_regular_expressions(spark, tmp_path):
     assert len(found) == len(texts) and min(sum(row[column] for row in found.values()) for column in (1, 2, 3)) > 20
     for doc_id, text in enumerate(texts):
         spans = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, (pattern, shortest)) in enumerate(RULES.items())
             for match in re.finditer(pattern, text or "")
             if len(match[1]) >= shortest
@@ -48,6 +48,13 @@ def test_rule_findings_match_plain_regular_expressions(spark, tmp_path):
         assert [span for span in row.spans.split(",") if span.partition(":")[0] in RULES] == listed
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    data_dir = write_tables(tmp_path, documents=enumerate([f"😀 Token = '{'ab12' * 6}'"]))
+    (row,) = queries.secret_findings(spark, data_dir).collect()
+    assert row.spans == "assign:2:35,hex:11:35"
+    assert row[1:5] == (1, 0, 1, hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest())
+
+
 @pytest.fixture(scope="module")
 def scanner(spark):
     assigned = [f"{sentence(i, 30)} secret = {made_up(i, 'zk-', 28)}" for i in range(200)]
