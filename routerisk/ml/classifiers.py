@@ -1,12 +1,15 @@
-"""Three-class risk classifiers on MLlib, fitted on single examples with their features as they are."""
+"""Three-class risk classifiers, in whose fit every single example counts."""
 
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
+from threading import Lock
 from typing import Any, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -14,31 +17,39 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routerisk.config import MODEL_FEATURES, RISK_CLASSES, SEED
 from routerisk.functions import draws, risk
 from routerisk.functions.expressions import named
-from routerisk.operators.staging import checkpoint, checkpoint_with
+from routerisk.ml.binning import Bins, Tallies
+from routerisk.ml.boosters import booster_nodes, chance_of_yes, split_gains
+from routerisk.operators.staging import checkpoint, stage_with
 from routerisk.session import run_together
 from routerisk.sources.folders import Folder
 
-# The settings of the two compared models. The memory limit is per task, and only sets how many nodes share a pass.
+# The settings of the two compared models. The memory limit only sets how many nodes share a pass in MLlib.
 FOREST = {"numTrees": 100, "maxDepth": 15, "maxBins": 64, "featureSubsetStrategy": "sqrt", "maxMemoryInMB": 64}
 BOOSTING = {"maxIter": 100, "maxDepth": 6, "maxBins": 64, "stepSize": 0.1}
 
 # A lighter forest, for checks and live scoring.
 QUICK_FOREST = {**FOREST, "numTrees": 10, "maxDepth": 10, "featureSubsetStrategy": "0.5"}
 
-# Tree learners pass over their input hundreds of times, so by default they are fitted on about this many
-# labelled rows at most. Statistics, splits and evaluations always cover all rows.
+# The lighter forests are by default fitted on about this many labelled rows at most. Statistics, splits and
+# evaluations always cover all rows.
 MAX_TRAINING_ROWS = 20_000_000
 
 # Up to `_FEW_TASKS`, training tasks get the first number of rows, and beyond that at most the second.
 _ROWS_PER_TASK = (5_000, 200_000)
 _FEW_TASKS = 8
 
+# What MLlib assumes for settings that are not given.
+_DEFAULTS = {"numTrees": 20, "maxDepth": 5, "maxBins": 32, "featureSubsetStrategy": "auto", "maxMemoryInMB": 256}
+
+# With these settings MLlib draws or counts rows whatever their weight, so it needs the examples one by one.
+_BY_ROW = {"subsamplingRate", "minInstancesPerNode"}
+
 _HIGH, _LOW, _MEDIUM = (RISK_CLASSES.index(level) for level in ("High", "Low", "Medium"))
 
 
@@ -56,21 +67,35 @@ def lay_out(rows: DataFrame, n_rows: int, identity: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingRows:
-    """Examples as `features` and `label`, with the size of each class."""
+    """Stored examples with the model features and `label`, and the size of each class."""
 
-    rows: DataFrame
+    table: DataFrame
     class_sizes: tuple[int, ...]
+    _tallies: dict[tuple[int, int], Tallies] = field(default_factory=dict, repr=False, compare=False)
+    _lock: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     @classmethod
     def of(cls, examples: DataFrame, max_rows: int | None = None, seed: int = SEED) -> Self:
         """All the examples, or about `max_rows` of them, drawn by `txn_id` with the classes' shares unchanged."""
         counts = {level: f"count_if(label = {label})" for label, level in enumerate(RISK_CLASSES)}
-        examples, sizes = checkpoint_with(examples, **counts)
+        examples, sizes = stage_with(examples, **counts)
         n_rows = sum(sizes.values())
         if max_rows is not None and n_rows > max_rows:
             return cls.of(sampled(examples, max_rows / n_rows, seed=seed))
-        rows = _with_vector(lay_out(examples, n_rows, examples.columns)).select("features", "label")
-        return cls(rows, tuple(sizes[level] for level in RISK_CLASSES))
+        return cls(examples, tuple(sizes[level] for level in RISK_CLASSES))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The examples one by one, as `features` and `label`."""
+        return _with_vector(lay_out(self.table, sum(self.class_sizes), self.table.columns)).select("features", "label")
+
+    def tallies(self, max_bins: int, seed: int = SEED) -> Tallies:
+        """The examples counted by their bins. Models that are fitted side by side share one count."""
+        with self._lock:
+            if (max_bins, seed) not in self._tallies:
+                bins = Bins.fit(self.table, sum(self.class_sizes), MODEL_FEATURES, max_bins, seed)
+                self._tallies[max_bins, seed] = bins.tally(self.table, len(RISK_CLASSES))
+            return self._tallies[max_bins, seed]
 
 
 class RiskClassifier(ABC):
@@ -78,19 +103,23 @@ class RiskClassifier(ABC):
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add `p_high`, `p_low`, `p_medium` and `predicted_risk` to rows that have the model features."""
-        scored = self._with_probabilities(_with_vector(examples)).select(*examples.columns, *risk.PROBABILITIES)
+        scored = self._with_probabilities(examples).select(*examples.columns, *risk.PROBABILITIES)
         return scored.withColumn("predicted_risk", risk.predicted_risk())
 
+    def with_signature(self, examples: DataFrame) -> DataFrame:
+        """Add a `signature` that is equal only for examples that the model cannot tell apart."""
+        return examples.withColumn("signature", F.struct(*MODEL_FEATURES))
+
     @abstractmethod
     def save(self, folder: Folder) -> None:
-        """Write the model in MLlib's format, for the `load` method of its class."""
+        """Write the model, for the `load` method of its class."""
 
     @abstractmethod
     def importances(self) -> dict[str, float]:
         """Each feature's share of the improvement won by the model's splits; all 0 without splits."""
 
     @abstractmethod
-    def _with_probabilities(self, vectors: DataFrame) -> DataFrame: ...
+    def _with_probabilities(self, examples: DataFrame) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -107,8 +136,7 @@ class Forest(RiskClassifier):
         sizes = examples.class_sizes
         if not any(sizes):
             return cls(None)
-        mean_size = sum(sizes) / np.count_nonzero(sizes)
-        class_weights = (mean_size / size if balanced and size else 1 for size in sizes)
+        class_weights = _balancing_weights(sizes) if balanced else [1] * len(sizes)
         rows = examples.rows.select(
             "features",
             F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "vals": RISK_CLASSES}}),
@@ -131,7 +159,8 @@ class Forest(RiskClassifier):
     def importances(self) -> dict[str, float]:
         return _as_shares([self.model.featureImportances.toArray()] if self.model else [])
 
-    def _with_probabilities(self, vectors: DataFrame) -> DataFrame:
+    def _with_probabilities(self, examples: DataFrame) -> DataFrame:
+        vectors = _with_vector(examples)
         if not self.model:
             return vectors.withColumns(dict.fromkeys(risk.PROBABILITIES, F.lit(1 / len(RISK_CLASSES))))
         scored = self.model.transform(vectors).withColumn("probability", vector_to_array("probability"))
@@ -150,9 +179,11 @@ class _Question:
     def size(self, examples: TrainingRows) -> int:
         return sum(examples.class_sizes[label] for label in self.among)
 
-    def rows(self, examples: TrainingRows) -> DataFrame:
-        asked = examples.rows.where(f"label IN ({', '.join(map(str, self.among))})")
-        return asked.selectExpr("features", f"double(label = {self.yes}) AS label")
+    def rows(self, tallies: DataFrame, bins: Bins) -> DataFrame:
+        """Per combination of bins, a row for yes and one for no, each with its number of examples as `weight`."""
+        no = " + ".join(f"counts[{label}]" for label in self.among if label != self.yes)
+        answers = f"stack(2, 1D, counts[{self.yes}], 0D, {no}) AS (label, weight)"
+        return _with_vector(tallies, bins.columns).selectExpr("features", answers).where("weight > 0")
 
 
 _QUESTIONS = (_Question("high", _HIGH, (_HIGH, _LOW, _MEDIUM)), _Question("medium", _MEDIUM, (_LOW, _MEDIUM)))
@@ -165,25 +196,34 @@ class BoostedTrees(RiskClassifier):
     MLlib boosts two classes only. One booster asks whether the risk is High, and another whether it is
     Medium given that it is not High. Their products are probabilities that sum to 1, and their log losses
     add up to the three-class log loss. A booster is None if there were no examples for its question.
+
+    The boosters see the numbers of the features' `bins`, so their hundreds of passes go over tallies of the examples.
     """
 
     boosters: tuple[GBTClassificationModel | None, ...]
     sizes: tuple[int, ...]
     rounds: int
+    bins: Bins
 
     @classmethod
     def fit(cls, examples: TrainingRows, settings: Mapping[str, Any] = BOOSTING, seed: int = SEED) -> Self:
         """Fit both boosters side by side."""
+        tallies = examples.tallies(settings.get("maxBins", _DEFAULTS["maxBins"]), seed)
+        table = lay_out(tallies.table, tallies.n_rows, tallies.bins.columns)
 
         def fit_booster(question: _Question) -> GBTClassificationModel | None:
             if not question.size(examples):
                 return None
-            booster = GBTClassifier(seed=seed, **settings).fit(question.rows(examples))
+            rows = question.rows(table, tallies.bins)
+            if _BY_ROW & settings.keys():
+                rows = rows.withColumn("weight", F.expr("explode(array_repeat(1, int(weight)))"))
+            booster = GBTClassifier(weightCol="weight", seed=seed, **settings).fit(rows)
             return booster.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"_{question.name}")
 
         fits = (lambda question=question: fit_booster(question) for question in _QUESTIONS)
-        boosters = run_together(examples.rows.sparkSession, *fits)
-        return cls(tuple(boosters), tuple(question.size(examples) for question in _QUESTIONS), settings["maxIter"])
+        boosters = run_together(table.sparkSession, *fits)
+        sizes = tuple(question.size(examples) for question in _QUESTIONS)
+        return cls(tuple(boosters), sizes, settings["maxIter"], tallies.bins)
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
@@ -193,16 +233,21 @@ class BoostedTrees(RiskClassifier):
             GBTClassificationModel.load(folder.path_of(question.name)) if size else None
             for question, size in zip(_QUESTIONS, saved["sizes"])
         )
-        return cls(tuple(boosters), tuple(saved["sizes"]), saved["rounds"])
+        return cls(tuple(boosters), tuple(saved["sizes"]), saved["rounds"], _saved_bins(saved, folder))
 
     def save(self, folder: Folder) -> None:
         for question, booster in zip(_QUESTIONS, self.boosters):
             if booster:
                 booster.write().overwrite().save(folder.path_of(question.name))
-        folder.report("boosted_trees", sizes=self.sizes, rounds=self.rounds, features=MODEL_FEATURES)
+        folder.report(
+            "boosted_trees", sizes=self.sizes, rounds=self.rounds, features=MODEL_FEATURES, edges=self.bins.edges
+        )
 
     def importances(self) -> dict[str, float]:
-        return _as_shares([_split_gains(booster) for booster in self.boosters if booster])
+        return _as_shares([split_gains(nodes, len(MODEL_FEATURES)) for nodes in self._nodes if nodes])
+
+    def with_signature(self, examples: DataFrame) -> DataFrame:
+        return self.bins.apply(examples).select(*examples.columns, F.struct(*self.bins.columns).alias("signature"))
 
     def log_losses(self, examples: TrainingRows) -> list[float | None]:
         """The mean log loss on the examples after each round of boosting; None without examples.
@@ -212,42 +257,47 @@ class BoostedTrees(RiskClassifier):
         total = sum(examples.class_sizes)
         if not total:
             return [None] * self.rounds
-        losses = np.zeros(self.rounds)
+        losses, tallies = np.zeros(self.rounds), self.bins.tally(examples.table, len(RISK_CLASSES))
+        table = lay_out(tallies.table, tallies.n_rows, self.bins.columns)
         for question, booster in zip(_QUESTIONS, self.boosters):
             share = question.size(examples) / total
             if booster and share:
                 # MLlib reports the deviance, which is twice the log loss.
-                losses += share * np.array(booster.evaluateEachIteration(question.rows(examples))) / 2
+                losses += share * np.array(booster.evaluateEachIteration(question.rows(table, self.bins))) / 2
             else:
                 losses += share * math.log(len(question.among))
         return losses.tolist()
 
-    def _with_probabilities(self, vectors: DataFrame) -> DataFrame:
-        for question, booster in zip(_QUESTIONS, self.boosters):
-            answer = f"_{question.name}"
-            if booster:
-                vectors = booster.transform(vectors).withColumn(answer, vector_to_array(answer)[1])
-            else:
-                vectors = vectors.withColumn(answer, F.lit(1 / len(question.among)))
-        return vectors.selectExpr(
+    @cached_property
+    def _nodes(self) -> list[pa.Table | None]:
+        return [booster_nodes(booster) if booster else None for booster in self.boosters]
+
+    def _with_probabilities(self, examples: DataFrame) -> DataFrame:
+        answers = {
+            f"_{question.name}": chance_of_yes(nodes, booster.treeWeights, self.bins.columns)
+            if booster
+            else F.lit(1 / len(question.among))
+            for question, booster, nodes in zip(_QUESTIONS, self.boosters, self._nodes)
+        }
+        answered = self.bins.apply(examples).withColumns(answers)
+        return answered.selectExpr(
             "*", "_high AS p_high", "(1 - _high) * (1 - _medium) AS p_low", "(1 - _high) * _medium AS p_medium"
         )
 
 
-def _with_vector(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.array(*MODEL_FEATURES)))
+def _with_vector(examples: DataFrame, columns: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.array(*columns)))
 
 
-def _split_gains(booster: GBTClassificationModel) -> np.ndarray:
-    """Per feature, the sum over its splits of their gain times the examples that they divide.
+def _balancing_weights(sizes: Sequence[int]) -> tuple[float, ...]:
+    mean_size = sum(sizes) / np.count_nonzero(sizes)
+    return tuple(mean_size / size if size else 1 for size in sizes)
 
-    MLlib offers only each booster's normalised shares, which cannot be added up; its saved nodes have the gains.
-    """
-    with Folder.temporary(SparkSession.active()) as folder:
-        booster.save(folder.path_of("booster"))
-        splits = folder.read_table("booster/data").select("nodeData.*").where("leftChild >= 0")
-        gains = splits.selectExpr("split.featureIndex AS feature", "gain * rawCount AS gain").toArrow().sort_by("gain")
-    return np.bincount(gains["feature"].to_numpy(), gains["gain"].to_numpy(), len(MODEL_FEATURES))
+
+def _saved_bins(saved: Mapping[str, Any], folder: Folder) -> Bins:
+    if "edges" not in saved:
+        raise ValueError(f"The model in {folder.path} was saved without its bins. Train it again.")
+    return Bins(saved["edges"])
 
 
 def _as_shares(gains: list[np.ndarray]) -> dict[str, float]:
