@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from routerisk.config import MODEL_FEATURES, RISK_CLASSES, SEED
 from routerisk.functions import draws, risk
 from routerisk.functions.expressions import named
+from routerisk.ml import bagging
 from routerisk.ml.binning import Bins, Tallies
 from routerisk.ml.boosters import booster_nodes, chance_of_yes, split_gains
 from routerisk.operators.staging import checkpoint, stage_with
@@ -168,6 +169,56 @@ class Forest(RiskClassifier):
         return scored.selectExpr("*", *probabilities)
 
 
+@dataclass(frozen=True)
+class DeepForest(RiskClassifier):
+    """A random forest with balanced class weights, for more examples and nodes than `Forest` can handle.
+
+    Fitted on no examples it has no `trees` and finds all classes equally likely.
+    """
+
+    bins: Bins | None
+    trees: DataFrame | None
+
+    @classmethod
+    def fit(cls, examples: TrainingRows, settings: Mapping[str, Any] = FOREST, seed: int = SEED) -> Self:
+        """Fit the forest. It takes the settings that `FOREST` names, with the meaning that they have in MLlib."""
+        if unknown := settings.keys() - _DEFAULTS.keys():
+            raise ValueError(f"The forest does not take {', '.join(sorted(unknown))}.")
+        settings, sizes = {**_DEFAULTS, **settings}, examples.class_sizes
+        if not any(sizes):
+            return cls(None, None)
+        rule = bagging.split_rule(settings, len(MODEL_FEATURES), _balancing_weights(sizes), seed)
+        tallies = examples.tallies(settings["maxBins"], seed)
+        return cls(tallies.bins, bagging.grow_forest(tallies, sizes, settings["numTrees"], rule))
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        """Read a forest that `save` wrote."""
+        saved = folder.read_json("forest.json")
+        return cls(_saved_bins(saved, folder), folder.read_table("trees")) if saved["fitted"] else cls(None, None)
+
+    def save(self, folder: Folder) -> None:
+        fitted = self.trees is not None
+        if fitted:
+            folder.write_table("trees", self.trees)
+        folder.report("forest", fitted=fitted, features=MODEL_FEATURES, edges=self.bins.edges if fitted else None)
+
+    def importances(self) -> dict[str, float]:
+        trees = [] if self.trees is None else sorted(self.trees.select("tree", "gains").collect())
+        return _as_shares([np.array(gains) / sum(gains) for _, gains in trees if any(gains)])
+
+    @cached_property
+    def _probability(self) -> Column:
+        return bagging.class_probabilities(bagging.share_trees(self.trees), self.bins, len(RISK_CLASSES))
+
+    def _with_probabilities(self, examples: DataFrame) -> DataFrame:
+        if self.trees is None:
+            return examples.withColumns(dict.fromkeys(risk.PROBABILITIES, F.lit(1 / len(RISK_CLASSES))))
+        scored = self.bins.apply(examples).withColumn("probability", self._probability)
+        probabilities = (f"probability[{label}] AS {name}" for label, name in enumerate(risk.PROBABILITIES))
+        return scored.selectExpr("*", *probabilities)
+
+
 @dataclass(frozen=True)
 class _Question:
     """Whether an example that is `among` some classes is of the class `yes`."""

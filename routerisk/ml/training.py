@@ -1,5 +1,6 @@
 """The training procedure: split, balance, fit, and evaluate on examples that the fit never saw."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
@@ -11,16 +12,7 @@ from pyspark.sql import functions as F
 from routerisk.config import DEFAULT_STRESS, RISK_CLASSES, SEED, StressSettings
 from routerisk.functions import risk
 from routerisk.ml import smote
-from routerisk.ml.classifiers import (
-    BOOSTING,
-    FOREST,
-    MAX_TRAINING_ROWS,
-    BoostedTrees,
-    Forest,
-    RiskClassifier,
-    TrainingRows,
-    sampled,
-)
+from routerisk.ml.classifiers import BOOSTING, FOREST, BoostedTrees, DeepForest, RiskClassifier, TrainingRows, sampled
 from routerisk.ml.split import Split, stratified_split
 from routerisk.operators import evaluation
 from routerisk.operators.features import NetworkStatistics
@@ -32,17 +24,17 @@ from routerisk.sources.tables import local_table
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The seed of all random choices, the MLlib parameters of the two classifiers, and how stress is scored.
+    """The seed of all random choices, the parameters of the two classifiers, and how stress is scored.
 
-    The classifiers are fitted on about `max_training_rows` at most: a class with more than its third of that is
-    thinned by a hash of the key before over-sampling. Every test row is still scored.
+    The classifiers are fitted on all training rows unless `max_training_rows` is given: a class with more than its
+    third of that is then thinned by a hash of the key before over-sampling. Every test row is still scored.
     """
 
     seed: int = SEED
     forest: Mapping[str, Any] = field(default_factory=FOREST.copy)
     boosting: Mapping[str, Any] = field(default_factory=BOOSTING.copy)
     stress: StressSettings = DEFAULT_STRESS
-    max_training_rows: int = MAX_TRAINING_ROWS
+    max_training_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -59,7 +51,7 @@ class Experiment:
         settings = settings or TrainingSettings()
         split = stratified_split(examples, key, seed=settings.seed)
         train, sizes = split.train, split.train_sizes
-        quota = settings.max_training_rows / len(RISK_CLASSES)
+        quota = math.inf if settings.max_training_rows is None else settings.max_training_rows / len(RISK_CLASSES)
         if max(sizes.values(), default=0) > quota:
             shares = F.lit([quota / max(sizes.get(label, 0), 1) for label in range(len(RISK_CLASSES))])
             train = stage(sampled(train, shares[F.col("label")], key, settings.seed))
@@ -67,9 +59,9 @@ class Experiment:
         balanced = smote.oversample(train, sizes, key, seed=settings.seed)
         return cls(split, TrainingRows.of(balanced), settings)
 
-    def fit_forest(self) -> Forest:
+    def fit_forest(self) -> DeepForest:
         """The random forest, fitted on the balanced training set."""
-        return Forest.fit(self.balanced, self.settings.forest, seed=self.settings.seed)
+        return DeepForest.fit(self.balanced, self.settings.forest, seed=self.settings.seed)
 
     def fit_boosted_trees(self) -> BoostedTrees:
         """The boosted trees, fitted on the balanced training set."""
@@ -104,7 +96,7 @@ class SavedTraining:
     selected: str | None
     n_train: int
 
-    MODELS = {"random_forest": Forest, "boosted_trees": BoostedTrees}
+    MODELS = {"random_forest": DeepForest, "boosted_trees": BoostedTrees}
 
     @classmethod
     def load(cls, folder: Folder) -> Self:

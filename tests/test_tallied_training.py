@@ -9,8 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from routerisk.config import MODEL_FEATURES
+from routerisk.ml import bagging, explain
 from routerisk.ml.binning import Bins
-from routerisk.ml.classifiers import BoostedTrees, TrainingRows
+from routerisk.ml.classifiers import BoostedTrees, DeepForest, TrainingRows
 from routerisk.ml.training import Experiment, TrainingSettings
 from routerisk.ml.tree_tasks import ROOT, SplitRule
 from routerisk.plans import training
@@ -51,3 +52,40 @@ def test_batches_are_scored_as_mllib_scores_single_rows(examples, boosted):
     for row in medium.transform(high.transform(vectors)).collect():
         expected = row["_high"][1], row["_high"][0] * row["_medium"][1]
         assert (row.p_high, row.p_medium) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_split_has_the_best_weighted_gini_gain():
+    draw, weights = np.random.default_rng(1), (3.0, 1.0, 0.5)
+    bins, counts = draw.integers(8, size=(200, 3), dtype=np.uint8), draw.integers(5, size=(3, 200))
+
+    def impurity(rows):
+        weighted = counts[:, rows].sum(axis=1) * weights
+        return weighted.sum() * (1 - np.square(weighted / weighted.sum()).sum())
+
+    left = {(feature, cut): bins[:, feature] <= cut for feature in range(3) for cut in range(7)}
+    gains = {split: impurity(rows | ~rows) - impurity(rows) - impurity(~rows) for split, rows in left.items()}
+    (found,) = SplitRule(3, 3, 8, 1, weights, 42).grow_branch(0, ROOT, bins, counts)
+    assert (found["feature"], found["cut"]) == max(gains, key=gains.get)
+    assert found["gain"] == pytest.approx(max(gains.values()))
+
+
+def test_the_bootstrap_draws_the_examples_of_a_tally_one_by_one():
+    _, drawn = SplitRule(1, 1, 2, 1, (1,), 42).bootstrap(0, 0, np.zeros((5000, 1), np.uint8), np.full((1, 5000), 100))
+    assert (drawn.mean(), drawn.var()) == pytest.approx((100, 100), rel=0.1)
+
+
+def test_trees_are_the_same_wherever_their_nodes_are_split(examples):
+    rule = bagging.split_rule({**SMALL_FOREST, "maxDepth": 4}, len(MODEL_FEATURES), (1, 2, 1), 42)
+    by_levels, by_branches = (
+        sorted(bagging.grow_forest(examples.tallies(32), examples.class_sizes, 4, rule, branch_rows).collect())
+        for branch_rows in (0, 1000)
+    )
+    assert by_levels == by_branches and max(tree.depth for tree in by_levels) == 4
+
+
+def test_a_deep_forest_learns_a_separable_group_of_three_in_ten_thousand(spark):
+    noise = {name: f"IF(id < 30, 2, pmod(xxhash64('{name}', id), 10) / 10)" for name in MODEL_FEATURES}
+    table = examples_with(spark, 100_000, "IF(id < 30, 0, 1 + id % 2)", **noise)
+    forests = [DeepForest.fit(TrainingRows.of(table.repartition(tasks)), SMALL_FOREST) for tasks in (2, 13)]
+    assert sorted(forests[0].trees.collect()) == sorted(forests[1].trees.collect())
+    assert {row.predicted_risk for row in forests[0].predict(table.where("label = 0")).collect()} == {"High"}
