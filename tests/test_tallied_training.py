@@ -89,3 +89,9 @@ def test_a_deep_forest_learns_a_separable_group_of_three_in_ten_thousand(spark):
     forests = [DeepForest.fit(TrainingRows.of(table.repartition(tasks)), SMALL_FOREST) for tasks in (2, 13)]
     assert sorted(forests[0].trees.collect()) == sorted(forests[1].trees.collect())
     assert {row.predicted_risk for row in forests[0].predict(table.where("label = 0")).collect()} == {"High"}
+
+
+def test_every_copy_of_a_payment_is_scored_and_all_alike(examples, boosted):
+    copies = examples.table.where("txn_id < 3").withColumn("copy", F.expr("explode(sequence(1, 12000))"))
+    scored = boosted.with_signature(boosted.predict(copies)).groupBy("txn_id", "signature", "p_high", "p_low").count()
+    assert_same_rows(scored.select("txn_id", "count"), [(txn_id, 12000) for txn_id in range(3)])
