@@ -45,6 +45,12 @@ def test_boosting_on_tallies_equals_boosting_on_single_examples(examples, booste
     assert [row.p_high for row in rows] == pytest.approx([row.probability[1] for row in rows])
 
 
+def test_the_training_loss_counts_every_example_of_a_tally(examples, boosted):
+    loss = boosted.predict(examples.table).selectExpr("avg(-ln(array(p_high, p_low, p_medium)[label]))").first()[0]
+    assert boosted.log_losses(examples)[-1] == pytest.approx(loss)
+    assert TrainingSettings().max_training_rows is None
+
+
 def test_batches_are_scored_as_mllib_scores_single_rows(examples, boosted):
     binned = boosted.bins.apply(boosted.predict(examples.table))
     high, medium = boosted.boosters
