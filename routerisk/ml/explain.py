@@ -63,16 +63,20 @@ def high_risk_contributions(scored: DataFrame, model: RiskClassifier) -> DataFra
         name: F.expr(f"IF(blend > {index} AND blend <= {count + index}, {name}, {typical[index]})")
         for index, name in enumerate(MODEL_FEATURES)
     }
+    # Payments with one signature also have blends that the model cannot tell apart, so one stands for all `n`.
+    sums = f"array({', '.join(f'sum({name})' for name in MODEL_FEATURES)})"
     blends = (
-        attach(scored, high, forecast.GROUP, "inner")
-        .select(*FORECAST_KEY, *MODEL_FEATURES, F.array(*MODEL_FEATURES).alias("real"))
+        model.with_signature(attach(scored, high, forecast.GROUP, "inner").select(*FORECAST_KEY, *MODEL_FEATURES))
+        .groupBy(*FORECAST_KEY, "signature")
+        .agg(*named(n="count(*)", sums=sums, **{name: f"min({name})" for name in MODEL_FEATURES}))
         .withColumn("blend", F.expr(f"explode(sequence(0, {2 * count - 1}))"))
         .withColumns(blended)
     )
+    means = {"p_high": "sum(n * p_high) / sum(n)", "value": "sum(get(sums, blend)) / sum(n)"}
     walks = (
         model.predict(blends)
         .groupBy(*FORECAST_KEY, "blend")
-        .agg(*named(transaction_count="count(*)", p_high="avg(p_high)", value="avg(get(real, blend))"))
+        .agg(*named(transaction_count="sum(n)", **means))
         .groupBy(*FORECAST_KEY, "transaction_count")
         .agg(*named(walk="sort_array(collect_list(struct(blend, p_high, value)))"))
     )

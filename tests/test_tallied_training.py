@@ -97,6 +97,19 @@ def test_a_deep_forest_learns_a_separable_group_of_three_in_ten_thousand(spark):
     assert {row.predicted_risk for row in forests[0].predict(table.where("label = 0")).collect()} == {"High"}
 
 
+def test_explanations_score_each_kind_of_payment_once_and_count_them_all(examples, boosted, monkeypatch):
+    group = ("string(route_fragility) AS route_id", "'DEBIT' AS type", "0 AS time_window", "'P' AS provider_id")
+    table = examples.table.withColumn("log_amount", F.expr("log_amount + txn_id / 1e6"))
+    scored = explain.score_features(table.selectExpr("*", *group, "1D AS timeout_rate"), boosted)
+    asked, predict = [], BoostedTrees.predict
+    monkeypatch.setattr(BoostedTrees, "predict", lambda model, rows: asked.append(rows) or predict(model, rows))
+    found = explain.high_risk_contributions(scored, boosted).where("feature = 'log_amount'")
+    high = scored.where("route_fragility > 0.35").groupBy("route_id")
+    expected = high.agg(F.count("*"), F.avg("p_high"), F.avg("log_amount"))
+    assert_same_rows(found.select("route", "transaction_count", "p_high", "feature_value"), expected)
+    assert [rows.count() for rows in asked] == [40 * 2 * len(MODEL_FEATURES)]
+
+
 def test_every_copy_of_a_payment_is_scored_and_all_alike(examples, boosted):
     copies = examples.table.where("txn_id < 3").withColumn("copy", F.expr("explode(sequence(1, 12000))"))
     scored = boosted.with_signature(boosted.predict(copies)).groupBy("txn_id", "signature", "p_high", "p_low").count()
