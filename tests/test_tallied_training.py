@@ -97,6 +97,18 @@ def test_a_deep_forest_learns_a_separable_group_of_three_in_ten_thousand(spark):
     assert {row.predicted_risk for row in forests[0].predict(table.where("label = 0")).collect()} == {"High"}
 
 
+def test_saving_and_loading_change_no_prediction(examples, boosted, folder):
+    for model in (DeepForest.fit(examples, SMALL_FOREST), boosted):
+        model.save(folder)
+        assert_same_rows(type(model).load(folder).predict(examples.table), model.predict(examples.table), tolerance=0)
+
+
+def test_a_model_without_its_bins_is_refused(folder):
+    folder.report("boosted_trees", sizes=[0, 0], rounds=1)
+    with pytest.raises(ValueError, match="without its bins"):
+        BoostedTrees.load(folder)
+
+
 def test_explanations_score_each_kind_of_payment_once_and_count_them_all(examples, boosted, monkeypatch):
     group = ("string(route_fragility) AS route_id", "'DEBIT' AS type", "0 AS time_window", "'P' AS provider_id")
     table = examples.table.withColumn("log_amount", F.expr("log_amount + txn_id / 1e6"))
