@@ -109,6 +109,13 @@ def test_a_model_without_its_bins_is_refused(folder):
         BoostedTrees.load(folder)
 
 
+def test_importances_go_to_the_features_that_decide_the_label(examples, boosted):
+    for model in (DeepForest.fit(examples, SMALL_FOREST), boosted):
+        shares = model.importances()
+        assert shares["route_fragility"] + shares["vol_norm"] > 0.9 and shares["hour_of_day"] == 0
+        assert sum(shares.values()) == pytest.approx(1)
+
+
 def test_explanations_score_each_kind_of_payment_once_and_count_them_all(examples, boosted, monkeypatch):
     group = ("string(route_fragility) AS route_id", "'DEBIT' AS type", "0 AS time_window", "'P' AS provider_id")
     table = examples.table.withColumn("log_amount", F.expr("log_amount + txn_id / 1e6"))
