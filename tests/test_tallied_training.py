@@ -116,6 +116,17 @@ def test_importances_go_to_the_features_that_decide_the_label(examples, boosted)
         assert sum(shares.values()) == pytest.approx(1)
 
 
+def test_both_models_are_fitted_from_one_tally_of_all_balanced_rows(examples, monkeypatch):
+    made, tally = [], Bins.tally
+    monkeypatch.setattr(Bins, "tally", lambda *arguments: made.append(tally(*arguments)) or made[-1])
+    settings = TrainingSettings(forest=SMALL_FOREST, boosting=SMALL_BOOSTING)
+    experiment = Experiment.prepare(examples.table, settings=settings)
+    experiment.fit_both()
+    (tallies,) = made
+    counted = np.sum([row.counts for row in tallies.table.collect()], axis=0)
+    assert counted.tolist() == [max(experiment.split.train_sizes.values())] * 3
+
+
 def test_explanations_score_each_kind_of_payment_once_and_count_them_all(examples, boosted, monkeypatch):
     group = ("string(route_fragility) AS route_id", "'DEBIT' AS type", "0 AS time_window", "'P' AS provider_id")
     table = examples.table.withColumn("log_amount", F.expr("log_amount + txn_id / 1e6"))
