@@ -140,6 +140,12 @@ def test_explanations_score_each_kind_of_payment_once_and_count_them_all(example
     assert [rows.count() for rows in asked] == [40 * 2 * len(MODEL_FEATURES)]
 
 
+def test_repeated_examples_add_to_the_counts_and_not_to_the_tallies(examples):
+    once, twice = examples.tallies(32), TrainingRows.of(examples.table.union(examples.table)).tallies(32)
+    doubled = Counter((*row[:-1], *(2 * n for n in row.counts)) for row in once.table.collect())
+    assert Counter((*row[:-1], *row.counts) for row in twice.table.collect()) == doubled
+
+
 def test_every_copy_of_a_payment_is_scored_and_all_alike(examples, boosted):
     copies = examples.table.where("txn_id < 3").withColumn("copy", F.expr("explode(sequence(1, 12000))"))
     scored = boosted.with_signature(boosted.predict(copies)).groupBy("txn_id", "signature", "p_high", "p_low").count()
