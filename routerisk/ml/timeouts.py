@@ -1,13 +1,13 @@
 """Predicting real timeouts from a payment's features and from the outcomes that had arrived before its hour."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routerisk.config import MODEL_FEATURES, STEP_ORIGIN
 from routerisk.functions.expressions import named
-from routerisk.ml.classifiers import lay_out, sampled
+from routerisk.ml import bagging
+from routerisk.ml.binning import Bins
+from routerisk.ml.classifiers import sampled
 from routerisk.operators import stress
 from routerisk.operators.features import FEATURE_SOURCES, NetworkStatistics
 from routerisk.operators.lookup import attach
@@ -43,30 +43,34 @@ def with_recent_outcomes(payments: DataFrame, origin: str = STEP_ORIGIN) -> Data
 
 
 def predict_timeouts(
-    payments: DataFrame, routes: DataFrame, cutoff_step: int, seed: int, max_training_rows: int
+    payments: DataFrame, routes: DataFrame, cutoff_step: int, seed: int, max_training_rows: int | None
 ) -> DataFrame:
     """`p_timeout` of every placed payment from `cutoff_step` on, by a forest fitted on the outcomes before it.
 
-    The forest is fitted on about `max_training_rows` at most. Without any, every chance is one half.
+    The forest is fitted on all of them, or on about `max_training_rows`. Without any, every chance is one half.
     """
     statistics = NetworkStatistics.fit(payments.where(f"step < {cutoff_step}"), routes)
     once = stage(stress.placed(payments).select(*FEATURE_SOURCES, "timed_out", "received_at").distinct())
     inputs = [*MODEL_FEATURES, *(f"{scope}_recent_{figure}" for scope in _SCOPES for figure in ("count", "rate"))]
-    values = f"array({', '.join(f'coalesce(double({name}), 0D)' for name in inputs)}) AS inputs"
+    values = {f"input_{name}": f"coalesce(double({name}), 0D)" for name in inputs}
     shown = ["txn_id", "step", "timed_out", *(f"{scope}_recent_rate" for scope in _SCOPES)]
     is_example = f"step < {cutoff_step} AND timed_out IS NOT NULL"
-    rows = statistics.apply(with_recent_outcomes(once)).selectExpr(*shown, values)
-    rows, counted = stage_with(rows, n=f"count_if({is_example})")
+    rows = statistics.apply(with_recent_outcomes(once)).select(*shown, *named(**values))
+    rows, counted = stage_with(rows, n=f"count_if({is_example})", bad=f"count_if({is_example} AND timed_out)")
 
-    later = rows.where(f"step >= {cutoff_step}").withColumn("features", array_to_vector("inputs"))
-    if not counted["n"]:
+    later, n_examples = rows.where(f"step >= {cutoff_step}"), counted["n"]
+    if not n_examples:
         return later.select(*shown, F.lit(0.5).alias("p_timeout"))
-    examples = sampled(rows.where(is_example), max_training_rows / counted["n"], seed=seed)
-    examples = lay_out(examples, min(counted["n"], max_training_rows), ["txn_id"])
-    # On labels 0 and 1, regression trees split as by Gini impurity, and their leaves hold the class's probability.
-    learner = RandomForestRegressor(predictionCol="p_timeout", seed=seed, **_FOREST)
-    forest = learner.fit(examples.select(*named(features=array_to_vector("inputs"), label="double(timed_out)")))
-    return forest.transform(later).select(*shown, "p_timeout")
+    examples = rows.where(is_example).selectExpr("txn_id", *values, "int(timed_out) AS label")
+    if max_training_rows is not None and n_examples > max_training_rows:
+        examples, n_examples = sampled(examples, max_training_rows / n_examples, seed=seed), max_training_rows
+    bins = Bins.fit(examples, n_examples, list(values), _FOREST["maxBins"], seed)
+    # Both outcomes keep their real weight, so the leaves hold probabilities.
+    rule = bagging.split_rule(_FOREST, len(inputs), (1, 1), seed)
+    sizes = (counted["n"] - counted["bad"], counted["bad"])
+    trees = bagging.grow_forest(bins.tally(examples, len(sizes)), sizes, _FOREST["numTrees"], rule)
+    chances = bagging.class_probabilities(bagging.share_trees(trees), bins, len(sizes))
+    return bins.apply(later).select(*shown, chances[1].alias("p_timeout"))
 
 
 def prediction_quality(predictions: DataFrame) -> dict[str, float | None]:

@@ -7,7 +7,6 @@ from routerisk.config import HISTORY_CUTOFF_STEP, MODEL_FEATURES, SEED
 from routerisk.functions import clock, risk
 from routerisk.functions.expressions import named
 from routerisk.ml import labels, leakage, smote, split, timeouts, training
-from routerisk.ml.classifiers import MAX_TRAINING_ROWS
 from routerisk.ml.scoring import Scorer
 from routerisk.ml.training import Experiment, SavedTraining, TrainingSettings
 from routerisk.operators import evaluation, features, stress
@@ -138,7 +137,7 @@ def predict_payment_timeouts(
     output_dir: str | None = None,
     cutoff_step: int = HISTORY_CUTOFF_STEP,
     seed: int = SEED,
-    max_training_rows: int = MAX_TRAINING_ROWS,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """Each payment's chance of a timeout from `cutoff_step` on, from what was known before its hour began.
 

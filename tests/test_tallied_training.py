@@ -140,6 +140,15 @@ def test_explanations_score_each_kind_of_payment_once_and_count_them_all(example
     assert [rows.count() for rows in asked] == [40 * 2 * len(MODEL_FEATURES)]
 
 
+def test_timeout_chances_come_from_tallies_of_all_known_outcomes(spark, tmp_path, monkeypatch):
+    made, tally = [], Bins.tally
+    monkeypatch.setattr(Bins, "tally", lambda *arguments: made.append(tally(*arguments)) or made[-1])
+    log = [payment(txn_id, step=5, timed_out=txn_id % 4 == 0) for txn_id in range(400)] + [payment(400, step=600)]
+    (row,) = training.predict_payment_timeouts(spark, write_tables(tmp_path, routed_payments=log)).collect()
+    assert row.p_timeout == pytest.approx(0.25)
+    assert [row.counts for row in made[0].table.collect()] == [[300, 100]]
+
+
 def test_repeated_examples_add_to_the_counts_and_not_to_the_tallies(examples):
     once, twice = examples.tallies(32), TrainingRows.of(examples.table.union(examples.table)).tallies(32)
     doubled = Counter((*row[:-1], *(2 * n for n in row.counts)) for row in once.table.collect())
