@@ -1,6 +1,11 @@
-"""Reading the trees of MLlib's boosters, to weigh their splits and to score whole batches of rows at once."""
+"""Boosted trees for one yes-or-no question: stored as MLlib stores them, and applied to whole batches of rows."""
 
+import json
+import time
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +15,54 @@ from pyspark.sql import functions as F
 
 from routerisk.ml.tree_tasks import Tree
 from routerisk.sources.folders import Folder
+from routerisk.sources.tables import local_table
 
 _NODE = np.dtype([("left", "i4"), ("feature", "u2"), ("cut", "i2"), ("margin", "f8")])
+_NODES = pa.schema(
+    dict.fromkeys(("tree", "id", "left", "right", "feature", "cut"), pa.int32())
+    | dict.fromkeys(("prediction", "gain", "size"), pa.float64())
+)
 
+# Predictions and importances need no impurities, so those are stored as unknown.
+_STORED_NODE = """struct(
+    id, prediction, double('NaN') AS impurity, array(size, size * prediction, double('NaN')) AS impurityStats,
+    bigint(size) AS rawCount, gain, `left` AS leftChild, `right` AS rightChild,
+    struct(feature AS featureIndex, array_compact(array(cut + 0.5D)) AS leftCategoriesOrThreshold,
+           -1 AS numCategories) AS split)"""
 
-def booster_nodes(booster: GBTClassificationModel) -> pa.Table:
-    """All nodes of a booster. MLlib shows them only in a saved model."""
-    with Folder.temporary(SparkSession.active()) as folder:
-        booster.save(folder.path_of("booster"))
-        nodes = folder.read_table("booster/data").select("treeID", "nodeData.*")
-        return nodes.selectExpr(
+# MLlib's names for a tree's number, description and weight.
+_STORED_TREES = {"_1": "int", "_2": "string", "_3": "double"}
+
+
+@dataclass(frozen=True)
+class Booster:
+    """Regression trees over bin numbers, whose predictions times their `weights` add up to half the log odds of yes.
+
+    Each of the `nodes` has its `size` in examples and its `gain` per example. Bins above its `cut` go `right`, and
+    a leaf has -1 for its children.
+    """
+
+    nodes: pa.Table
+    weights: tuple[float, ...]
+
+    @classmethod
+    def of_trees(cls, trees: Sequence[Sequence[dict]], weights: Sequence[float]) -> Self:
+        """The booster with these trees, each a list of its nodes."""
+        nodes = [{"tree": number, **node} for number, tree in enumerate(trees) for node in tree]
+        return cls(pa.Table.from_pylist(nodes, _NODES), tuple(weights))
+
+    @classmethod
+    def of_mllib(cls, model: GBTClassificationModel) -> Self:
+        """The trees of a model that was fitted on bin numbers. MLlib shows them only in a saved model."""
+        with Folder.temporary(SparkSession.active()) as folder:
+            model.save(folder.path_of("booster"))
+            return cls.load(folder / "booster")
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        """Read a booster that `save` or MLlib wrote."""
+        stored = folder.read_table("data").select("treeID", "nodeData.*")
+        nodes = stored.selectExpr(
             "treeID AS tree",
             "id",
             "leftChild AS left",
@@ -27,30 +70,57 @@ def booster_nodes(booster: GBTClassificationModel) -> pa.Table:
             "split.featureIndex AS feature",
             "floor(get(split.leftCategoriesOrThreshold, 0)) AS cut",
             "prediction",
-            "gain * impurityStats[0] AS gain",
-        ).toArrow()
+            "gain",
+            "impurityStats[0] AS size",
+        )
+        weights = (weight for _, _, weight in sorted(folder.read_table("treesMetadata").collect()))
+        return cls(nodes.toArrow().cast(_NODES), tuple(weights))
 
+    def save(self, folder: Folder, n_features: int, **params: Any) -> None:
+        """Write the booster so that MLlib too can load it, as a model with these `params`."""
+        spark = folder.spark
 
-def split_gains(nodes: pa.Table, n_features: int) -> np.ndarray:
-    """Per feature, the sum over its splits of their gain times the examples that they divide.
+        def described(kind: str, **details: Any) -> str:
+            origin = {"timestamp": time.time_ns() // 10**6, "sparkVersion": spark.version, "uid": kind.split(".")[-1]}
+            return json.dumps({"class": f"org.apache.spark.ml.{kind}", **origin, "defaultParamMap": {}, **details})
 
-    MLlib offers only each booster's normalised shares, which cannot be added up.
-    """
-    splits = nodes.filter(nodes["left"].to_numpy() >= 0).sort_by("gain")
-    return np.bincount(splits["feature"].to_numpy(), splits["gain"].to_numpy(), n_features)
+        nodes = spark.createDataFrame(self.nodes).selectExpr("tree AS treeID", f"{_STORED_NODE} AS nodeData")
+        folder.write_table("data", nodes.coalesce(1))
+        tree = described("regression.DecisionTreeRegressionModel", paramMap={"impurity": "variance"})
+        trees = [(number, tree, weight) for number, weight in enumerate(self.weights)]
+        folder.write_table("treesMetadata", local_table(spark, trees, _STORED_TREES).coalesce(1))
+        shape = {"numFeatures": n_features, "numTrees": len(trees)}
+        model = described("classification.GBTClassificationModel", paramMap={"impurity": "variance", **params}, **shape)
+        local_table(spark, [(model,)], {"value": "string"}).write.mode("overwrite").text(folder.path_of("metadata"))
+
+    def as_mllib(self, n_features: int, **params: Any) -> GBTClassificationModel:
+        """The same trees as an MLlib model with these `params`, for vectors of bin numbers."""
+        with Folder.temporary(SparkSession.active()) as folder:
+            self.save(folder, n_features, **params)
+            return GBTClassificationModel.load(folder.path)
+
+    def split_gains(self, n_features: int) -> np.ndarray:
+        """Per feature, the sum over its splits of their gain times the examples that they divide."""
+        splits = self.nodes.filter(self.nodes["left"].to_numpy() >= 0)
+        gains = splits["gain"].to_numpy() * splits["size"].to_numpy()
+        order = gains.argsort()
+        return np.bincount(splits["feature"].to_numpy()[order], gains[order], n_features)
 
+    def chance_of_yes(self, bin_columns: Sequence[str]) -> Column:
+        """The probability of yes for rows with these columns of bin numbers."""
+        trees = self._trees
 
-def chance_of_yes(nodes: pa.Table, tree_weights: Sequence[float], bin_columns: Sequence[str]) -> Column:
-    """The probability of label 1 by a booster that was fitted on bin numbers, as its `transform` gives it."""
-    by_id = {(node["tree"], node["id"]): node for node in nodes.to_pylist()}
-    trees = [_tree(by_id, tree, weight) for tree, weight in enumerate(tree_weights)]
+        def score(*columns: pa.Array) -> pa.Array:
+            rows = np.column_stack([column.to_numpy() for column in columns])
+            margins = sum(tree.nodes["margin"].take(tree.leaves(rows)) for tree in trees)
+            return pa.array(1 / (1 + np.exp(-2 * margins)))
 
-    def score(*columns: pa.Array) -> pa.Array:
-        rows = np.column_stack([column.to_numpy() for column in columns])
-        margins = sum(tree.nodes["margin"].take(tree.leaves(rows)) for tree in trees)
-        return pa.array(1 / (1 + np.exp(-2 * margins)))
+        return F.arrow_udf(score, "double")(*bin_columns)
 
-    return F.arrow_udf(score, "double")(*bin_columns)
+    @cached_property
+    def _trees(self) -> list[Tree]:
+        by_id = {(node["tree"], node["id"]): node for node in self.nodes.to_pylist()}
+        return [_tree(by_id, tree, weight) for tree, weight in enumerate(self.weights)]
 
 
 def _tree(by_id: dict[tuple[int, int], dict], tree: int, weight: float) -> Tree:

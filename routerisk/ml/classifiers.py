@@ -9,7 +9,6 @@ from threading import Lock
 from typing import Any, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -23,9 +22,10 @@ from pyspark.sql import functions as F
 from routerisk.config import MODEL_FEATURES, RISK_CLASSES, SEED
 from routerisk.functions import draws, risk
 from routerisk.functions.expressions import named
-from routerisk.ml import bagging
+from routerisk.ml import bagging, boosting
 from routerisk.ml.binning import Bins, Tallies
-from routerisk.ml.boosters import booster_nodes, chance_of_yes, split_gains
+from routerisk.ml.boosters import Booster
+from routerisk.ml.tree_tasks import MAX_BINS
 from routerisk.operators.staging import checkpoint, stage_with
 from routerisk.session import run_together
 from routerisk.sources.folders import Folder
@@ -47,6 +47,7 @@ _FEW_TASKS = 8
 
 # What MLlib assumes for settings that are not given.
 _DEFAULTS = {"numTrees": 20, "maxDepth": 5, "maxBins": 32, "featureSubsetStrategy": "auto", "maxMemoryInMB": 256}
+_BOOSTING_DEFAULTS = {"maxIter": 20, "maxDepth": 5, "maxBins": 32, "stepSize": 0.1}
 
 # With these settings MLlib draws or counts rows whatever their weight, so it needs the examples one by one.
 _BY_ROW = {"subsamplingRate", "minInstancesPerNode"}
@@ -227,6 +228,17 @@ class _Question:
     yes: int
     among: tuple[int, ...]
 
+    @property
+    def output_columns(self) -> dict[str, str]:
+        """The parameters under which the MLlib models of several questions can transform the same rows."""
+        return {"predictionCol": "", "rawPredictionCol": "", "probabilityCol": f"_{self.name}"}
+
+    @property
+    def answers(self) -> np.ndarray:
+        """For yes and for no, a 1 for each label that means it."""
+        labels = np.arange(len(RISK_CLASSES))
+        return np.array([labels == self.yes, np.isin(labels, self.among) & (labels != self.yes)], int)
+
     def size(self, examples: TrainingRows) -> int:
         return sum(examples.class_sizes[label] for label in self.among)
 
@@ -244,58 +256,63 @@ _QUESTIONS = (_Question("high", _HIGH, (_HIGH, _LOW, _MEDIUM)), _Question("mediu
 class BoostedTrees(RiskClassifier):
     """Gradient-boosted trees for three ordered classes.
 
-    MLlib boosts two classes only. One booster asks whether the risk is High, and another whether it is
-    Medium given that it is not High. Their products are probabilities that sum to 1, and their log losses
-    add up to the three-class log loss. A booster is None if there were no examples for its question.
+    One booster asks whether the risk is High, and another whether it is Medium given that it is not High.
+    Their products are probabilities that sum to 1, and their log losses add up to the three-class log loss.
+    One of these `parts` is None if there were no examples for its question.
 
     The boosters see the numbers of the features' `bins`, so their hundreds of passes go over tallies of the examples.
     """
 
-    boosters: tuple[GBTClassificationModel | None, ...]
+    parts: tuple[Booster | None, ...]
     sizes: tuple[int, ...]
     rounds: int
     bins: Bins
 
     @classmethod
     def fit(cls, examples: TrainingRows, settings: Mapping[str, Any] = BOOSTING, seed: int = SEED) -> Self:
-        """Fit both boosters side by side."""
-        tallies = examples.tallies(settings.get("maxBins", _DEFAULTS["maxBins"]), seed)
-        table = lay_out(tallies.table, tallies.n_rows, tallies.bins.columns)
-
-        def fit_booster(question: _Question) -> GBTClassificationModel | None:
-            if not question.size(examples):
-                return None
-            rows = question.rows(table, tallies.bins)
-            if _BY_ROW & settings.keys():
-                rows = rows.withColumn("weight", F.expr("explode(array_repeat(1, int(weight)))"))
-            booster = GBTClassifier(weightCol="weight", seed=seed, **settings).fit(rows)
-            return booster.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"_{question.name}")
-
-        fits = (lambda question=question: fit_booster(question) for question in _QUESTIONS)
-        boosters = run_together(table.sparkSession, *fits)
-        sizes = tuple(question.size(examples) for question in _QUESTIONS)
-        return cls(tuple(boosters), sizes, settings["maxIter"], tallies.bins)
+        """Fit both boosters in shared passes. Settings beyond those of `BOOSTING` are left to MLlib, at its pace."""
+        settings = {**_BOOSTING_DEFAULTS, **settings}
+        rounds, depth, n_bins, step_size = (settings[name] for name in _BOOSTING_DEFAULTS)
+        tallies = examples.tallies(n_bins, seed)
+        asked = [question for question in _QUESTIONS if question.size(examples)]
+        in_range = rounds > 0 and 0 <= depth <= boosting.MAX_DEPTH and 1 < n_bins <= MAX_BINS and 0 < step_size <= 1
+        if not asked:
+            fitted = []
+        elif in_range and settings.keys() == _BOOSTING_DEFAULTS.keys():
+            answers = np.array([question.answers for question in asked])
+            fitted = boosting.boost(tallies, answers, sum(examples.class_sizes), rounds, depth, step_size)
+        else:
+            fitted = _boost_with_mllib(tallies, asked, settings, seed)
+        parts = tuple(map(dict(zip(asked, fitted)).get, _QUESTIONS))
+        return cls(parts, tuple(question.size(examples) for question in _QUESTIONS), rounds, tallies.bins)
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
         """Read boosted trees that `save` wrote."""
         saved = folder.read_json("boosted_trees.json")
-        boosters = (
-            GBTClassificationModel.load(folder.path_of(question.name)) if size else None
-            for question, size in zip(_QUESTIONS, saved["sizes"])
+        parts = (
+            Booster.load(folder / question.name) if size else None for question, size in zip(_QUESTIONS, saved["sizes"])
+        )
+        return cls(tuple(parts), tuple(saved["sizes"]), saved["rounds"], _saved_bins(saved, folder))
+
+    @cached_property
+    def boosters(self) -> tuple[GBTClassificationModel | None, ...]:
+        """The `parts` as MLlib models, for pipelines that supply vectors of bin numbers."""
+        return tuple(
+            part and part.as_mllib(len(MODEL_FEATURES), **question.output_columns)
+            for question, part in zip(_QUESTIONS, self.parts)
         )
-        return cls(tuple(boosters), tuple(saved["sizes"]), saved["rounds"], _saved_bins(saved, folder))
 
     def save(self, folder: Folder) -> None:
-        for question, booster in zip(_QUESTIONS, self.boosters):
-            if booster:
-                booster.write().overwrite().save(folder.path_of(question.name))
+        for question, part in zip(_QUESTIONS, self.parts):
+            if part:
+                part.save(folder / question.name, len(MODEL_FEATURES), **question.output_columns)
         folder.report(
             "boosted_trees", sizes=self.sizes, rounds=self.rounds, features=MODEL_FEATURES, edges=self.bins.edges
         )
 
     def importances(self) -> dict[str, float]:
-        return _as_shares([split_gains(nodes, len(MODEL_FEATURES)) for nodes in self._nodes if nodes])
+        return _as_shares([part.split_gains(len(MODEL_FEATURES)) for part in self.parts if part])
 
     def with_signature(self, examples: DataFrame) -> DataFrame:
         return self.bins.apply(examples).select(*examples.columns, F.struct(*self.bins.columns).alias("signature"))
@@ -319,16 +336,10 @@ class BoostedTrees(RiskClassifier):
                 losses += share * math.log(len(question.among))
         return losses.tolist()
 
-    @cached_property
-    def _nodes(self) -> list[pa.Table | None]:
-        return [booster_nodes(booster) if booster else None for booster in self.boosters]
-
     def _with_probabilities(self, examples: DataFrame) -> DataFrame:
         answers = {
-            f"_{question.name}": chance_of_yes(nodes, booster.treeWeights, self.bins.columns)
-            if booster
-            else F.lit(1 / len(question.among))
-            for question, booster, nodes in zip(_QUESTIONS, self.boosters, self._nodes)
+            f"_{question.name}": part.chance_of_yes(self.bins.columns) if part else F.lit(1 / len(question.among))
+            for question, part in zip(_QUESTIONS, self.parts)
         }
         answered = self.bins.apply(examples).withColumns(answers)
         return answered.selectExpr(
@@ -336,6 +347,21 @@ class BoostedTrees(RiskClassifier):
         )
 
 
+def _boost_with_mllib(
+    tallies: Tallies, questions: Sequence[_Question], settings: Mapping[str, Any], seed: int
+) -> list[Booster]:
+    table = lay_out(tallies.table, tallies.n_rows, tallies.bins.columns)
+
+    def fit_booster(question: _Question) -> GBTClassificationModel:
+        rows = question.rows(table, tallies.bins)
+        if _BY_ROW & settings.keys():
+            rows = rows.withColumn("weight", F.expr("explode(array_repeat(1, int(weight)))"))
+        return GBTClassifier(weightCol="weight", seed=seed, **settings).fit(rows)
+
+    fits = (lambda question=question: fit_booster(question) for question in questions)
+    return [Booster.of_mllib(model) for model in run_together(table.sparkSession, *fits)]
+
+
 def _with_vector(examples: DataFrame, columns: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     return examples.withColumn("features", array_to_vector(F.array(*columns)))
 
