@@ -13,7 +13,7 @@ The search is fast when the rounded coordinates separate clusters and the last s
 cell's features and the log amount do.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 from itertools import accumulate
 
@@ -26,6 +26,7 @@ from routerisk.ml.block_search import FOUND_COLUMNS, search_block
 from routerisk.operators.lookup import attach, matching, measure
 from routerisk.operators.ordering import running_totals, with_position
 from routerisk.operators.staging import checkpoint, stage_with
+from routerisk.session import run_together
 
 BLOCK_SIZE = 1024
 
@@ -59,7 +60,9 @@ class NeighbourIndex:
         self._last_blocks = {label: max(size // block_size - 1, 0) for label, size in sizes.items()}
         labels = sorted(sizes)
         starts = dict(zip(labels, accumulate((sizes[label] for label in labels), initial=0)))
-        ordered = with_position(points, ["label", F.expr(self._sort_key()), "vector", "id"])
+        # As columns, the keys are worked out once per point and not in every comparison.
+        keys = {f"key_{index}": F.expr(part) for index, part in enumerate(self._key_parts())}
+        ordered = with_position(points.withColumns(keys), ["label", *keys, "vector", "id"])
         self._points = self._with_block(
             ordered.selectExpr("label", f"position - {_by_label(starts)} AS place", "id", "vector")
         )
@@ -75,7 +78,10 @@ class NeighbourIndex:
         if not any(self._last_blocks.values()):
             return _ranked(found, described)
 
-        boxes, few_boxes = measure(self._boxes())
+        (boxes, few_boxes), (cells, few_cells) = run_together(
+            queries.sparkSession, lambda: measure(self._boxes()), lambda: measure(self._cells())
+        )
+        with_cells = partial(attach, table=cells, on=["label", "cell"], known_small=few_cells)
         with_box = partial(attach, table=boxes, on=["label", "block"], known_small=few_boxes)
         inside = f"{self._sort_key(f'- {_RADIUS}')} > first_key AND {self._sort_key(f'+ {_RADIUS}')} < last_key"
         is_final = f"coalesce({inside} OR {_RADIUS} = 0, true) AS is_final"
@@ -85,7 +91,7 @@ class NeighbourIndex:
             finished.append(_ranked(found.where("is_final"), described))
             pending = found.where("NOT is_final").select(*described, "block", "neighbours", "distances")
             pending, needs = stage_with(
-                self._with_reach(pending),
+                self._with_reach(pending, with_cells),
                 queries="count(*)",
                 reach="max(reach)",
                 visits="sum(last_block - first_block)",
@@ -110,22 +116,24 @@ class NeighbourIndex:
         blocks = f"sequence(greatest(first_block, block - {ring}), least(last_block, block + {ring}))"
         gaps = (f"greatest(low_{axis} - vector[{axis}], vector[{axis}] - high_{axis}, 0)" for axis in self._axes())
         visits = checkpoint(
-            pending.selectExpr(*kept, "block AS own_block", f"{_RADIUS} AS radius")
+            pending.selectExpr("*", "block AS own_block", f"{_RADIUS} AS radius")
             .withColumn("block", F.expr(f"explode({blocks})"))
             .where(f"abs(block - own_block) > {searched}")
             .transform(with_box)
             .where(f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) <= radius")
-            .select(*kept, "own_block")
+            .select("label", "block", "id", "vector", "radius")
         )
         answers = self._search_blocks(visits, matching(self._points, visits.select("label", "block")), k)
+        pairs = "arrays_zip(distances, neighbours)"
+        rivals = (
+            answers.where("array_min(distances) <= radius")
+            .groupBy("id")
+            .agg(*named(rivals=f"flatten(collect_list({pairs}))"))
+        )
         return (
-            pending.union(answers.withColumn("block", F.col("own_block")).select(*pending.columns))
-            .selectExpr(*kept, "inline(arrays_zip(distances, neighbours)) AS (distance, neighbour)")
-            .withColumn("nearness", F.expr("row_number() OVER (PARTITION BY id ORDER BY distance, neighbour)"))
-            .where(f"nearness <= {k}")
-            .groupBy(*kept)
-            .agg(*named(best="sort_array(collect_list(struct(distance, neighbour)))"))
-            .selectExpr(*kept, "best.neighbour AS neighbours", "best.distance AS distances")
+            pending.join(rivals, "id", "left")
+            .withColumn("best", F.expr(f"slice(sort_array(concat({pairs}, coalesce(rivals, array()))), 1, {k})"))
+            .selectExpr(*kept, "best.neighbours AS neighbours", "best.distances AS distances")
         )
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
@@ -134,35 +142,63 @@ class NeighbourIndex:
     def _axes(self) -> list[int]:
         return [*self._grid, self._last_axis]
 
+    def _key_parts(self, shift: str = "") -> list[str]:
+        """The grid cell and then the last coordinate of a `vector`, after a `shift` along all axes."""
+        rounded = (f"rint((vector[{axis}] {shift}) / {step}D)" for axis, step in self._grid.items())
+        return [*rounded, f"vector[{self._last_axis}] {shift}"]
+
     def _sort_key(self, shift: str = "") -> str:
         """The place in the sort order of a `vector`, or of the corner that a `shift` along all axes leads to."""
-        rounded = (f"rint((vector[{axis}] {shift}) / {step}D)" for axis, step in self._grid.items())
-        return f"array({', '.join(rounded)}, vector[{self._last_axis}] {shift})"
+        return _array(self._key_parts(shift))
 
     def _boxes(self) -> DataFrame:
         """Each block's first and last sort key, and its extent along every sort coordinate."""
-        extents = {"first_key": f"min({self._sort_key()})", "last_key": f"max({self._sort_key()})"}
+        extents = {
+            name: _array(f"{end}_by({part}, place)" for part in self._key_parts())
+            for name, end in (("first_key", "min"), ("last_key", "max"))
+        }
         for axis in self._axes():
             extents |= {f"low_{axis}": f"min(vector[{axis}])", f"high_{axis}": f"max(vector[{axis}])"}
         return self._points.groupBy("label", "block").agg(*named(**extents))
 
+    def _cells(self) -> DataFrame:
+        """Each grid `cell` that holds points, with the nearest such cells `before` and `after` it in the sort order."""
+        parts = {f"cell_{index}": part for index, part in enumerate(self._key_parts()[:-1])}
+        cells = checkpoint(
+            self._points.groupBy("label", *named(**parts))
+            .agg(*named(start="min(place)", stop="max(place) + 1"))
+            .selectExpr("label", f"{_array(parts)} AS cell", "start", "stop")
+        )
+        return (
+            cells.join(cells.selectExpr("label", "stop AS start", "cell AS before"), ["label", "start"], "left")
+            .join(cells.selectExpr("label", "start AS stop", "cell AS after"), ["label", "stop"], "left")
+            .select("label", "cell", "before", "after")
+        )
+
     def _search_blocks(self, queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
         looked_up = [points.schema[name] for name in ("id", "vector") if name not in queries.columns]
         schema = StructType([*queries.schema, *looked_up, *StructType.fromDDL(FOUND_COLUMNS)])
         blocks = queries.groupBy("label", "block").cogroup(points.groupBy("label", "block"))
         return blocks.applyInArrow(lambda asked, block: search_block(asked, block, k), schema)
 
-    def _with_reach(self, queries: DataFrame) -> DataFrame:
+    def _with_reach(self, queries: DataFrame, with_cells: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Add the `first_block` and `last_block` that a query's radius touches, and its `reach` in blocks.
 
         Both ends of the query's reach are sorted in among the blocks' first points, where the number of
-        blocks begun so far tells which block an end lies in.
+        blocks begun so far tells which block an end lies in. An end that leaves the query's grid cell for empty
+        ones only stays in that cell, or the query would reach all of the cell's blocks however small its radius.
         """
         block_starts = self._points.where(f"place = block * {self._block_size}").selectExpr(
             "label", "bigint(NULL) AS id", f"{self._sort_key()} AS key", "1 AS starts"
         )
-        corners = ", ".join(self._sort_key(f"{side} {_RADIUS}") for side in "-+")
-        ends = queries.selectExpr("label", "id", f"stack(2, {corners}) AS key", "0 AS starts")
+        cell, corners = self._key_parts()[:-1], []
+        for side, meets_next_cell in (("-", "<= before"), ("+", ">= after")):
+            *far_cell, last = self._key_parts(f"{side} {_RADIUS}")
+            far, near = _array([*far_cell, last]), _array([*cell, last])
+            corners.append(f"IF({_array(far_cell)} {meets_next_cell}, {far}, {near})")
+        ends = with_cells(queries.withColumn("cell", F.expr(_array(cell)))).selectExpr(
+            "label", "id", f"explode({_array(corners)}) AS key", "0 AS starts"
+        )
         located = running_totals(block_starts.unionByName(ends), ["label"], ["key", "id"], "starts")
         spans = (
             located.where("id IS NOT NULL")
@@ -173,6 +209,10 @@ class NeighbourIndex:
         return queries.join(spans, "id").selectExpr("*", "greatest(block - first_block, last_block - block) AS reach")
 
 
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
 def _by_label(values: Mapping[int, int]) -> str:
     return f"CASE label {' '.join(f'WHEN {label} THEN {value}L' for label, value in values.items())} END"
 

@@ -95,6 +95,20 @@ def test_cells_of_equal_volume_stay_apart_and_rings_take_only_the_blocks_they_vi
     assert all(n_points <= 320 + 32 for _, n_points in passes[1:])
 
 
+def test_points_near_a_grid_line_do_not_reach_their_whole_cell(spark, monkeypatch):
+    reaches, next_ring = [], NeighbourIndex._next_ring
+
+    def recorded(index, searched, **needs):
+        reaches.append(needs["reach"])
+        return next_ring(index, searched, **needs)
+
+    monkeypatch.setattr(NeighbourIndex, "_next_ring", recorded)
+    points = spark.range(3200).selectExpr("0 AS label", "id", "array(1.4999D, id / 1024) AS vector")
+    found = NeighbourIndex(points, {0: 3200}, (0, 1), 32).search(points.selectExpr("label", "id AS place"), k=2)
+    assert {row.neighbour_id - row.id for row in found.collect() if 0 < row.id < 3199} == {-1, 1}
+    assert reaches == [1]
+
+
 def test_points_of_a_rare_kind_do_not_visit_every_block(spark, passes):
     points = spark.range(6400).selectExpr("0 AS label", "id", "array(1D, id / 6400, IF(id % 32 = 0, 9, 0)) AS vector")
     rare = points.where("id % 32 = 0").selectExpr("label", "id AS place")
