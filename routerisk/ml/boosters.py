@@ -2,7 +2,7 @@
 
 import json
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, Self
@@ -10,7 +10,7 @@ from typing import Any, Self
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routerisk.ml.tree_tasks import Tree
@@ -117,6 +117,24 @@ class Booster:
 
         return F.arrow_udf(score, "double")(*bin_columns)
 
+    def total_losses(self, tallies: DataFrame, bin_columns: Sequence[str]) -> np.ndarray:
+        """The summed log loss after each round, over rows with bin numbers and their counts of `yes` and `no`."""
+        trees = self._trees
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            losses = np.zeros(len(trees))
+            for batch in batches:
+                rows = np.column_stack([batch[name].to_numpy() for name in bin_columns])
+                yes, no, odds = batch["yes"].to_numpy(), batch["no"].to_numpy(), np.zeros(len(batch))
+                for number, tree in enumerate(trees):
+                    odds += 2 * tree.nodes["margin"].take(tree.leaves(rows))
+                    misjudged, strength = np.where(odds > 0, no, yes), np.abs(odds)
+                    losses[number] += ((yes + no) * np.log1p(np.exp(-strength)) + misjudged * strength).sum()
+            yield pa.record_batch({"tree": np.arange(len(trees)), "loss": losses})
+
+        totals = dict(tallies.mapInArrow(add_up, "tree bigint, loss double").groupBy("tree").sum("loss").collect())
+        return np.array([totals.get(number, 0.0) for number in range(len(trees))])
+
     @cached_property
     def _trees(self) -> list[Tree]:
         by_id = {(node["tree"], node["id"]): node for node in self.nodes.to_pylist()}

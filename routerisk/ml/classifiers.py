@@ -99,6 +99,12 @@ class TrainingRows:
                 self._tallies[max_bins, seed] = bins.tally(self.table, len(RISK_CLASSES))
             return self._tallies[max_bins, seed]
 
+    def tallied_by(self, bins: Bins) -> Tallies:
+        """The examples counted by the given bins; a count that was made for fitting is used again."""
+        with self._lock:
+            known = [tallies for tallies in self._tallies.values() if tallies.bins == bins]
+        return known[0] if known else bins.tally(self.table, len(RISK_CLASSES))
+
 
 class RiskClassifier(ABC):
     """A fitted model that gives each example a probability for every risk level."""
@@ -242,11 +248,15 @@ class _Question:
     def size(self, examples: TrainingRows) -> int:
         return sum(examples.class_sizes[label] for label in self.among)
 
+    def counts(self, tallies: DataFrame, bins: Bins) -> DataFrame:
+        """Per combination of bins, the number of examples for which the answer is `yes` and `no`."""
+        no = " + ".join(f"counts[{label}]" for label in self.among if label != self.yes)
+        return tallies.selectExpr(*bins.columns, f"counts[{self.yes}] AS yes", f"{no} AS no").where("yes + no > 0")
+
     def rows(self, tallies: DataFrame, bins: Bins) -> DataFrame:
         """Per combination of bins, a row for yes and one for no, each with its number of examples as `weight`."""
-        no = " + ".join(f"counts[{label}]" for label in self.among if label != self.yes)
-        answers = f"stack(2, 1D, counts[{self.yes}], 0D, {no}) AS (label, weight)"
-        return _with_vector(tallies, bins.columns).selectExpr("features", answers).where("weight > 0")
+        vectors = _with_vector(self.counts(tallies, bins), bins.columns)
+        return vectors.selectExpr("features", "stack(2, 1D, yes, 0D, no) AS (label, weight)").where("weight > 0")
 
 
 _QUESTIONS = (_Question("high", _HIGH, (_HIGH, _LOW, _MEDIUM)), _Question("medium", _MEDIUM, (_LOW, _MEDIUM)))
@@ -325,16 +335,14 @@ class BoostedTrees(RiskClassifier):
         total = sum(examples.class_sizes)
         if not total:
             return [None] * self.rounds
-        losses, tallies = np.zeros(self.rounds), self.bins.tally(examples.table, len(RISK_CLASSES))
-        table = lay_out(tallies.table, tallies.n_rows, self.bins.columns)
-        for question, booster in zip(_QUESTIONS, self.boosters):
-            share = question.size(examples) / total
-            if booster and share:
-                # MLlib reports the deviance, which is twice the log loss.
-                losses += share * np.array(booster.evaluateEachIteration(question.rows(table, self.bins))) / 2
-            else:
-                losses += share * math.log(len(question.among))
-        return losses.tolist()
+        tallies = examples.tallied_by(self.bins).table
+
+        def summed(question: _Question, part: Booster | None) -> np.ndarray:
+            if not part:
+                return np.full(self.rounds, question.size(examples) * math.log(len(question.among)))
+            return part.total_losses(question.counts(tallies, self.bins), self.bins.columns)
+
+        return (sum(map(summed, _QUESTIONS, self.parts)) / total).tolist()
 
     def _with_probabilities(self, examples: DataFrame) -> DataFrame:
         answers = {

@@ -80,7 +80,9 @@ class Experiment:
 
     def loss_curve(self, model: BoostedTrees) -> DataFrame:
         """The log loss on the balanced training set and on the test set after each round of boosting."""
-        losses = zip(model.log_losses(self.balanced), model.log_losses(TrainingRows.of(self.split.test)))
+        test = TrainingRows(self.split.test, _per_class(self.split.test_sizes))
+        curves = (partial(model.log_losses, examples) for examples in (self.balanced, test))
+        losses = zip(*run_together(self.split.rows.sparkSession, *curves))
         rows = [(round_no, *pair) for round_no, pair in enumerate(losses, start=1)]
         schema = {"round_no": "int", "train_log_loss": "double", "test_log_loss": "double"}
         return local_table(self.split.rows.sparkSession, rows, schema)
@@ -188,3 +190,7 @@ def train_and_compare(
         n_train=experiment.split.n_train,
     )
     return compared
+
+
+def _per_class(sizes: Mapping[int, int]) -> tuple[int, ...]:
+    return tuple(sizes.get(label, 0) for label in range(len(RISK_CLASSES)))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
 from routerisk.ml import boosting
+from routerisk.ml.binning import Bins
 from routerisk.ml.classifiers import BoostedTrees, TrainingRows
 from tests.test_models import examples_with
 
@@ -48,3 +49,10 @@ def test_the_trees_are_the_same_on_any_number_of_tasks_and_mllib_loads_them(exam
     assert BoostedTrees.fit(examples, SETTINGS).parts == few.parts
     few.save(folder)
     assert GBTClassificationModel.load(folder.path_of("high")).totalNumNodes == len(few.parts[0].nodes)
+
+
+def test_the_training_loss_is_taken_from_the_tallies_of_the_fit(examples, monkeypatch):
+    model = BoostedTrees.fit(examples, {"maxIter": 3, "maxDepth": 2})
+    monkeypatch.setattr(Bins, "tally", lambda *_: pytest.fail("The examples were counted again."))
+    loss = model.predict(examples.table).selectExpr("avg(-ln(array(p_high, p_low, p_medium)[label]))").first()[0]
+    assert model.log_losses(examples)[-1] == pytest.approx(loss, rel=1e-10)
