@@ -8,6 +8,7 @@ which grows the whole branch below it. Where a node is split has no effect on ho
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -28,6 +29,9 @@ BRANCH_ROWS = 500_000
 _BLOCK_ROWS = 50_000
 _FEWEST_BLOCKS = 8
 
+# Scoring reads all nodes of all trees, so it takes this many Arrow batches at a time.
+_BATCHES_PER_VOTE = 25
+
 _BLOCKS = pa.schema({"block": pa.int32(), "bins": PACKED, "counts": PACKED})
 _HISTOGRAMS = pa.schema({"tree": pa.int32(), "totals": PACKED})
 _PIECES = pa.schema({"tree": pa.int32(), "node": pa.int64(), "bins": PACKED, "counts": PACKED})
@@ -74,14 +78,17 @@ def share_trees(trees: DataFrame) -> Broadcast:
 def class_probabilities(trees: Broadcast, bins: Bins, n_classes: int) -> Column:
     """For rows with the columns of `bins`, an array of each class's mean share in the leaves that they reach."""
 
-    def vote(*columns: pa.Array) -> pa.Array:
-        rows = bin_matrix(columns)
-        votes = np.zeros((len(rows), n_classes))
-        for stored in trees.value:
-            tree = Tree(np.frombuffer(stored["nodes"], Tree.record(n_classes)), stored["depth"])
-            votes += tree.nodes.take(tree.leaves(rows))["shares"]
-        offsets = np.arange(len(rows) + 1, dtype=np.int32) * n_classes
-        return pa.ListArray.from_arrays(offsets, (votes / votes.sum(axis=1, keepdims=True)).ravel())
+    def vote(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for matrices in batched(map(bin_matrix, batches), _BATCHES_PER_VOTE):
+            rows = np.vstack(matrices)
+            # Rows that share all their bins reach the same leaves, so one of each kind is scored.
+            _, firsts, kinds = np.unique(rows.view(f"V{rows.shape[1]}").ravel(), return_index=True, return_inverse=True)
+            rows, votes = rows[firsts], np.zeros((len(firsts), n_classes))
+            for stored in trees.value:
+                tree = Tree(np.frombuffer(stored["nodes"], Tree.record(n_classes)), stored["depth"])
+                votes += tree.nodes.take(tree.leaves(rows))["shares"]
+            offsets = np.arange(len(kinds) + 1, dtype=np.int32) * n_classes
+            yield pa.ListArray.from_arrays(offsets, (votes / votes.sum(axis=1, keepdims=True))[kinds].ravel())
 
     return F.arrow_udf(vote, "array<double>")(*bins.columns)
 
