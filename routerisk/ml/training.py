@@ -56,8 +56,10 @@ class Experiment:
             shares = F.lit([quota / max(sizes.get(label, 0), 1) for label in range(len(RISK_CLASSES))])
             train = stage(sampled(train, shares[F.col("label")], key, settings.seed))
             sizes = dict(train.groupBy("label").count().collect())
-        balanced = smote.oversample(train, sizes, key, seed=settings.seed)
-        return cls(split, TrainingRows.of(balanced), settings)
+        # The real examples are stored already, so only the synthetic ones are written.
+        synthetic = stage(smote.oversample(train, sizes, key, seed=settings.seed).where("copy_no > 0"))
+        balanced = smote.as_originals(train).select(*synthetic.columns).union(synthetic)
+        return cls(split, TrainingRows(balanced, _per_class(smote.balanced_sizes(sizes))), settings)
 
     def fit_forest(self) -> DeepForest:
         """The random forest, fitted on the balanced training set."""
