@@ -45,6 +45,23 @@ def predicted_forecast(scored: DataFrame, weight: str = "1") -> DataFrame:
     return forecast.advised_forecast(rows, "predicted_risk", "n_payments", "timeout_rate")
 
 
+def forecast_features(features: DataFrame, model: RiskClassifier) -> DataFrame:
+    """The `predicted_forecast` of a feature table. Payments that the model cannot tell apart are scored once."""
+    signals = {f"_{name}": F.col(name) for name in forecast.CONTEXT_SIGNALS}
+    rows = model_features(features.withColumns(signals), *forecast.GROUP, "timeout_rate", *signals)
+    figures = {
+        "n": "count(*)",
+        "timeout_rate": "avg(timeout_rate)",
+        "signals": f"struct({', '.join(f'max(_{name}) AS {name}' for name in forecast.CONTEXT_SIGNALS)})",
+    }
+    kinds = (
+        model.with_signature(rows)
+        .groupBy(*forecast.GROUP, "signature", *named(has_outcome="timeout_rate IS NOT NULL"))
+        .agg(*named(**figures, **{name: f"min({name})" for name in MODEL_FEATURES}))
+    )
+    return predicted_forecast(model.predict(kinds), weight="n")
+
+
 def high_risk_contributions(scored: DataFrame, model: RiskClassifier) -> DataFrame:
     """For every High forecast and feature, how much the feature adds to the mean probability of High.
 

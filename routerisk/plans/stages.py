@@ -163,8 +163,8 @@ class StagedRun:
     def forecast(self, folder: Folder) -> Shapes:
         """Predict every row of the feature table, and roll the predictions up to the dashboard's CSV."""
         model = SavedTraining.load(self._folder / "train").model(_FORECAST_MODEL)
-        scored = explain.score_features(read_written_csv(self._folder / "features", "features", FEATURES), model)
-        path = write_forecast_csv(explain.predicted_forecast(scored).orderBy(*FORECAST_KEY), folder, "forecast")
+        forecast = explain.forecast_features(read_written_csv(self._folder / "features", "features", FEATURES), model)
+        path = write_forecast_csv(forecast.orderBy(*FORECAST_KEY), folder, "forecast")
         return _shapes_of({"forecast": read_forecast_csv(folder.spark, path)})
 
     def dashboard(self, folder: Folder) -> Shapes:
