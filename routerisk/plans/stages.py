@@ -15,6 +15,7 @@ from routerisk.ml import explain
 from routerisk.ml.training import SavedTraining, TrainingSettings, train_and_compare
 from routerisk.operators import features, routing
 from routerisk.operators.ordering import with_position
+from routerisk.operators.staging import cached
 from routerisk.plans.dashboard import refresh_dashboard_from_csv
 from routerisk.plans.enrichment import write_enriched
 from routerisk.plans.features import write_features
@@ -145,7 +146,8 @@ class StagedRun:
         enriched = read_written_csv(self._folder / "enrich", "enriched", ENRICHED)
         payments = enriched.select(*features.FEATURE_SOURCES, "timeout_rate", "success_rate", "failure_risk")
         routes = routing.DEFAULT_NETWORK.routes(folder.spark)
-        write_features(payments, routes, folder, self._rows("enrich", "enriched"), self._settings.stress)
+        with cached(payments):
+            write_features(payments, routes, folder, self._rows("enrich", "enriched"), self._settings.stress)
         return _reported_shape(folder, "features")
 
     def train(self, folder: Folder) -> Shapes:
@@ -155,7 +157,9 @@ class StagedRun:
         # A `txn_id` may repeat, so examples are numbered by content. Only exact copies are told apart by where
         # they were read, and those are interchangeable.
         order = ["txn_id", F.xxhash64(*rows.columns), "read_no"]
-        examples = with_position(rows.withColumn("read_no", F.monotonically_increasing_id()), order, "example_no")
+        # A sort reads its input twice, and parsing the CSV is most of its cost.
+        with cached(rows):
+            examples = with_position(rows.withColumn("read_no", F.monotonically_increasing_id()), order, "example_no")
         statistics = features.NetworkStatistics.load(self._folder / "features" / "statistics")
         comparison = train_and_compare(examples.drop("read_no"), statistics, folder, "example_no", self._settings)
         return _shapes_of({"test_predictions": folder.read_table("test_predictions"), "model_comparison": comparison})

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from routerisk import cli
 from routerisk.config import CHANNELS
@@ -48,6 +49,19 @@ def test_a_stopped_run_resumes_and_leaves_the_same_tables(spark, month_dir, tiny
         StagedRun.of_lines(tiny_dir, folder / "stopped", SMALL_MODELS).run()
 
 
+def test_a_stage_parses_the_csv_of_the_stage_before_once(spark, tiny_dir, folder, monkeypatch):
+    parsed = {name: spark.sparkContext.accumulator(0) for name in ("enriched", "features")}
+
+    def read_and_count(source, name, schema):
+        counter = parsed[name]
+        counted = F.udf(lambda _: counter.add(1) or True, "boolean")
+        return read_written_csv(source, name, schema).where(counted("txn_id"))
+
+    monkeypatch.setattr(stages, "read_written_csv", read_and_count)
+    row = StagedRun.of_lines(tiny_dir, folder, SMALL_MODELS).run().first()
+    assert (parsed["enriched"].value, parsed["features"].value) == (row.n_enriched, row.n_features)
+
+
 def test_default_models_reach_the_ceiling_of_the_labels_and_forecast_the_stress_bands(spark, month_dir, folder):
     assert all(0.68 <= row.accuracy <= 0.88 for row in stages.run_all_stages(spark, month_dir, folder.path).collect())
     forecast = {row[:4]: row for row in stages.forecast_from_exports(spark, month_dir, folder.path).collect()}
