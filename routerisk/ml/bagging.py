@@ -19,8 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from routerisk.ml.binning import Bins, Tallies
-from routerisk.ml.tree_tasks import MAX_BINS, PACKED, ROOT, SplitRule, Tree, bin_matrix, children, packed, unpacked
-from routerisk.operators.staging import cached, stage
+from routerisk.ml.tree_tasks import (
+    MAX_BINS,
+    PACKED,
+    ROOT,
+    SplitRule,
+    Tree,
+    bin_matrix,
+    children,
+    packed,
+    sampled_rows,
+    unpacked,
+)
+from routerisk.operators.staging import checkpoint, stage
 
 # A task grows a branch from at most this many tallies, and never from more than half of all.
 BRANCH_ROWS = 500_000
@@ -32,7 +43,7 @@ _FEWEST_BLOCKS = 8
 # Scoring reads all nodes of all trees, so it takes this many Arrow batches at a time.
 _BATCHES_PER_VOTE = 25
 
-_BLOCKS = pa.schema({"block": pa.int32(), "bins": PACKED, "counts": PACKED})
+_BLOCKS = pa.schema({"bins": PACKED, "samples": pa.list_(pa.struct({"steps": PACKED, "counts": PACKED}))})
 _HISTOGRAMS = pa.schema({"tree": pa.int32(), "totals": PACKED})
 _PIECES = pa.schema({"tree": pa.int32(), "node": pa.int64(), "bins": PACKED, "counts": PACKED})
 _SPLITS = pa.schema({"tree": pa.int32(), "splits": pa.binary(), "child_rows": pa.list_(pa.int64())})
@@ -46,27 +57,36 @@ def split_rule(settings: Mapping[str, Any], n_features: int, class_weights: tupl
 
 
 def grow_forest(
-    tallies: Tallies, class_sizes: tuple[int, ...], n_trees: int, rule: SplitRule, branch_rows: int = BRANCH_ROWS
+    tallies: Tallies,
+    class_sizes: tuple[int, ...],
+    n_trees: int,
+    rule: SplitRule,
+    branch_rows: int = BRANCH_ROWS,
+    cores: int | None = None,
 ) -> DataFrame:
-    """One row per `tree`, with its `depth`, its `nodes` and the `gains` of its splits by feature."""
+    """One row per `tree`, with its `depth`, its `nodes` and the `gains` of its splits by feature.
+
+    The passes over the tallies take at most `cores` of the cluster's cores, or all of them if that is not given.
+    """
     if rule.n_bins > MAX_BINS:
         raise ValueError(f"A forest takes at most {MAX_BINS} bins per feature.")
     branch_rows = min(branch_rows, tallies.n_rows // 2)
     tops = {tree: np.empty(0, rule.record) for tree in range(n_trees)}
     branches = {tree: [] for tree in tops}
     crowded = {tree: np.array([ROOT]) for tree in tops if rule.max_depth}
-    with cached(_blocks(tallies)) as blocks:
-        while crowded:
-            level, crowded = _split_crowded(blocks, rule, class_sizes, tops, crowded).collect(), {}
-            for tree, content, child_rows in level:
-                splits = np.frombuffer(content, rule.record)
-                tops[tree] = np.concatenate([tops[tree], splits])
-                nodes, is_large = children(splits), np.array(child_rows) > branch_rows
-                if len(nodes) and nodes[0] < 2**rule.max_depth:
-                    branches[tree] += nodes[~is_large].tolist()
-                    if is_large.any():
-                        crowded[tree] = nodes[is_large]
-        return stage(_assemble(_grow_branches(blocks, rule, class_sizes, tops, branches), rule, class_sizes, tops))
+    tasks = cores or 4 * tallies.table.sparkSession.sparkContext.defaultParallelism
+    blocks = checkpoint(_blocks(tallies, n_trees, rule, tasks))
+    while crowded:
+        level, crowded = _split_crowded(blocks, rule, class_sizes, tops, crowded).collect(), {}
+        for tree, content, child_rows in level:
+            splits = np.frombuffer(content, rule.record)
+            tops[tree] = np.concatenate([tops[tree], splits])
+            nodes, is_large = children(splits), np.array(child_rows) > branch_rows
+            if len(nodes) and nodes[0] < 2**rule.max_depth:
+                branches[tree] += nodes[~is_large].tolist()
+                if is_large.any():
+                    crowded[tree] = nodes[is_large]
+    return stage(_assemble(_grow_branches(blocks, rule, class_sizes, tops, branches, tasks), rule, class_sizes, tops))
 
 
 def share_trees(trees: DataFrame) -> Broadcast:
@@ -102,19 +122,25 @@ def _features_per_node(strategy: str, n_features: int, n_trees: int) -> int:
     return min(int(strategy), n_features) if strategy.isdigit() else math.ceil(float(strategy) * n_features)
 
 
-def _blocks(tallies: Tallies) -> DataFrame:
-    """The tallies as matrices of bounded size, each in the order of its bins."""
+def _blocks(tallies: Tallies, n_trees: int, rule: SplitRule, tasks: int) -> DataFrame:
+    """The tallies as matrices of bounded size, each in the order of its bins, with every tree's bootstrap sample.
+
+    Drawing is most of a pass's work, so it is done once. A sample has the `steps` from each of its rows to the next.
+    """
     columns, n_blocks = tallies.bins.columns, max(math.ceil(tallies.n_rows / _BLOCK_ROWS), _FEWEST_BLOCKS)
 
     def pack(rows: pa.Table) -> pa.Table:
         bins = bin_matrix([rows[name] for name in columns])
         counts = rows["counts"].combine_chunks().flatten().to_numpy().reshape(len(bins), -1)
         order = np.lexsort(bins.T)
-        block = {"block": rows["block"][0].as_py(), "bins": packed(bins[order]), "counts": packed(counts[order].T)}
-        return pa.Table.from_pylist([block], _BLOCKS)
+        block, counts, samples = rows["block"][0].as_py(), np.ascontiguousarray(counts[order].T, float), []
+        for tree in range(n_trees):
+            present, drawn = rule.bootstrap(tree, block, np.arange(len(bins)), counts)
+            samples.append({"steps": packed(np.diff(present, prepend=0)), "counts": packed(drawn)})
+        return pa.Table.from_pylist([{"bins": packed(bins[order]), "samples": samples}], _BLOCKS)
 
     dealt = tallies.table.withColumn("block", F.pmod(F.xxhash64(*columns), F.lit(n_blocks)).cast("int"))
-    dealt = dealt.repartitionById(min(n_blocks, _tasks(dealt)), "block")
+    dealt = dealt.repartitionById(min(n_blocks, tasks), "block")
     return dealt.groupBy("block").applyInArrow(pack, from_arrow_schema(_BLOCKS))
 
 
@@ -129,9 +155,9 @@ def _split_crowded(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
-            whole, found = (unpacked(block["bins"]), unpacked(block["counts"])), []
+            whole, found = unpacked(block["bins"]), []
             for tree, nodes in crowded.items():
-                bins, counts = rule.bootstrap(tree, block["block"], *whole)
+                bins, counts = sampled_rows(whole, block["samples"][tree])
                 leaves = Tree.of(tops[tree], rule.class_weights, class_sizes).leaves(bins)
                 numbers = np.append(ROOT, children(tops[tree]))
                 inside = np.flatnonzero(np.isin(numbers, nodes).take(leaves))
@@ -162,14 +188,15 @@ def _grow_branches(
     class_sizes: tuple[int, ...],
     tops: Mapping[int, np.ndarray],
     branches: Mapping[int, Sequence[int]],
+    tasks: int,
 ) -> DataFrame:
     """For each node in `branches`, a row with all the splits from there downwards."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
-            whole = unpacked(block["bins"]), unpacked(block["counts"])
+            whole = unpacked(block["bins"])
             for tree, nodes in branches.items():
-                bins, counts = rule.bootstrap(tree, block["block"], *whole)
+                bins, counts = sampled_rows(whole, block["samples"][tree])
                 leaves = Tree.of(tops[tree], rule.class_weights, class_sizes).leaves(bins)
                 reached, pieces = np.append(ROOT, children(tops[tree])).take(leaves), []
                 for node in nodes:
@@ -186,7 +213,7 @@ def _grow_branches(
         return pa.Table.from_pylist([{"tree": tree, "splits": splits.tobytes()}], _SPLITS)
 
     # The pieces are small for the work that they cause, so Spark must not merge their partitions by size.
-    pieces = blocks.mapInArrow(deal, from_arrow_schema(_PIECES)).repartition(_tasks(blocks), "tree", "node")
+    pieces = blocks.mapInArrow(deal, from_arrow_schema(_PIECES)).repartition(tasks, "tree", "node")
     return pieces.groupBy("tree", "node").applyInArrow(grow, from_arrow_schema(_SPLITS))
 
 
@@ -204,7 +231,3 @@ def _assemble(
     upper = pa.Table.from_pylist([{"tree": tree, "splits": splits.tobytes()} for tree, splits in tops.items()], _SPLITS)
     parts = branches.union(branches.sparkSession.createDataFrame(upper))
     return parts.groupBy("tree").applyInArrow(join, from_arrow_schema(_TREES))
-
-
-def _tasks(table: DataFrame) -> int:
-    return 4 * table.sparkSession.sparkContext.defaultParallelism

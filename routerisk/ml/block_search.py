@@ -1,5 +1,6 @@
 """The task of the neighbour search: the nearest points to some queries within one block of bounded size."""
 
+import math
 import sys
 
 import numpy as np
@@ -11,14 +12,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FOUND_COLUMNS = "neighbours array<bigint>, distances array<double>"
 
-# Few enough for their distances to a block to stay in the processor's cache.
-_QUERIES_AT_ONCE = 32
+# Few enough for their distances to stay in the processor's cache.
+_PAIRS_AT_ONCE = 32_768
 
+# A query is compared with this many points around it, and with the whole block only if others might still be nearer.
+_WINDOWS = (48, 192)
 
-def search_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
+
+def search_block(queries: pa.Table, block: pa.Table, k: int, axis: int) -> pa.Table:
     """Add to each query the ids of its nearest `neighbours` in the block, and their `distances`.
 
     Queries from other blocks bring their `id` and `vector`; those from this one name only their `place`.
+    The search is exact for any `axis`, and fastest for a coordinate that spreads the block's points.
     """
     block = block.sort_by("place")
     ids, points = block["id"].to_numpy(), _matrix(block["vector"])
@@ -29,33 +34,58 @@ def search_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
 
     origins = _matrix(queries["vector"]) if len(queries) else points[:0]
     count = min(k, len(points) - 1 if from_this_block else len(points))
-    neighbours, distances = _nearest(origins, queries["id"].to_numpy(), points, ids, count)
+    neighbours, distances = _nearest(origins, queries["id"].to_numpy(), points, ids, count, axis)
     return queries.append_column("neighbours", _lists(neighbours)).append_column("distances", _lists(distances))
 
 
 def _nearest(
-    origins: np.ndarray, origin_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, count: int
+    origins: np.ndarray, origin_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, count: int, axis: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and distances of each origin's `count` nearest other points; ties go to the earlier point."""
+    """The ids and distances of each origin's `count` nearest other points; ties go to the first along `axis`."""
     # Most coordinates are the same throughout a block, and add the same to all of an origin's distances.
     varying = (points != points[0]).any(axis=0)
     shared = np.square(origins[:, ~varying] - points[0, ~varying]).sum(axis=1, keepdims=True)
-    coordinates = np.ascontiguousarray(points.T)
-
-    neighbours = np.empty((len(origins), count), dtype=np.int64)
-    distances = np.empty((len(origins), count))
-    for start in range(0, len(origins), _QUERIES_AT_ONCE):
-        part = slice(start, start + _QUERIES_AT_ONCE)
-        squares = np.where(origin_ids[part, None] == ids, np.inf, shared[part])
-        for axis in np.flatnonzero(varying):
-            gaps = origins[part, axis, None] - coordinates[axis]
-            squares += np.square(gaps, out=gaps)
-        rows = np.arange(len(squares))
-        for rank in range(count):
-            closest = squares.argmin(axis=1)
-            neighbours[part, rank], distances[part, rank] = ids[closest], np.sqrt(squares[rows, closest])
-            squares[rows, closest] = np.inf
-    return neighbours, distances
+
+    order = points[:, axis].argsort(kind="stable")
+    ids, coordinates = ids[order], {other: points[order, other] for other in np.flatnonzero(varying)}
+    line = np.concatenate([[-np.inf], points[order, axis], [np.inf]])
+    centres = np.searchsorted(line[1:-1], origins[:, axis])
+
+    neighbours, least = np.empty((len(origins), count), np.int64), np.empty((len(origins), count))
+    pending = np.arange(len(origins) if count else 0)
+    for width in (*(width for width in _WINDOWS if count < width < len(points)), len(points)):
+        if not len(pending):
+            break
+        starts = np.clip(centres - width // 2, 0, len(points) - width)
+        for part in np.array_split(pending, math.ceil(len(pending) * width / _PAIRS_AT_ONCE)):
+            squares = np.where(_windows(ids, starts[part], width) == origin_ids[part, None], np.inf, shared[part])
+            for other, values in coordinates.items():
+                gaps = _windows(values, starts[part], width)
+                gaps -= origins[part, other, None]
+                squares += np.square(gaps, out=gaps)
+            columns, least[part] = _smallest(squares, count)
+            neighbours[part] = ids[starts[part, None] + columns]
+        at, first = origins[pending, axis], starts[pending]
+        clearance, reached = np.minimum(at - line[first], line[first + width + 1] - at), least[pending, -1]
+        # Copies of an origin that lie beyond its window come later than those within it.
+        pending = pending[~((reached < np.square(clearance)) | (reached == 0))]
+    return neighbours, np.sqrt(least)
+
+
+def _windows(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A new matrix with a row of `width` consecutive values for each of the `starts`."""
+    return np.ndarray((len(values) - width + 1, width), values.dtype, values, strides=values.strides * 2)[starts]
+
+
+def _smallest(squares: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's `count` smallest entries, which are used up."""
+    rows = np.arange(len(squares))
+    columns, least = np.empty((len(rows), count), np.intp), np.empty((len(rows), count))
+    for rank in range(count):
+        columns[:, rank] = closest = squares.argmin(axis=1)
+        least[:, rank] = squares[rows, closest]
+        squares[rows, closest] = np.inf
+    return columns, least
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

@@ -40,15 +40,24 @@ _BLOCKS = pa.schema({"bins": PACKED, "answers": PACKED})
 
 
 def boost(
-    tallies: Tallies, answers: np.ndarray, n_examples: int, rounds: int, max_depth: int, step_size: float
+    tallies: Tallies,
+    answers: np.ndarray,
+    n_examples: int,
+    rounds: int,
+    max_depth: int,
+    step_size: float,
+    cores: int | None = None,
 ) -> list[Booster]:
-    """One booster per question. `answers` marks the classes that count, by question, yes or no, and label."""
+    """One booster per question. `answers` marks the classes that count, by question, yes or no, and label.
+
+    A pass takes at most `cores` of the cluster's cores, or all of them if that is not given.
+    """
     n_bins = max(len(edges) for edges in tallies.bins.edges.values()) + 1
     # Residuals lie within 4 of zero, so in this unit a double holds any sum of them without rounding.
     unit = 2.0 ** (n_examples.bit_length() - 51)
     weights = [step_size if round_no else 1.0 for round_no in range(rounds)]
     grown: list[list[_Tree]] = []
-    blocks = previous = _blocks(tallies, answers).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    blocks = previous = _blocks(tallies, answers, cores).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     merges = 1 if blocks.getNumPartitions() <= _MERGED_AT_ONCE else 2
     try:
         for round_no, weight in enumerate(weights):
@@ -127,11 +136,11 @@ class _Tree:
         self.nodes.append({**leaf, "size": float(size), "prediction": float(self._scale * total / size)})
 
 
-def _blocks(tallies: Tallies, answers: np.ndarray) -> RDD:
+def _blocks(tallies: Tallies, answers: np.ndarray, cores: int | None) -> RDD:
     """The tallies as blocks of bounded size with margins of 0. An RDD spares the many passes a query plan each."""
     spark, columns = tallies.table.sparkSession, tallies.bins.columns
     shared_folder(spark)
-    tasks = min(max(math.ceil(tallies.n_rows / _ROWS_PER_TASK), 2), spark.sparkContext.defaultParallelism)
+    tasks = min(max(math.ceil(tallies.n_rows / _ROWS_PER_TASK), 2), cores or spark.sparkContext.defaultParallelism)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):

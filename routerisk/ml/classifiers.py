@@ -187,7 +187,9 @@ class DeepForest(RiskClassifier):
     trees: DataFrame | None
 
     @classmethod
-    def fit(cls, examples: TrainingRows, settings: Mapping[str, Any] = FOREST, seed: int = SEED) -> Self:
+    def fit(
+        cls, examples: TrainingRows, settings: Mapping[str, Any] = FOREST, seed: int = SEED, cores: int | None = None
+    ) -> Self:
         """Fit the forest. It takes the settings that `FOREST` names, with the meaning that they have in MLlib."""
         if unknown := settings.keys() - _DEFAULTS.keys():
             raise ValueError(f"The forest does not take {', '.join(sorted(unknown))}.")
@@ -196,7 +198,7 @@ class DeepForest(RiskClassifier):
             return cls(None, None)
         rule = bagging.split_rule(settings, len(MODEL_FEATURES), _balancing_weights(sizes), seed)
         tallies = examples.tallies(settings["maxBins"], seed)
-        return cls(tallies.bins, bagging.grow_forest(tallies, sizes, settings["numTrees"], rule))
+        return cls(tallies.bins, bagging.grow_forest(tallies, sizes, settings["numTrees"], rule, cores=cores))
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
@@ -279,7 +281,9 @@ class BoostedTrees(RiskClassifier):
     bins: Bins
 
     @classmethod
-    def fit(cls, examples: TrainingRows, settings: Mapping[str, Any] = BOOSTING, seed: int = SEED) -> Self:
+    def fit(
+        cls, examples: TrainingRows, settings: Mapping[str, Any] = BOOSTING, seed: int = SEED, cores: int | None = None
+    ) -> Self:
         """Fit both boosters in shared passes. Settings beyond those of `BOOSTING` are left to MLlib, at its pace."""
         settings = {**_BOOSTING_DEFAULTS, **settings}
         rounds, depth, n_bins, step_size = (settings[name] for name in _BOOSTING_DEFAULTS)
@@ -290,7 +294,7 @@ class BoostedTrees(RiskClassifier):
             fitted = []
         elif in_range and settings.keys() == _BOOSTING_DEFAULTS.keys():
             answers = np.array([question.answers for question in asked])
-            fitted = boosting.boost(tallies, answers, sum(examples.class_sizes), rounds, depth, step_size)
+            fitted = boosting.boost(tallies, answers, sum(examples.class_sizes), rounds, depth, step_size, cores)
         else:
             fitted = _boost_with_mllib(tallies, asked, settings, seed)
         parts = tuple(map(dict(zip(asked, fitted)).get, _QUESTIONS))

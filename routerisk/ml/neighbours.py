@@ -78,20 +78,19 @@ class NeighbourIndex:
         if not any(self._last_blocks.values()):
             return _ranked(found, described)
 
-        (boxes, few_boxes), (cells, few_cells) = run_together(
-            queries.sparkSession, lambda: measure(self._boxes()), lambda: measure(self._cells())
+        boxes, (cells, few_cells) = run_together(
+            queries.sparkSession, lambda: checkpoint(self._boxes()), lambda: measure(self._cells())
         )
         with_cells = partial(attach, table=cells, on=["label", "cell"], known_small=few_cells)
+        boxes, few_boxes = measure(self._with_fences(boxes, with_cells))
         with_box = partial(attach, table=boxes, on=["label", "block"], known_small=few_boxes)
-        inside = f"{self._sort_key(f'- {_RADIUS}')} > first_key AND {self._sort_key(f'+ {_RADIUS}')} < last_key"
-        is_final = f"coalesce({inside} OR {_RADIUS} = 0, true) AS is_final"
-        found = checkpoint(with_box(found).selectExpr(*found.columns, is_final))
+        found = checkpoint(self._with_is_final(with_box(found)).select(*found.columns, "is_final"))
         finished, searched = [], 0
         while True:
             finished.append(_ranked(found.where("is_final"), described))
             pending = found.where("NOT is_final").select(*described, "block", "neighbours", "distances")
             pending, needs = stage_with(
-                self._with_reach(pending, with_cells),
+                self._with_reach(checkpoint(pending), boxes, with_cells),
                 queries="count(*)",
                 reach="max(reach)",
                 visits="sum(last_block - first_block)",
@@ -175,22 +174,45 @@ class NeighbourIndex:
             .select("label", "cell", "before", "after")
         )
 
+    def _with_fences(self, boxes: DataFrame, with_cells: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add the sort keys at which the points of cells before a block's own end, and those of cells after begin."""
+        above, below = "double('inf')", "double('-inf')"
+        fences = (
+            ("first_key", f"coalesce(array_append(before, {above}), array({below})) AS low_fence"),
+            ("last_key", f"coalesce(array_append(after, {below}), array({above})) AS high_fence"),
+        )
+        for key, fence in fences:
+            cell = F.expr(f"slice({key}, 1, {len(self._grid)})")
+            boxes = with_cells(boxes.withColumn("cell", cell)).selectExpr(*boxes.columns, fence)
+        return boxes
+
+    def _with_is_final(self, found: DataFrame) -> DataFrame:
+        """Mark the queries whose radius reaches no other block, even if it crosses into empty grid cells."""
+        last = len(self._grid)
+        ends = named(low=self._sort_key(f"- {_RADIUS}"), high=self._sort_key(f"+ {_RADIUS}"))
+        inside = (
+            f"(low > first_key OR low[{last}] > first_key[{last}] AND low > low_fence) AND "
+            f"(high < last_key OR high[{last}] < last_key[{last}] AND high < high_fence)"
+        )
+        return found.select("*", *ends).withColumn("is_final", F.expr(f"coalesce({inside} OR {_RADIUS} = 0, true)"))
+
     def _search_blocks(self, queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
         looked_up = [points.schema[name] for name in ("id", "vector") if name not in queries.columns]
         schema = StructType([*queries.schema, *looked_up, *StructType.fromDDL(FOUND_COLUMNS)])
         blocks = queries.groupBy("label", "block").cogroup(points.groupBy("label", "block"))
-        return blocks.applyInArrow(lambda asked, block: search_block(asked, block, k), schema)
+        axis = self._last_axis
+        return blocks.applyInArrow(lambda asked, block: search_block(asked, block, k, axis), schema)
 
-    def _with_reach(self, queries: DataFrame, with_cells: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _with_reach(
+        self, queries: DataFrame, boxes: DataFrame, with_cells: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         """Add the `first_block` and `last_block` that a query's radius touches, and its `reach` in blocks.
 
         Both ends of the query's reach are sorted in among the blocks' first points, where the number of
         blocks begun so far tells which block an end lies in. An end that leaves the query's grid cell for empty
         ones only stays in that cell, or the query would reach all of the cell's blocks however small its radius.
         """
-        block_starts = self._points.where(f"place = block * {self._block_size}").selectExpr(
-            "label", "bigint(NULL) AS id", f"{self._sort_key()} AS key", "1 AS starts"
-        )
+        block_starts = boxes.selectExpr("label", "bigint(NULL) AS id", "first_key AS key", "1 AS starts")
         cell, corners = self._key_parts()[:-1], []
         for side, meets_next_cell in (("-", "<= before"), ("+", ">= after")):
             *far_cell, last = self._key_parts(f"{side} {_RADIUS}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from routerisk.config import RISK_CLASSES, SEED
 from routerisk.functions import draws
-from routerisk.operators.staging import stage_with
+from routerisk.operators.staging import stage
 
 TEST_SHARE = Fraction(1, 5)
 
@@ -52,11 +52,10 @@ def stratified_split(
     examples: DataFrame, key: str = "txn_id", test_share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> Split:
     """Split examples that have a class index `label` and a unique bigint `key`."""
-    drawn, counts = stage_with(
-        examples.withColumn("_draw", draws.random_bits("split", seed, key)),
-        **{level: f"count_if(label = {label})" for label, level in enumerate(RISK_CLASSES)},
-    )
-    sizes = {label: counts[level] for label, level in enumerate(RISK_CLASSES) if counts[level]}
+    # Hashing a key again costs less than storing its draw.
+    drawn = stage(examples).withColumn("_draw", draws.random_bits("split", seed, key))
+    counts = dict(drawn.groupBy("label").count().collect())
+    sizes = {label: counts[label] for label in range(len(RISK_CLASSES)) if label in counts}
     quotas = apportion(math.ceil(sum(sizes.values()) * test_share), sizes)
     limits = _draw_limits(drawn, sizes, quotas)
     is_test = " OR ".join(f"(label = {label} AND _draw <= {limit}L)" for label, limit in limits.items())

@@ -21,6 +21,9 @@ from routerisk.session import run_together
 from routerisk.sources.folders import Folder
 from routerisk.sources.tables import local_table
 
+# Boosting's share of the cores when both models are fitted. The forest has more arithmetic per tally.
+_BOOSTING_SHARE = 1 / 3
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -61,18 +64,25 @@ class Experiment:
         balanced = smote.as_originals(train).select(*synthetic.columns).union(synthetic)
         return cls(split, TrainingRows(balanced, _per_class(smote.balanced_sizes(sizes))), settings)
 
-    def fit_forest(self) -> DeepForest:
-        """The random forest, fitted on the balanced training set."""
-        return DeepForest.fit(self.balanced, self.settings.forest, seed=self.settings.seed)
+    def fit_forest(self, cores: int | None = None) -> DeepForest:
+        """The random forest, fitted on the balanced training set with all cores or that many."""
+        return DeepForest.fit(self.balanced, self.settings.forest, self.settings.seed, cores)
 
-    def fit_boosted_trees(self) -> BoostedTrees:
-        """The boosted trees, fitted on the balanced training set."""
-        return BoostedTrees.fit(self.balanced, self.settings.boosting, self.settings.seed)
+    def fit_boosted_trees(self, cores: int | None = None) -> BoostedTrees:
+        """The boosted trees, fitted on the balanced training set with all cores or that many."""
+        return BoostedTrees.fit(self.balanced, self.settings.boosting, self.settings.seed, cores)
 
     def fit_both(self) -> dict[str, RiskClassifier]:
-        """Both classifiers by name. Boosting is a long chain of small jobs, so the forest fits in its gaps."""
-        models = run_together(self.split.rows.sparkSession, self.fit_forest, self.fit_boosted_trees)
-        return dict(zip(SavedTraining.MODELS, models))
+        """Both classifiers by name, fitted side by side.
+
+        Boosting is a long chain of small jobs, which stands still while the forest's long tasks hold every core.
+        Each model therefore keeps to its share of the cores.
+        """
+        spark = self.split.rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        for_boosting = math.ceil(cores * _BOOSTING_SHARE)
+        fits = partial(self.fit_forest, max(cores - for_boosting, 1)), partial(self.fit_boosted_trees, for_boosting)
+        return dict(zip(SavedTraining.MODELS, run_together(spark, *fits)))
 
     def test_predictions(self, model: RiskClassifier) -> DataFrame:
         """The actual and predicted risk of every test example, with the three probabilities."""

@@ -142,6 +142,11 @@ def bin_matrix(columns: list[pa.Array]) -> np.ndarray:
     return np.column_stack([column.to_numpy().astype(np.uint8) for column in columns])
 
 
+def sampled_rows(bins: np.ndarray, sample: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The bins and counts of the rows in a block's stored bootstrap `sample`."""
+    return bins.take(unpacked(sample["steps"]).cumsum(dtype=np.intp), axis=0), unpacked(sample["counts"])
+
+
 def packed(values: np.ndarray) -> dict:
     """Whole numbers from 0 up as a compressed struct of the type `PACKED`."""
     values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
