@@ -1,6 +1,6 @@
 """Context features: how a payment's route, provider and amount compare with what is normal."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -91,6 +91,14 @@ class NetworkStatistics:
         run_together(folder.spark, *writes)
         folder.report("stress_settings", **asdict(self.setting))
 
+    def as_saved_in(self, folder: Folder) -> Self:
+        """These statistics, read from where `save` put them. Nothing is derived or measured again."""
+
+        def saved_table(name: str) -> DataFrame:
+            return folder.spark.read.schema(getattr(self, name).schema).parquet(folder.path_of(name))
+
+        return replace(self, **{name: saved_table(name) for name in self._TABLES})
+
     def apply(self, payments: DataFrame) -> DataFrame:
         """Add all features, the stress score and its thresholds to the placed payments. Unknowns stay null."""
         rows = self.with_context(stress.with_time_features(stress.placed(payments), self.setting))

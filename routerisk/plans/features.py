@@ -9,7 +9,6 @@ from routerisk.functions import clock, risk
 from routerisk.functions.expressions import named
 from routerisk.operators import drift, features, stress
 from routerisk.operators.features import FEATURE_SOURCES, NetworkStatistics
-from routerisk.session import run_together
 from routerisk.sources.csv_files import write_csv
 from routerisk.sources.folders import Folder
 from routerisk.sources.schemas import FEATURES
@@ -22,23 +21,32 @@ def build_feature_table(
     """Add all features to every payment with a route and a step, check them, and save them as CSV."""
     payments, routes = read_log(spark, data_dir, required=(*FEATURE_SOURCES, "timed_out", "failure_risk"))
     folder = Folder.for_job(spark, output_dir, "features")
-    return write_features(features.with_observed_rates(payments), routes, folder, payments.count(), stress_settings)
+    return write_features(features.with_observed_rates(payments), routes, folder, setting=stress_settings)
 
 
 def write_features(
-    payments: DataFrame, routes: DataFrame, folder: Folder, n_payments: int, setting: StressSettings = DEFAULT_STRESS
+    payments: DataFrame,
+    routes: DataFrame,
+    folder: Folder,
+    n_payments: int | None = None,
+    setting: StressSettings = DEFAULT_STRESS,
 ) -> DataFrame:
     """Write `features`, their `statistics` and a report, and return the feature table as read back.
 
-    The checks are taken while the table is written, which saves a pass over it.
+    The statistics are derived once, when they are saved. The checks are taken while the table is written, which
+    saves a pass over it, and so is `n_payments` if the caller does not know it.
     """
-    observed, statistics = Observation(), NetworkStatistics.fit(payments, routes, setting)
+    statistics, saved = NetworkStatistics.fit(payments, routes, setting), folder / "statistics"
+    statistics.save(saved)
+    # An observed count is exact only if no shuffle follows it: such a stage may run twice, or be pruned when empty.
+    count_while_writing = n_payments is None and statistics.small
+    incoming, observed = Observation(), Observation()
+    rows = payments.observe(incoming, *named(n_rows="count(*)")) if count_while_writing else payments
     checks = [*named(n_rows="count(*)"), *features.feature_check_aggregates()]
-    stored, _ = run_together(
-        folder.spark,
-        lambda: write_csv(statistics.apply(payments).observe(observed, *checks), folder, "features", FEATURES),
-        lambda: statistics.save(folder / "statistics"),
-    )
+    table = statistics.as_saved_in(saved).apply(rows).observe(observed, *checks)
+    stored = write_csv(table, folder, "features", FEATURES)
+    if n_payments is None:
+        n_payments = incoming.get["n_rows"] if count_while_writing else payments.count()
     figures = observed.get
     folder.report(
         "features",

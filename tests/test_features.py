@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from routerisk import config
 from routerisk.operators.features import feature_checks, feature_table
@@ -83,6 +84,25 @@ def test_the_feature_table_reports_its_shape_and_checks(spark, unruly_dir, folde
     assert_same_rows(checks, features.feature_checks(spark, unruly_dir))
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+@pytest.mark.parametrize(
+    ("rows", "kept_ids"),
+    [
+        ([], []),
+        ([payment(1, step=None), payment(2, route_id=None)], []),
+        ([payment(1), payment(2, step=None)] * 2 + [payment(3, type=None, amount=None, provider_id=None)], [1, 1, 3]),
+    ],
+)
+def test_every_row_is_reported_as_kept_or_left_out(spark, request, tmp_path, folder, rows, kept_ids, broadcast):
+    if not broadcast:
+        request.getfixturevalue("as_if_large")
+    data_dir = write_tables(tmp_path / "data", routed_payments=rows, routes=[{"route_id": "A", "fragility": 0.5}])
+    table = features.build_feature_table(spark, data_dir, folder.path)
+    report = folder.read_json("features.json")
+    assert sorted(row.txn_id for row in table.collect()) == kept_ids
+    assert (report["n_rows"], report["n_left_out"]) == (len(kept_ids), len(rows) - len(kept_ids))
+
+
 def test_outcomes_and_row_order_change_no_model_feature(spark, tiny_dir, tmp_path):
     swapped = {"High": "Low", "Low": "Medium", "Medium": "High"}
     changed = [

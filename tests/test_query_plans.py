@@ -6,6 +6,7 @@ import pytest
 
 from routerisk.operators.features import feature_table
 from routerisk.plans import dashboard, evaluation, features, forecasting, monitoring
+from routerisk.sources.csv_files import write_csv
 from routerisk.sources.tables import read_log
 
 
@@ -27,6 +28,25 @@ def test_payments_are_scanned_once_and_not_shuffled_to_get_their_features(spark,
     assert above_the_scan.count("BroadcastHashJoin") == 4
 
 
+def test_the_feature_table_is_written_without_deriving_its_statistics_again(spark, tiny_dir, plan_of, monkeypatch):
+    plans = []
+
+    def explain_and_write(table, *destination):
+        plans.append(plan_of(table))
+        return write_csv(table, *destination)
+
+    monkeypatch.setattr(features, "write_csv", explain_and_write)
+    features.build_feature_table(spark, tiny_dir)
+    (plan,) = plans
+    assert plan.count("BroadcastHashJoin") == 4
+    assert not re.search(r"HashAggregate|Window |\bExchange", plan)
+
+
+def test_the_feature_table_takes_no_pass_just_to_count_payments(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda table: pytest.fail("A table was read to be counted"))
+    features.build_feature_table(spark, tiny_dir)
+
+
 def test_scans_read_only_the_needed_columns_and_get_the_filters(spark, tiny_dir, plan_of):
     plan = plan_of(features.volume_spike_ratio(spark, tiny_dir), "formatted")
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<step:bigint,route_id:string>"]
