top_k: score candidates in the task that holds their vectors

Symptom: nearest_embeddings spent most of its CPU on moving candidates around. For each block of queries it shuffled the partial scores, joined them back to all vectors twice, and multiplied the vectors again one row at a time.
Evidence: On 51,282 vectors it took 1213 CPU seconds a GB (JVM 791, Python 401, GC 14), shuffled 64 MB through 11 exchanges and 2 sort-merge joins, read 313,335 rows, and peaked at 56 MB in a task.
Fix: The three phases stay, but bounds and exact scores come from the partial scores that the task already holds, kept in the narrowest exact type. At most k rows per query leave a task in either pass.
Effect: at 0.6 GB of input CPU 232 -> 176 s, shuffle 0.08 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 80 -> 68 MB; at 6 GB of input CPU 1885 -> 387 s, shuffle 2.33 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.65 GB, longest task 73 -> 11 s, peak JVM execution memory of a task 671 -> 71 MB; with hot keys, at 0.6 GB of input CPU 242 -> 172 s, shuffle 0.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 73 -> 68 MB.

@@ -2,17 +2,20 @@
 
 The dimensions are cut into m ranges, each of which gives every query a list of partial scores.
 
-1. The heads of all lists are gathered and scored in full. Their k-th best score is a safe cutoff, even though
+1. The heads of all lists are scored in full and gathered. Their k-th best score is a safe cutoff, even though
    partial scores can be negative.
 2. The cutoff is broadcast. A row can reach it only if one of its partial scores reaches an m-th of it, so the lists
    report just those entries. Rows whose upper bound still misses the cutoff are dropped.
 3. The remaining rows are scored exactly.
+
+The task that holds a row has its entries in all lists. So rows are bounded and scored where they lie, and in either
+pass no more than k rows per query leave a task.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +39,8 @@ Batches = Iterator[pa.RecordBatch]
 class SearchSettings:
     """`k` results per query from `n_lists` lists, of which the first phase reads `head_factor` times k entries.
 
-    Queries are broadcast in blocks of about `block_components` numbers. Only `k` affects the result.
+    Each task reads its share of those, but at least k and at most 2k. Queries are broadcast in blocks of about
+    `block_components` numbers. Only `k` affects the result.
     """
 
     k: int = 10
@@ -75,6 +79,35 @@ def top_k(vectors: DataFrame, queries: DataFrame, settings: SearchSettings = Sea
     return reduce(DataFrame.union, found)
 
 
+class _Best:
+    """Each query's `depth` best entries among those that reach its floor. The floors rise as entries come in.
+
+    An entry is a column with the query's place in its block, a row id, a score, and whatever else should go along.
+    """
+
+    def __init__(self, floors: np.ndarray, depth: int, n_fields: int = 3):
+        self.floors, self._depth = floors.copy(), depth
+        self._held, self._n_unsorted = [np.empty((n_fields, 0), np.int64)], 0
+
+    def add(self, query: np.ndarray, row_ids: np.ndarray, scores: np.ndarray, *more: np.ndarray) -> None:
+        self._held.append(np.stack([query, row_ids, scores, *more])[:, scores >= self.floors[query]])
+        self._n_unsorted += self._held[-1].shape[1]
+        # A sort takes in all that is held, so it waits for as many new entries as can be kept.
+        if self._n_unsorted >= self._depth * len(self.floors):
+            self.settle()
+
+    def settle(self) -> np.ndarray:
+        """Drop repeats and all but the best entries, and return those."""
+        entries = np.hstack(self._held)
+        entries = entries[:, np.lexsort((entries[1], -entries[2], entries[0]))]
+        entries = entries[:, np.diff(entries[:2], prepend=-1).any(axis=0)]
+        place = np.arange(entries.shape[1]) - np.searchsorted(entries[0], entries[0])
+        last = place == self._depth - 1
+        self.floors[entries[0, last]] = entries[2, last]
+        self._held, self._n_unsorted = [entries[:, place < self._depth]], 0
+        return self._held[0]
+
+
 @dataclass(frozen=True)
 class _QueryBlock:
     """Queries in order of id, and what a task does for them in each phase."""
@@ -83,85 +116,84 @@ class _QueryBlock:
     vectors: np.ndarray
     settings: SearchSettings
 
-    def heads(self, batches: Batches) -> Batches:
-        # Any candidates give a safe cutoff, and the heads of a list are spread over all tasks.
-        depth = 2 * self.settings.k
-        best = [np.empty((3, 0), np.int64)] * self.settings.n_lists
-        floors = np.full((self.settings.n_lists, len(self.ids)), _LOWEST)
-        for part, row_ids, scores in self._partial_scores(batches):
-            if not best[part].size and len(row_ids) > depth:
-                floors[part] = np.partition(scores, -depth, axis=1)[:, -depth]
-            query, row = np.nonzero(scores >= floors[part, :, None])
-            entries = np.hstack([best[part], [query, row_ids[row], scores[query, row]]])
-            entries = entries[:, np.lexsort((entries[1], -entries[2], entries[0]))]
-            place = np.arange(entries.shape[1]) - np.searchsorted(entries[0], entries[0])
-            floors[part, entries[0, place == depth - 1]] = entries[2, place == depth - 1]
-            best[part] = entries[:, place < depth]
-        return (self._entries(part, *entries) for part, entries in enumerate(best))
-
-    def above(self, batches: Batches, cutoffs: np.ndarray) -> Batches:
-        last_id, to_tie, to_beat = cutoffs[:, :, None]
-        for part, row_ids, scores in self._partial_scores(batches):
-            query, row = np.nonzero(scores >= np.where(row_ids <= last_id, to_tie, to_beat))
-            yield self._entries(part, query, row_ids[row], scores[query, row])
-
-    def resolve(self, batches: Batches) -> Batches:
+    def heads(self, batches: Batches, depth: int) -> Batches:
+        """Phase 1: by full score, each query's k best among the task's first `depth` entries of every list."""
+        no_floors = np.full(len(self.ids), _LOWEST)
+        heads = [_Best(no_floors, depth, n_fields=4) for _ in range(self.settings.n_lists)]
+        for step, (row_ids, scores) in enumerate(self._partial_scores(batches)):
+            for head, partial in zip(heads, scores):
+                floors = head.floors
+                if step == 0 and len(row_ids) > depth:
+                    floors = np.partition(partial, -depth - 1, axis=0)[-depth - 1]
+                row, query = self._pairs(_reaching(partial, floors), row_ids)
+                head.add(query, row_ids[row], _saturated(partial[row, query]), self.resolve(scores, row, query))
+        best = _Best(no_floors, self.settings.k)
+        for head in heads:
+            query, row_ids, _, full_scores = head.settle()
+            best.add(query, row_ids, full_scores)
+        yield self._entries(*best.settle())
+
+    def above(self, batches: Batches, last_ids: np.ndarray, cutoffs: np.ndarray, thresholds: np.ndarray) -> Batches:
+        """Phases 2 and 3: each query's k best among the task's rows that reach its cutoff."""
+        best = _Best(cutoffs, self.settings.k)
+        for row_ids, scores in self._partial_scores(batches):
+            row, query = self._pairs(_reaching(scores, thresholds).any(axis=0), row_ids)
+            bounds = _saturated(np.maximum(scores[:, row, query], thresholds[query] - 1).sum(axis=0))
+            # A row with a larger id than the k-th must beat its score.
+            remain = np.where(row_ids[row] <= last_ids[query], bounds >= cutoffs[query], bounds > cutoffs[query])
+            row, query = row[remain], query[remain]
+            best.add(query, row_ids[row], self.resolve(scores, row, query))
+        yield self._entries(*best.settle())
+
+    @staticmethod
+    def resolve(scores: np.ndarray, row: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """The exact scores of some pairs, from their entries in all lists."""
+        return _saturated(scores[:, row, query].sum(axis=0))
+
+    def _partial_scores(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of a few rows at a time, and their scores by list, row and query."""
+        (n_queries, width), n_lists = self.vectors.shape, self.settings.n_lists
+        longest_query, queries_as = _longest(self.vectors), cache(self.vectors.astype)
         for batch in batches:
-            for start in range(0, len(batch), step := max(_STEP_CELLS // self.vectors.shape[1], 1)):
+            for start in range(0, len(batch), step := max(_STEP_CELLS // max(n_lists * n_queries, width), 1)):
                 rows = batch[start : start + step]
-                counts = rows["query_ids"].value_lengths().to_numpy()
-                query = np.searchsorted(self.ids, rows["query_ids"].flatten().to_numpy())
-                pairs = zip(_matrix(rows["vector"], self.vectors.shape[1]), np.split(query, np.cumsum(counts)))
-                scores = [_products(self.vectors[asking], vector[None]).ravel() for vector, asking in pairs]
-                yield self._entries(0, query, np.repeat(rows["vec_id"].to_numpy(), counts), np.concatenate(scores))
-
-    def _partial_scores(self, batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        width = self.vectors.shape[1]
-        for batch in batches:
-            for start in range(0, len(batch), step := max(_STEP_CELLS // max(self.vectors.shape), 1)):
-                rows = batch[start : start + step]
-                row_ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows["vector"], width)
-                for part, dimensions in enumerate(np.array_split(np.arange(width), self.settings.n_lists)):
-                    scores = _products(self.vectors[:, dimensions], matrix[:, dimensions])
-                    scores[self.ids[:, None] == row_ids] = _LOWEST - 1
-                    yield part, row_ids, scores
+                matrix = _matrix(rows["vector"], width)
+                kind = _exact_type(longest_query * _longest(matrix))
+                yield rows["vec_id"].to_numpy(), _products(matrix.astype(kind), queries_as(kind), n_lists)
+
+    def _pairs(self, chosen: np.ndarray, row_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the query of every chosen cell, except where a query meets its own id."""
+        row, query = np.divmod(np.flatnonzero(chosen), len(self.ids))
+        other = row_ids[row] != self.ids[query]
+        return row[other], query[other]
 
-    def _entries(self, part: int, query: np.ndarray, row_ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-        parts = np.full(len(query), part)
-        return pa.record_batch({"query_id": self.ids[query], "part": parts, "vec_id": row_ids, "score": scores})
+    def _entries(self, query: np.ndarray, row_ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"query_id": self.ids[query], "vec_id": row_ids, "score": scores})
 
 
 def _search(rows: DataFrame, queries: pa.Table, width: int, settings: SearchSettings) -> DataFrame:
-    spark, k, m = rows.sparkSession, settings.k, settings.n_lists
+    spark, k = rows.sparkSession, settings.k
     queries = queries.sort_by("vec_id")
     ids = queries["vec_id"].to_numpy()
     block = spark.sparkContext.broadcast(_QueryBlock(ids, _matrix(queries["vector"].combine_chunks(), width), settings))
 
-    def entries(table: DataFrame, task: Callable[[Batches], Batches]) -> DataFrame:
-        return table.mapInArrow(task, "query_id long, part long, vec_id long, score long")
-
-    def best_of(candidates: DataFrame) -> DataFrame:
-        asked = candidates.groupBy("vec_id").agg(*named(query_ids="collect_set(query_id)")).join(rows, "vec_id")
-        scored = entries(asked, lambda batches: block.value.resolve(batches))
+    def best_of(task: Callable[[Batches], Batches]) -> DataFrame:
+        scored = rows.mapInArrow(task, "query_id long, vec_id long, score long")
         return _ranked(scored, "query_id", "score DESC, vec_id", k).select("query_id", "rank", "vec_id", "score")
 
-    local_heads = entries(rows, lambda batches: block.value.heads(batches))
-    heads = _ranked(local_heads, "query_id, part", "score DESC, vec_id", k * settings.head_factor)
-    kth = best_of(heads).where(f"rank = {k}").selectExpr("query_id", "vec_id AS last_id", "score AS cutoff").toArrow()
-
-    # A row with a larger id than the k-th must beat its score. A query without k candidates has no cutoff.
-    thresholds = np.full((3, len(ids)), _LOWEST)
-    for query_id, last_id, cutoff in zip(*kth.to_pydict().values()):
-        thresholds[:, np.searchsorted(ids, query_id)] = last_id, -(-cutoff // m), min(cutoff // m + 1, _HIGHEST)
-    cutoffs = spark.sparkContext.broadcast(thresholds)
-    reported = (
-        entries(rows, lambda batches: block.value.above(batches, cutoffs.value))
-        .groupBy("query_id", "vec_id")
-        .agg(*named(known="sum(CAST(score AS decimal(20)))", n_silent=f"{m} - count(*)"))
-        .join(F.broadcast(spark.createDataFrame(kth)), "query_id", "left")
-    )
-    upper_bound = f"known + n_silent * floor(CAST(cutoff AS decimal(20)) / {m})"
-    return best_of(reported.where(f"cutoff IS NULL OR {upper_bound} >= cutoff"))
+    # Any candidates give a safe cutoff, and the heads of a list are spread over all tasks.
+    share = math.ceil(k * settings.head_factor / max(rows.rdd.getNumPartitions(), 1))
+    depth = min(max(share, k), 2 * k)
+    heads = best_of(lambda batches: block.value.heads(batches, depth))
+    kth = heads.where(f"rank = {k}").select("query_id", "vec_id", "score").toArrow()
+
+    # A query without k candidates has no cutoff.
+    last_ids, scores, thresholds = (np.full(len(ids), bound) for bound in (_HIGHEST, _LOWEST, _LOWEST))
+    query = np.searchsorted(ids, kth["query_id"].to_numpy())
+    last_ids[query], scores[query] = kth["vec_id"].to_numpy(), kth["score"].to_numpy()
+    thresholds[query] = -(-scores[query] // settings.n_lists)
+    cutoffs = spark.sparkContext.broadcast((last_ids, scores, thresholds))
+    return best_of(lambda batches: block.value.above(batches, *cutoffs.value))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -183,9 +215,30 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All inner products between the rows of two integer matrices; in floating point wherever that is exact."""
-    fast_left, fast_right = left.astype(float), right.astype(float)
-    if np.abs(fast_left).max(initial=0) * np.abs(fast_right).max(initial=0) * left.shape[1] < 2**53:
-        return (fast_left @ fast_right.T).astype(np.int64)
-    return np.clip(left.astype(object) @ right.astype(object).T, _LOWEST, _HIGHEST).astype(np.int64)
+def _products(left: np.ndarray, right: np.ndarray, n_parts: int) -> np.ndarray:
+    """All inner products between the rows of two matrices, within each of `n_parts` ranges of dimensions."""
+    products = np.empty((n_parts, len(left), len(right)), left.dtype)
+    for part, one, other in zip(products, np.array_split(left, n_parts, 1), np.array_split(right, n_parts, 1)):
+        np.matmul(one, other.T, out=part)
+    return products
+
+
+def _longest(matrix: np.ndarray) -> float:
+    return np.linalg.norm(matrix, axis=1).max(initial=0)
+
+
+def _exact_type(lengths: float) -> type:
+    """The cheapest type that is exact for inner products of integer vectors whose lengths multiply to `lengths`.
+
+    No sum of terms of such a product exceeds that figure (Cauchy-Schwarz). One bit is left for its own rounding.
+    """
+    return np.float32 if lengths < 2**23 else np.float64 if lengths < 2**52 else object
+
+
+def _reaching(scores: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """Which scores reach their query's floor. Scores saturate, so all of them reach the lowest one."""
+    return (scores >= floors.astype(scores.dtype)) | (floors == _LOWEST)
+
+
+def _saturated(scores: np.ndarray) -> np.ndarray:
+    return np.clip(scores, _LOWEST, _HIGHEST).astype(np.int64)

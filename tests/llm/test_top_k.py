@@ -1,10 +1,12 @@
 import math
 import random
+import re
 
 import pytest
 
 from routerisk.llm import queries, queries_sql
 from routerisk.llm.top_k import SearchSettings, quantised, top_k
+from routerisk.operators.staging import stage
 from tests.llm.support import assert_matches_sql, frame
 from tests.support import assert_same_rows
 
@@ -22,6 +24,23 @@ def search(spark, rows, query_ids, settings):
     return top_k(vectors, vectors.where(vectors.vec_id.isin(list(query_ids))), settings)
 
 
+@pytest.fixture
+def staged_plans(spark, monkeypatch, capsys) -> list[str]:
+    """The plans of a small search: first of its candidates, then of its results."""
+    plans = []
+
+    def explain_and_stage(table, folder):
+        capsys.readouterr()
+        table.explain()
+        plans.append(capsys.readouterr().out)
+        return stage(table, folder)
+
+    monkeypatch.setattr("routerisk.llm.top_k.stage", explain_and_stage)
+    vectors = quantised(stage(frame(spark, "embeddings", [(0, [1.0, -1.0]), (1, [0.5, 1.0])])))
+    top_k(vectors, vectors)
+    return plans
+
+
 def test_the_query_matches_sql(spark, month_dir):
     assert_matches_sql(queries.nearest_embeddings(spark, month_dir), month_dir, queries_sql.NEAREST_EMBEDDINGS)
 
@@ -40,3 +59,33 @@ def test_odd_vectors_ties_and_copies_match_brute_force(spark, as_if_large, setti
 def test_fewer_candidates_than_asked_for_are_all_returned(spark):
     rows = [(0, [1.0, -1.0]), (1, [-1.0, 1.0]), (2, [-0.5, 0.0])]
     assert_same_rows(search(spark, rows, {0}, SearchSettings()), [(0, 1, 2, -(2**19)), (0, 2, 1, -(2**21))])
+
+
+def test_rows_are_scored_where_they_lie(staged_plans):
+    assert "Join" not in staged_plans[-1]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", staged_plans[-1]) == ["query_id"]
+
+
+@pytest.mark.parametrize("size", [2**10, 2**12, 2**27, 2**31])
+def test_close_scores_stay_exact_until_they_saturate(spark, size):
+    draw = random.Random(size)
+    rows = [(i, [size + draw.randint(-2, 2) for _ in range(4)]) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    expected = []
+    for query, asked in rows[:3]:
+        scores = [(-min(math.sumprod(asked, vector), 2**63 - 1), i) for i, vector in rows if i != query]
+        expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:10], 1)]
+    assert_same_rows(top_k(vectors, vectors.where("vec_id < 3")), expected)
+
+
+def test_nulls_take_no_part_and_a_repeated_id_counts_with_its_smallest_whole_vector(spark):
+    rows = [(0, [1, 1]), (1, [3, 0]), (1, [2, 5]), (1, [None, 9]), (1, None), (2, [4, None]), (3, None), (4, [])]
+    vectors = spark.createDataFrame([*rows, (None, [9, 9])], "vec_id long, vector array<long>")
+    expected = [(0, 1, 1, 7), (0, 2, 4, 0), (1, 1, 0, 7), (1, 2, 4, 0), (4, 1, 0, 0), (4, 2, 1, 0)]
+    assert_same_rows(top_k(vectors, vectors), expected)
+
+
+def test_no_candidates_or_no_queries_give_no_rows(spark):
+    vectors = stage(quantised(frame(spark, "embeddings", [(0, [1.0]), (1, [0.5])])))
+    assert top_k(vectors.where("vec_id < 0"), vectors).isEmpty()
+    assert top_k(vectors, vectors.where("vec_id < 0")).isEmpty()
